@@ -120,4 +120,5 @@ def as_of_join(
     row_marks = rows.withColumns({"_time": F.col(row_time), "_turn": F.lit(0), "_tie": F.xxhash64("*")})
     timeline = row_marks.unionByName(event_marks, allowMissingColumns=True)
     matched = previous_value(timeline, [key], ["_time", "_turn", "_tie"], "_event", descending=forward)
-    return matched.where("_turn = 0").select(*rows.columns, "previous__event.*")
+    found = (f"if(_time IS NULL, NULL, previous__event.{name}) AS {name}" for name in details)
+    return matched.where("_turn = 0").selectExpr(*rows.columns, *found)
