@@ -14,11 +14,12 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving time shows up any job whose result depends on the session's zone.
+    # These settings show up any job that depends on the session's time zone or slips into a cross join.
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -11,6 +11,11 @@ def double_literal(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def text_array(names: Sequence[str]) -> str:
+    """SQL for an array of plain names."""
+    return f"array({', '.join(map(repr, names))})"
+
+
 def finite(column: str) -> Column:
     """The value as a double, with NaN and the infinities turned into null."""
     return F.expr(f"CASE WHEN abs(double({column})) < double('inf') THEN double({column}) END")

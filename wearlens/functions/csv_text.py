@@ -25,15 +25,19 @@ def _without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def _ended(text: Column) -> Column:
+    return F.concat(_without_byte_order_mark(text), F.lit("\n"))
+
+
 def lines(text: Column) -> Column:
     """The non-empty lines of a text with LF or CRLF endings."""
-    return F.array_remove(F.split(_without_byte_order_mark(text), r"\r?\n|\r\z"), "")
+    # Splitting on one plain character bypasses the pattern matcher, and is several times faster.
+    return F.array_remove(F.split(F.replace(_ended(text), F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def records(text: Column) -> Column:
     """The non-empty records of a text whose quotes are all closed. Quoted fields may span lines."""
-    ended = F.concat(_without_byte_order_mark(text), F.lit("\n"))
-    found = F.regexp_extract_all(ended, F.lit(rf"\G({_RECORD})\n"))
+    found = F.regexp_extract_all(_ended(text), F.lit(rf"\G({_RECORD})\n"))
     return F.array_remove(F.transform(found, lambda record: F.regexp_replace(record, r"\r\z", "")), "")
 
 
@@ -41,16 +45,23 @@ def has_unclosed_quote(text: Column) -> Column:
     return text.contains('"') & ~_without_byte_order_mark(text).rlike(rf"^{_RECORD}(?:\n{_RECORD})*+\z")
 
 
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+
+
 def _unquoted(field: Column) -> Column:
-    parts = rf'(?s)^"({_QUOTED_TEXT})"(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
+    return F.when(field.startswith('"'), F.regexp_replace(field, '^"|"("?)', "$1")).otherwise(field)
 
 
 def fields(record: Column) -> Column:
     """The unquoted fields of one record, up to an unclosed quote if it has one."""
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(record.contains('"'), F.transform(quoted_fields, _unquoted)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(_raw_fields(record), _unquoted)).otherwise(F.split(record, ","))
+
+
+def has_more_fields(record: Column, width: Column) -> Column:
+    """Whether a record has more than ``width`` fields. One without quotes need not be cut for that."""
+    first_fields = F.call_function("substring_index", record, F.lit(","), width)
+    return F.when(record.contains('"'), F.size(_raw_fields(record)) > width).otherwise(first_fields != record)
 
 
 def place_of(header: Column, heading: str) -> Column:

@@ -32,10 +32,15 @@ def predicted_class(probability: str = "failure_prob") -> Column:
     return F.expr(f"int({probability} > {ALERT_THRESHOLD}D)")
 
 
-def confusion_counts(label: str = LABEL, predicted: str = "predicted") -> list[Column]:
+def count_where(condition: str, name: str, weight: str = "1") -> Column:
+    """The aggregate ``name``: how many rows meet the condition, where each stands for ``weight`` of them."""
+    return F.expr(f"coalesce(sum(if({condition}, {weight}, 0)), 0) AS {name}")
+
+
+def confusion_counts(label: str = LABEL, predicted: str = "predicted", weight: str = "1") -> list[Column]:
     """The aggregates ``tp``, ``fp``, ``fn`` and ``tn``. Rows with a null or other value count in none."""
     return [
-        F.expr(f"count_if({label} = {actual} AND {predicted} = {guess}) AS {cell}")
+        count_where(f"{label} = {actual} AND {predicted} = {guess}", cell, weight)
         for cell, (actual, guess) in CONFUSION_CELLS.items()
     ]
 

@@ -14,7 +14,7 @@ from wearlens.models.scoring import score
 from wearlens.operators.fairness import OVERALL_RATES
 from wearlens.reporting.compliance import publish_reports
 from wearlens.reporting.document import render_report
-from wearlens.runtime import concurrently
+from wearlens.runtime import concurrently, small_frame
 from wearlens.sources import artifacts, sensor_files
 from wearlens.sources.run_folder import RunFolder
 
@@ -76,7 +76,7 @@ def train_and_audit(readings: DataFrame, run: RunFolder, monitored: Sequence[str
     ]
     for stage, outcome in zip(optional, outcomes):
         rows.append((stage.name, len(rows) + 1, False, *outcome, run.path(stage.artifact)))
-    return run.spark.createDataFrame(rows, STAGE_SCHEMA)
+    return small_frame(run.spark, rows, STAGE_SCHEMA)
 
 
 def report_on_folder(spark: SparkSession, folder: str) -> DataFrame:

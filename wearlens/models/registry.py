@@ -29,7 +29,7 @@ class ModelFolder:
         backups = storage.finished_writes(self.spark, self.folder, f"{BACKUP_PREFIX}*")
         current = storage.finished_writes(self.spark, self.folder, CURRENT_NAME)
         in_order = sorted(backups, key=lambda name: int(name.rpartition("_")[2]))
-        return [f"{self.folder}/{name}" for name in in_order + current]
+        return [f"{self.folder}/{name}" for name in (*in_order, *current)]
 
     def publish(self, trees: DataFrame) -> None:
         """Make a forest the current one.

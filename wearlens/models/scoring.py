@@ -104,7 +104,7 @@ def leaf_traffic(filled: DataFrame, forest: Forest) -> DataFrame:
         for batch in batches:
             outcome = batch.column(0).to_numpy()
             for rows, leaves in _reached_leaves(blocks, feature_matrix(batch.columns[1:])):
-                np.add.at(counts, (3 * leaves + outcome[rows, None]).ravel(), 1)
+                counts += np.bincount((3 * leaves + outcome[rows, None]).ravel(), minlength=len(counts))
         sound, failed, unlabelled = counts.reshape(-1, 3)[:-1].T
         yield pa.record_batch(
             {

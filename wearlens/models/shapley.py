@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearlens.domain import SEED
-from wearlens.functions.columns import feature_rank
+from wearlens.functions.columns import feature_rank, text_array
 from wearlens.models.forest import Forest, feature_matrix, list_per_reading
 from wearlens.runtime import checkpoint
 
@@ -129,7 +129,6 @@ def estimate_importance(filled: DataFrame, forest: Forest, readings: int, max_er
     result depends on row order. The standard error of each share is measured on the sample itself.
     """
     draw = F.xxhash64("reading_id", F.lit(SEED)) / 2.0**64 + 0.5
-    names = ", ".join(f"'{name}'" for name in forest.features)
     wanted = PILOT_READINGS
     while True:
         fraction = min(wanted / max(readings, 1), 1.0)
@@ -138,7 +137,7 @@ def estimate_importance(filled: DataFrame, forest: Forest, readings: int, max_er
             .select(F.transform(shap_array(filled, forest), F.abs).alias("sizes"))
             .withColumn("whole", F.expr("aggregate(sizes, 0D, (a, b) -> a + b)"))
             .selectExpr("whole", "posexplode(sizes) AS (place, part)")
-            .groupBy(F.expr(f"array({names})[place] AS feature"))
+            .groupBy(F.expr(f"{text_array(forest.features)}[place] AS feature"))
             .agg(
                 F.count("*").alias("readings_explained"),
                 F.expr("double(sum(CAST(part AS decimal(20, 18)))) / count(*) AS mean_abs_shap"),

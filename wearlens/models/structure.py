@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearlens.domain import CLASS_NAMES, FEATURES
-from wearlens.functions.columns import feature_rank
+from wearlens.functions.columns import feature_rank, text_array
 
 READABLE_DEPTH = 5
 
@@ -67,7 +67,7 @@ def readable_nodes(trees: DataFrame, max_depth: int = READABLE_DEPTH) -> DataFra
         f"{_gini('node')} AS gini",
         "node.samples / root_samples AS sample_share",
         f"{_failure_share('node')} AS failure_share",
-        f"array{CLASS_NAMES}[int(node.weight_failure > node.weight_ok)] AS majority_class",
+        f"{text_array(CLASS_NAMES)}[int(node.weight_failure > node.weight_ok)] AS majority_class",
     )
 
 
@@ -96,11 +96,10 @@ def impurity_importance(trees: DataFrame, features: Sequence[str] = FEATURES) ->
 
     children = f"{impurity('nodes[node.left_child]')} - {impurity('nodes[node.right_child]')}"
     splits = "filter(nodes, node -> node.feature = name)"
-    names = ", ".join(f"'{name}'" for name in features)
     gains = trees.selectExpr(
         "model_id",
         "tree_id",
-        f"""inline(transform(array({names}), name -> named_struct(
+        f"""inline(transform({text_array(features)}, name -> named_struct(
             'feature', name, 'splits', size({splits}), 'root_weight', {_weight("nodes[0]")},
             'gain', aggregate({splits}, 0D, (total, node) -> total + ({impurity("node")} - {children})))))""",
     )

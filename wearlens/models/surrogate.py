@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wearlens.domain import FEATURES, SEED
-from wearlens.functions.columns import double_literal
+from wearlens.functions.columns import double_literal, text_array
+from wearlens.functions.long_form import feature_values
 from wearlens.models.forest import Forest, feature_matrix, list_per_reading
 from wearlens.models.scoring import score, score_matrix
 from wearlens.operators.quantiles import exact_quantiles
+from wearlens.runtime import small_frame
 
+QUARTILES = (0.25, 0.5, 0.75)
 NEIGHBOURS = 5000
 RIDGE_PENALTY = 1.0
 
@@ -37,34 +40,33 @@ def _bin_sql(feature: str, cuts: Sequence[float]) -> str:
 
 def feature_bins(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each feature's bins between its distinct exact quartiles, empty ones included, with their statistics."""
-    quartiles = exact_quantiles(train, features, [0.25, 0.5, 0.75])
+    quartiles = exact_quantiles(train, features, QUARTILES)
     if not quartiles:
-        return train.sparkSession.createDataFrame([], BINS_SCHEMA)
+        return small_frame(train.sparkSession, [], BINS_SCHEMA)
     cuts = {name: sorted(set(values)) for name, values in quartiles.items()}
-    bins = [
-        {"feature": name, "bin_no": number, "lower_cut": lower, "upper_cut": upper}
-        for name, points in cuts.items()
-        for number, (lower, upper) in enumerate(zip([None, *points], [*points, None]))
+    rows = [
+        (feature_no, name, bin_no, lower, upper)
+        for feature_no, (name, points) in enumerate(cuts.items())
+        for bin_no, (lower, upper) in enumerate(zip([None, *points], [*points, None]))
     ]
-    entries = ", ".join(f"'{name}', {_bin_sql(name, points)}, double({name})" for name, points in cuts.items())
+    # Four bins per feature at most.
+    bins = small_frame(train.sparkSession, rows, "feature_no int, feature string, bin_no int, low double, high double")
     contents = (
-        train.selectExpr(f"stack({len(cuts)}, {entries}) AS (feature, bin_no, value)")
-        .groupBy("feature", "bin_no")
+        feature_values(train, [], list(cuts))
+        .join(F.broadcast(bins), "feature_no")
+        .where("(low IS NULL OR low < value) AND (high IS NULL OR value <= high)")
+        .groupBy("feature_no", "bin_no")
         .agg(*(F.expr(f"{name}(value) AS {name}") for name in ("count", "min", "max", "avg", "stddev_pop")))
     )
-    return (
-        train.sparkSession.createDataFrame(pa.Table.from_pylist(bins))
-        .join(contents, ["feature", "bin_no"], "left")
-        .selectExpr(
-            "feature",
-            "int(bin_no) AS bin_no",
-            "coalesce(lower_cut, min) AS lower_bound",
-            "coalesce(upper_cut, max, lower_cut) AS upper_bound",
-            "coalesce(count, 0) AS readings",
-            "coalesce(count, 0) / sum(count) OVER (PARTITION BY feature) AS share",
-            "coalesce(least(greatest(avg, min), max), 0D) AS mean_value",
-            "coalesce(stddev_pop, 0D) AS std_value",
-        )
+    return bins.join(contents, ["feature_no", "bin_no"], "left").selectExpr(
+        "feature",
+        "bin_no",
+        "coalesce(low, min) AS lower_bound",
+        "coalesce(high, max, low) AS upper_bound",
+        "coalesce(count, 0) AS readings",
+        "coalesce(count, 0) / sum(count) OVER (PARTITION BY feature) AS share",
+        "coalesce(least(greatest(avg, min), max), 0D) AS mean_value",
+        "coalesce(stddev_pop, 0D) AS std_value",
     )
 
 
@@ -107,15 +109,26 @@ def _draw_neighbours(bins: Sequence[Sequence[Row]], size: int) -> tuple[np.ndarr
     return numbers, values
 
 
-def _coefficients(numbers: np.ndarray, scores: np.ndarray, own: np.ndarray, own_score: float) -> np.ndarray:
-    """Ridge fit, with a free intercept, over the neighbours and the reading itself."""
-    features = len(own)
-    design = np.ones((features + 1, len(scores) + 1))
-    design[1:, 1:] = numbers == own[:, None]
+def _coefficients(numbers: np.ndarray, scores: np.ndarray, own_bins: np.ndarray, own_scores: np.ndarray) -> np.ndarray:
+    """For each reading, the ridge fit with a free intercept over the neighbours and the reading itself.
+
+    Neighbours that match the reading in the same features look alike to the fit, so they are pooled first.
+    """
+    features = len(numbers)
+    bits = (1 << np.arange(features, dtype=np.int32))[:, None]
+    design = np.vstack([np.ones(2**features), np.arange(2**features) & bits > 0])
     differing = features + 1 - design.sum(axis=0)
     weighted = design * np.exp(-differing / (2 * KERNEL_WIDTH**2 * features))
     penalty = np.diag([0.0] + [RIDGE_PENALTY] * features)
-    return np.linalg.solve(weighted @ design.T + penalty, weighted @ np.append(own_score, scores))[1:]
+    matches = np.array([(numbers == bin_no) * bits for bin_no in range(len(QUARTILES) + 1)])
+    fits = np.zeros(own_bins.shape)
+    for fit, own, own_score in zip(fits, own_bins, own_scores):
+        pools = np.bitwise_or.reduce(matches[own, np.arange(features)])
+        sizes, totals = np.bincount(pools, None, 2**features), np.bincount(pools, scores, 2**features)
+        sizes[-1] += 1
+        totals[-1] += own_score
+        fit[:] = np.linalg.solve((weighted * sizes) @ design.T + penalty, weighted @ totals)[1:]
+    return fits
 
 
 def _terms(feature: str, cuts: Sequence[float]) -> list[str]:
@@ -139,12 +152,11 @@ def surrogate_terms(filled: DataFrame, forest: Forest, bins: Sequence[Row], keep
     neighbours = filled.sparkSession.sparkContext.broadcast((numbers, score_matrix(forest, values)))
 
     def fit_surrogates(own_bins: pa.Array, own_scores: pa.Array) -> pa.Array:
-        patterns = own_bins.flatten().to_numpy().astype(np.int8).reshape(-1, len(features))
-        fits = [_coefficients(*neighbours.value, *own) for own in zip(patterns, own_scores.to_numpy())]
-        return list_per_reading(np.reshape(fits, patterns.shape))
+        bin_numbers = own_bins.flatten().to_numpy().reshape(-1, len(features))
+        return list_per_reading(_coefficients(*neighbours.value, bin_numbers, own_scores.to_numpy()))
 
     entries = ", ".join(
-        f"'{name}', _bins[{i}], array{tuple(_terms(name, cuts[i]))}[_bins[{i}]], _fit[{i}]"
+        f"'{name}', _bins[{i}], {text_array(_terms(name, cuts[i]))}[_bins[{i}]], _fit[{i}]"
         for i, name in enumerate(features)
     )
     return (

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from wearlens.domain import DRIFT_SIGNIFICANCE
 from wearlens.functions.kolmogorov import limiting_p_value, small_sample_p_value
-from wearlens.operators.features import feature_values
+from wearlens.functions.long_form import feature_values, name_features
 from wearlens.operators.ordered import running_sums
+from wearlens.operators.quantiles import sketch_quantiles
 
 # So many periods share one ordered pass; longer histories are cut into several panels.
 PERIODS_PER_PANEL = 12
@@ -21,18 +22,19 @@ PERIODS_PER_PANEL = 12
 
 def value_counts(frame: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The ``count`` of every non-null ``value`` of every ``feature`` in each group."""
-    return feature_values(frame, keys, features).groupBy(*keys, "feature", "value").count()
+    return name_features(feature_values(frame, keys, features).groupBy(*keys, "feature_no", "value").count(), features)
 
 
 def moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``mean`` and population ``std`` per feature and group, from value counts.
 
-    Deviations are taken from the mean of a first pass, so a steady sensor loses no precision.
+    Deviations are taken from the mean of a first pass, so a steady sensor loses no precision. Those means are
+    broadcast, so the groups must be few: the two sides of a test, or calendar periods.
     """
     group = [*keys, "feature"]
     means = counts.groupBy(*group).agg(F.expr("sum(value * count) / sum(count) AS mean"))
     std = F.expr("sqrt(sum(count * pow(value - mean, 2)) / sum(count)) AS std")
-    return counts.join(means, group).groupBy(*group, "mean").agg(std)
+    return counts.join(F.broadcast(means), group).groupBy(*group, "mean").agg(std)
 
 
 def _compare_samples(counts: DataFrame, keys: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
@@ -80,10 +82,19 @@ def drift_between_sides(
     ``ks_statistic``, ``p_value`` and ``drift_detected``.
     """
     values = feature_values(frame, [*keys, f"int({is_recent}) AS sample", "1 AS count"], features)
-    distances = _compare_samples(values, [*keys, "feature"], [(0, 1)])
+    distances = name_features(_compare_samples(values, [*keys, "feature_no"], [(0, 1)]), features)
+    if exact_when_small:
+        # The rows are short but costly, so Spark's sizing by bytes would leave them to very few tasks.
+        distances = distances.repartition(frame.sparkSession.sparkContext.defaultParallelism)
     return _with_verdict(distances.drop("baseline", "recent"), exact_when_small)
 
 
+def drift_between_counts(counts: DataFrame, is_recent: str) -> DataFrame:
+    """Like ``drift_between_sides``, for the value counts of the two sides."""
+    samples = counts.withColumn("sample", F.col(is_recent).cast("int"))
+    return _with_verdict(_compare_samples(samples, ["feature"], [(0, 1)]).drop("baseline", "recent"))
+
+
 def drift_from_baseline(baseline_counts: DataFrame, period_counts: DataFrame) -> DataFrame:
     """Test every ``period``, a number from 0, against one baseline. Both sides come as value counts.
 
@@ -130,38 +141,30 @@ def drift_from_previous_periods(
     values = feature_values(placed, [*keys, "panel", sample, f"{weight} AS count"], features)
     pairs = [(a, b) for b in range(PERIODS_PER_PANEL) for a in range(max(b - lookback, 0), b)]
     distances = (
-        _compare_samples(values, [*keys, "panel", "feature"], pairs)
+        name_features(_compare_samples(values, [*keys, "panel", "feature_no"], pairs), features)
         .where(f"panel = 0 OR recent >= {lookback}")
         .selectExpr("*", f"int(panel * {stride} + recent) AS period_no", "recent - baseline AS lag")
     )
     return _with_verdict(distances.drop("panel", "baseline", "recent"))
 
 
-def approximate_distance(
-    frame: DataFrame, is_recent: str, features: Sequence[str], keys: Sequence[str], steps: int = 1000
-) -> DataFrame:
+def approximate_distance(frame: DataFrame, is_recent: str, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Estimate the statistic from mergeable quantile sketches, in one pass and without sorting the values.
 
-    Each side is stood in for by ``steps`` evenly spaced quantiles. Its distribution function is then off by
-    at most ``1.5 / steps``, half a step for the spacing and one for the sketch, and ``ks_estimate`` by twice
-    that.
+    Each side is stood in for by 1000 evenly spaced quantiles. Its distribution function is then off by 0.0005
+    for the spacing and under 0.001 for the sketch, and ``ks_estimate`` by at most twice their sum.
     """
-    levels = ", ".join(str((step + 0.5) / steps) for step in range(steps))
-    group = [*keys, "feature"]
-    sketches = (
-        feature_values(frame, [*keys, is_recent], features)
-        .groupBy(*group, is_recent)
-        .agg(F.expr("count(*) AS size"), F.expr(f"percentile_approx(value, array({levels}), {steps}) AS marks"))
-    )
+    steps, group = 1000, [*keys, "feature"]
+    marks = sketch_quantiles(frame, [*keys, is_recent], features, [(step + 0.5) / steps for step in range(steps)])
     # A window here holds the marks of two sketches and no more.
     lead = F.sum(F.expr(f"if({is_recent}, 1, -1)")).over(Window.partitionBy(*group).orderBy("mark"))
     return (
-        sketches.select(*group, is_recent, "size", F.explode("marks").alias("mark"))
+        marks.select(*group, is_recent, "value_count", F.explode("quantiles").alias("mark"))
         .withColumn("lead", lead)
         .groupBy(*group)
         .agg(
-            F.expr(f"max(size) FILTER (WHERE NOT {is_recent}) AS baseline_count"),
-            F.expr(f"max(size) FILTER (WHERE {is_recent}) AS recent_count"),
+            F.expr(f"max(value_count) FILTER (WHERE NOT {is_recent}) AS baseline_count"),
+            F.expr(f"max(value_count) FILTER (WHERE {is_recent}) AS recent_count"),
             F.expr(f"max(abs(lead)) / {steps} AS ks_estimate"),
         )
         .where("baseline_count > 0 AND recent_count > 0")

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearlens.domain import LABEL, MAX_FNR
-from wearlens.functions.metrics import CONFUSION_CELLS, predicted_class, rate, rates, ratio
+from wearlens.functions.metrics import CONFUSION_CELLS, count_where, predicted_class, rate, rates, ratio
 from wearlens.functions.sensors import is_labelled
 from wearlens.operators.ordered import running_sums
-from wearlens.sources.tables import each_once
+from wearlens.sources.tables import count_alike, each_once
 
 _CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
 
@@ -25,11 +25,12 @@ def served_outcomes(
     of_prediction: Sequence[Column | str],
     of_reading: Sequence[str] = (),
 ) -> DataFrame:
-    """Each valid served prediction once, with the label of its reading and the columns asked for.
+    """The valid served predictions, each once, with the label of their reading and the columns asked for.
 
-    Only those columns are shuffled. A reading with very many predictions is split by the adaptive skew join.
+    Predictions that agree in these columns share a row with their ``count``, so a reading with very many
+    predictions is no burden to the join.
     """
-    served = each_once(valid_predictions(prediction_log), "prediction_id", "reading_id", *of_prediction)
+    served = count_alike(valid_predictions(prediction_log), "prediction_id", "reading_id", *of_prediction)
     labels = each_once(readings.where(is_labelled()), "reading_id", LABEL, *of_reading)
     return served.join(labels, "reading_id")
 
@@ -57,10 +58,10 @@ def class_report(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def sweep_thresholds(outcomes: DataFrame, keys: Sequence[str], max_fnr: float = MAX_FNR) -> DataFrame:
     """Confusion counts per group if each distinct ``failure_prob`` were the lowest that raises an alert.
 
-    ``recommended`` marks the highest threshold that misses at most ``max_fnr`` of the failures.
+    Takes ``served_outcomes``. ``recommended`` marks the highest threshold that misses at most ``max_fnr``.
     """
     per_threshold = outcomes.groupBy(*keys, F.col("failure_prob").alias("threshold")).agg(
-        F.expr(f"count_if({LABEL} = 1) AS failed"), F.expr(f"count_if({LABEL} = 0) AS sound")
+        count_where(f"{LABEL} = 1", "failed", "count"), count_where(f"{LABEL} = 0", "sound", "count")
     )
     swept = running_sums(per_threshold, keys, ["threshold"], ["failed", "sound"], descending=True).selectExpr(
         "*",

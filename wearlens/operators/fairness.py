@@ -23,9 +23,9 @@ OVERALL_RATES = {
 }
 
 
-def confusion_by_type(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def confusion_by_type(outcomes: DataFrame, keys: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """Confusion counts per group and ``machine_type``: L, M, H or 'other', so four rows a group at most."""
-    return outcomes.groupBy(*keys, type_group().alias("machine_type")).agg(*confusion_counts())
+    return outcomes.groupBy(*keys, type_group().alias("machine_type")).agg(*confusion_counts(weight=weight))
 
 
 def _with_rates(counts: DataFrame) -> DataFrame:

@@ -78,13 +78,6 @@ def fill_features(unfilled: DataFrame, fill_values: Mapping[str, float]) -> Data
     return unfilled.withColumns({name: F.expr(f"coalesce({name}, {literals[name]})") for name in FEATURES})
 
 
-def feature_values(frame: DataFrame, keep: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:
-    """Long form: the ``keep`` columns with one ``feature`` and ``value`` per row, nulls left out."""
-    entries = ", ".join(f"'{name}', double({name})" for name in features)
-    stacked = frame.selectExpr(*keep, f"stack({len(features)}, {entries}) AS (feature, value)")
-    return stacked.where("value IS NOT NULL")
-
-
 class FeatureSet:
     """Readings made ready for models. Statistics are computed when first needed, and only once.
 

@@ -19,25 +19,19 @@ def _sliced(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return checkpoint(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
 
 
+def _slice_by_slice(rows: DataFrame) -> DataFrame:
+    """Keeps a task to one slice. Left to itself, a window would hash several large slices into one task."""
+    return rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), "_slice")
+
+
 def _over(keys: Sequence[str], order: Sequence[str], descending: bool, up_to: str) -> str:
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     ordering = ", ".join(f"{name} {'DESC' if descending else 'ASC'}" for name in order)
     return f"OVER ({partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to})"
 
 
-def _join_carried(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
-    names = {key: f"_carried_{key}" for key in (*keys, "_slice")}
-    same_slice = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in names.items()))
-    joined = rows.join(F.broadcast(carried.withColumnsRenamed(names)), same_slice, "left")
-    return joined.drop(*names.values())
-
-
 def running_sums(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    counts: Sequence[str],
-    descending: bool = False,
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], counts: Sequence[str], descending: bool = False
 ) -> DataFrame:
     """Add ``<count>_running`` (up to and including the row) and ``<count>_total`` within each group.
 
@@ -47,26 +41,26 @@ def running_sums(
     def sums(over: str, suffix: str) -> list[str]:
         return [f"sum({name}) {over} AS {name}_{suffix}" for name in counts]
 
-    rows = _sliced(frame, keys, order)
+    rows, part = _sliced(frame, keys, order), ["_slice", *keys]
     whole_group = _over(keys, ["_slice"], descending, "UNBOUNDED FOLLOWING")
     carried = (
-        rows.groupBy(*keys, "_slice")
+        rows.groupBy(*part)
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
         .selectExpr(
-            *keys,
-            "_slice",
+            *(f"{name} AS _carried_{name}" for name in part),
             f"count(*) {whole_group} AS _slices",
             *sums(_over(keys, ["_slice"], descending, "1 PRECEDING"), "earlier"),
             *sums(whole_group, "everywhere"),
         )
         .where("_slices > 1")
     )
-    within_slices = rows.selectExpr(
+    within_slices = _slice_by_slice(rows).selectExpr(
         "*",
-        *sums(_over(["_slice", *keys], order, descending, "CURRENT ROW"), "so_far"),
-        *sums(_over(["_slice", *keys], order, descending, "UNBOUNDED FOLLOWING"), "here"),
+        *sums(_over(part, order, descending, "CURRENT ROW"), "so_far"),
+        *sums(_over(part, order, descending, "UNBOUNDED FOLLOWING"), "here"),
     )
-    return _join_carried(within_slices, carried, keys).selectExpr(
+    same_part = F.expr(" AND ".join(f"{name} <=> _carried_{name}" for name in part))
+    return within_slices.join(F.broadcast(carried), same_part, "left").selectExpr(
         *frame.columns,
         *(f"{name}_so_far + coalesce({name}_earlier, 0) AS {name}_running" for name in counts),
         *(f"coalesce({name}_everywhere, {name}_here) AS {name}_total" for name in counts),
@@ -78,19 +72,19 @@ def previous_value(
 ) -> DataFrame:
     """Add ``previous_<column>``: the column's nearest non-null value in an earlier row of the group."""
     rows = _sliced(frame, keys, order)
-    last_in_slice = f"""{"min_by" if descending else "max_by"}({column}, struct({", ".join(order)}))
-                        FILTER (WHERE {column} IS NOT NULL) AS _last"""
-    earlier_slices = _over(keys, ["_slice"], descending, "1 PRECEDING")
+    last_by = F.min_by if descending else F.max_by
+    place = F.when(F.isnotnull(column), F.struct(*keys, *order))
+    earlier_slices = _over([], ["_slice"], descending, "1 PRECEDING")
     carried = (
-        rows.groupBy(*keys, "_slice")
-        .agg(F.expr(last_in_slice))
-        .selectExpr(*keys, "_slice", f"last(_last, true) {earlier_slices} AS _earlier")
-        .where("_earlier IS NOT NULL")
+        rows.groupBy("_slice")
+        .agg(last_by(F.struct(*keys, column), place).alias("_last"))
+        .selectExpr("_slice", f"last(_last, true) {earlier_slices} AS _earlier")
     )
     earlier_rows = _over(["_slice", *keys], order, descending, "1 PRECEDING")
-    within_slices = rows.selectExpr("*", f"last({column}, true) {earlier_rows} AS _here")
-    return _join_carried(within_slices, carried, keys).selectExpr(
-        *frame.columns, f"coalesce(_here, _earlier) AS previous_{column}"
+    within_slices = _slice_by_slice(rows).selectExpr("*", f"last({column}, true) {earlier_rows} AS _here")
+    same_group = " AND ".join(f"{key} <=> _earlier.{key}" for key in keys) or "true"
+    return within_slices.join(F.broadcast(carried), "_slice", "left").selectExpr(
+        *frame.columns, f"coalesce(_here, if({same_group}, _earlier.{column}, NULL)) AS previous_{column}"
     )
 
 

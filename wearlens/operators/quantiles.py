@@ -1,4 +1,4 @@
-"""Exact quantiles of whole columns, found by narrowing histograms instead of sorting.
+"""Exact quantiles of whole columns, found by narrowing histograms, and estimated quantiles per group.
 
 Spark's ``percentile`` gathers every distinct value of a column in one task. Here each pass counts the
 values in a bounded number of cells, and the next pass looks only into the cells that hold a wanted place.
@@ -13,85 +13,102 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearlens.functions.columns import double_literal
+from wearlens.functions.long_form import feature_values, name_features
+from wearlens.runtime import small_frame
 
 CELLS_PER_SPAN = 4096
 
+# The size parameter of the KLL sketches (Karnin, Lang and Liberty, 2016). With it the rank error stays under
+# 0.0004 in 99 cases of 100, and the chance of reaching 0.001 is negligible.
+SKETCH_SIZE = 8192
+
+# With nothing known yet, a fourth-root scale gives fine cells at every usual magnitude, and 51,201 at most.
+_FIRST_CELL = "bigint(signum(value) * sqrt(sqrt(least(abs(value), 1e8))) * 256)"
+
 
 class _Span(NamedTuple):
     """The ``size`` values of a column from ``low`` to ``high``; the first has sorted place ``start``."""
 
-    column: str
+    column_no: int
     low: float = -math.inf
     high: float = math.inf
     start: int = 0
-    size: int | None = None
-
-    def contains_sql(self) -> str:
-        return f"{self.column} BETWEEN {double_literal(self.low)} AND {double_literal(self.high)}"
-
-    def cell_sql(self) -> str:
-        """A cell number that never falls as the value rises, so that every cell is an interval."""
-        value, low, high = f"double({self.column})", double_literal(self.low), double_literal(self.high)
-        if self.size is None:
-            # With nothing known yet, a fourth-root scale gives fine cells at every usual magnitude.
-            return f"rint(signum({value}) * sqrt(sqrt(least(abs({value}), 1e8))) * 256)"
-        if self.size <= CELLS_PER_SPAN:
-            return value
-        return f"""double(CASE {value} WHEN {low} THEN -1 WHEN {high} THEN {CELLS_PER_SPAN + 2}
-                          ELSE coalesce(width_bucket({value}, {low}, {high}, {CELLS_PER_SPAN}), 0) END)"""
-
-
-def _subdivide(frame: DataFrame, spans: Sequence[_Span]) -> list[_Span]:
-    """Cut each span into its non-empty cells, with one scan for all of them."""
-    entries = ", ".join(
-        f"CASE WHEN {span.contains_sql()} THEN {number} END, double({span.column}), {span.cell_sql()}"
-        for number, span in enumerate(spans)
-    )
-    cells = (
-        frame.where(" OR ".join(span.contains_sql() for span in spans))
-        .selectExpr(f"stack({len(spans)}, {entries}) AS (span, value, cell)")
-        .where("span IS NOT NULL")
-        .groupBy("span", "cell")
-        .agg(F.min("value"), F.max("value"), F.count("*"))
-        .drop("cell")
-    )
+    size: int = 0
+
+
+def _filled_cells(values: DataFrame, spans: Sequence[_Span], cell: str) -> list[_Span]:
+    """The non-empty cells of each ``span_no``. The cell number must never fall as the value rises."""
+    cells = values.groupBy("span_no", F.expr(f"{cell} AS cell")).agg(F.min("value"), F.max("value"), F.count("*"))
     starts = [span.start for span in spans]
     parts = []
-    for number, low, high, size in sorted(cells.collect()):
-        parts.append(_Span(spans[number].column, low, high, starts[number], size))
-        starts[number] += size
+    for span_no, low, high, size in sorted(cells.drop("cell").collect()):
+        parts.append(_Span(spans[span_no].column_no, low, high, starts[span_no], size))
+        starts[span_no] += size
     return parts
 
 
-def exact_quantiles(
-    frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
-) -> dict[str, list[float]]:
-    """Each column's values at the sorted places ``q * (n - 1)``, interpolated linearly.
+def _subdivide(values: DataFrame, spans: Sequence[_Span]) -> list[_Span]:
+    """Cut a small span into its distinct values, and a large one into its two ends and even cells between."""
+    # At most two spans for each wanted quantile.
+    bounds = small_frame(
+        values.sparkSession,
+        [(span_no, *span) for span_no, span in enumerate(spans)],
+        "span_no int, feature_no int, low double, high double, start bigint, size bigint",
+    )
+    cell = f"""CASE WHEN size <= {CELLS_PER_SPAN} THEN value
+                    WHEN value = low THEN -1 WHEN value = high THEN {CELLS_PER_SPAN + 2}
+                    ELSE coalesce(width_bucket(value, low, high, {CELLS_PER_SPAN}), 0) END"""
+    inside = values.join(F.broadcast(bounds), "feature_no").where("value BETWEEN low AND high")
+    return _filled_cells(inside, spans, cell)
+
+
+def exact_quantiles(frame: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
+    """Each column's values at the sorted places ``level * (n - 1)``, interpolated linearly.
 
     Nulls and NaN are left out, and a column without values gets no entry. The frame is scanned a few
     times, so it should be stored or cheap to compute.
     """
-    spans = _subdivide(frame, [_Span(column) for column in columns])
+    values = feature_values(frame, [], columns).where("NOT isnan(value)")
+    whole_columns = [_Span(column_no) for column_no in range(len(columns))]
+    spans = _filled_cells(values.withColumnRenamed("feature_no", "span_no"), whole_columns, _FIRST_CELL)
     sizes = Counter()
     for span in spans:
-        sizes[span.column] += span.size
-    places = {column: [q * (size - 1) for q in probabilities] for column, size in sizes.items()}
-    wanted = {column: {*map(math.floor, at), *map(math.ceil, at)} for column, at in places.items()}
+        sizes[span.column_no] += span.size
+    places = {column_no: [level * (size - 1) for level in levels] for column_no, size in sizes.items()}
+    wanted = {column_no: {*map(math.floor, at), *map(math.ceil, at)} for column_no, at in places.items()}
 
-    values = {}
+    found = {}
     while spans:
         unsettled = []
         for span in spans:
-            inside = [place for place in wanted[span.column] if 0 <= place - span.start < span.size]
+            inside = [place for place in wanted[span.column_no] if 0 <= place - span.start < span.size]
             if span.low == span.high:
-                values.update({(span.column, place): span.low for place in inside})
+                found.update({(span.column_no, place): span.low for place in inside})
             elif inside:
                 unsettled.append(span)
-        spans = _subdivide(frame, unsettled) if unsettled else []
+        spans = _subdivide(values, unsettled) if unsettled else []
+
+    def value_at(column_no: int, place: float) -> float:
+        below, above = found[column_no, math.floor(place)], found[column_no, math.ceil(place)]
+        return below if below == above else below + (above - below) * (place % 1)
 
-    def value_at(column: str, place: float) -> float:
-        below, above = values[column, math.floor(place)], values[column, math.ceil(place)]
-        return below if below == above else below * (1 - place % 1) + above * (place % 1)
+    return {columns[number]: [value_at(number, place) for place in at] for number, at in places.items()}
 
-    return {column: [value_at(column, place) for place in at] for column, at in places.items()}
+
+def sketch_quantiles(frame: DataFrame, keys: Sequence[str], features: Sequence[str], levels: Sequence[float]) -> DataFrame:
+    """Per group and feature with values: exact ``value_count``, ``min_value``, ``max_value``; estimated ``quantiles``."""
+    summaries = ", ".join(
+        f"""named_struct('value_count', count({name}), 'min_value', min(double({name})),
+                         'max_value', max(double({name})),
+                         'sketch', kll_sketch_agg_double(double({name}), {SKETCH_SIZE}))"""
+        for name in features
+    )
+    estimates = f"kll_sketch_get_quantile_double(sketch, array({', '.join(f'{level}D' for level in levels)}))"
+    sketched = (
+        frame.groupBy(*keys)
+        .agg(F.expr(f"array({summaries}) AS summaries"))
+        .selectExpr(*keys, "posexplode(summaries) AS (feature_no, summary)")
+        .select(*keys, "feature_no", "summary.*")
+        .withColumn("quantiles", F.expr(f"CASE WHEN value_count > 0 THEN {estimates} END"))
+    )
+    return name_features(sketched.where("value_count > 0").drop("sketch"), features)

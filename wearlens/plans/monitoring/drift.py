@@ -12,14 +12,12 @@ from wearlens.functions.sensors import has_known_type
 from wearlens.operators import drift
 from wearlens.operators.evaluation import valid_predictions
 from wearlens.operators.features import unfilled_features
+from wearlens.operators.quantiles import sketch_quantiles
 from wearlens.plans.inputs import feature_set
 from wearlens.runtime import checkpoint, materialize
 from wearlens.sources.run_folder import RunFolder
 from wearlens.sources.tables import each_once, read_table
 
-# The sketch's rank error is one over this: a quarter of the 0.001 that the quartiles promise.
-QUARTILE_ACCURACY = 4000
-
 
 def _sided_readings(spark: SparkSession, data_dir: str, baseline_end: date) -> DataFrame:
     """The readings that have a time, marked ``is_recent`` from the end of the baseline on."""
@@ -103,22 +101,11 @@ def approx_drift_by_type(spark: SparkSession, data_dir: str, *, baseline_end: da
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each plant's quartiles of the continuous features, to a rank error of 0.001, from sketches."""
     unfilled = unfilled_features(read_table(spark, data_dir, "sensor_readings"), "plant_id")
-    summaries = [
-        F.expr(f"""named_struct('value_count', count({name}), 'min_value', min({name}), 'max_value', max({name}),
-            'quartiles', percentile_approx({name}, array(0.25, 0.5, 0.75), {QUARTILE_ACCURACY})) AS {name}""")
-        for name in CONTINUOUS_FEATURES
-    ]
-    return (
-        unfilled.groupBy("plant_id")
-        .agg(*summaries)
-        .unpivot("plant_id", list(CONTINUOUS_FEATURES), "feature", "summary")
-        .where("summary.value_count > 0")
-        .selectExpr(
-            "plant_id",
-            "feature",
-            "summary.value_count",
-            "summary.min_value",
-            *(f"summary.quartiles[{place}] AS {name}" for place, name in enumerate(("q25", "q50", "q75"))),
-            "summary.max_value",
-        )
+    return sketch_quantiles(unfilled, ["plant_id"], CONTINUOUS_FEATURES, [0.25, 0.5, 0.75]).selectExpr(
+        "plant_id",
+        "feature",
+        "value_count",
+        "min_value",
+        *(f"quantiles[{place}] AS {name}" for place, name in enumerate(("q25", "q50", "q75"))),
+        "max_value",
     )

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from wearlens.domain import LABEL, RETENTION_YEARS
 from wearlens.functions.columns import period_start, seconds_between
-from wearlens.functions.metrics import totals
+from wearlens.functions.metrics import count_where, totals
 from wearlens.functions.sensors import is_labelled
 from wearlens.operators import merge
 from wearlens.operators.ordered import as_of_join, running_sums
 from wearlens.operators.oversight import action_group, is_alert, verdict_class, with_first_review
 from wearlens.runtime import output_folder
 from wearlens.sources.outputs import OutputTable, save_table
-from wearlens.sources.tables import each_once, read_table
+from wearlens.sources.tables import count_alike, each_once, read_table
 
 
 def prediction_audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def oversight_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``failures_waved_through`` counts true failures that the model predicted and a person dismissed.
     """
-    entries = each_once(
+    entries = count_alike(
         read_table(spark, data_dir, "oversight_log"),
         "entry_id",
         "reading_id",
@@ -84,17 +84,18 @@ def oversight_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     labels = each_once(read_table(spark, data_dir, "sensor_readings").where(is_labelled()), "reading_id", LABEL)
     judged = f"model + human + {LABEL} IS NOT NULL"
+    counted = {
+        "entries": "true",
+        "disagreements": "model != human",
+        "judged": judged,
+        "model_right": f"{judged} AND model = {LABEL}",
+        "human_right": f"{judged} AND human = {LABEL}",
+        "failures_waved_through": f"{LABEL} = 1 AND model = 1 AND human = 0",
+    }
     return (
         entries.join(labels, "reading_id", "left")
         .groupBy("month_start", "action_group")
-        .agg(
-            F.count("*").alias("entries"),
-            F.expr("count_if(model != human) AS disagreements"),
-            F.expr(f"count_if({judged}) AS judged"),
-            F.expr(f"count_if({judged} AND model = {LABEL}) AS model_right"),
-            F.expr(f"count_if({judged} AND human = {LABEL}) AS human_right"),
-            F.expr(f"count_if({LABEL} = 1 AND model = 1 AND human = 0) AS failures_waved_through"),
-        )
+        .agg(*(count_where(condition, name, weight="count") for name, condition in counted.items()))
     )
 
 

@@ -15,7 +15,7 @@ from wearlens.models.scoring import score
 from wearlens.operators.evaluation import class_report, served_outcomes, sweep_thresholds
 from wearlens.operators.fairness import confusion_by_type, judge_types
 from wearlens.plans.inputs import features_and_forest
-from wearlens.runtime import checkpoint
+from wearlens.runtime import checkpoint, small_frame
 from wearlens.sources.run_folder import RunFolder
 from wearlens.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def _audit_current_forest(spark: SparkSession, data_dir: str, output_dir: str |
         scored = score(features.labelled, forest)
     else:
         log.warning("The readings have no machine type, so the fairness report is empty")
-        scored = spark.createDataFrame([], f"machine_type string, {LABEL} int, predicted int")
+        scored = small_frame(spark, [], f"machine_type string, {LABEL} int, predicted int")
     return stages.audit_fairness(scored, RunFolder(spark, output_dir))
 
 
@@ -63,7 +63,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = read_table(spark, data_dir, "prediction_log")
     readings = read_table(spark, data_dir, "sensor_readings")
     outcomes = served_outcomes(predictions, readings, ["model_tag", "predicted"])
-    return class_report(outcomes.groupBy("model_tag").agg(*confusion_counts()), ["model_tag"])
+    return class_report(outcomes.groupBy("model_tag").agg(*confusion_counts(weight="count")), ["model_tag"])
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def fairness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["model_tag", "month_start"]
     month = period_start("scored_at", "month")
     outcomes = _served_on_known_types(spark, data_dir, "model_tag", month, "predicted")
-    return judge_types(confusion_by_type(outcomes, keys), keys).selectExpr(
+    return judge_types(confusion_by_type(outcomes, keys, weight="count"), keys).selectExpr(
         *keys,
         "sample_size AS pairs",
         "type_count",
@@ -99,9 +99,8 @@ def fairness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def fairness_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, by plant and machine type, where served predictions miss more failures than across the fleet."""
     outcomes = _served_on_known_types(spark, data_dir, "predicted", of_reading=["plant_id"])
-    counts = checkpoint(
-        outcomes.select("*", type_group_and_all()).groupBy("plant_id", "type_group").agg(*confusion_counts())
-    )
+    groups = outcomes.select("*", type_group_and_all()).groupBy("plant_id", "type_group")
+    counts = checkpoint(groups.agg(*confusion_counts(weight="count")))
     # One row for each of the three types and one for all.
     fleet = (
         counts.groupBy("type_group")

@@ -45,11 +45,13 @@ def retraining_overdue(spark: SparkSession, data_dir: str, *, as_of: date = CHEC
         .join(drift_files.select("run_id", drift_status().drift_pct.alias("drift_pct")), "run_id", "left")
     )
     is_new = is_labelled() & F.expr("ts > started_at OR (started_at IS NULL AND ts IS NOT NULL)")
-    # All other readings fold into one row per plant before the shuffle, which keeps the plant listed.
+    # Grouping by the join key itself would tie the aggregation to the join's partitions, and Spark could then
+    # not split those of a hot plant. Readings that are not new fold into one row, which keeps the plant listed.
+    plant_id = F.expr("coalesce(trained_plant, plant_id) AS plant_id")
     new_data = (
         read_table(spark, data_dir, "sensor_readings")
-        .join(last_runs, "plant_id", "left")
-        .select("plant_id", *(F.when(is_new, F.col(name)).alias(name) for name in ("reading_id", LABEL)))
+        .join(last_runs.withColumnRenamed("plant_id", "trained_plant"), F.expr("plant_id = trained_plant"), "left")
+        .select(plant_id, *(F.when(is_new, F.col(name)).alias(name) for name in ("reading_id", LABEL)))
         .distinct()
         .groupBy("plant_id")
         .agg(F.count("reading_id").alias("new_labelled"), F.sum(LABEL).alias("new_failures"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wearlens.domain import FAILURE_MODES, FEATURES, LABEL, MACHINE_TYPES, MIN_TEST_ROWS, MIN_TRAIN_ROWS
 from wearlens.functions.columns import double_literal
 from wearlens.functions.labels import size_tier
-from wearlens.functions.metrics import CASES, CONFUSION_CELLS, confusion_counts, rates, ratio, totals
+from wearlens.functions.metrics import CASES, CONFUSION_CELLS, confusion_counts, count_where, rates, ratio, totals
 from wearlens.functions.sensors import RULE_FLAGS, RULE_LABELS, type_group, type_group_and_all, with_rule_flags
 from wearlens.operators.split import fifth_of
 from wearlens.plans.inputs import feature_set
@@ -45,7 +45,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             *totals("raw_rows"),
             F.count("*").alias("readings"),
-            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in breakdowns.items()),
+            *(count_where(condition, name) for name, condition in breakdowns.items()),
         )
         .agg(*totals("raw_rows", "readings"), F.count("*").alias("machines"), *totals(*breakdowns))
         .withColumns(
@@ -68,10 +68,7 @@ def failure_modes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("*", type_group_and_all())
         .unpivot(["type_group", "count"], list(FAILURE_MODES), "failure_mode", "label")
         .groupBy("type_group", "failure_mode")
-        .agg(
-            F.expr("sum(if(label IN (0, 1), count, 0)) AS inspected"),
-            F.expr("sum(if(label = 1, count, 0)) AS cases"),
-        )
+        .agg(count_where("label IN (0, 1)", "inspected", "count"), count_where("label = 1", "cases", "count"))
         .withColumn("case_rate", ratio("cases", "inspected"))
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearlens.functions.columns import text_array
 from wearlens.functions.metrics import RATE_NAMES
 from wearlens.operators.ordered import previous_value
 from wearlens.reporting import sections
@@ -35,7 +36,7 @@ def artifact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     expected = read_table(spark, data_dir, "training_runs").selectExpr(
-        "run_id", f"explode(array{artifacts.EXPECTED_FILES}) AS file_name"
+        "run_id", f"explode({text_array(artifacts.EXPECTED_FILES)}) AS file_name"
     )
     return expected.join(found, ["run_id", "file_name"], "left").selectExpr(
         "run_id",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearlens.domain import MACHINE_TYPES
-from wearlens.functions.columns import length, lookup, ranked
+from wearlens.functions.columns import length, lookup, ranked, text_array
 from wearlens.functions.labels import decimal_text, drift_light, needs_retraining, percent_text
 from wearlens.functions.metrics import RATE_NAMES
 from wearlens.sources import artifacts
@@ -178,8 +178,8 @@ def drift_table() -> Column:
 
 def type_figures() -> Column:
     """``(machine_type, figures)`` for the types in the fairness file, in the order L, M, H."""
-    return F.expr(f"""transform(filter(array{MACHINE_TYPES}, name -> map_contains_key(fairness.by_type, name)),
-                                name -> named_struct('machine_type', name, 'figures', fairness.by_type[name]))""")
+    present = f"filter({text_array(MACHINE_TYPES)}, name -> map_contains_key(fairness.by_type, name))"
+    return F.expr(f"transform({present}, name -> struct(name AS machine_type, fairness.by_type[name] AS figures))")
 
 
 def fairness_table() -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wearlens import storage
 from wearlens.functions import csv_text, json_text
 from wearlens.models.registry import ModelFolder
+from wearlens.runtime import small_frame
 from wearlens.sources.tables import SCHEMAS
 
 # The files of a run, under their names in the artifact log.
@@ -123,7 +124,7 @@ def read_run_folder(spark: SparkSession, folder: str, run_id: int = 1) -> DataFr
     paths = [path for path in paths if storage.exists(spark, path)]
     saved_model = ModelFolder(spark, folder).saved_paths()[-1:]
     if not paths + saved_model:
-        return spark.createDataFrame([], SCHEMAS["run_artifacts"])
+        return small_frame(spark, [], SCHEMAS["run_artifacts"])
     is_model = "path LIKE '%.parquet'"
     return (
         spark.read.format("binaryFile")

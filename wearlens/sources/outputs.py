@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearlens import storage
+from wearlens.errors import InputError
+from wearlens.runtime import small_frame
 
 # An upserted table is written whole after this many sets of changes, which keeps reading it cheap.
 COMPACT_AFTER = 16
@@ -21,12 +23,24 @@ COMPACT_AFTER = 16
 
 class _Write(NamedTuple):
     version: int
-    whole: bool
     path: str
 
 
+def _current_writes(spark: SparkSession, path: str, before: int | None = None) -> list[_Write]:
+    """The last whole write and all that follow it, oldest first, each in its last finished attempt."""
+    writes = []
+    for name in storage.finished_writes(spark, path, "v*-*-*"):
+        number, _, kind = name[1:].split("-")
+        if before is None or int(number) < before:
+            before = int(number)
+            writes.append(_Write(before, f"{path}/{name}"))
+            if kind == "whole":
+                break
+    return writes[::-1]
+
+
 class OutputTable:
-    """A table at ``path``. With ``keys`` it takes upserts; without them, appends."""
+    """A table at ``path``, for one writer at a time. With ``keys`` it takes upserts; without them, appends."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()):
         self.spark = spark
@@ -34,80 +48,57 @@ class OutputTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "OutputTable":
-        """A table that some job wrote, with the schema and keys that its files record."""
-        writes = _finished_writes(spark, path)
-        if not writes:
-            raise FileNotFoundError(f"No output table at {path}")
-        *columns, version, _ = spark.read.parquet(writes[-1].path).schema
-        return cls(spark, path, StructType(columns), version.metadata["keys"])
-
     def exists(self) -> bool:
-        return bool(_finished_writes(self.spark, self.path))
+        return bool(_current_writes(self.spark, self.path))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as read back."""
-        return self._rows([self._write(rows, self._next_version(), whole=True)])
+        return self._scan([self._write(rows, self._next_version(), "whole")])
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Add ``rows``, and return them as read back."""
-        return self._rows([self._write(rows, version, whole=False)])
+        return self._scan([self._write(rows, version, "changes")])
 
     def upsert(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and take out the keys in ``removed``. A key may occur only once."""
         version = self._next_version() if version is None else version
-        earlier = self._current_writes(before=version)
-        self._write(rows, version, whole=not earlier, removed=removed if earlier else None)
+        earlier = _current_writes(self.spark, self.path, before=version)
+        if not earlier:
+            self._write(rows, version, "whole")
+            return
+        self._write(rows, version, "changes", removed)
         if len(earlier) >= COMPACT_AFTER:
-            self._write(self.read(), version, whole=True)
+            self._write(self.read(), version, "whole")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the given version."""
-        writes = self._current_writes(before)
+        writes = _current_writes(self.spark, self.path, before)
         if not writes:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_frame(self.spark, [], self.schema)
         if not self.keys or len(writes) == 1:
-            return self._rows(writes)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        stored = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")
-        changes = self.spark.read.schema(stored).parquet(*(write.path for write in writes[1:]))
-        changed = changes.withColumn("_age", F.row_number().over(newest_first))
-        unchanged = self._rows(writes[:1]).join(changes, self.keys, "left_anti")
-        return unchanged.select(*self.schema.names).union(
-            changed.where("_age = 1 AND NOT _removed").select(*self.schema.names)
-        )
-
-    def _rows(self, writes: Sequence[_Write]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(write.path for write in writes))
-
-    def _current_writes(self, before: int | None) -> list[_Write]:
-        """The last whole write and all that follow it."""
-        writes = [w for w in _finished_writes(self.spark, self.path) if before is None or w.version < before]
-        start = max((place for place, write in enumerate(writes) if write.whole), default=0)
-        return writes[start:]
+            return self._scan(writes)
+        stamped = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")
+        changes = self._scan(writes[1:], stamped)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        changed = changes.withColumn("_age", age).where("_age = 1 AND NOT _removed")
+        unchanged = self._scan(writes[:1]).join(changes, self.keys, "left_anti")
+        return unchanged.select(*self.schema.names).union(changed.select(*self.schema.names))
+
+    def _scan(self, writes: Sequence[_Write], schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.schema(schema or self.schema).parquet(*(write.path for write in writes))
 
     def _next_version(self) -> int:
-        return max((write.version for write in _finished_writes(self.spark, self.path)), default=-1) + 1
+        return max((write.version for write in _current_writes(self.spark, self.path)), default=-1) + 1
 
-    def _write(self, rows: DataFrame, version: int, whole: bool, removed: DataFrame | None = None) -> _Write:
+    def _write(self, rows: DataFrame, version: int, kind: str, removed: DataFrame | None = None) -> _Write:
         changes = rows.selectExpr(*self.schema.names, "false AS _removed")
         if removed is not None:
             removals = removed.selectExpr(*self.keys, "true AS _removed")
             changes = changes.unionByName(removals, allowMissingColumns=True)
         stamp = F.lit(version).cast("long").alias("_version", metadata={"keys": self.keys})
-        folder = f"{self.path}/v{version:010d}-{time.time_ns()}-{'whole' if whole else 'changes'}"
-        storage.write_parquet(changes.select(*self.schema.names, stamp, "_removed"), folder)
-        return _Write(version, whole, folder)
-
-
-def _finished_writes(spark: SparkSession, path: str) -> list[_Write]:
-    """The last finished attempt at each version, oldest version first."""
-    writes = {}
-    for name in storage.finished_writes(spark, path, "v*-*-*"):
-        version, _, kind = name[1:].split("-")
-        writes[version] = _Write(int(version), kind == "whole", f"{path}/{name}")
-    return list(writes.values())
+        folder = f"{self.path}/v{version:010d}-{time.time_ns()}-{kind}"
+        storage.write_parquet(changes.select("*", stamp), folder)
+        return _Write(version, folder)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -116,7 +107,11 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of any table that a job of this package wrote."""
+    """The current content of any table that a job of this package wrote. Its files record schema and keys."""
     if storage.exists(spark, f"{path}/_spark_metadata"):
         return spark.read.parquet(path)
-    return OutputTable.open(spark, path).read()
+    writes = _current_writes(spark, path)
+    if not writes:
+        raise InputError(f"No output table at {path}")
+    *columns, _, stamp = spark.read.parquet(writes[-1].path).schema
+    return OutputTable(spark, path, StructType(columns), stamp.metadata["keys"]).read()

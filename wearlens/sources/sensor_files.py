@@ -89,48 +89,38 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(files: DataFrame) -> DataFrame:
-    """The data lines of the loadable files in pieces, each with the places of the file's columns.
+def _data_lines(files: DataFrame) -> DataFrame:
+    """One row per data line of a loadable file, with the places of the file's columns and any ``reason`` to skip it.
 
-    Other files get no pieces. A filter would be pushed below the splitting and repeat it.
+    Other files get no lines to explode. A filter on them would be pushed below the splitting, and repeat it.
     """
-    header = F.col("header")
-    pieces = f"""CASE WHEN status = 'ok' THEN
-        transform(sequence(0, int((data_lines - 1) DIV {LINES_PER_PIECE})),
-                  piece -> slice(lines, 2 + piece * {LINES_PER_PIECE}, {LINES_PER_PIECE})) END"""
+    header, text = F.col("header"), F.col("text")
     layouts = _inspect(files).select(
         "file_id",
         F.size(header).alias("width"),
         F.array(*(csv_text.place_of(header, heading) for _, heading, _ in EXPORT_COLUMNS)).alias("places"),
-        F.expr(pieces).alias("pieces"),
+        F.expr("CASE WHEN status = 'ok' THEN lines END AS lines"),
     )
-    return layouts.select("file_id", "width", "places", F.posexplode_outer("pieces").alias("piece", "lines"))
-
-
-def _data_lines(pieces: DataFrame) -> DataFrame:
-    """One row per data line, with its fields and, if it is malformed, the reason."""
-    text = F.col("text")
-    return (
-        pieces.select("file_id", "width", "places", "piece", F.posexplode("lines").alias("offset", "text"))
-        .withColumn("line_no", F.expr(f"piece * {LINES_PER_PIECE} + offset + 1"))
-        # As a generator, the fields are cut once, and later filters cannot be pushed below that.
-        .withColumn("fields", F.explode(F.array(csv_text.fields(text))))
-        .withColumn(
-            "reason",
-            F.when(csv_text.has_unclosed_quote(text), "unclosed_quote").when(
-                F.expr("size(fields) > width"), "too_many_fields"
-            ),
-        )
+    reason = F.when(csv_text.has_unclosed_quote(text), "unclosed_quote").when(
+        csv_text.has_more_fields(text, F.col("width")), "too_many_fields"
     )
+    lines = layouts.select("file_id", "width", "places", F.posexplode_outer("lines").alias("line_no", "text"))
+    return lines.where("line_no > 0").withColumn("reason", reason)
 
 
 def load_lines(files: DataFrame) -> DataFrame:
     """The well-formed data lines of the loadable files, typed. A value that does not read is null."""
-    lines = _data_lines(_pieces(files).repartition("file_id", "piece")).where("reason IS NULL")
     texts = [f"get(fields, places[{place}]) AS {name}" for place, (name, _, _) in enumerate(EXPORT_COLUMNS)]
     values = {name: csv_text.typed(F.col(name), kind) for name, _, kind in EXPORT_COLUMNS}
     values["machine_type"] = F.when(~F.col("machine_type").isin(*NULL_WORDS), values["machine_type"])
-    return lines.selectExpr("file_id", "line_no", *texts).withColumns(values)
+    return (
+        _data_lines(files)
+        .where("reason IS NULL")
+        .repartition("file_id", F.expr(f"line_no DIV {LINES_PER_PIECE}"))
+        .withColumn("fields", csv_text.fields(F.col("text")))
+        .selectExpr("file_id", "line_no", *texts)
+        .withColumns(values)
+    )
 
 
 def quarantine(files: DataFrame) -> DataFrame:
@@ -139,7 +129,7 @@ def quarantine(files: DataFrame) -> DataFrame:
         'line_no', int(NULL), 'reason', status,
         'detail', if(status = 'missing_columns', array_join(missing_columns, ', '), NULL))) END""")
     rejected_files = _inspect(files).select("file_id", F.inline(rejected))
-    malformed = _data_lines(_pieces(files)).where("reason IS NOT NULL")
+    malformed = _data_lines(files).where("reason IS NOT NULL")
     return rejected_files.union(malformed.select("file_id", "line_no", "reason", "text"))
 
 

@@ -44,3 +44,9 @@ def each_once(deliveries: DataFrame, key: str, *columns: Column | str) -> DataFr
     copies before the shuffle, and it leaves a later join on the key open to adaptive skew handling.
     """
     return deliveries.select(key, *columns).distinct()
+
+
+def count_alike(deliveries: DataFrame, key: str, *columns: Column | str) -> DataFrame:
+    """Each combination of the given columns, with the ``count`` of distinct keys that have it."""
+    unique = each_once(deliveries, key, *columns)
+    return unique.groupBy(*unique.columns[1:]).count()

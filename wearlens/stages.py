@@ -21,12 +21,12 @@ from wearlens.models import shapley, structure, surrogate
 from wearlens.models.forest import Forest, load_forest
 from wearlens.models.scoring import score
 from wearlens.models.training import STANDARD_FOREST, ForestSettings, fit_forest
-from wearlens.operators.drift import drift_between_sides
+from wearlens.operators.drift import drift_between_counts, moments, value_counts
 from wearlens.operators.evaluation import class_report
 from wearlens.operators.fairness import OVERALL_RATES, audit_types, confusion_by_type, judge_types
-from wearlens.operators.features import FeatureSet, feature_values
+from wearlens.operators.features import FeatureSet
 from wearlens.operators.split import seeded_sample
-from wearlens.runtime import checkpoint, materialize, together
+from wearlens.runtime import checkpoint, materialize, small_frame, together
 from wearlens.sources.outputs import save_table
 from wearlens.sources.run_folder import DRIFT_COLUMNS, RunFolder
 
@@ -173,13 +173,15 @@ def rank_features_by_shapley(features: FeatureSet, forest: Forest, run: RunFolde
 
 def _compare_split(split: DataFrame, columns: Sequence[str]) -> DataFrame:
     sides = split.withColumn("is_test", F.expr("split_name = 'test'"))
-    figures = [
-        F.expr(f"{function}(value) FILTER (WHERE {condition}) AS {side}_{figure}")
-        for figure, function in (("mean", "avg"), ("std", "stddev_pop"))
-        for side, condition in (("train", "NOT is_test"), ("test", "is_test"))
-    ]
-    moments = feature_values(sides, ["is_test"], columns).groupBy("feature").agg(*figures)
-    tests = drift_between_sides(sides, "is_test", columns).join(moments, "feature")
+    counts = checkpoint(value_counts(sides, ["is_test"], columns))
+    figures = (
+        moments(counts, ["is_test"])
+        .groupBy("feature")
+        .pivot("is_test", [False, True])
+        .agg(F.max("mean"), F.max("std"))
+        .toDF("feature", "train_mean", "train_std", "test_mean", "test_std")
+    )
+    tests = drift_between_counts(counts, "is_test").join(figures, "feature")
     return checkpoint(tests.withColumn("note", F.lit(None).cast("string")).select(*DRIFT_COLUMNS))
 
 
@@ -209,7 +211,8 @@ def compare_train_and_test(split: DataFrame, run: RunFolder, columns: Sequence[s
     tested = {row.feature for row in report.select("feature").collect()}
     notes = {name: "not testable" if name in numeric else "non-numeric" for name in columns if name not in tested}
     if tested and notes:
-        untested = split.sparkSession.createDataFrame(
+        untested = small_frame(
+            split.sparkSession,
             [(name, False, 1.0, note) for name, note in notes.items()],
             "feature string, drift_detected boolean, p_value double, note string",
         )

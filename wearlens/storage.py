@@ -1,5 +1,7 @@
 """Small files and folder names on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +22,12 @@ def write_parquet(frame: DataFrame, path: str) -> None:
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
 
-def finished_writes(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Sorted names of the subfolders that match a glob pattern and that Spark wrote to the end."""
-    filesystem, markers = locate(spark, f"{folder}/{pattern}/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(markers) or ())
+def finished_writes(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Names of the subfolders that match a glob pattern and that Spark wrote to the end, the last name first."""
+    filesystem, location = locate(spark, f"{folder}/{pattern}")
+    for status in reversed(filesystem.globStatus(location) or ()):
+        if filesystem.exists(status.getPath().suffix("/_SUCCESS")):
+            yield status.getPath().getName()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

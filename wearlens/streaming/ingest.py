@@ -8,7 +8,7 @@ from wearlens.functions.sensors import missing_feature_count, with_features
 from wearlens.runtime import output_folder, together
 from wearlens.sources import sensor_files
 from wearlens.sources.outputs import OutputTable
-from wearlens.streaming.runner import CATCH_UP, Pace, append_stream, feed_table, stream_table
+from wearlens.streaming.runner import CATCH_UP, Pace, append_stream, feed_table, first_deliveries, stream_table
 
 LEDGER_SCHEMA = """file_id bigint, status string, loaded_lines bigint, rejected_lines bigint, failures bigint,
                    first_ts timestamp_ntz, last_ts timestamp_ntz"""
@@ -54,4 +54,4 @@ def stream_derive_features(
         "reading_id", "machine_id", "ts", *FEATURES, missing_feature_count().alias("missing_features")
     )
     path = f"{output_folder(spark, output_dir)}/reading_features"
-    return append_stream(features.dropDuplicates(["reading_id"]), path, pace)
+    return append_stream(first_deliveries(features, "reading_id"), path, pace)

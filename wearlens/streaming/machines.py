@@ -14,7 +14,7 @@ from wearlens.runtime import output_folder
 from wearlens.sources.outputs import OutputTable
 from wearlens.sources.run_folder import RunFolder
 from wearlens.sources.tables import read_table
-from wearlens.streaming.runner import CATCH_UP, Pace, append_stream, feed_table, stream_table
+from wearlens.streaming.runner import CATCH_UP, Pace, append_stream, feed_table, first_deliveries, stream_table
 
 FILL_VALUES_FILE = "fill_values.json"
 
@@ -46,7 +46,7 @@ def stream_failure_alerts(
         score(filled, forest)
         .where("predicted = 1")
         .select("reading_id", "machine_id", "plant_id", "ts", "failure_prob", "filled_features")
-        .dropDuplicates(["reading_id"])
+        .transform(first_deliveries, "reading_id")
     )
     return append_stream(alerts, run.path("alerts"), pace)
 
@@ -58,9 +58,9 @@ def stream_rule_alerts(
     keys = ["plant_id", "reading_day"]
     readings = stream_table(spark, data_dir, "sensor_readings", pace).where("ts IS NOT NULL")
     flagged = with_rule_flags(readings).withColumn("reading_day", F.expr("date(ts)"))
-    new_readings = flagged.select(*keys, "reading_id", *RULE_FLAGS).dropDuplicates(["reading_id"])
+    new_readings = first_deliveries(flagged.select(*keys, "reading_id", *RULE_FLAGS), "reading_id")
     # A stream cannot count distinct values, but it can count each machine's first alert of the day.
-    first_alerts = flagged.where("any_rule").select(*keys, "machine_id").dropDuplicates()
+    first_alerts = first_deliveries(flagged.where("any_rule").select(*keys, "machine_id"), *keys, "machine_id")
     daily = (
         new_readings.unionByName(first_alerts, allowMissingColumns=True)
         .groupBy(*keys)
@@ -85,7 +85,7 @@ def stream_machine_status(
     status = (
         with_features(readings.withColumn("wear", F.col("tool_wear_min")))
         .select("reading_id", "machine_id", "ts", LABEL, "wear", "osf_risk")
-        .dropDuplicates(["reading_id"])
+        .transform(first_deliveries, "reading_id")
         .groupBy("machine_id")
         .agg(
             F.count("*").alias("readings"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wearlens.domain import BASELINE_END, FEATURES, LABEL, MAX_FNR, SENSORS
 from wearlens.functions.columns import period_start
 from wearlens.functions.labels import drift_light, needs_retraining
-from wearlens.functions.metrics import CONFUSION_CELLS, rate, rates, totals
+from wearlens.functions.metrics import CONFUSION_CELLS, confusion_counts, rate, rates, totals
 from wearlens.functions.sensors import has_known_type, is_labelled, with_features
 from wearlens.operators.drift import drift_from_baseline, value_counts
 from wearlens.operators.evaluation import valid_predictions
@@ -19,7 +19,15 @@ from wearlens.runtime import checkpoint, output_folder
 from wearlens.sources.artifacts import read_latest
 from wearlens.sources.outputs import OutputTable
 from wearlens.sources.tables import read_table
-from wearlens.streaming.runner import CATCH_UP, Pace, feed_table, near_ids, reusing_batch, stream_table
+from wearlens.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    feed_table,
+    first_deliveries,
+    near_ids,
+    reusing_batch,
+    stream_table,
+)
 
 VALUE_COUNTS_SCHEMA = "feature string, value double, count bigint"
 WEEKLY_DRIFT_SCHEMA = """week_start date, readings bigint, monitored int, drifted_features array<string>,
@@ -79,7 +87,7 @@ def stream_drift_monitor(
         stream_table(spark, data_dir, "sensor_readings", pace)
         .where(~in_baseline)
         .selectExpr("reading_id", "machine_type", *SENSORS, week_no)
-        .dropDuplicates(["reading_id"])
+        .transform(first_deliveries, "reading_id")
     )
     return feed_table(new_readings, verdicts, pace, test_weeks)
 
@@ -97,14 +105,14 @@ def stream_fairness_monitor(
     predictions = (
         valid_predictions(stream_table(spark, data_dir, "prediction_log", pace))
         .select("prediction_id", "reading_id", "model_tag", period_start("scored_at", "week"), "predicted")
-        .dropDuplicates(["prediction_id"])
+        .transform(first_deliveries, "prediction_id")
         .drop("prediction_id")
     )
     inspections = (
         stream_table(spark, data_dir, "sensor_readings", pace)
         .where(is_labelled() & has_known_type())
         .select("reading_id", "machine_type", LABEL)
-        .dropDuplicates(["reading_id"])
+        .transform(first_deliveries, "reading_id")
     )
     folder = output_folder(spark, output_dir)
     labels = OutputTable(spark, f"{folder}/arrived_labels", inspections.schema)
@@ -120,13 +128,10 @@ def stream_fairness_monitor(
         # A label gets here only once, so no waiting prediction is matched twice.
         caught_up = near_ids(waiting.read(before=batch_id), new_labels).join(new_labels, "reading_id")
         pairs = looked_up.where(F.isnotnull(LABEL)).unionByName(caught_up)
-        cells = [
-            f"if({LABEL} = {actual} AND predicted = {guess}, count, 0) AS {cell}"
-            for cell, (actual, guess) in CONFUSION_CELLS.items()
-        ]
         so_far = weekly.read(before=batch_id).selectExpr(*keys, *CONFUSION_CELLS, "false")
         updated = (
-            pairs.selectExpr(*keys, *cells, "true AS touched")
+            pairs.groupBy(*keys)
+            .agg(*confusion_counts(weight="count"), F.lit(True).alias("touched"))
             .union(so_far)
             .groupBy(*keys)
             .agg(*totals(*CONFUSION_CELLS), F.bool_or("touched").alias("touched"))
@@ -147,7 +152,7 @@ def stream_pending_approvals(
     An approval or override on its reading clears a prediction if it was logged at or after it, in whichever
     order the two arrive. So only the latest decision per reading matters.
     """
-    alerts = stream_table(spark, data_dir, "prediction_log", pace).where(is_alert()).dropDuplicates(["prediction_id"])
+    alerts = first_deliveries(stream_table(spark, data_dir, "prediction_log", pace).where(is_alert()), "prediction_id")
     entries = (
         stream_table(spark, data_dir, "oversight_log", pace)
         .where(action_group().isin(*ACTIONS) & F.isnotnull("reading_id"))
@@ -165,7 +170,8 @@ def stream_pending_approvals(
         new_decisions = decisions.append(latest(events.where("prediction_id IS NULL")), batch_id)
         new_alerts = events.where("prediction_id IS NOT NULL").drop("logged_at")
         known = checkpoint(latest(near_ids(decisions.read(), new_alerts)))
-        still_open = new_alerts.join(known, "reading_id", "left").where("(logged_at >= scored_at) IS NOT TRUE")
+        # A join takes the settings of its first side, and those of a batch rule out adaptive skew handling.
+        still_open = known.join(new_alerts, "reading_id", "right").where("(logged_at >= scored_at) IS NOT TRUE")
         cleared = queue.read(before=batch_id).join(new_decisions, "reading_id").where("logged_at >= scored_at")
         queue.upsert(still_open, batch_id, removed=cleared)
 

@@ -4,10 +4,12 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wearlens.runtime import is_local
 from wearlens.sources.outputs import OutputTable
 from wearlens.sources.tables import SCHEMAS
 
@@ -47,6 +49,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
     return spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **limit).parquet(pattern)
 
 
+def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
+    """Each row of a stream once, where rows with the same key are copies.
+
+    Spark shuffles all copies of a row to the one task that holds its state. So they are thinned out where they
+    are read first, and a flood of copies cannot hold a batch up.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas(date_as_object=False).duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
@@ -61,8 +77,12 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 def _run(spark: SparkSession, writer: DataStreamWriter, table_path: str, pace: Pace) -> None:
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
+    settings = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Every shuffle partition has a state store of its own; Spark's default of 200 only burdens one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A stream copies the session's settings when it starts.
-    with _defaults(spark, _STATE_DEFAULTS):
+    with _defaults(spark, settings):
         query = writer.option("checkpointLocation", f"{table_path}_checkpoint").start()
     try:
         query.awaitTermination()

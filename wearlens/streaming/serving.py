@@ -20,10 +20,10 @@ from wearlens.models.training import STANDARD_FOREST, ForestSettings, fit_forest
 from wearlens.operators.features import fill_features, profile_features
 from wearlens.operators.retraining import replay_policy
 from wearlens.operators.weights import class_sizes
-from wearlens.runtime import concurrently, output_folder
+from wearlens.runtime import concurrently, output_folder, small_frame
 from wearlens.sources.outputs import OutputTable
 from wearlens.sources.tables import read_table
-from wearlens.streaming.runner import CATCH_UP, Pace, feed_table, stream_table
+from wearlens.streaming.runner import CATCH_UP, Pace, feed_table, first_deliveries, stream_table
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ class _Server:
         if new_months := [month for month in months if not schedule or month > schedule[-1].month_start]:
             planned = self._plan(schedule[-1] if schedule else None, new_months)
             self._train(planned)
-            self.schedule.append(self.spark.createDataFrame(planned, SCHEDULE_SCHEMA).coalesce(1), batch_id)
+            self.schedule.append(small_frame(self.spark, planned, SCHEDULE_SCHEMA), batch_id)
             schedule += planned
         if months:
             self.served.append(self._score(arrived, months, schedule), batch_id)
@@ -150,7 +150,7 @@ def stream_retrain_and_serve(
     readings = (
         stream_table(spark, data_dir, "sensor_readings", pace)
         .select("reading_id", "machine_id", "plant_id", "received_at", "machine_type", *SENSORS, LABEL)
-        .dropDuplicates(["reading_id"])
+        .transform(first_deliveries, "reading_id")
         .select("*", period_start("received_at", "month"))
     )
     server = _Server(models, readings.schema, settings)
