@@ -58,7 +58,8 @@ def shapley_values(trees, reading):
 
 def ks_statistic(first, second):
     first, second = sorted(first), sorted(second)
-    return max(abs(bisect_right(first, x) / len(first) - bisect_right(second, x) / len(second)) for x in {*first, *second})
+    gaps = (bisect_right(first, x) / len(first) - bisect_right(second, x) / len(second) for x in {*first, *second})
+    return max(map(abs, gaps))
 
 
 def limiting_p_value(statistic, n, m):

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 from tests.support import write_tables
+from wearlens.runtime import SESSION_SETTINGS
 
 
 def pytest_addoption(parser):
@@ -17,11 +18,12 @@ def spark():
     # These settings show up any job that depends on the session's time zone or slips into a cross join.
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -112,8 +112,9 @@ def tree_row(tree_id, model_id, root, rng=None):
         nodes[1:] = rng.sample(nodes[1:], len(nodes) - 1)
     places = {id(node): place for place, node in enumerate(nodes)}
     sides = ("left_child", "right_child")
-    linked = [node | {side: places[id(child)] for side, child in zip(sides, node.get("children", ()))} for node in nodes]
-    return {"tree_id": tree_id, "model_id": model_id, "nodes": linked}
+    for node in nodes:
+        node.update({side: places[id(child)] for side, child in zip(sides, node.get("children", ()))})
+    return {"tree_id": tree_id, "model_id": model_id, "nodes": nodes}
 
 
 def forest_trees(rng):
@@ -183,7 +184,8 @@ def _csv_text(rows, ending="\n"):
 
 
 def sensor_files(rng):
-    junk = ["", "NA", "N/A", "NaN", "null", '"NA"', '""', "ERR", " 7", "7 ", "+7", "-0", "1.", ".5", "1e3", "1e999", "inf"]
+    junk = ["", "NA", "N/A", "NaN", "null", '"NA"', '""', "ERR", " 7", "7 ", "+7", "-0", "1.", ".5"]
+    junk += ["1e3", "1e999", "inf"]
     junk += ["0x10", "1d", "99999999999", "9" * 25, '"4,5"', '"12"', '"a ""b"""', 'a"b', '"open', "Kühlung", "٣"]
     junk += ["2025-02-30 00:00:00", "2025-03-09 02:30:00", "2025-01-01", "2025-01-01T00:00:00", "2025-01-01 24:00:00"]
     sound = export_text([reading(1)])
@@ -191,7 +193,8 @@ def sensor_files(rng):
     bodies += [sound.replace("Type,", " Type,"), export_text([reading(number) for number in range(4500)])]
     for _ in range(25):
         headings = rng.sample(HEADINGS, len(HEADINGS) - rng.choice([0, 0, 0, 1])) + rng.sample(["Remark", "TWF"], 1)
-        readings = [reading(_hot_id(rng, 2 * READINGS), rpm=rng.randint(1, 999)) for _ in range(rng.choice([5, 19, 20]))]
+        size = rng.choice([5, 19, 20])
+        readings = [reading(_hot_id(rng, 2 * READINGS), rpm=rng.randint(1, 999)) for _ in range(size)]
         header, *lines = (line.split(",") for line in export_text(readings, headings).splitlines())
         lines = [[_mostly(rng, field, *junk) for field in line] for line in lines]
         lines = [_mostly(rng, line, line[:4], [*line, ""], [], chance=0.2) for line in lines]
@@ -220,7 +223,8 @@ def _artifact_texts(rng):
         return {name: rng.random() for name in names}
 
     def importances():
-        names = ["Type_encoded", "Type (L/M/H)", "Temp_diff", "OSF_risk", "Tool_wear_Torque", "Torque [Nm]", "a.b", "Öl"]
+        names = ["Type_encoded", "Type (L/M/H)", "Temp_diff", "OSF_risk", "Tool_wear_Torque"]
+        names += ["Torque [Nm]", "a.b", "Öl"]
         return {name: rng.choice([0.125, 0.125, 0.25, 0]) for name in rng.sample(names, rng.randint(2, 8))}
 
     def explainer(entries, strength, **more):
@@ -231,7 +235,8 @@ def _artifact_texts(rng):
             return {"sample_type": "failure", "prediction": prediction, "base_value": base_value, entries: terms}
 
         cases = [case() for _ in range(rng.randint(0, 3))]
-        return {"feature_names": ["a", "b", "a"], "class_names": ["No Failure", "Failure"], "explanations": cases, **more}
+        names = {"feature_names": ["a", "b", "a"], "class_names": ["No Failure", "Failure"]}
+        return names | {"explanations": cases} | more
 
     rates = ("accuracy", "precision", "recall", "f1_score", "actual_failure_rate", "predicted_failure_rate")
     rates += ("false_positive_rate", "false_negative_rate")

@@ -40,8 +40,9 @@ def first_test_readings(data_dir):
 
 def importances(contributions):
     strength = {name: fmean(abs(values[name]) for values in contributions) for name in FEATURES}
+    total = sum(strength.values())
     return [
-        {"feature": name, "mean_abs_shap": strength[name], "importance": strength[name] / sum(strength.values()), "rank_no": rank}
+        {"feature": name, "mean_abs_shap": strength[name], "importance": strength[name] / total, "rank_no": rank}
         for rank, name in enumerate(sorted(FEATURES, key=lambda name: (-strength[name], name)), 1)
     ]
 
@@ -166,7 +167,8 @@ class ManyNeighbours:
         rng = np.random.default_rng(1)
         bins = sorted(specified_rows("lime_feature_bins", data_dir), key=lambda row: row["bin_no"])
         self.bins = {name: [row for row in bins if row["feature"] == name] for name in FEATURES}
-        self.drawn = {name: rng.choice(len(own), self.SIZE, p=[b["share"] for b in own]) for name, own in self.bins.items()}
+        shares = {name: [row["share"] for row in own] for name, own in self.bins.items()}
+        self.drawn = {name: rng.choice(len(own), self.SIZE, p=own) for name, own in shares.items()}
         values = {name: np.full(self.SIZE, np.nan) for name in FEATURES}
         for row in bins:
             own, in_bin = values[row["feature"]], self.drawn[row["feature"]] == row["bin_no"]
@@ -180,7 +182,10 @@ class ManyNeighbours:
         same = np.column_stack([self.drawn[name] == own[name] for name in FEATURES])
         root = np.sqrt(np.exp(-(~same).sum(axis=1) / 11.25))
         fit = np.linalg.lstsq(np.column_stack([same * root[:, None], root]), self.scores * root)[0]
-        return [{"reading_id": row["reading_id"], "feature": n, "bin_no": own[n], "importance": c} for n, c in zip(FEATURES, fit)]
+        return [
+            {"reading_id": row["reading_id"], "feature": name, "bin_no": own[name], "importance": coefficient}
+            for name, coefficient in zip(FEATURES, fit)
+        ]
 
 
 def test_surrogates_of_the_two_cases(spark, data_dir, tmp_path):
@@ -191,7 +196,8 @@ def test_surrogates_of_the_two_cases(spark, data_dir, tmp_path):
     assert_same_rows(result.drop("term", "failure_prob"), expected, tolerance=0.015)
 
     scores = scores_of(data_dir, readings)
-    assert all(row.feature in row.term and row.failure_prob == pytest.approx(scores[row.reading_id]) for row in result.collect())
+    for row in result.collect():
+        assert row.feature in row.term and row.failure_prob == pytest.approx(scores[row.reading_id])
     written = RunFolder(spark, str(tmp_path)).read_json("lime_meta.json")
     assert {case["sample_type"]: case["sample_index"] for case in written["explanations"]} == cases
     assert_same_rows(explanations.lime_case_explanations(spark, data_dir), rows_of(result), tolerance=0)
@@ -211,13 +217,16 @@ def test_surrogates_of_overridden_readings(spark, data_dir):
 
 
 def test_both_explainers_find_the_one_feature_that_a_forest_uses(spark, tmp_path):
-    readings = [reading(n, torque_nm=float(n), rpm=1000 + n * 37 % 100, machine_failure=int(n > 150)) for n in range(201)]
+    readings = [
+        reading(n, torque_nm=float(n), rpm=1000 + n * 37 % 100, machine_failure=int(n > 150)) for n in range(201)
+    ]
     tree = tree_row(1, 1, split("torque_nm", 150.0, leaf(3.0, 0.0), leaf(0.0, 1.0)))
     data_dir = write_tables(tmp_path, sensor_readings=readings, forest_trees=[tree])
     nothing = dict.fromkeys(FEATURES, 0)
     by_shapley = explanations.shap_case_explanations(spark, data_dir).where("sample_type = 'failure'")
     assert dict(by_shapley.select("feature", "shap_value").collect()) == pytest.approx(nothing | {"torque_nm": 0.75})
     by_surrogate = explanations.lime_case_explanations(spark, data_dir).where("sample_type = 'failure'")
-    assert dict(by_surrogate.select("feature", "importance").collect()) == pytest.approx(nothing | {"torque_nm": 1}, abs=0.01)
+    coefficients = dict(by_surrogate.select("feature", "importance").collect())
+    assert coefficients == pytest.approx(nothing | {"torque_nm": 1}, abs=0.01)
     points = explanations.shap_summary_points(spark, data_dir).where("feature = 'air_temp_k'")
     assert {row.scaled_value for row in points.collect()} == {0.5}

@@ -79,7 +79,8 @@ def test_fill_values_and_the_warnings_on_tiny_input(spark, tmp_path, caplog):
     types, torques = ["M", "M", "H", "H", "X"], [1.0, 2.0, 3.0, 10.0, None]
     readings = [reading(n, machine_type=types[n], torque_nm=torques[n], air_temp_k=None) for n in range(5)]
     filled = prepare_features(spark, write_tables(tmp_path, sensor_readings=readings)).where("reading_id = 4").first()
-    assert (filled.type_code, filled.torque_nm, filled.air_temp_k, filled.temp_diff, filled.osf_risk) == (1, 2.5, 0, 0, 0)
+    assert (filled.type_code, filled.torque_nm) == (1, 2.5)
+    assert filled.air_temp_k == filled.temp_diff == filled.osf_risk == 0
     for message in ("results are unstable", "Fewer than two classes", "Filled 1 values of torque_nm with 2.5"):
         assert message in caplog.text
 

@@ -32,7 +32,8 @@ def skewed(spark):
 def test_sliced_scans_equal_plain_windows(skewed, keys, descending):
     group = Window.partitionBy(*keys)
     in_order = group.orderBy(F.desc("place") if descending else "place")
-    sums = skewed.withColumns({"amount_running": F.sum("amount").over(in_order), "amount_total": F.sum("amount").over(group)})
+    amounts = F.sum("amount")
+    sums = skewed.withColumns({"amount_running": amounts.over(in_order), "amount_total": amounts.over(group)})
     assert_same_rows(ordered.running_sums(skewed, keys, ["place"], ["amount"], descending), rows_of(sums))
 
     earlier = F.last("mark", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -73,8 +74,10 @@ def test_exact_quantiles(spark, monkeypatch, cells):
     }
     frame = spark.createDataFrame(np.column_stack(list(columns.values())).tolist(), list(columns)).coalesce(2).cache()
     levels = [0.1, 0.25, 0.5, 0.75]
-    found = quantiles.exact_quantiles(frame.selectExpr("*", "double(NULL) AS empty"), [*columns, "empty"], levels)
+    histograms = quantiles.Histograms(frame.selectExpr("*", "double(NULL) AS empty"), [*columns, "empty"])
+    found = histograms.quantiles(levels)
     frame.unpersist()
+    assert (histograms.count("gaps"), histograms.count("ties", 0)) == (4, sum(columns["ties"] == 0))
     assert list(found) == list(columns)
     for name, values in columns.items():
         assert found[name] == pytest.approx(np.nanquantile(values, levels), rel=1e-15)

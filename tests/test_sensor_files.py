@@ -12,8 +12,9 @@ from tests.odd_tables import export_text, reading
 from tests.support import assert_same_rows, read_rows, rows_of, write_tables
 from wearlens.errors import InputError
 from wearlens.plans.readings.ingest import load_sensor_files, upsert_readings, validate_sensor_files
+from wearlens.sources.export_folder import read_export_folder
 from wearlens.sources.outputs import read_output
-from wearlens.sources.sensor_files import EXPORT_COLUMNS, REQUIRED_COLUMNS, read_export_folder
+from wearlens.sources.sensor_files import EXPORT_COLUMNS, REQUIRED_COLUMNS, load_lines, quarantine
 from wearlens.streaming.ingest import stream_load_sensor_files
 
 
@@ -70,7 +71,8 @@ def test_every_line_is_loaded_or_quarantined_and_a_rerun_adds_none(spark, data_d
     set_aside = []
     for check, rows in parsed:
         malformed = set(range(1, check["data_lines"] + 1)) - {row["line_no"] for row in rows}
-        set_aside += [{"file_id": check["file_id"], "line_no": n} for n in (malformed if check["status"] == "ok" else [None])]
+        line_nos = malformed if check["status"] == "ok" else [None]
+        set_aside += [{"file_id": check["file_id"], "line_no": line_no} for line_no in line_nos]
     assert_same_rows(read_output(spark, f"{tmp_path}/quarantine").select("file_id", "line_no"), set_aside)
 
 
@@ -113,7 +115,8 @@ def merged_readings(data_dir):
     for line in (line for _, lines in parsed_files(data_dir) for line in lines if line["reading_id"] is not None):
         before = stored.get(line["reading_id"])
         del line["line_no"]
-        table[line["reading_id"]] = line | {"plant_id": before and before["plant_id"], "origin": "updated" if before else "inserted"}
+        origin = "updated" if before else "inserted"
+        table[line["reading_id"]] = line | {"plant_id": before and before["plant_id"], "origin": origin}
     return list(table.values())
 
 
@@ -135,10 +138,27 @@ def test_a_folder_of_exports_is_numbered_in_order_of_arrival(spark, tmp_path):
     for second, name in enumerate(["b.csv", "a.CSV", "notes.txt"]):
         (tmp_path / name).write_text(f"Kühlung {name}", encoding="utf-8")
         os.utime(tmp_path / name, (second + 1, second + 1))
-    files = read_export_folder(spark, str(tmp_path)).drop("arrived_at").orderBy("file_id")
+    files = read_export_folder(spark, str(tmp_path)).drop("lines_before").orderBy("file_id")
     assert rows_of(files) == [
         {"file_id": 1, "file_name": "b.csv", "body": "Kühlung b.csv"},
         {"file_id": 2, "file_name": "a.CSV", "body": "Kühlung a.CSV"},
     ]
     with pytest.raises(InputError):
         read_export_folder(spark, str(tmp_path / "absent"))
+
+
+def test_files_read_in_many_blocks_load_as_they_do_whole(spark, odd_dir, tmp_path):
+    files = [file for file in read_rows(odd_dir, "sensor_files") if len(file["body"] or "") > 10]
+    for file_id, file in enumerate(files, 1):
+        file["file_id"] = file_id
+        (tmp_path / f"{file_id}.csv").write_bytes(file["body"].encode())
+        os.utime(tmp_path / f"{file_id}.csv", (file_id, file_id))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        parts = read_export_folder(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert parts.count() > len(files) + 20
+    assert_same_rows(load_lines(parts), [row for file in files for row in parse_file(file)[1]])
+    whole = spark.createDataFrame([(file["file_id"], file["body"]) for file in files], "file_id long, body string")
+    assert_same_rows(quarantine(parts), rows_of(quarantine(whole)))

@@ -93,7 +93,9 @@ def test_alerts_use_the_fill_values_of_the_baseline(spark, data_dir):
 def test_broken_rewrites_take_a_plant_back_to_its_earlier_run_and_then_off_the_page(spark, tmp_path):
     runs = [{"run_id": n, "plant_id": 7, "started_at": datetime(2025, n, 1)} for n in (1, 2)]
     data_dir, shown = write_tables(tmp_path / "in", training_runs=runs), []
-    for artifact_id, (run_id, body) in enumerate([(1, '{"accuracy": 0.1}'), (2, '{"accuracy": 0.2}'), (2, "{"), (1, "")]):
+    # Made-up metrics files; the last two are deliberately broken.
+    writes = [(1, '{"accuracy": 0.1}'), (2, '{"accuracy": 0.2}'), (2, "{"), (1, "")]
+    for artifact_id, (run_id, body) in enumerate(writes):
         write = {"artifact_id": artifact_id, "run_id": run_id, "file_name": "model_metrics.json", "body": body}
         page = stream_dashboard_refresh(spark, write_tables(data_dir, run_artifacts=[write]), str(tmp_path / "out"))
         shown.append([(row.run_id, row.accuracy, row.runs_with_data) for row in page.collect()])
@@ -109,7 +111,8 @@ def test_serving_swaps_models_on_drift_and_quarterly(spark, tmp_path, monkeypatc
         return [reading(100 * number + n, rpm=1500 - 400 * (n % 2), machine_failure=n % 2, **values) for n in range(40)]
 
     def run():
-        return stream_retrain_and_serve(spark, data_dir, output_dir, settings=ForestSettings(tree_count=30, max_depth=3))
+        small_forest = ForestSettings(tree_count=30, max_depth=3)
+        return stream_retrain_and_serve(spark, data_dir, output_dir, settings=small_forest)
 
     stored = [tree_row(1, 3, leaf(1.0, 0.0))]
     data_dir = write_tables(tmp_path / "in", forest_trees=stored, sensor_readings=month(1) + month(2)[:30])
@@ -121,7 +124,7 @@ def test_serving_swaps_models_on_drift_and_quarterly(spark, tmp_path, monkeypatc
     served = run().collect()
 
     assert len({row.reading_id for row in served}) == len(served) == 240
-    models = {1: (3, "stored"), 2: (3, "stored"), 3: (4, "drift"), 4: (4, "drift"), 5: (4, "drift"), 6: (5, "quarterly")}
+    models = dict(enumerate([(3, "stored")] * 2 + [(4, "drift")] * 3 + [(5, "quarterly")], 1))
     assert all((row.model_id, row.model_reason) == models[row.received_at.month] for row in served)
     assert all(row.predicted == (row.reading_id % 2 if row.model_id > 3 else 0) for row in served)
     saved = ModelFolder(spark, output_dir).saved_paths()

@@ -162,10 +162,10 @@ def test_unfit_plants_do_not_stop_one_that_is_scored_in_shards(spark, tmp_path,
 
 def test_tuning(spark, sample_dir, sides):
     classes = Counter(row["machine_failure"] for row in sides["train"])
-    held_out = {label: round(size / 5) for label, size in classes.items()}
+    held_out = Counter({label: round(size / 5) for label, size in classes.items()})
     rows = experiments.tune_forest(spark, sample_dir).collect()
     assert sorted(row[:2] for row in rows) == [(50, 5), (50, 10), (100, 5), (100, 10)]
-    assert {row[2:5] for row in rows} == {(classes.total() - sum(held_out.values()), sum(held_out.values()), held_out[1])}
+    assert {row[2:5] for row in rows} == {(classes.total() - held_out.total(), held_out.total(), held_out[1])}
     assert len({(row.tp, row.fp) for row in rows}) > 1
     best = max(rows, key=lambda row: (row.f1_score, -row.tree_count, -row.max_depth))
     assert [row for row in rows if row.chosen] == [best]
@@ -195,7 +195,8 @@ def test_nothing_from_a_quarter_reaches_its_model(spark, tmp_path):
 
 
 def test_learning_curve(spark, sample_dir, sides):
-    train, test = (Counter(row["machine_type"] == "H" for row in sides[side] if row["machine_failure"]) for side in ("train", "test"))
+    train = Counter(row["machine_type"] == "H" for row in sides["train"] if row["machine_failure"])
+    test = Counter(row["machine_type"] == "H" for row in sides["test"] if row["machine_failure"])
     rows = {row.budget: row for row in experiments.type_h_learning_curve(spark, sample_dir).collect()}
     for budget, limit in {"20": 20, "50": 50, "100": 100, "all": train[True]}.items():
         row, used = rows[budget], min(limit, train[True])

@@ -12,9 +12,9 @@ from wearlens import model_run
 from wearlens.catalog import jobs
 from wearlens.errors import InputError
 from wearlens.runtime import build_session
+from wearlens.sources.export_folder import read_export_folder
 from wearlens.sources.outputs import save_table
 from wearlens.sources.run_folder import RunFolder
-from wearlens.sources.sensor_files import read_export_folder
 from wearlens.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run_from_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return model_run.run_from_files(read_export_folder(spark, args.input_dir), RunFolder(spark, args.output_dir))
+    files, run = read_export_folder(spark, args.input_dir), RunFolder(spark, args.output_dir)
+    save_table(files.select("file_id", "file_name").distinct(), run.path("file_names"))
+    return model_run.run_from_files(files, run)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

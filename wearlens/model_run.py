@@ -92,7 +92,7 @@ def run_from_files(files: DataFrame, run: RunFolder) -> DataFrame:
 
     Files need not carry reading ids, so every line is a sample of its own, known by file and line number.
     """
-    line_id = F.expr("CAST(file_id AS decimal(20)) * 10000000000 + line_no")
+    line_id = F.expr("CAST(file_id AS decimal(20)) * 1000000000000000 + line_no")
     samples = sensor_files.load_into(files, run.folder).where(is_labelled()).withColumn("reading_id", line_id)
     train_and_audit(samples, run)
     return report_on_folder(run.spark, run.folder).selectExpr(

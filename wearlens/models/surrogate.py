@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from wearlens.domain import FEATURES, SEED
 from wearlens.functions.columns import double_literal, text_array
 from wearlens.functions.long_form import feature_values
-from wearlens.models.forest import Forest, feature_matrix, list_per_reading
+from wearlens.models.forest import Forest, list_per_reading
 from wearlens.models.scoring import score, score_matrix
-from wearlens.operators.quantiles import exact_quantiles
+from wearlens.operators.quantiles import Histograms
 from wearlens.runtime import small_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -40,7 +40,7 @@ def _bin_sql(feature: str, cuts: Sequence[float]) -> str:
 
 def feature_bins(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each feature's bins between its distinct exact quartiles, empty ones included, with their statistics."""
-    quartiles = exact_quantiles(train, features, QUARTILES)
+    quartiles = Histograms(train, features).quantiles(QUARTILES)
     if not quartiles:
         return small_frame(train.sparkSession, [], BINS_SCHEMA)
     cuts = {name: sorted(set(values)) for name, values in quartiles.items()}

@@ -13,7 +13,7 @@ from wearlens.domain import CONTINUOUS_FEATURES, FEATURES, LABEL, MACHINE_TYPES,
 from wearlens.errors import InputError, require_columns
 from wearlens.functions.columns import double_literal
 from wearlens.functions.sensors import is_labelled, with_features
-from wearlens.operators.quantiles import exact_quantiles
+from wearlens.operators.quantiles import Histograms
 from wearlens.operators.split import Holdout, hold_out_fifth
 from wearlens.runtime import materialize, together
 from wearlens.sources.tables import each_once
@@ -57,18 +57,17 @@ def profile_features(unfilled: DataFrame) -> FeatureProfile:
     These are the most frequent type code (the lowest on ties) and the exact median of every other feature;
     0 where a feature has no values.
     """
-    census = unfilled.selectExpr(
-        "count(*)",
-        f"array(count_if({LABEL} = 0), count_if({LABEL} = 1))",
-        f"array({', '.join(f'count_if(type_code = {code})' for code in range(len(MACHINE_TYPES)))})",
-        f"array({', '.join(f'count_if({name} IS NULL)' for name in FEATURES)})",
+    histograms = Histograms(unfilled, (*FEATURES, LABEL))
+    # The overstrain risk is never missing.
+    readings = histograms.count("osf_risk")
+    medians = histograms.quantiles([0.5])
+    commonest_type = max(range(len(MACHINE_TYPES)), key=lambda code: histograms.count("type_code", code))
+    return FeatureProfile(
+        readings=readings,
+        class_sizes=[histograms.count(LABEL, label) for label in (0, 1)],
+        missing={name: readings - histograms.count(name) for name in FEATURES},
+        fill_values={"type_code": commonest_type} | {name: medians.get(name, [0.0])[0] for name in CONTINUOUS_FEATURES},
     )
-    (readings, class_sizes, type_sizes, missing), medians = together(
-        unfilled.sparkSession, census.first, lambda: exact_quantiles(unfilled, CONTINUOUS_FEATURES, [0.5])
-    )
-    fill_values = {"type_code": type_sizes.index(max(type_sizes))}
-    fill_values |= {name: medians.get(name, [0.0])[0] for name in CONTINUOUS_FEATURES}
-    return FeatureProfile(readings, class_sizes, dict(zip(FEATURES, missing)), fill_values)
 
 
 def fill_features(unfilled: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:

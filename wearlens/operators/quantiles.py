@@ -6,8 +6,7 @@ No row is shuffled, all columns share each scan, and every pass is some thousand
 """
 
 import math
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -62,41 +61,54 @@ def _subdivide(values: DataFrame, spans: Sequence[_Span]) -> list[_Span]:
     return _filled_cells(inside, spans, cell)
 
 
-def exact_quantiles(frame: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
-    """Each column's values at the sorted places ``level * (n - 1)``, interpolated linearly.
+class Histograms:
+    """The distributions of numeric columns, nulls and NaN left out.
 
-    Nulls and NaN are left out, and a column without values gets no entry. The frame is scanned a few
-    times, so it should be stored or cheap to compute.
+    Building them scans the frame once, and exact quantiles take a few more scans, so it should be stored.
     """
-    values = feature_values(frame, [], columns).where("NOT isnan(value)")
-    whole_columns = [_Span(column_no) for column_no in range(len(columns))]
-    spans = _filled_cells(values.withColumnRenamed("feature_no", "span_no"), whole_columns, _FIRST_CELL)
-    sizes = Counter()
-    for span in spans:
-        sizes[span.column_no] += span.size
-    places = {column_no: [level * (size - 1) for level in levels] for column_no, size in sizes.items()}
-    wanted = {column_no: {*map(math.floor, at), *map(math.ceil, at)} for column_no, at in places.items()}
-
-    found = {}
-    while spans:
-        unsettled = []
-        for span in spans:
-            inside = [place for place in wanted[span.column_no] if 0 <= place - span.start < span.size]
-            if span.low == span.high:
-                found.update({(span.column_no, place): span.low for place in inside})
-            elif inside:
-                unsettled.append(span)
-        spans = _subdivide(values, unsettled) if unsettled else []
-
-    def value_at(column_no: int, place: float) -> float:
-        below, above = found[column_no, math.floor(place)], found[column_no, math.ceil(place)]
-        return below if below == above else below + (above - below) * (place % 1)
-
-    return {columns[number]: [value_at(number, place) for place in at] for number, at in places.items()}
-
-
-def sketch_quantiles(frame: DataFrame, keys: Sequence[str], features: Sequence[str], levels: Sequence[float]) -> DataFrame:
-    """Per group and feature with values: exact ``value_count``, ``min_value``, ``max_value``; estimated ``quantiles``."""
+
+    def __init__(self, frame: DataFrame, columns: Sequence[str]):
+        self._columns = list(columns)
+        self._values = feature_values(frame, [], columns).where("NOT isnan(value)")
+        whole_columns = [_Span(column_no) for column_no in range(len(columns))]
+        self._cells = _filled_cells(self._values.withColumnRenamed("feature_no", "span_no"), whole_columns, _FIRST_CELL)
+
+    def count(self, column: str, code: int | None = None) -> int:
+        """How many values a column has; or, in a column of small whole numbers, how many equal ``code``."""
+        column_no = self._columns.index(column)
+        return sum(cell.size for cell in self._cells if cell.column_no == column_no and code in (None, cell.low))
+
+    def quantiles(self, levels: Sequence[float]) -> dict[str, list[float]]:
+        """For each column with values, those at the sorted places ``level * (n - 1)``, interpolated linearly."""
+        sizes = map(self.count, self._columns)
+        places = {number: [level * (size - 1) for level in levels] for number, size in enumerate(sizes) if size}
+        found = self._values_at({number: {*map(math.floor, at), *map(math.ceil, at)} for number, at in places.items()})
+
+        def interpolated(column_no: int, place: float) -> float:
+            below, above = found[column_no, math.floor(place)], found[column_no, math.ceil(place)]
+            return below if below == above else below + (above - below) * (place % 1)
+
+        return {self._columns[number]: [interpolated(number, place) for place in at] for number, at in places.items()}
+
+    def _values_at(self, wanted: Mapping[int, set[int]]) -> dict[tuple[int, int], float]:
+        """Narrow the cells down until each wanted place of each column lies in one with a single value."""
+        spans, found = self._cells, {}
+        while spans:
+            unsettled = []
+            for span in spans:
+                inside = [place for place in wanted[span.column_no] if 0 <= place - span.start < span.size]
+                if span.low == span.high:
+                    found.update({(span.column_no, place): span.low for place in inside})
+                elif inside:
+                    unsettled.append(span)
+            spans = _subdivide(self._values, unsettled) if unsettled else []
+        return found
+
+
+def sketch_quantiles(
+    frame: DataFrame, keys: Sequence[str], features: Sequence[str], levels: Sequence[float]
+) -> DataFrame:
+    """Per group and feature: estimated ``quantiles``, and exact ``value_count``, ``min_value`` and ``max_value``."""
     summaries = ", ".join(
         f"""named_struct('value_count', count({name}), 'min_value', min(double({name})),
                          'max_value', max(double({name})),

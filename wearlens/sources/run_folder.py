@@ -119,7 +119,11 @@ class RunFolder:
 
         def contributions(rows: list[Row]) -> dict:
             entries = [
-                {"feature": SHAP_HEADINGS[row.feature], "shap_value": row.shap_value, "feature_value": row.feature_value}
+                {
+                    "feature": SHAP_HEADINGS[row.feature],
+                    "shap_value": row.shap_value,
+                    "feature_value": row.feature_value,
+                }
                 for row in rows
             ]
             return {"base_value": rows[0].base_value, "feature_contributions": entries}

@@ -1,17 +1,15 @@
 """Delivered sensor CSV exports: checking them, loading their lines, and setting the bad ones aside.
 
-All functions take a frame of ``file_id`` and ``body``, one row per file, with one record per line.
+All functions take a frame of ``file_id`` and ``body``, one row per file, with one record per line. For loading,
+a file may also come in parts, each with the header and the number of data lines before it in ``lines_before``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearlens import storage
-from wearlens.errors import InputError
 from wearlens.functions import csv_text
 from wearlens.functions.labels import size_tier
-from wearlens.operators.ordered import running_sums
-from wearlens.runtime import concurrently, materialize
+from wearlens.runtime import concurrently
 from wearlens.sources.outputs import save_table
 
 # The columns of an export: name in the loaded table, heading in the file, and type.
@@ -46,27 +44,13 @@ QUARANTINE_SCHEMA = "file_id bigint, line_no int, reason string, detail string"
 LINES_PER_PIECE = 2000
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files of a folder, or one such file, as a table of files numbered in order of arrival."""
-    if not storage.exists(spark, folder):
-        raise InputError(f"No sensor files at {folder}")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]").load(folder)
-    listing = files.select("modificationTime", "path", F.lit(1).alias("files"))
-    numbered = running_sums(listing, [], ["modificationTime", "path"], ["files"])
-    file_ids = materialize(numbered.selectExpr("path", "files_running AS file_id"))
-    return files.join(file_ids, "path").selectExpr(
-        "file_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS arrived_at",
-        "make_valid_utf8(string(content)) AS body",
-    )
-
-
 def _inspect(files: DataFrame) -> DataFrame:
     """Per file: its lines, its header, and whether it can be loaded."""
     required = F.lit([heading for _, heading, _ in REQUIRED_COLUMNS])
+    if "lines_before" not in files.columns:
+        files = files.withColumn("lines_before", F.lit(0))
     return (
-        files.select("file_id", F.isnull("body").alias("lost"), csv_text.lines(F.col("body")).alias("lines"))
+        files.withColumns({"lost": F.isnull("body"), "lines": csv_text.lines(F.col("body"))})
         .withColumns(
             {
                 "header": F.coalesce(csv_text.fields(F.get("lines", 0)), F.array()),
@@ -97,6 +81,7 @@ def _data_lines(files: DataFrame) -> DataFrame:
     header, text = F.col("header"), F.col("text")
     layouts = _inspect(files).select(
         "file_id",
+        "lines_before",
         F.size(header).alias("width"),
         F.array(*(csv_text.place_of(header, heading) for _, heading, _ in EXPORT_COLUMNS)).alias("places"),
         F.expr("CASE WHEN status = 'ok' THEN lines END AS lines"),
@@ -104,8 +89,8 @@ def _data_lines(files: DataFrame) -> DataFrame:
     reason = F.when(csv_text.has_unclosed_quote(text), "unclosed_quote").when(
         csv_text.has_more_fields(text, F.col("width")), "too_many_fields"
     )
-    lines = layouts.select("file_id", "width", "places", F.posexplode_outer("lines").alias("line_no", "text"))
-    return lines.where("line_no > 0").withColumn("reason", reason)
+    lines = layouts.select("*", F.posexplode_outer("lines").alias("place", "text")).drop("lines")
+    return lines.where("place > 0").withColumns({"line_no": F.expr("lines_before + place"), "reason": reason})
 
 
 def load_lines(files: DataFrame) -> DataFrame:
@@ -125,7 +110,7 @@ def load_lines(files: DataFrame) -> DataFrame:
 
 def quarantine(files: DataFrame) -> DataFrame:
     """All that ``load_lines`` leaves out: malformed lines with their text, and rejected files (no line_no)."""
-    rejected = F.expr("""CASE WHEN status != 'ok' THEN array(named_struct(
+    rejected = F.expr("""CASE WHEN status != 'ok' AND lines_before = 0 THEN array(named_struct(
         'line_no', int(NULL), 'reason', status,
         'detail', if(status = 'missing_columns', array_join(missing_columns, ', '), NULL))) END""")
     rejected_files = _inspect(files).select("file_id", F.inline(rejected))
