@@ -15,6 +15,7 @@ from wearlens.models.training import ForestSettings, fit_forest
 from wearlens.operators.weights import failure_boost
 from wearlens.plans.inputs import feature_set
 from wearlens.plans.modelling import experiments, training
+from wearlens.plans.modelling.scoring import score_readings
 from wearlens.sources.outputs import read_output
 from wearlens.sources.run_folder import RunFolder
 
@@ -72,6 +73,8 @@ def test_the_saved_forest_is_the_one_that_scored_and_its_metrics_are_right(spark
     walked = brute_force.forest_value(trees, brute_force.columns_of(sides["test"]))
     scores = {row["reading_id"]: row["failure_prob"] for row in rows}
     assert [scores[row["reading_id"]] for row in sides["test"]] == pytest.approx(walked)
+    rescored = dict(score_readings(spark, sample_dir, model_dir=run.folder)["reading_id", "failure_prob"].collect())
+    assert {reading_id: rescored[reading_id] for reading_id in scores} == scores
 
     metrics = run.read_json("model_metrics.json")
     assert metrics["accuracy"] == pytest.approx(np.mean([row["predicted"] == row["machine_failure"] for row in rows]))

@@ -20,7 +20,7 @@ from wearlens.streaming.runner import Pace
 log = logging.getLogger(__name__)
 
 # Options that only some jobs take, by the name of the job's parameter.
-_JOB_OPTIONS = {"pace": "--every", "baseline_end": "--baseline-end", "as_of": "--as-of"}
+_JOB_OPTIONS = {"pace": "--every", "baseline_end": "--baseline-end", "as_of": "--as-of", "model_dir": "--model"}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--every", dest="pace", type=Pace, help="keep a stream running, e.g. '30 seconds'")
     job.add_argument("--baseline-end", type=date.fromisoformat, help="first day after the drift baseline")
     job.add_argument("--as-of", type=date.fromisoformat, help="day on which retraining is checked")
+    job.add_argument("--model", dest="model_dir", help="score with the forest that a run saved in this folder")
     job.set_defaults(action=_run_job)
     return parser
 

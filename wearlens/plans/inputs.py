@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from wearlens.models.forest import Forest, load_forest
+from wearlens.models.registry import ModelFolder
 from wearlens.operators.features import FeatureSet
 from wearlens.runtime import together
 from wearlens.sources.tables import read_table
@@ -13,11 +14,17 @@ def feature_set(spark: SparkSession, data_dir: str, *carry: str) -> FeatureSet:
     return FeatureSet(read_table(spark, data_dir, "sensor_readings"), carry)
 
 
-def features_and_forest(spark: SparkSession, data_dir: str, *carry: str) -> tuple[FeatureSet, Forest]:
-    """The stored readings and the current stored forest, loaded side by side."""
+def current_forest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Forest:
+    """The current forest of the table ``forest_trees``, or the one that a training job saved in ``model_dir``."""
+    trees = ModelFolder(spark, model_dir).load_current() if model_dir else read_table(spark, data_dir, "forest_trees")
+    return load_forest(trees)
+
+
+def features_and_forest(
+    spark: SparkSession, data_dir: str, *carry: str, model_dir: str | None = None
+) -> tuple[FeatureSet, Forest]:
+    """Both inputs, loaded side by side."""
     features, forest = together(
-        spark,
-        lambda: feature_set(spark, data_dir, *carry),
-        lambda: load_forest(read_table(spark, data_dir, "forest_trees")),
+        spark, lambda: feature_set(spark, data_dir, *carry), lambda: current_forest(spark, data_dir, model_dir)
     )
     return features, forest

@@ -75,12 +75,12 @@ def shap_summary_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select("reading_id", "feature", "feature_value", "scaled_value", "shap_value", rank_no)
 
 
-def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_reasons(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Give the five strongest reasons behind every predicted failure, for the person who must judge it.
 
     ``was_filled`` warns that a reason rests on a filled-in value, not on a measurement.
     """
-    features, forest = features_and_forest(spark, data_dir, "machine_id")
+    features, forest = features_and_forest(spark, data_dir, "machine_id", model_dir=model_dir)
     marked = features.unfilled.selectExpr("*", *(f"{name} IS NULL AS {name}_filled" for name in FEATURES))
     alerts = score(fill_features(marked, features.profile.fill_values), forest).where("predicted = 1")
     # Sorting the ten reasons within the row spares a shuffle.

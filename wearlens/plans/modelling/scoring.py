@@ -16,9 +16,11 @@ from wearlens.sources.outputs import save_table
 from wearlens.sources.tables import read_table
 
 
-def score_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every reading with the current stored forest, and write the table ``scores``."""
-    features, forest = features_and_forest(spark, data_dir)
+def score_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
+    """Score every reading with the current forest, or the one saved in ``model_dir``; write the table ``scores``."""
+    features, forest = features_and_forest(spark, data_dir, model_dir=model_dir)
     scores = score(features.filled, forest).selectExpr(
         "reading_id",
         f"bigint({forest.model_id}) AS model_id",

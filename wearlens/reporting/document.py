@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Row
 
 from wearlens import domain
+from wearlens.functions.metrics import RATE_NAMES
+
+# How the short words in column names are written in headings.
+_SPELLINGS = {"fnr": "FNR", "f1": "F1", "l": "L", "m": "M", "h": "H", "pct": "%", "prob": "probability", "shap": "SHAP"}
 
 _POLICY = f"""\
 - A failure is predicted above a probability of {domain.ALERT_THRESHOLD}, and then awaits a human decision.
@@ -15,6 +19,11 @@ _POLICY = f"""\
 - Predictions are retained for {domain.RETENTION_YEARS} years."""
 
 
+def _heading(column: str) -> str:
+    text = " ".join(_SPELLINGS.get(word, word) for word in column.removesuffix("_no").split("_"))
+    return text[0].upper() + text[1:]
+
+
 def _cell(value: object) -> str:
     if value is None:
         return "N/A"
@@ -28,8 +37,7 @@ def _table(rows: Sequence[Row | None] | None, *columns: str) -> str:
     if not rows:
         return "Nothing to report."
     columns = columns or tuple(rows[0].asDict())
-    headings = [name.replace("_", " ").capitalize() for name in columns]
-    lines = [headings, ["---"] * len(columns), *([_cell(row[name]) for name in columns] for row in rows)]
+    lines = [map(_heading, columns), ["---"] * len(columns), *([_cell(row[name]) for name in columns] for row in rows)]
     return "\n".join(f"| {' | '.join(line)} |" for line in lines)
 
 
@@ -41,7 +49,7 @@ def render_report(report: Row) -> str:
         "# Compliance report",
         f"Created {report.created_at_utc:%Y-%m-%d %H:%M:%S} UTC.",
         "## Executive summary",
-        _table([Row(figure=name.replace("_", " "), value=text) for name, text in report.summary.asDict().items()]),
+        _table([Row(figure=_heading(name), value=text) for name, text in report.summary.asDict().items()]),
         "## Model performance",
         _table([performance], "accuracy", "train_size", "test_size", "dataset_size"),
         _table(performance.top_importances, "rank_no", "display_name", "importance", "sum_ok"),
@@ -50,8 +58,8 @@ def render_report(report: Row) -> str:
         _table([test for test in drift.tests or () if test.in_report], "feature", "drift_label", "p_value"),
         "## Equity across machine types",
         "These figures cover training and test readings alike.",
-        _table(report.equity.by_type),
-        "### Unequal missed failures",
+        _table(report.equity.by_type, "machine_type", *RATE_NAMES),
+        "### Unequal false negative rates (FNR)",
         _table([report.equity.fnr_disparity]),
         "## Explanations",
         _table(explanation.coverage),

@@ -73,24 +73,31 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
-    """One row per data line of a loadable file, with the places of the file's columns and any ``reason`` to skip it.
+def _judged_lines(files: DataFrame) -> DataFrame:
+    """One row per data line, with the places of its file's columns; a rejected file is one row without a line.
 
-    Other files get no lines to explode. A filter on them would be pushed below the splitting, and repeat it.
+    ``reason`` says why a row cannot be loaded, and is null if it can.
     """
     header, text = F.col("header"), F.col("text")
     layouts = _inspect(files).select(
         "file_id",
+        "status",
+        "missing_columns",
         "lines_before",
         F.size(header).alias("width"),
         F.array(*(csv_text.place_of(header, heading) for _, heading, _ in EXPORT_COLUMNS)).alias("places"),
         F.expr("CASE WHEN status = 'ok' THEN lines END AS lines"),
     )
-    reason = F.when(csv_text.has_unclosed_quote(text), "unclosed_quote").when(
-        csv_text.has_more_fields(text, F.col("width")), "too_many_fields"
+    reason = (
+        F.when(text.isNull(), F.col("status"))
+        .when(csv_text.has_unclosed_quote(text), "unclosed_quote")
+        .when(csv_text.has_more_fields(text, F.col("width")), "too_many_fields")
+    )
+    return (
+        layouts.select("*", F.posexplode_outer("lines").alias("place", "text"))
+        .where("place > 0 OR (place IS NULL AND lines_before = 0)")
+        .withColumns({"line_no": F.expr("lines_before + place"), "reason": reason})
     )
-    lines = layouts.select("*", F.posexplode_outer("lines").alias("place", "text")).drop("lines")
-    return lines.where("place > 0").withColumns({"line_no": F.expr("lines_before + place"), "reason": reason})
 
 
 def load_lines(files: DataFrame) -> DataFrame:
@@ -99,7 +106,7 @@ def load_lines(files: DataFrame) -> DataFrame:
     values = {name: csv_text.typed(F.col(name), kind) for name, _, kind in EXPORT_COLUMNS}
     values["machine_type"] = F.when(~F.col("machine_type").isin(*NULL_WORDS), values["machine_type"])
     return (
-        _data_lines(files)
+        _judged_lines(files)
         .where("reason IS NULL")
         .repartition("file_id", F.expr(f"line_no DIV {LINES_PER_PIECE}"))
         .withColumn("fields", csv_text.fields(F.col("text")))
@@ -110,12 +117,8 @@ def load_lines(files: DataFrame) -> DataFrame:
 
 def quarantine(files: DataFrame) -> DataFrame:
     """All that ``load_lines`` leaves out: malformed lines with their text, and rejected files (no line_no)."""
-    rejected = F.expr("""CASE WHEN status != 'ok' AND lines_before = 0 THEN array(named_struct(
-        'line_no', int(NULL), 'reason', status,
-        'detail', if(status = 'missing_columns', array_join(missing_columns, ', '), NULL))) END""")
-    rejected_files = _inspect(files).select("file_id", F.inline(rejected))
-    malformed = _data_lines(files).where("reason IS NOT NULL")
-    return rejected_files.union(malformed.select("file_id", "line_no", "reason", "text"))
+    detail = "if(reason = 'missing_columns', array_join(missing_columns, ', '), text) AS detail"
+    return _judged_lines(files).where("reason IS NOT NULL").selectExpr("file_id", "line_no", "reason", detail)
 
 
 def load_into(files: DataFrame, folder: str) -> DataFrame:

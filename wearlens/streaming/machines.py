@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wearlens.domain import BASELINE_END, LABEL
 from wearlens.functions.sensors import RULE_FLAGS, RULE_LABELS, missing_feature_count, with_features, with_rule_flags
-from wearlens.models.forest import load_forest
 from wearlens.models.scoring import score
 from wearlens.operators.features import FeatureSet, fill_features
+from wearlens.plans.inputs import current_forest
 from wearlens.runtime import output_folder
 from wearlens.sources.outputs import OutputTable
 from wearlens.sources.run_folder import RunFolder
@@ -26,6 +26,7 @@ def stream_failure_alerts(
     *,
     pace: Pace = CATCH_UP,
     baseline_end: date = BASELINE_END,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score readings with the current forest as they arrive, and append each predicted failure to ``alerts``.
 
@@ -38,7 +39,7 @@ def stream_failure_alerts(
         baseline = read_table(spark, data_dir, "sensor_readings").where(f"ts < TIMESTAMP_NTZ '{baseline_end}'")
         fill_values = FeatureSet(baseline).profile.fill_values
         run.write_json(FILL_VALUES_FILE, fill_values)
-    forest = load_forest(read_table(spark, data_dir, "forest_trees"))
+    forest = current_forest(spark, data_dir, model_dir)
 
     unfilled = with_features(stream_table(spark, data_dir, "sensor_readings", pace))
     filled = fill_features(unfilled.withColumn("filled_features", missing_feature_count()), fill_values)
