@@ -23,7 +23,6 @@ def spark():
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -77,7 +77,7 @@ def test_one_command_goes_from_a_folder_of_csv_files_to_the_report(command, tmp_
         (tmp_path / "in" / f"{name}.csv").write_text(export_text(lines))
     assert command("run", tmp_path / "in", tmp_path / "out") == 0
     report = tmp_path / "out" / "compliance_report.md"
-    assert "| explainability | LIME + SHAP |" in report.read_text(encoding="utf-8")
+    assert "| Explainability | LIME + SHAP |" in report.read_text(encoding="utf-8")
 
     # A made-up human decision, added after the run.
     (tmp_path / "out" / "alert_logs.csv").write_text("timestamp,action,reason\n2025-01-01,OVERRIDE,probe was loose\n")
@@ -95,7 +95,7 @@ def test_unusable_files_give_a_failing_status_and_no_report(command, tmp_path, t
 
 def test_a_report_needs_no_artifacts(command, tmp_path):
     assert command("report", tmp_path) == 0
-    assert "| explainability | Missing |" in (tmp_path / "compliance_report.md").read_text(encoding="utf-8")
+    assert "| Explainability | Missing |" in (tmp_path / "compliance_report.md").read_text(encoding="utf-8")
 
 
 def test_any_job_runs_by_name(spark, command, odd_dir, tmp_path, capsys):

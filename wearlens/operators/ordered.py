@@ -74,6 +74,7 @@ def previous_value(
     rows = _sliced(frame, keys, order)
     last_by = F.min_by if descending else F.max_by
     place = F.when(F.isnotnull(column), F.struct(*keys, *order))
+    # This window has no partitions, but sees only one row per slice.
     earlier_slices = _over([], ["_slice"], descending, "1 PRECEDING")
     carried = (
         rows.groupBy("_slice")

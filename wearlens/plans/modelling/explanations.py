@@ -63,6 +63,7 @@ def shap_summary_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the points of the summary plot: each sampled contribution, with its feature value scaled to 0..1."""
     features, forest = features_and_forest(spark, data_dir)
     points = shapley.shap_values(stages.explanation_sample(features), forest, ["reading_id"])
+    # The sample gives a thousand points at most, so plain windows do.
     same_feature = Window.partitionBy("feature")
     low, high = F.min("feature_value").over(same_feature), F.max("feature_value").over(same_feature)
     measured = points.withColumns(
