@@ -20,7 +20,9 @@ def write_tables(folder, **tables):
         path = Path(folder) / f"{name}.parquet"
         path.mkdir(parents=True, exist_ok=True)
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        pq.write_table(pa.Table.from_pylist(rows, schema), path / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(pa.Table.from_pylist(rows, schema), path / "_incoming")
+        (path / "_incoming").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

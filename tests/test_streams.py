@@ -1,6 +1,8 @@
 """Streams give the same result however their input is cut, ordered, stopped and replayed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -15,7 +17,7 @@ from wearlens.domain import FEATURES
 from wearlens.models.registry import ModelFolder
 from wearlens.models.training import ForestSettings
 from wearlens.sources.outputs import read_output
-from wearlens.streaming.machines import stream_failure_alerts
+from wearlens.streaming.machines import stream_failure_alerts, stream_machine_status
 from wearlens.streaming.monitors import stream_dashboard_refresh
 from wearlens.streaming.runner import Pace
 from wearlens.streaming.serving import stream_retrain_and_serve
@@ -76,6 +78,24 @@ def test_shuffled_deliveries_with_a_crash_give_the_result_of_one_batch(spark, od
     assert_same_rows(read_output(spark, f"{output_dir}/{result_table}"), expected)
 
 
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    data_dir = write_tables(tmp_path, sensor_readings=[reading(1), reading(2)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_machine_status, spark, data_dir, pace=Pace(every="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_tables(data_dir, sensor_readings=[reading(2), reading(3)])
+            # The first call can be answered by a look at the folder that was already under way.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert [(row.readings, row.last_reading_id) for row in running.result().collect()] == [(3, 3)]
+
+
 def test_alerts_use_the_fill_values_of_the_baseline(spark, data_dir):
     readings = specified_rows("features_before_filling", data_dir)
     fill = brute_force.fill_values([row for row in readings if row["ts"] and row["ts"] < datetime(2025, 4, 1)])
