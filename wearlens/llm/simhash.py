@@ -53,11 +53,15 @@ def add_fingerprints(documents: DataFrame, shingle_words: int = 4, text: str = "
     return annotate(documents, utf8(text), compute, "fingerprint long")
 
 
+def _ones(count: int) -> str:
+    return f"shiftrightunsigned(-1L, {BITS - count})"
+
+
 def _segment_blocks(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     """Blocks of about ``block_size`` fingerprints at most, which all have one ``value`` from bit ``low`` to ``high``."""
     count = max_distance // 2 + 1
     cuts = [
-        F.expr(f"struct({low} AS low, {end - 1} AS high, fingerprint & (-1L >>> {BITS - end + low} << {low}) AS value)")
+        F.expr(f"struct({low} AS low, {end - 1} AS high, fingerprint & shiftleft({_ones(end - low)}, {low}) AS value)")
         for low, end in pairwise(BITS * number // count for number in range(count + 1))
     ]
     segments, segment = fingerprints.select("fingerprint", F.inline(F.array(*cuts))), ["low", "high", "value"]
@@ -81,7 +85,7 @@ def _variants(blocks: DataFrame, hidden_bit: int) -> DataFrame:
     return (
         blocks.withColumn("wildcard", F.explode(F.sequence("low", "high")))
         .where(f"wildcard = low OR getbit(value, wildcard) = {hidden_bit}")
-        .selectExpr("wildcard", "value & ~(1L << wildcard) AS rest", "value", "block", "members")
+        .selectExpr("wildcard", "value & ~shiftleft(1L, wildcard) AS rest", "value", "block", "members")
     )
 
 

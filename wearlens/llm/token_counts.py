@@ -23,30 +23,24 @@ _SPACE_MARK = "▁"
 _MERGED_AT_ONCE = 50_000
 
 
-def _without_lead(model: bytes) -> SentencePieceProcessor:
-    """An encoder for parts of a text: it does not put a space before its input."""
-    processor = SentencePieceProcessor(model_proto=model)
-    processor.override_normalizer_spec(add_dummy_prefix=False)
-    return processor
-
-
 class TokenCounter:
     """What has been proven about a model. It is as large as the vocabulary, whatever the size of the corpus."""
 
     def __init__(self, model: bytes):
-        self._model = model
-        processor = _without_lead(model)
+        self._processor = processor = SentencePieceProcessor(model_proto=model)
+        # Most models put a space before a text. Every pre-token then begins with one, and is encoded without it.
+        lead = processor.normalize("a").removesuffix("a")
+        self._lead = b" " * len(lead)
         pieces = processor.id_to_piece(list(range(len(processor))))
         every_character = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
         probe = f"  {every_character}  "
-        if processor.normalize(probe) != probe.replace(" ", _SPACE_MARK):
+        if processor.normalize(probe) != lead + probe.replace(" ", _SPACE_MARK):
             raise InputError("The model rewrites its input, so its words cannot be counted one by one")
         if _SPACE_MARK not in pieces or any(re.search(f"[^{_SPACE_MARK}]{_SPACE_MARK}", piece) for piece in pieces):
             raise InputError("The model's tokens can span words, so its words cannot be counted one by one")
-        self._lead = b" " * SentencePieceProcessor(model_proto=model).normalize("a").count(_SPACE_MARK)
-        strings = [piece.replace(_SPACE_MARK, " ").encode() for piece in pieces]
-        encoded = processor.encode(strings, num_threads=1)
-        self.whole_tokens = pa.array([string for string, ids in zip(strings, encoded) if len(ids) == 1], pa.binary())
+        strings = [piece.replace(_SPACE_MARK, " ").encode() for piece in pieces if piece.startswith(lead)]
+        strings = pa.array(strings, pa.binary())
+        self.whole_tokens = strings.filter(self._merged_lengths(strings) == 1)
 
     @classmethod
     def from_file(cls, model_path: str | Path) -> "TokenCounter":
@@ -72,12 +66,13 @@ class TokenCounter:
         words = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)])
         return words, np.searchsorted(borders, text_borders)
 
-    def _merged_lengths(self, words: pa.Array) -> list[int]:
-        processor, lengths = _without_lead(self._model), []
-        for start in range(0, len(words), _MERGED_AT_ONCE):
-            some = words.slice(start, _MERGED_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
-            lengths.extend(map(len, processor.encode(some, num_threads=1)))
-        return lengths
+    def _merged_lengths(self, words: pa.Array) -> np.ndarray:
+        """A lone leading space would be encoded as an empty text, but it is one token."""
+        lengths, bare = [], pc.binary_replace_slice(words, 0, len(self._lead), b"")
+        for start in range(0, len(bare), _MERGED_AT_ONCE):
+            some = bare.slice(start, _MERGED_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
+            lengths.extend(map(len, self._processor.encode(some, num_threads=1)))
+        return np.maximum(np.array(lengths, np.int64), 1)
 
 
 def count_tokens(documents: DataFrame, model_path: str | Path, text: str = "text") -> DataFrame:
