@@ -49,7 +49,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     local = dealt.mapInArrow(_local_roots, "node long, local_root long, seniority long")
     # A node has one row for each task that met it.
     eldest = F.min_by("local_root", "seniority").over(Window.partitionBy("node"))
-    local = materialize(local.select("node", "local_root", eldest.alias("parent")))
+    local = materialize(local.select("node", "local_root", eldest.alias("parent")).distinct())
     rivals = local.where("local_root != parent").selectExpr("local_root AS one", "parent AS other").distinct()
     merged = connected_components(rivals, links_per_task).withColumnRenamed("node", "parent")
     members = local.where("local_root = parent").join(merged, "parent", "left")

@@ -84,8 +84,9 @@ def _variants(blocks: DataFrame, hidden_bit: int) -> DataFrame:
     """
     return (
         blocks.withColumn("wildcard", F.explode(F.sequence("low", "high")))
-        .where(f"wildcard = low OR getbit(value, wildcard) = {hidden_bit}")
-        .selectExpr("wildcard", "value & ~shiftleft(1L, wildcard) AS rest", "value", "block", "members")
+        .withColumn("hidden", F.getbit("value", "wildcard"))
+        .where(f"wildcard = low OR hidden = {hidden_bit}")
+        .selectExpr("wildcard", "value & ~shiftleft(1L, wildcard) AS rest", "hidden", "block", "members")
     )
 
 
@@ -117,7 +118,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, block_size
         raise ValueError(f"max_distance must lie between 0 and {BITS - 1}")
     blocks = _segment_blocks(fingerprints, max_distance, block_size)
     same_signature = F.expr("a.wildcard = b.wildcard AND a.rest = b.rest")
-    once = F.expr("a.value < b.value OR a.value = b.value AND a.block <= b.block")
+    once = F.expr("a.hidden < b.hidden OR a.hidden = b.hidden AND a.block <= b.block")
     # Two lone fingerprints are verified in the join itself, so that chance meetings never leave it.
     may_link = F.expr(
         f"size(a.members) + size(b.members) > 2 OR bit_count(a.members[0] ^ b.members[0]) BETWEEN 1 AND {max_distance}"
