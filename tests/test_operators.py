@@ -41,6 +41,12 @@ def test_sliced_scans_equal_plain_windows(skewed, keys, descending):
     assert_same_rows(ordered.previous_value(skewed, keys, ["place"], "mark", descending), rows_of(marks))
 
 
+def test_a_hot_group_is_cut_into_even_slices(spark, skewed):
+    sizes = ordered._sliced(skewed, ["key"], ["place"]).one_per_task.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == min(spark.sparkContext.defaultParallelism, 8)
+    assert max(size for _, size in sizes) < 2 * 900 / len(sizes)
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join(spark, forward):
     rng = random.Random(3)

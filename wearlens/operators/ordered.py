@@ -1,27 +1,53 @@
 """Running sums, previous values and as-of joins over groups of any size.
 
-A plain window gives each group to one task. Here the rows are first range-partitioned by group and order
-into slices of even size, so a hot group spans many slices. Windows run within a slice, and what a group
-brings along from its other slices is joined in. Only the first and the last group of a slice can reach
+A plain window gives each group to one task. Here the rows are cut by group and order into slices of even size,
+so a hot group spans many slices. Windows run within a slice, after the one shuffle that this takes, and what a
+group brings along from its other slices is joined in. Only the first and the last group of a slice can reach
 beyond it, so that side has at most two rows per slice and is safe to broadcast.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearlens.runtime import checkpoint
+from wearlens.domain import SEED
+from wearlens.runtime import materialize
 
+_MIN_ROWS_PER_SLICE = 100_000
+_SAMPLES_PER_SLICE = 25
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-def _sliced(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The checkpoint pins the sampled slice borders for everything that reads the slices."""
-    return checkpoint(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
 
+class _Slices(NamedTuple):
+    """The same rows with their ``_slice``: as they are stored, and shuffled so that each task has one slice."""
 
-def _slice_by_slice(rows: DataFrame) -> DataFrame:
-    """Keeps a task to one slice. Left to itself, a window would hash several large slices into one task."""
-    return rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), "_slice")
+    stored: DataFrame
+    one_per_task: DataFrame
+
+
+def _sliced(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Slices:
+    """The borders come from a sample and become a constant of the plan, in which each row finds its slice by bisection.
+
+    There is one border per shuffle partition at most. Any borders give right results; good ones give even slices.
+    """
+    spark, rows = frame.sparkSession, materialize(frame)
+    row_count, partitions = rows.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(max(row_count // _MIN_ROWS_PER_SLICE, spark.sparkContext.defaultParallelism), partitions)
+    placed = rows.withColumns({"_place": F.struct(*keys, *order), "_slice": F.lit(0)})
+    borders = (
+        placed.sample(min(_SAMPLES_PER_SLICE * slices / max(row_count, 1), 1.0), SEED)
+        .selectExpr("sort_array(collect_list(_place)) AS sample")
+        .selectExpr(f"transform(sequence(1L, {slices}), n -> get(sample, int(n * size(sample) / {slices}))) AS borders")
+    )
+    as_text = borders.select(F.to_json(F.array_compact("borders"), _EXACT_TIMES)).first()[0]
+    constant = F.from_json(F.lit(as_text), borders.schema["borders"].dataType, _EXACT_TIMES)
+    for step in (1 << bit for bit in reversed(range((slices - 1).bit_length()))):
+        is_beyond = F.get(constant, F.col("_slice") + step - 1) <= F.col("_place")
+        placed = placed.withColumn("_slice", F.col("_slice") + F.when(is_beyond, step).otherwise(0))
+    stored = placed.drop("_place")
+    return _Slices(stored, stored.repartitionById(slices, "_slice"))
 
 
 def _over(keys: Sequence[str], order: Sequence[str], descending: bool, up_to: str) -> str:
@@ -41,10 +67,10 @@ def running_sums(
     def sums(over: str, suffix: str) -> list[str]:
         return [f"sum({name}) {over} AS {name}_{suffix}" for name in counts]
 
-    rows, part = _sliced(frame, keys, order), ["_slice", *keys]
+    slices, part = _sliced(frame, keys, order), ["_slice", *keys]
     whole_group = _over(keys, ["_slice"], descending, "UNBOUNDED FOLLOWING")
     carried = (
-        rows.groupBy(*part)
+        slices.stored.groupBy(*part)
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
         .selectExpr(
             *(f"{name} AS _carried_{name}" for name in part),
@@ -54,7 +80,7 @@ def running_sums(
         )
         .where("_slices > 1")
     )
-    within_slices = _slice_by_slice(rows).selectExpr(
+    within_slices = slices.one_per_task.selectExpr(
         "*",
         *sums(_over(part, order, descending, "CURRENT ROW"), "so_far"),
         *sums(_over(part, order, descending, "UNBOUNDED FOLLOWING"), "here"),
@@ -71,18 +97,18 @@ def previous_value(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, descending: bool = False
 ) -> DataFrame:
     """Add ``previous_<column>``: the column's nearest non-null value in an earlier row of the group."""
-    rows = _sliced(frame, keys, order)
+    slices = _sliced(frame, keys, order)
     last_by = F.min_by if descending else F.max_by
     place = F.when(F.isnotnull(column), F.struct(*keys, *order))
     # This window has no partitions, but sees only one row per slice.
     earlier_slices = _over([], ["_slice"], descending, "1 PRECEDING")
     carried = (
-        rows.groupBy("_slice")
+        slices.stored.groupBy("_slice")
         .agg(last_by(F.struct(*keys, column), place).alias("_last"))
         .selectExpr("_slice", f"last(_last, true) {earlier_slices} AS _earlier")
     )
     earlier_rows = _over(["_slice", *keys], order, descending, "1 PRECEDING")
-    within_slices = _slice_by_slice(rows).selectExpr("*", f"last({column}, true) {earlier_rows} AS _here")
+    within_slices = slices.one_per_task.selectExpr("*", f"last({column}, true) {earlier_rows} AS _here")
     same_group = " AND ".join(f"{key} <=> _earlier.{key}" for key in keys) or "true"
     return within_slices.join(F.broadcast(carried), "_slice", "left").selectExpr(
         *frame.columns, f"coalesce(_here, if({same_group}, _earlier.{column}, NULL)) AS previous_{column}"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wearlens.domain import ALERT_THRESHOLD
 from wearlens.functions.columns import lookup
 from wearlens.operators.ordered import as_of_join
+from wearlens.runtime import materialize
 
 ACTIONS = ("APPROVED", "OVERRIDE")
 VERDICT_CLASSES = {"NO_FAILURE": 0, "FAILURE": 1}
@@ -28,9 +29,16 @@ def verdict_class(verdict: str) -> Column:
 
 
 def with_first_review(predictions: DataFrame, oversight_log: DataFrame, *details: Column | str) -> DataFrame:
-    """Add the earliest entry on each prediction's reading that was logged at or after the prediction."""
+    """Add the earliest entry on each prediction's reading that was logged at or after the prediction.
+
+    Few readings are ever reviewed, and only the predictions on those go through the as-of join.
+    """
     entries = oversight_log.select("reading_id", "logged_at", "entry_id", *details).distinct()
-    return as_of_join(predictions, entries, "reading_id", "scored_at", "logged_at", "entry_id", forward=True)
+    reviewed = oversight_log.select("reading_id").distinct().withColumn("_reviewed", F.lit(True))
+    marked = materialize(predictions.join(reviewed, "reading_id", "left"))
+    candidates, others = (marked.where(f"_reviewed IS {flag}").select(*predictions.columns) for flag in ("TRUE", "NULL"))
+    matched = as_of_join(candidates, entries, "reading_id", "scored_at", "logged_at", "entry_id", forward=True)
+    return matched.unionByName(others, allowMissingColumns=True)
 
 
 def latest_verdicts(oversight_log: DataFrame) -> DataFrame:
