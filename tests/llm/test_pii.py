@@ -22,6 +22,7 @@ VALID = {
     "123-45-6789": "ssn",
     "+1 (212) 555-0123": "phone",
     "212.555.0123": "phone",
+    "+1 (017) 555-0123": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ipv4",
     "2024-02-29": "date",

@@ -93,15 +93,14 @@ def _social_security_number(value: str, exchange: Exchange) -> str:
 
 
 def _north_american_phone(value: str, exchange: Exchange) -> str:
-    """Neither the area code nor the exchange code begins with 0 or 1."""
+    """An area code does not begin with 0 or 1."""
     digits = _digits(value)
-    fields = [int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])]
-    fields = _exchange_fields(fields, [range(200, 1000), range(200, 1000), range(10_000)], exchange)
-    return _with_digits(value, digits[:-10] + "{}{}{:04}".format(*fields))
+    fields = _exchange_fields([int(digits[-10:-7]), int(digits[-7:])], [range(200, 1000), range(10**7)], exchange)
+    return _with_digits(value, digits[:-10] + "{}{:07}".format(*fields))
 
 
 def _international_phone(value: str, exchange: Exchange) -> str:
-    """The first two digits, which name the country or its region, stay."""
+    """A plus sign and the length are proof enough. The first two digits, which name the region, stay."""
     digits = _digits(value)
     if not 8 <= len(digits) <= 15:
         raise ValueError("wrong length")
@@ -147,15 +146,15 @@ _FORMATS = (
     ("email", re.compile(r"[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"), _email_address),
     ("iban", _standing_alone(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}"), _iban),
     ("iban", _standing_alone(r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?"), _iban),
-    ("card", _standing_alone(r"[2-6][0-9]{12,18}"), _card),
-    ("card", _standing_alone(r"[2-6][0-9]{3}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})"), _card),
+    ("card", _standing_alone(r"[0-9]{16}|[2-6][0-9]{12,18}"), _card),
+    ("card", _standing_alone(r"[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})"), _card),
     ("ssn", _standing_alone(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"), _social_security_number),
     (
         "phone",
         _standing_alone(r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+1[0-9]{10}"),
         _north_american_phone,
     ),
-    ("phone", _standing_alone(r"\+[2-9](?:[ .-]?\(?[0-9]\)?){6,13}[0-9]"), _international_phone),
+    ("phone", _standing_alone(r"\+[1-9](?:[ .-]?\(?[0-9]\)?){6,13}[0-9]"), _international_phone),
     ("ipv4", _standing_alone(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _ipv4_address),
     ("date", re.compile(r"[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}(?![0-9]|-[0-9])"), _date("Ymd")),
     ("date", _standing_alone(r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}"), _date("dmY")),
