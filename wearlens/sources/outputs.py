@@ -17,7 +17,7 @@ from wearlens import storage
 from wearlens.errors import InputError
 from wearlens.runtime import small_frame
 
-# An upserted table is written whole after this many sets of changes, which keeps reading it cheap.
+# This many writes are compacted into one, which keeps reading a table cheap.
 COMPACT_AFTER = 16
 
 
@@ -27,41 +27,75 @@ class _Write(NamedTuple):
 
 
 def _current_writes(spark: SparkSession, path: str, before: int | None = None) -> list[_Write]:
-    """The last whole write and all that follow it, oldest first, each in its last finished attempt."""
+    """The writes that make up the table, oldest first, each in its last finished attempt.
+
+    A write named ``whole`` stands for all before it, and one named ``since<n>`` for those from number n on.
+    """
     writes = []
-    for name in storage.finished_writes(spark, path, "v*-*-*"):
+    for name in storage.names_matching(spark, path, "v*-*-*"):
         number, _, kind = name[1:].split("-")
-        if before is None or int(number) < before:
-            before = int(number)
-            writes.append(_Write(before, f"{path}/{name}"))
-            if kind == "whole":
-                break
+        if (before is None or int(number) < before) and storage.is_finished(spark, f"{path}/{name}"):
+            writes.append(_Write(int(number), f"{path}/{name}"))
+            before = int({"whole": 0, "changes": number}.get(kind, kind.removeprefix("since")))
+        if before == 0:
+            break
     return writes[::-1]
 
 
 class OutputTable:
-    """A table at ``path``, for one writer at a time. With ``keys`` it takes upserts; without them, appends."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()):
+    """A table at ``path``, for one writer at a time. With ``keys`` it takes upserts; without them, appends.
+
+    An appended table that later batches search names the column that they search as ``sorted_by``. Its writes are
+    then compacted in that order, so that Parquet statistics lead a search to few files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.sorted_by = sorted_by
+        self._stamped = StructType(list(self.schema)).add("_removed", "boolean").add("_version", "long")
 
     def exists(self) -> bool:
         return bool(_current_writes(self.spark, self.path))
 
+    def last_version(self) -> int:
+        """The number of the last write; -1 before the first."""
+        names = storage.finished_writes(self.spark, self.path, "v*-*-*")
+        return next((int(name[1:].partition("-")[0]) for name in names), -1)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as read back."""
-        return self._scan([self._write(rows, self._next_version(), "whole")])
+        return self._scan([self._write(rows, self._checked(None), "whole")])
 
-    def append(self, rows: DataFrame, version: int) -> DataFrame:
+    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows``, and return them as read back."""
-        return self._scan([self._write(rows, version, "changes")])
+        version = self._checked(version)
+        added = self._write(rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows, version, "changes")
+        if self.sorted_by and (version + 1) % COMPACT_AFTER == 0:
+            self._compact_latest(version)
+        return self._scan([added])
+
+    def _compact_latest(self, version: int) -> None:
+        """Join the last 16 writes, or 256 at every 256th and so on, so that a row is rewritten only a few times."""
+        span = COMPACT_AFTER
+        while (version + 1) % (span * COMPACT_AFTER) == 0:
+            span *= COMPACT_AFTER
+        first = version + 1 - span
+        rows = self._since(first).repartitionByRange(self.sorted_by, F.xxhash64(*self.schema.names))
+        self._store(rows.sortWithinPartitions(self.sorted_by), version, f"since{first}")
 
     def upsert(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and take out the keys in ``removed``. A key may occur only once."""
-        version = self._next_version() if version is None else version
+        version = self._checked(version)
         earlier = _current_writes(self.spark, self.path, before=version)
         if not earlier:
             self._write(rows, version, "whole")
@@ -73,31 +107,44 @@ class OutputTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the given version."""
         writes = _current_writes(self.spark, self.path, before)
-        if not writes:
-            return small_frame(self.spark, [], self.schema)
-        if not self.keys or len(writes) == 1:
+        if not self.keys or len(writes) <= 1:
             return self._scan(writes)
-        stamped = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")
-        changes = self._scan(writes[1:], stamped)
+        changes = self._scan(writes[1:], self._stamped)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         changed = changes.withColumn("_age", age).where("_age = 1 AND NOT _removed")
         unchanged = self._scan(writes[:1]).join(changes, self.keys, "left_anti")
         return unchanged.select(*self.schema.names).union(changed.select(*self.schema.names))
 
+    def appended_since(self, first: int) -> DataFrame:
+        """The rows that were appended under the given version or a later one."""
+        return self._since(first).select(*self.schema.names)
+
+    def _since(self, first: int) -> DataFrame:
+        writes = [write for write in _current_writes(self.spark, self.path) if write.version >= first]
+        return self._scan(writes, self._stamped).where(F.col("_version") >= first)
+
     def _scan(self, writes: Sequence[_Write], schema: StructType | None = None) -> DataFrame:
+        if not writes:
+            return small_frame(self.spark, [], schema or self.schema)
         return self.spark.read.schema(schema or self.schema).parquet(*(write.path for write in writes))
 
-    def _next_version(self) -> int:
-        return max((write.version for write in _current_writes(self.spark, self.path)), default=-1) + 1
+    def _checked(self, version: int | None) -> int:
+        """The given number, unless a later write would hide one made under it; without a number, the next one."""
+        last = self.last_version()
+        if version is not None and version < last:
+            raise InputError(f"{self.path} is already at write {last}, so write {version} must be of another job")
+        return last + 1 if version is None else version
 
     def _write(self, rows: DataFrame, version: int, kind: str, removed: DataFrame | None = None) -> _Write:
         changes = rows.selectExpr(*self.schema.names, "false AS _removed")
         if removed is not None:
             removals = removed.selectExpr(*self.keys, "true AS _removed")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        stamp = F.lit(version).cast("long").alias("_version", metadata={"keys": self.keys})
+        return self._store(changes.withColumn("_version", F.lit(version).cast("long")), version, kind)
+
+    def _store(self, stamped: DataFrame, version: int, kind: str) -> _Write:
         folder = f"{self.path}/v{version:010d}-{time.time_ns()}-{kind}"
-        storage.write_parquet(changes.select("*", stamp), folder)
+        storage.write_parquet(stamped.withMetadata("_version", {"keys": self.keys}), folder)
         return _Write(version, folder)
 
 

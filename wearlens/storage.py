@@ -1,11 +1,19 @@
 """Small files and folder names on any file system that Spark can reach."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
+class ListedFile(NamedTuple):
+    modified_ms: int
+    name: str
+    escaped_name: str
+    """The name as it stands in a URL, and in the ``_metadata`` of Spark's readers."""
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in that file system's terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -18,16 +26,32 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_parquet(frame: DataFrame, path: str) -> None:
-    """Write to a new folder, with the closing marker that ``finished_writes`` looks for."""
+    """Write to a new folder, with the closing marker that ``is_finished`` looks for."""
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
 
+def list_files(spark: SparkSession, path: str) -> Iterator[ListedFile]:
+    """The files of a folder that are not hidden, or the one file that the path names; none if it names nothing."""
+    filesystem, location = locate(spark, path)
+    for status in filesystem.listStatus(location) if filesystem.exists(location) else ():
+        file = status.getPath()
+        if status.isFile() and not (name := file.getName()).startswith((".", "_")):
+            yield ListedFile(status.getModificationTime(), name, file.toUri().getRawPath().rpartition("/")[2])
+
+
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern, the last first. The file system is asked once."""
+    filesystem, location = locate(spark, f"{folder}/{pattern}")
+    return (status.getPath().getName() for status in reversed(filesystem.globStatus(location) or ()))
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def finished_writes(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """Names of the subfolders that match a glob pattern and that Spark wrote to the end, the last name first."""
-    filesystem, location = locate(spark, f"{folder}/{pattern}")
-    for status in reversed(filesystem.globStatus(location) or ()):
-        if filesystem.exists(status.getPath().suffix("/_SUCCESS")):
-            yield status.getPath().getName()
+    return (name for name in names_matching(spark, folder, pattern) if is_finished(spark, f"{folder}/{name}"))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
