@@ -1,6 +1,7 @@
 """Drift tests and sketches, against sorted lists."""
 
 import csv
+import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, datetime
@@ -65,6 +66,22 @@ def test_drift_by_machine(spark, data_dir):
     assert_same_rows(result.where("drift_detected = (p_value < 0.05)").drop("drift_detected"), expected)
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """One plant and one type, with several times more values on each side than a sketch holds."""
+    rng = random.Random(2)
+    readings = [
+        reading(n, ts=datetime(2025, 1 + 6 * (n % 2), 1), torque_nm=rng.gauss(40 + n % 2, 10), air_temp_k=rng.random())
+        for n in range(80_000)
+    ]
+    return write_tables(tmp_path_factory.mktemp("crowded"), sensor_readings=readings)
+
+
+def test_sketches_keep_their_bounds_where_they_must_approximate(spark, crowded_dir):
+    test_approximate_distance_keeps_its_bound(spark, crowded_dir)
+    test_approximate_quartiles_keep_their_rank_error(spark, crowded_dir)
+
+
 def test_approximate_distance_keeps_its_bound(spark, data_dir):
     distances = distances_by(data_dir, "machine_type")
     expected = [row | {"ks_estimate": value} for row, value in distances if row["machine_type"] in ("L", "M", "H")]
@@ -134,7 +151,8 @@ def test_a_column_that_cannot_be_tested_does_not_stop_the_others(spark, tmp_path
         F.expr("string(id) AS text"),
     )
     stages.compare_train_and_test(split, RunFolder(spark, str(tmp_path)), ["rising", "faulty", "text"])
-    written = csv.DictReader((tmp_path / "drift_report.csv").read_text().splitlines())
+    written = list(csv.DictReader((tmp_path / "drift_report.csv").read_text().splitlines()))
+    assert ["sensor fault" in row["error"] if row["error"] else None for row in written] == [None, True, None]
     assert [(row["feature"], row["drift_detected"], row["ks_statistic"], row["note"]) for row in written] == [
         ("rising", "True", "1.0", ""),
         ("faulty", "False", "", "not testable"),

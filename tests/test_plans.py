@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from wearlens import stages
 from wearlens.catalog import jobs
+from wearlens.operators.ordered import running_sums
+from wearlens.runtime import checkpoint
 
 
 @pytest.fixture
@@ -45,3 +48,22 @@ def test_readings_are_scored_once_and_only_alerts_are_explained(plan_of):
     plan = plan_of("alert_reasons")
     assert (steps(plan, "ArrowEvalPython"), steps(plan, "Exchange")) == (2, 0)
     assert plan.index("forest_score(") < plan.index(") Filter") < plan.index("forest_shapley(")
+
+
+@pytest.mark.parametrize("name", ["shap_global_importance", "shap_summary_points"])
+def test_the_explanation_sample_is_a_top_k_and_not_a_sort_of_the_train_rows(plan_of, monkeypatch, name):
+    def explain_then_checkpoint(frame):
+        frame.explain("formatted")
+        return checkpoint(frame)
+
+    monkeypatch.setattr(stages, "checkpoint", explain_then_checkpoint)
+    all_plans = plan_of(name)
+    assert steps(all_plans, "TakeOrderedAndProject") == 1
+    assert "rangepartitioning" not in all_plans
+
+
+def test_a_sliced_scan_shuffles_its_rows_once(spark, capsys):
+    rows = spark.range(500).selectExpr("id % 2 AS key", "id", "1 AS amount", "string(id) AS payload")
+    running_sums(rows, ["key"], ["id"], ["amount"]).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("payload" in columns for columns in shuffled) == 1

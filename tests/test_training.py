@@ -1,6 +1,7 @@
 """Trained models, judged on held-out readings."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date, datetime
 
 import numpy as np
@@ -8,13 +9,14 @@ import pytest
 
 from tests import brute_force
 from tests.odd_tables import reading
-from tests.support import assert_same_rows, rows_of, specified_rows, write_tables
+from tests.support import assert_same_rows, read_rows, rows_of, specified_rows, write_tables
 from wearlens.domain import FAILURE_MODES
-from wearlens.models import per_plant
+from wearlens.models import forest, per_plant
 from wearlens.models.training import ForestSettings, fit_forest
 from wearlens.operators.weights import failure_boost
 from wearlens.plans.inputs import feature_set
-from wearlens.plans.modelling import experiments, training
+from wearlens.plans.modelling import experiments, scoring, training
+from wearlens.plans.modelling.explanations import alert_reasons
 from wearlens.plans.modelling.scoring import score_readings
 from wearlens.sources.outputs import read_output
 from wearlens.sources.run_folder import RunFolder
@@ -40,6 +42,20 @@ def sides(sample_dir):
     return by_side
 
 
+@pytest.fixture
+def fits(monkeypatch):
+    """Records the rows, the settings and the trees of every fit that an experiment makes."""
+    made = []
+
+    def recording_fit(train, settings=ForestSettings()):
+        trees = fit_forest(train, settings)
+        made.append((rows_of(train), settings, [tree.nodes for tree in trees.collect()]))
+        return trees
+
+    monkeypatch.setattr(experiments, "fit_forest", recording_fit)
+    return made
+
+
 def assert_good_scores(rows, test_rows):
     assert sorted(row["reading_id"] for row in rows) == sorted(row["reading_id"] for row in test_rows)
     assert all(0 <= row["failure_prob"] <= 1 and row["predicted"] == (row["failure_prob"] > 0.5) for row in rows)
@@ -88,11 +104,20 @@ def test_the_saved_forest_is_the_one_that_scored_and_its_metrics_are_right(spark
     ("job", "inputs"), [(training.train_type_weighted_forest, 10), (training.train_interaction_forest, 16)]
 )
 def test_forests_that_attend_to_type_h(spark, sample_dir, sides, tmp_path, job, inputs):
-    assert_good_scores(rows_of(job(spark, sample_dir, str(tmp_path))), sides["test"])
+    rows = rows_of(job(spark, sample_dir, str(tmp_path)))
+    assert_good_scores(rows, sides["test"])
     metrics = RunFolder(spark, str(tmp_path)).read_json("model_metrics.json")
     assert len(metrics["feature_importance"]) == inputs
     assert set(metrics["false_negative_rate_by_type"]) >= {"L", "M", "H"}
 
+    # Failures and readings with gaps have other medians than the whole, so only the saved fill values can match.
+    scores = {row["reading_id"]: row["failure_prob"] for row in rows}
+    tested = [row for row in read_rows(sample_dir, "sensor_readings") if row["reading_id"] in scores]
+    unusual = write_tables(tmp_path, sensor_readings=[r for r in tested if r["machine_failure"] or not r["torque_nm"]])
+    rescored = score_readings(spark, unusual, model_dir=str(tmp_path)).collect()
+    assert rescored and all(row.failure_prob == scores[row.reading_id] for row in rescored)
+    assert alert_reasons(spark, unusual, model_dir=str(tmp_path)).count() == 5 * sum(row.predicted for row in rescored)
+
 
 @pytest.mark.parametrize(("boosted", "share"), [(False, 1 / 2), (True, 8 / 9)])
 def test_weights_reach_the_trees(spark, tmp_path, boosted, share):
@@ -103,6 +128,24 @@ def test_weights_reach_the_trees(spark, tmp_path, boosted, share):
     assert at_root.first()[0] == pytest.approx(share, abs=0.02)
 
 
+def test_a_bound_on_the_train_rows_thins_the_common_class_and_keeps_the_balance(spark, tmp_path):
+    readings = [reading(n, rpm=n, machine_failure=int(n % 20 == 0)) for n in range(4000)]
+    train = feature_set(spark, write_tables(tmp_path, sensor_readings=readings)).labelled
+    roots = [tree.nodes[0] for tree in fit_forest(train, replace(SMALL_FOREST, max_train_rows=1000)).collect()]
+    assert np.mean([root.samples for root in roots]) == pytest.approx(1000, rel=0.1)
+    assert np.mean([root.weight_failure / root.weight_ok for root in roots]) == pytest.approx(1, rel=0.1)
+
+
+def test_a_history_larger_than_any_one_broadcast_is_compared_in_full(spark, data_root, monkeypatch):
+    data_dir, nodes = str(data_root / "sf0.001"), Counter()
+    for tree in read_rows(data_dir, "forest_trees"):
+        nodes[tree["model_id"]] += len(tree["nodes"])
+    monkeypatch.setattr(forest, "MAX_FOREST_NODES", max(nodes.values()))
+    monkeypatch.setattr(scoring, "FORESTS_PER_PASS", 1)
+    assert len(nodes) > 2
+    assert_same_rows(scoring.compare_model_versions(spark, data_dir), specified_rows("compare_model_versions", data_dir))
+
+
 def test_a_forest_does_not_depend_on_the_layout_of_its_input(spark, odd_dir):
     train = feature_set(spark, odd_dir).train
     shuffled = train.repartition(5, "rpm").sortWithinPartitions("power_w")
@@ -129,18 +172,21 @@ def test_a_mode_never_seen_scores_zero(spark, tmp_path):
     assert [row.mode_prob for row in training.train_failure_mode_models(spark, data_dir).collect()] == [0] * 20
 
 
-def test_plants_of_both_sizes_are_scored_by_their_own_saved_forest(spark, sample_dir, sides, tmp_path, monkeypatch):
+def test_every_plant_is_scored_by_its_own_saved_forest_and_the_hot_one_is_bounded(spark, sample_dir, sides, tmp_path):
     sizes = Counter(row["plant_id"] for row in sides["train"])
-    monkeypatch.setattr(per_plant, "MAX_ROWS_IN_ONE_TASK", max(sizes.values()) - 1)
-    rows = rows_of(training.train_forest_per_plant(spark, sample_dir, str(tmp_path)))
+    bound = max(sizes.values()) // 2
+    settings = ForestSettings(max_train_rows=bound)
+    rows = rows_of(training.train_forest_per_plant(spark, sample_dir, str(tmp_path), settings=settings))
     assert_good_scores(rows, sides["test"])
 
     scores = {row["reading_id"]: row["failure_prob"] for row in rows}
     saved = read_output(spark, f"{tmp_path}/plant_forests").collect()
+    fit_sizes = dict(read_output(spark, f"{tmp_path}/plant_metrics").select("plant_id", "fit_size").collect())
     for plant in sizes:
+        assert fit_sizes[plant] == (sizes[plant] if sizes[plant] <= bound else pytest.approx(bound, rel=0.06))
         trees = [tree.nodes for tree in saved if tree.model_id == plant]
         assert len(trees) == 100
-        assert np.mean([nodes[0].samples for nodes in trees]) == pytest.approx(sizes[plant], rel=0.01)
+        assert {nodes[0].samples for nodes in trees} == {fit_sizes[plant]}
         for nodes in trees:
             assert_whole_tree(nodes, max_depth=10)
         own = [row for row in sides["test"] if row["plant_id"] == plant]
@@ -150,7 +196,7 @@ def test_plants_of_both_sizes_are_scored_by_their_own_saved_forest(spark, sample
 
 
 def test_unfit_plants_do_not_stop_one_that_is_scored_in_shards(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(per_plant, "MAX_ROWS_IN_ONE_TASK", 20)
+    monkeypatch.setattr(per_plant, "ROWS_PER_SCORING_SHARD", 20)
     readings = [reading(n, plant_id=1, rpm=1000 + 900 * (n % 2), machine_failure=n % 2) for n in range(400)]
     readings += [reading(n, plant_id=2 + n % 2, machine_failure=n % 2) for n in range(400, 500)]
     readings += [reading(n, plant_id=n // 5, machine_failure=n % 2) for n in range(500, 550)]
@@ -163,7 +209,7 @@ def test_unfit_plants_do_not_stop_one_that_is_scored_in_shards(spark, tmp_path,
     }
 
 
-def test_tuning(spark, sample_dir, sides):
+def test_tuning(spark, sample_dir, sides, fits):
     classes = Counter(row["machine_failure"] for row in sides["train"])
     held_out = Counter({label: round(size / 5) for label, size in classes.items()})
     rows = experiments.tune_forest(spark, sample_dir).collect()
@@ -174,6 +220,15 @@ def test_tuning(spark, sample_dir, sides):
     assert [row for row in rows if row.chosen] == [best]
     assert best.f1_score >= 0.6
 
+    assert len(fits) == 4
+    for fitted, settings, trees in fits:
+        [row] = (row for row in rows if row[:2] == (len(trees), settings.max_depth))
+        seen = {fitted_row["reading_id"] for fitted_row in fitted}
+        unseen = [train_row for train_row in sides["train"] if train_row["reading_id"] not in seen]
+        alerts = brute_force.forest_value(trees, brute_force.columns_of(unseen)) > 0.5
+        outcomes = Counter(zip(alerts.tolist(), (unseen_row["machine_failure"] for unseen_row in unseen)))
+        assert (row.fit_size, row.tp, row.fp) == (len(fitted), outcomes[True, 1], outcomes[True, 0])
+
 
 def test_backtest(spark, sample_dir, sides):
     dated = [row for row in sides["train"] + sides["test"] if row["ts"]]
@@ -197,7 +252,7 @@ def test_nothing_from_a_quarter_reaches_its_model(spark, tmp_path):
     assert [row.predicted + row.machine_failure for row in rows] == [1] * 360
 
 
-def test_learning_curve(spark, sample_dir, sides):
+def test_learning_curve(spark, sample_dir, sides, fits):
     train = Counter(row["machine_type"] == "H" for row in sides["train"] if row["machine_failure"])
     test = Counter(row["machine_type"] == "H" for row in sides["test"] if row["machine_failure"])
     rows = {row.budget: row for row in experiments.type_h_learning_curve(spark, sample_dir).collect()}
@@ -205,3 +260,10 @@ def test_learning_curve(spark, sample_dir, sides):
         row, used = rows[budget], min(limit, train[True])
         assert row[1:5] == (used, len(sides["train"]) - train[True] + used, test[True], test[False])
         assert row.other_fnr == row.other_missed / test[False] <= 0.4
+
+    def h_failures(fitted):
+        return {row["reading_id"] for row in fitted if row["machine_type"] == "H" and row["machine_failure"]}
+
+    assert {(len(h_failures(fitted)), len(fitted)) for fitted, _, _ in fits} == {row[1:3] for row in rows.values()}
+    examples = sorted((h_failures(fitted) for fitted, _, _ in fits), key=len)
+    assert len(examples) > 1 and all(fewer < more for fewer, more in zip(examples, examples[1:]))

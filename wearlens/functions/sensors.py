@@ -3,6 +3,8 @@
 Nothing here shuffles, so all of it serves batches and streams alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,11 @@ def with_type_h_features(filled: DataFrame) -> DataFrame:
     return filled.withColumn("type_h", F.expr("int(machine_type <=> 'H')")).withColumns(passed_on)
 
 
+def with_model_inputs(filled: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the optional features, if a model's list of features has any."""
+    return with_type_h_features(filled) if set(features) & set(TYPE_H_FEATURES) else filled
+
+
 def with_rule_flags(readings: DataFrame) -> DataFrame:
     """Add a flag for each physical limit, null where an input is unknown, and ``any_rule``."""
     temp_diff, rpm = F.col("temp_diff"), F.col("rpm")

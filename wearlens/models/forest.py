@@ -42,10 +42,8 @@ class Forest:
         return float(self.failure_share @ self.cover.prod(axis=1)) / self.tree_count
 
     @classmethod
-    def from_arrow(
-        cls, trees: pa.Table, features: Sequence[str] = FEATURES, max_depth: int | None = None
-    ) -> "Forest":
-        """Walk down all trees at once, level by level. Nodes at ``max_depth`` count as leaves."""
+    def from_arrow(cls, trees: pa.Table, features: Sequence[str] = FEATURES) -> "Forest":
+        """Walk down all trees at once, level by level."""
         tree_sizes = pc.list_value_length(trees["nodes"]).to_numpy()
         roots = np.cumsum(tree_sizes) - tree_sizes
         root_of = np.repeat(roots, tree_sizes)
@@ -60,10 +58,8 @@ class Forest:
         weight = nodes["weight_ok"].to_numpy() + failure_weight
 
         lower, upper, cover = (np.full((len(nodes), len(features)), start) for start in (np.nan, np.nan, 1.0))
-        is_leaf = np.zeros(len(nodes), bool)
-        level, depth = roots, 0
+        is_leaf, level = split_feature < 0, roots
         while level.size:
-            is_leaf[level] = (split_feature[level] < 0) | (depth == max_depth)
             parents = level[~is_leaf[level]]
             on, lefts, rights = split_feature[parents], left[parents], right[parents]
             for children in (lefts, rights):
@@ -72,7 +68,7 @@ class Forest:
                 cover[children, on] *= weight[children] / (weight[lefts] + weight[rights])
             upper[lefts, on] = np.fmin(upper[lefts, on], threshold[parents])
             lower[rights, on] = np.fmax(lower[rights, on], threshold[parents])
-            level, depth = np.concatenate([lefts, rights]), depth + 1
+            level = np.concatenate([lefts, rights])
 
         tree_id = np.repeat(trees["tree_id"].to_numpy(), tree_sizes)
         leaves = np.flatnonzero(is_leaf)
@@ -98,24 +94,12 @@ def forest_sizes(trees: DataFrame) -> dict[int, int]:
     return sizes
 
 
-def _check_size(nodes: int) -> None:
-    if nodes > MAX_FOREST_NODES:
-        raise InputError(f"{nodes} tree nodes are too many to broadcast; the limit is {MAX_FOREST_NODES}")
-
-
-def load_forest(trees: DataFrame, features: Sequence[str] = FEATURES, max_depth: int | None = None) -> Forest:
+def load_forest(trees: DataFrame, features: Sequence[str] = FEATURES) -> Forest:
     """The current forest of a table of trees: the one with the highest ``model_id``."""
     model_id, nodes = forest_sizes(trees).popitem()
-    _check_size(nodes)
-    return Forest.from_arrow(trees.where(F.col("model_id") == model_id).toArrow(), features, max_depth)
-
-
-def load_forests(trees: DataFrame) -> list[Forest]:
-    """All forests of a table of trees, the current one last."""
-    sizes = forest_sizes(trees)
-    _check_size(sum(sizes.values()))
-    table = trees.toArrow()
-    return [Forest.from_arrow(table.filter(pc.field("model_id") == model_id)) for model_id in sizes]
+    if nodes > MAX_FOREST_NODES:
+        raise InputError(f"{nodes} tree nodes are too many to broadcast; the limit is {MAX_FOREST_NODES}")
+    return Forest.from_arrow(trees.where(F.col("model_id") == model_id).toArrow(), features)
 
 
 def feature_matrix(columns: Sequence[pa.Array]) -> np.ndarray:

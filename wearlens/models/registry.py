@@ -1,19 +1,33 @@
 """The model folder: the current forest under a fixed name, and every replaced one as a timestamped backup."""
 
+import json
 import logging
 import uuid
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearlens import storage
+from wearlens.domain import FEATURES
 from wearlens.errors import InputError
+from wearlens.models.forest import Forest, load_forest
 from wearlens.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
 CURRENT_NAME = "rf_model"
 BACKUP_PREFIX = "rf_model_backup_"
+# Lies beside a version's trees. Parquet readers pass over names that begin with an underscore.
+INPUTS_FILE = "_inputs.json"
+
+
+class SavedModel(NamedTuple):
+    """A forest, which knows its features, and what gaps were filled with in training, if that was saved."""
+
+    forest: Forest
+    fill_values: Mapping[str, float] | None
 
 
 class ModelFolder:
@@ -31,14 +45,18 @@ class ModelFolder:
         in_order = sorted(backups, key=lambda name: int(name.rpartition("_")[2]))
         return [f"{self.folder}/{name}" for name in (*in_order, *current)]
 
-    def publish(self, trees: DataFrame) -> None:
-        """Make a forest the current one.
+    def publish(
+        self, trees: DataFrame, features: Sequence[str] = FEATURES, fill_values: Mapping[str, float] | None = None
+    ) -> None:
+        """Make a forest the current one, together with the features that it reads and their fill values.
 
         It is written in full before any name changes. A stop between the two renames leaves the previous
         forest as the newest backup, which ``load_current`` then returns.
         """
         incoming = f"{self.folder}/_incoming_{uuid.uuid4().hex}"
         storage.write_parquet(trees.select("tree_id", "model_id", "nodes"), incoming)
+        inputs = json.dumps({"features": features, "fill_values": fill_values}, indent=2)
+        storage.write_text(self.spark, f"{incoming}/{INPUTS_FILE}", inputs)
         saved = self.saved_paths()
         if self.current_path in saved:
             stamp = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
@@ -53,9 +71,20 @@ class ModelFolder:
     def load_all(self) -> DataFrame:
         return self._read(self.saved_paths())
 
+    def load_model(self, model_id: int | None = None) -> SavedModel:
+        """The current model, or the one with the given id, ready for scoring."""
+        trees = self.load_current() if model_id is None else self.load_all().where(f"model_id = {model_id}")
+        forest_file = trees.selectExpr("_metadata.file_path").first()
+        if not forest_file:
+            raise InputError(f"No saved model in {self.folder} has the id {model_id}")
+        inputs_path = f"{self.folder}/{forest_file.file_path.split('/')[-2]}/{INPUTS_FILE}"
+        is_described = storage.exists(self.spark, inputs_path)
+        inputs = json.loads(storage.read_text(self.spark, inputs_path)) if is_described else {}
+        return SavedModel(load_forest(trees, inputs.get("features", FEATURES)), inputs.get("fill_values"))
+
     def next_model_id(self) -> int:
-        """One more than the current forest's ``model_id``; 1 in an empty folder."""
-        return self.load_current().select("model_id").first().model_id + 1 if self.saved_paths() else 1
+        """One more than the highest ``model_id`` in the folder; 1 in an empty one."""
+        return self.load_all().selectExpr("max(model_id)").first()[0] + 1 if self.saved_paths() else 1
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:

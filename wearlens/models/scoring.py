@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wearlens.domain import LABEL
 from wearlens.functions.metrics import predicted_class, totals
+from wearlens.functions.sensors import with_model_inputs
 from wearlens.models.forest import Forest, feature_matrix
 
 # Both keep the working set of a task within the processor's cache.
@@ -89,8 +90,8 @@ def failure_probability(frame: DataFrame, forest: Forest) -> Column:
 
 
 def score(filled: DataFrame, forest: Forest) -> DataFrame:
-    """Add ``failure_prob`` and the ``predicted`` class."""
-    scored = filled.withColumn("failure_prob", failure_probability(filled, forest))
+    """Add ``failure_prob``, the ``predicted`` class, and any optional features that the forest reads."""
+    scored = with_model_inputs(filled, forest.features).withColumn("failure_prob", failure_probability(filled, forest))
     return scored.withColumn("predicted", predicted_class())
 
 

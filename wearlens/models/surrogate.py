@@ -29,6 +29,8 @@ RIDGE_PENALTY = 1.0
 # Width of the Gaussian kernel on the distance between bin patterns, per root of the number of features.
 KERNEL_WIDTH = 0.75
 
+_FITS_AT_ONCE = 32
+
 BINS_SCHEMA = """feature string, bin_no int, lower_bound double, upper_bound double, readings bigint,
                  share double, mean_value double, std_value double"""
 
@@ -121,13 +123,19 @@ def _coefficients(numbers: np.ndarray, scores: np.ndarray, own_bins: np.ndarray,
     weighted = design * np.exp(-differing / (2 * KERNEL_WIDTH**2 * features))
     penalty = np.diag([0.0] + [RIDGE_PENALTY] * features)
     matches = np.array([(numbers == bin_no) * bits for bin_no in range(len(QUARTILES) + 1)])
+    products = (weighted[:, None] * design).reshape(-1, 2**features)
     fits = np.zeros(own_bins.shape)
-    for fit, own, own_score in zip(fits, own_bins, own_scores):
-        pools = np.bitwise_or.reduce(matches[own, np.arange(features)])
-        sizes, totals = np.bincount(pools, None, 2**features), np.bincount(pools, scores, 2**features)
-        sizes[-1] += 1
-        totals[-1] += own_score
-        fit[:] = np.linalg.solve((weighted * sizes) @ design.T + penalty, weighted @ totals)[1:]
+    for start in range(0, len(fits), _FITS_AT_ONCE):
+        some = slice(start, start + _FITS_AT_ONCE)
+        count = len(fits[some])
+        pools = sum(matches[own, place] for place, own in enumerate(own_bins[some].T))
+        cells = (pools + (np.arange(count)[:, None] << features)).ravel()
+        sizes = np.bincount(cells, None, count << features).reshape(count, -1)
+        totals = np.bincount(cells, np.tile(scores, count), count << features).reshape(count, -1)
+        sizes[:, -1] += 1
+        totals[:, -1] += own_scores[some]
+        moments = (sizes @ products.T).reshape(count, *penalty.shape)
+        fits[some] = np.linalg.solve(moments + penalty, (totals @ weighted.T)[..., None])[:, 1:, 0]
     return fits
 
 
@@ -140,10 +148,11 @@ def surrogate_terms(filled: DataFrame, forest: Forest, bins: Sequence[Row], keep
     """Explain every reading, given the rows of ``feature_bins``.
 
     Long form: the ``keep`` columns with ``failure_prob``, ``feature``, the reading's ``bin_no``, that bin in
-    words as ``term``, and its ``importance``. Without bins there is nothing to draw from, and no rows.
+    words as ``term``, its ``importance``, and its ``rank_no`` by the size of that, ties by name. Without bins
+    there is nothing to draw from, and no rows.
     """
     if not bins:
-        no_terms = ("0D failure_prob", "'' feature", "0 bin_no", "'' term", "0D importance")
+        no_terms = ("0D failure_prob", "'' feature", "0 bin_no", "'' term", "0D importance", "0 rank_no")
         return filled.selectExpr(*keep, *no_terms).limit(0)
     features = forest.features
     by_feature = [sorted(row for row in bins if row.feature == name) for name in features]
@@ -156,14 +165,15 @@ def surrogate_terms(filled: DataFrame, forest: Forest, bins: Sequence[Row], keep
         return list_per_reading(_coefficients(*neighbours.value, bin_numbers, own_scores.to_numpy()))
 
     entries = ", ".join(
-        f"'{name}', _bins[{i}], {text_array(_terms(name, cuts[i]))}[_bins[{i}]], _fit[{i}]"
+        f"""named_struct('weakness', -abs(_fit[{i}]), 'feature', '{name}', 'bin_no', _bins[{i}],
+                         'term', {text_array(_terms(name, cuts[i]))}[_bins[{i}]], 'importance', _fit[{i}])"""
         for i, name in enumerate(features)
     )
     return (
         score(filled, forest)
         .withColumn("_bins", F.expr(f"array({', '.join(map(_bin_sql, features, cuts))})"))
         .withColumn("_fit", F.arrow_udf(fit_surrogates, "array<double>")("_bins", "failure_prob"))
-        .selectExpr(
-            *keep, "failure_prob", f"stack({len(features)}, {entries}) AS (feature, bin_no, term, importance)"
-        )
+        .selectExpr(*keep, "failure_prob", f"posexplode(sort_array(array({entries}))) AS (place, entry)")
+        .selectExpr(*keep, "failure_prob", "entry.*", "place + 1 AS rank_no")
+        .drop("weakness")
     )

@@ -82,12 +82,13 @@ class FeatureSet:
 
     Repeated deliveries are dropped in the one shuffle that this takes. The result is stored, so that the
     passes for medians, the split and the job itself are plain scans of the columns that they need.
+    Gaps take the given ``fill_values``, such as those of a saved model, or else those of these readings.
     """
 
-    def __init__(self, readings: DataFrame, carry: Sequence[str] = ()):
+    def __init__(self, readings: DataFrame, carry: Sequence[str] = (), fill_values: Mapping[str, float] | None = None):
         columns = ("reading_id", "machine_type", *SENSORS, LABEL, *carry)
         require_columns(readings, columns)
-        self.spark = readings.sparkSession
+        self.spark, self._given_fill_values = readings.sparkSession, fill_values
         self.unfilled = with_features(materialize(each_once(readings, *columns)))
 
     @cached_property
@@ -98,10 +99,13 @@ class FeatureSet:
     def holdout(self) -> Holdout:
         return hold_out_fifth(self.unfilled.where(is_labelled()))
 
+    @property
+    def fill_values(self) -> Mapping[str, float]:
+        return self._given_fill_values or self.profile.fill_values
+
     @cached_property
     def filled(self) -> DataFrame:
-        """Every reading, with gaps filled from all readings."""
-        return fill_features(self.unfilled, self.profile.fill_values)
+        return fill_features(self.unfilled, self.fill_values)
 
     @property
     def labelled(self) -> DataFrame:
@@ -110,7 +114,7 @@ class FeatureSet:
     @cached_property
     def split(self) -> DataFrame:
         """The labelled readings with their ``split_name``."""
-        together(self.spark, lambda: self.profile, lambda: self.holdout)
+        together(self.spark, lambda: self.fill_values, lambda: self.holdout)
         return self.labelled.select("*", self.holdout.split_name())
 
     @property

@@ -106,3 +106,14 @@ def seeded_sample(readings: DataFrame, size: int, purpose: str) -> DataFrame:
     keyed = readings.withColumn("_key", shuffle_key(purpose))
     place = F.row_number().over(Window.orderBy("_key", "reading_id"))
     return keyed.orderBy("_key", "reading_id").limit(size).withColumn("sample_no", place).drop("_key")
+
+
+def is_drawn_for_fit(sound: Column, failed: Column, max_rows: int, seed: int, label: str = LABEL) -> Column:
+    """Whether a reading is among about ``max_rows`` that a seeded hash draws from classes of the given sizes.
+
+    Each class may fill half of the rows and whatever the other leaves, so rare failures are the last to be thinned.
+    All readings are drawn if they fit.
+    """
+    own = F.when(F.col(label) == 1, failed).otherwise(sound)
+    quota = F.greatest(F.lit(max_rows / 2), max_rows - (sound + failed - own))
+    return (F.xxhash64(F.lit(seed), "reading_id") / 2.0**64 + 0.5) * own <= quota

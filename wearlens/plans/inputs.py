@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from wearlens.models.forest import Forest, load_forest
-from wearlens.models.registry import ModelFolder
+from wearlens.models.registry import ModelFolder, SavedModel
 from wearlens.operators.features import FeatureSet
 from wearlens.runtime import together
 from wearlens.sources.tables import read_table
@@ -14,17 +14,21 @@ def feature_set(spark: SparkSession, data_dir: str, *carry: str) -> FeatureSet:
     return FeatureSet(read_table(spark, data_dir, "sensor_readings"), carry)
 
 
-def current_forest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Forest:
-    """The current forest of the table ``forest_trees``, or the one that a training job saved in ``model_dir``."""
-    trees = ModelFolder(spark, model_dir).load_current() if model_dir else read_table(spark, data_dir, "forest_trees")
-    return load_forest(trees)
+def current_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> SavedModel:
+    """The model that a job saved in ``model_dir``, or else the current forest of the table ``forest_trees``."""
+    if model_dir:
+        return ModelFolder(spark, model_dir).load_model()
+    return SavedModel(load_forest(read_table(spark, data_dir, "forest_trees")), fill_values=None)
 
 
 def features_and_forest(
     spark: SparkSession, data_dir: str, *carry: str, model_dir: str | None = None
 ) -> tuple[FeatureSet, Forest]:
-    """Both inputs, loaded side by side."""
-    features, forest = together(
-        spark, lambda: feature_set(spark, data_dir, *carry), lambda: current_forest(spark, data_dir, model_dir)
+    """Both inputs. A saved model brings its own fill values, which also spares the passes for the medians."""
+    if model_dir:
+        forest, fill_values = current_model(spark, data_dir, model_dir)
+        return FeatureSet(read_table(spark, data_dir, "sensor_readings"), carry, fill_values), forest
+    features, model = together(
+        spark, lambda: feature_set(spark, data_dir, *carry), lambda: current_model(spark, data_dir)
     )
-    return features, forest
+    return features, model.forest

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from wearlens import stages
 from wearlens.domain import FEATURES
-from wearlens.functions.columns import feature_rank
-from wearlens.functions.sensors import type_group_and_all
+from wearlens.functions.sensors import TYPE_H_SOURCES, type_group_and_all
 from wearlens.models import shapley, surrogate
 from wearlens.models.scoring import score
 from wearlens.operators.features import fill_features
@@ -83,12 +82,14 @@ def alert_reasons(spark: SparkSession, data_dir: str, *, model_dir: str | None =
     """
     features, forest = features_and_forest(spark, data_dir, "machine_id", model_dir=model_dir)
     marked = features.unfilled.selectExpr("*", *(f"{name} IS NULL AS {name}_filled" for name in FEATURES))
-    alerts = score(fill_features(marked, features.profile.fill_values), forest).where("predicted = 1")
-    # Sorting the ten reasons within the row spares a shuffle.
+    alerts = score(fill_features(marked, features.fill_values), forest).where("predicted = 1")
+    was_filled = {name: f"{name}_filled" for name in FEATURES} | {"type_h": "false"}
+    was_filled |= {name: f"type_h = 1 AND {source}_filled" for name, source in TYPE_H_SOURCES.items()}
+    # Sorting the reasons within the row spares a shuffle.
     reasons = ", ".join(
         f"""named_struct('weakness', -abs(shap[{i}]), 'feature', '{name}', 'feature_value', double({name}),
-                         'shap_value', shap[{i}], 'was_filled', {name}_filled)"""
-        for i, name in enumerate(FEATURES)
+                         'shap_value', shap[{i}], 'was_filled', {was_filled[name]})"""
+        for i, name in enumerate(forest.features)
     )
     strongest = f"posexplode(slice(sort_array(array({reasons})), 1, {REASONS_PER_ALERT})) AS (place, reason)"
     return (
@@ -119,7 +120,6 @@ def lime_overridden_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     overrides = read_table(spark, data_dir, "oversight_log").where(action_group() == "OVERRIDE")
     overridden = features.filled.join(overrides.select("reading_id").distinct(), "reading_id")
     bins = surrogate.feature_bins(features.train).collect()
-    rank_no = feature_rank(F.abs("importance"), ["reading_id"]).alias("rank_no")
     return surrogate.surrogate_terms(overridden, forest, bins, ["reading_id"]).select(
-        "reading_id", "feature", "bin_no", "importance", rank_no, "failure_prob"
+        "reading_id", "feature", "bin_no", "importance", "rank_no", "failure_prob"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wearlens import stages
 from wearlens.domain import FAILURE_MODES, FEATURES, LABEL
 from wearlens.functions.metrics import confusion_counts, rates
-from wearlens.functions.sensors import TYPE_H_FEATURES, is_labelled, with_type_h_features
+from wearlens.functions.sensors import TYPE_H_FEATURES, is_labelled
 from wearlens.models import per_plant
 from wearlens.models.forest import load_forest
 from wearlens.models.scoring import failure_probability
@@ -26,17 +26,21 @@ log = logging.getLogger(__name__)
 MODE_FOREST = ForestSettings(tree_count=20, max_depth=6)
 
 
-def train_failure_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_failure_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ForestSettings = STANDARD_FOREST
+) -> DataFrame:
     """Train, evaluate and save the class-balanced random forest that predicts machine failure.
 
     Writes ``rf_model`` (keeping the previous one as a backup), ``model_metrics.json`` and the top of the
     first tree as ``model_decision_tree.dot``. Fails under 10 train rows.
     """
-    model = stages.train(feature_set(spark, data_dir), RunFolder(spark, output_dir))
+    model = stages.train(feature_set(spark, data_dir), RunFolder(spark, output_dir), settings)
     return model.scored_test.drop("machine_type")
 
 
-def train_type_weighted_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_type_weighted_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ForestSettings = STANDARD_FOREST
+) -> DataFrame:
     """Train and save the failure forest with extra weight on type H and M failures, to miss fewer of them."""
     features = feature_set(spark, data_dir)
     segments = features.train.selectExpr(
@@ -45,17 +49,18 @@ def train_type_weighted_forest(spark: SparkSession, data_dir: str, output_dir: s
         f"count_if(machine_type = 'M' AND {LABEL} = 1)",
     )
     log.info("Training on %d type H failures, %d type H non-failures and %d type M failures", *segments.first())
-    return stages.train(features, RunFolder(spark, output_dir), boost=failure_boost()).scored_test
+    return stages.train(features, RunFolder(spark, output_dir), settings, failure_boost()).scored_test
 
 
-def train_interaction_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_interaction_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ForestSettings = STANDARD_FOREST
+) -> DataFrame:
     """Train and save the failure forest with the six optional type H features.
 
     The false negative rates by type in ``model_metrics.json`` tell whether they close the gap between types.
     """
-    settings = replace(STANDARD_FOREST, features=(*FEATURES, *TYPE_H_FEATURES))
-    run = RunFolder(spark, output_dir)
-    return stages.train(feature_set(spark, data_dir), run, settings, extend=with_type_h_features).scored_test
+    settings = replace(settings, features=(*FEATURES, *TYPE_H_FEATURES))
+    return stages.train(feature_set(spark, data_dir), RunFolder(spark, output_dir), settings).scored_test
 
 
 def train_failure_mode_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,18 +86,27 @@ def train_failure_mode_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_forest_per_plant(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_forest_per_plant(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: ForestSettings = per_plant.PLANT_FOREST,
+) -> DataFrame:
     """Train and evaluate a separate failure forest for every plant.
 
     A plant with under 10 train rows is 'too_small' and gets no scores; one with a 'single_class' gets that
     class. Writes ``plant_forests`` (a forest's ``model_id`` is its plant), ``plant_scores`` and ``plant_metrics``.
+    A fit reads up to ``settings.max_train_rows`` of its plant's train rows, and ``fit_size`` in the metrics says how
+    many it had. Every test row is scored.
     """
     folder = output_folder(spark, output_dir)
     features = feature_set(spark, data_dir, "plant_id")
     plants = materialize(per_plant.size_plants(features.split))
-    trees = save_table(per_plant.fit_plant_forests(features.train, plants), f"{folder}/plant_forests")
-    scored = save_table(per_plant.score_by_plant(features.test, plants, trees), f"{folder}/plant_scores")
+    trees = save_table(per_plant.fit_plant_forests(features.train, plants, settings), f"{folder}/plant_forests")
+    scored = save_table(per_plant.score_by_plant(features.test, plants, trees, settings), f"{folder}/plant_scores")
     quality = rates("accuracy", "precision_score", "recall_score", "f1_score")
     metrics = scored.dropna(subset="predicted").groupBy("plant_id").agg(*confusion_counts()).select("*", *quality)
-    save_table(plants.join(metrics, "plant_id", "left"), f"{folder}/plant_metrics")
+    fitted = plants.join(per_plant.fit_sizes(trees), "plant_id", "left")
+    save_table(fitted.join(metrics, "plant_id", "left"), f"{folder}/plant_metrics")
     return scored

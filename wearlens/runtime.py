@@ -64,10 +64,10 @@ def write_scratch(spark: SparkSession, write: Callable[[str], None]) -> str:
     return path
 
 
-def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(frame: DataFrame) -> DataFrame:
     """Cut lineage with a scratch Parquet table: best where later passes read only some columns."""
     spark = frame.sparkSession
-    path = write_scratch(spark, frame.write.partitionBy(*partition_by).parquet)
+    path = write_scratch(spark, frame.write.parquet)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -141,11 +141,13 @@ class RunFolder:
         document["shap_available"] = bool(document["explanations"] or document["global_importance"])
         self.write_json(artifacts.SHAP_FILE, document)
 
-    def write_drift(self, tests: Sequence[Row] = ()) -> None:
+    def write_drift(self, tests: Sequence[Row] = (), errors: Mapping[str, str] | None = None) -> None:
         text = io.StringIO()
-        writer = csv.DictWriter(text, DRIFT_COLUMNS, lineterminator="\n")
+        writer = csv.DictWriter(text, (*DRIFT_COLUMNS, "error"), lineterminator="\n")
         writer.writeheader()
-        writer.writerows(row.asDict() | {"feature": FEATURE_HEADINGS.get(row.feature, row.feature)} for row in tests)
+        for row in tests:
+            heading, error = FEATURE_HEADINGS.get(row.feature, row.feature), (errors or {}).get(row.feature)
+            writer.writerow(row.asDict() | {"feature": heading, "error": error})
         self.write_text(artifacts.DRIFT_FILE, text.getvalue())
 
     def write_fairness(self, types: Sequence[Row] = (), verdict: Row | None = None) -> None:

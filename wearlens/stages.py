@@ -4,7 +4,7 @@ The same stages serve the single jobs, which use the stored forest, and the whol
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import NumericType
 from wearlens.domain import FAILURE_MODES, FEATURES, LABEL, SENSORS
 from wearlens.errors import require_columns
 from wearlens.functions.metrics import CASES, CONFUSION_CELLS, rate, totals
+from wearlens.functions.sensors import with_model_inputs
 from wearlens.models import shapley, structure, surrogate
 from wearlens.models.forest import Forest, load_forest
 from wearlens.models.scoring import score
@@ -80,13 +81,10 @@ def train(
     run: RunFolder,
     settings: ForestSettings = STANDARD_FOREST,
     boost: Column | None = None,
-    extend: Callable[[DataFrame], DataFrame] = lambda filled: filled,
 ) -> TrainedModel:
-    """Fit a forest to the train rows, judge it on the test rows, and save it with its metrics and first tree.
-
-    ``extend`` adds any features that the settings name beyond the usual ten.
-    """
-    train_rows, test_rows, holdout = extend(features.train), extend(features.test), features.holdout
+    """Fit a forest to the train rows, judge it on the test rows, and save it with its metrics and first tree."""
+    train_rows, test_rows = with_model_inputs(features.train, settings.features), features.test
+    holdout = features.holdout
     holdout.check_sizes()
     trees = fit_forest(train_rows, settings, boost=boost, model_id=run.models.next_model_id())
     forest = load_forest(trees, features=settings.features)
@@ -115,15 +113,18 @@ def train(
         log.info("%s: precision %.3f, recall %.3f, F1 %.3f, support %d", *row[:5])
     log.info("False negative rate by type: %s", figures["false_negative_rate_by_type"])
 
-    run.models.publish(trees)
+    run.models.publish(trees, settings.features, features.fill_values)
     run.write_metrics(figures, importances)
     run.write_tree_graph(first_tree)
     return TrainedModel(forest, scored)
 
 
 def explanation_sample(features: FeatureSet) -> DataFrame:
-    """The repeatable sample of train rows on which global explanations rest."""
-    return seeded_sample(features.train, EXPLANATION_SAMPLE_SIZE, "sample")
+    """The repeatable sample of train rows on which global explanations rest.
+
+    Planned on its own it is a top-k in every task. Under a Python function, Spark would sort all rows for it.
+    """
+    return checkpoint(seeded_sample(features.train, EXPLANATION_SAMPLE_SIZE, "sample"))
 
 
 def explained_cases(features: FeatureSet) -> DataFrame:
@@ -185,29 +186,37 @@ def _compare_split(split: DataFrame, columns: Sequence[str]) -> DataFrame:
     return checkpoint(tests.withColumn("note", F.lit(None).cast("string")).select(*DRIFT_COLUMNS))
 
 
-def _compare_each_that_can_be(split: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Test all columns in one pass. If that fails, test them one by one and leave out those that fail."""
+def _cause(error: PySparkException | Py4JJavaError) -> str:
+    """The first line of the message, without the stack trace."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0]
+
+
+def _compare_each_that_can_be(split: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Test all columns in one pass. If that fails, test them one by one, and give the cause for those that fail."""
     try:
-        return _compare_split(split, columns)
+        return _compare_split(split, columns), {}
     except (PySparkException, Py4JJavaError):
-        results = []
+        results, errors = [], {}
         for column in columns:
             try:
                 results.append(_compare_split(split, [column]))
-            except (PySparkException, Py4JJavaError):
+            except (PySparkException, Py4JJavaError) as error:
                 log.exception("The drift test of %s failed", column)
+                errors[column] = _cause(error)
         if not results:
             raise
-        return reduce(DataFrame.union, results)
+        return reduce(DataFrame.union, results), errors
 
 
 def compare_train_and_test(split: DataFrame, run: RunFolder, columns: Sequence[str]) -> DataFrame:
     """Test columns for drift between train and test rows, and write the drift file.
 
-    A column that is not numeric, or that could not be tested, counts as not drifted and says why in ``note``.
+    A column that is not numeric, or that could not be tested, counts as not drifted and says so in ``note``. The
+    file also gives the cause of a failed test, under ``error``.
     """
     numeric = [name for name in columns if isinstance(split.schema[name].dataType, NumericType)]
-    report = _compare_each_that_can_be(split, numeric)
+    report, errors = _compare_each_that_can_be(split, numeric)
     tested = {row.feature for row in report.select("feature").collect()}
     notes = {name: "not testable" if name in numeric else "non-numeric" for name in columns if name not in tested}
     if tested and notes:
@@ -218,7 +227,7 @@ def compare_train_and_test(split: DataFrame, run: RunFolder, columns: Sequence[s
         )
         report = report.unionByName(untested, allowMissingColumns=True)
     rows = sorted(report.collect(), key=lambda row: columns.index(row.feature))
-    run.write_drift(rows)
+    run.write_drift(rows, errors)
     drifted = sum(row.drift_detected for row in rows)
     log.info("%d of %d features drifted (%.1f%%)", drifted, len(tested), 100 * drifted / max(len(tested), 1))
     return report
