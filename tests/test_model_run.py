@@ -68,7 +68,7 @@ def test_the_figures_of_a_run_from_files_are_those_of_its_artifacts(spark, data_
 
 
 @pytest.mark.slow
-def test_one_command_goes_from_a_folder_of_csv_files_to_the_report(command, tmp_path):
+def test_one_command_goes_from_a_folder_of_csv_files_to_the_report(spark, command, tmp_path):
     rng = random.Random(1)
     (tmp_path / "in").mkdir()
     for name in "LMH":
@@ -79,6 +79,11 @@ def test_one_command_goes_from_a_folder_of_csv_files_to_the_report(command, tmp_
     report = tmp_path / "out" / "compliance_report.md"
     assert "| Explainability | LIME + SHAP |" in report.read_text(encoding="utf-8")
 
+    assert command("predict", tmp_path / "out", tmp_path / "in", tmp_path / "scored") == 0
+    scored = read_output(spark, f"{tmp_path}/scored/file_predictions")
+    labelled = scored.join(read_output(spark, f"{tmp_path}/out/loaded_lines"), ["file_id", "line_no"])
+    assert labelled.count() == 180 and labelled.where("predicted != machine_failure").count() < 5
+
     # A made-up human decision, added after the run.
     (tmp_path / "out" / "alert_logs.csv").write_text("timestamp,action,reason\n2025-01-01,OVERRIDE,probe was loose\n")
     assert command("report", tmp_path / "out") == 0
@@ -93,6 +98,12 @@ def test_unusable_files_give_a_failing_status_and_no_report(command, tmp_path, t
     assert not list(tmp_path.glob("out/compliance_report*"))
 
 
+def test_files_that_all_lack_a_column_fail_naming_it(command, tmp_path, caplog):
+    (tmp_path / "in.csv").write_text(export_text([reading(1)]).replace("Torque [Nm]", "Torque"))
+    assert command("run", tmp_path / "in.csv", tmp_path / "out") == 1
+    assert "could be loaded; 1 file(s) refused as missing_columns: Torque [Nm]" in caplog.records[-1].message
+
+
 def test_a_report_needs_no_artifacts(command, tmp_path):
     assert command("report", tmp_path) == 0
     assert "| Explainability | Missing |" in (tmp_path / "compliance_report.md").read_text(encoding="utf-8")
@@ -106,4 +117,5 @@ def test_any_job_runs_by_name(spark, command, odd_dir, tmp_path, capsys):
     assert command("job", "dashboard_snapshot", odd_dir, tmp_path) == 0
     assert not read_output(spark, f"{tmp_path}/run_health").isEmpty()
     assert command("job", "dataset_summary", odd_dir, "--every", "1 minute") == 1
-    assert command("job", "train_and_audit_run", tmp_path) == 1
+    assert command("job", "dataset_summary", odd_dir, "--max-train-rows", "500") == 1
+    assert command("job", "train_and_audit_run", tmp_path, "--max-train-rows", "500") == 1

@@ -8,13 +8,22 @@ from datetime import datetime
 
 import pytest
 
+from tests import brute_force
 from tests.odd_tables import export_text, reading
-from tests.support import assert_same_rows, read_rows, rows_of, write_tables
+from tests.support import assert_same_rows, read_rows, rows_of, specified_rows, write_tables
+from wearlens.domain import FEATURES
 from wearlens.errors import InputError
-from wearlens.plans.readings.ingest import load_sensor_files, upsert_readings, validate_sensor_files
-from wearlens.sources.export_folder import read_export_folder
+from wearlens.models.registry import ModelFolder
+from wearlens.plans.modelling.scoring import predict_from_files
+from wearlens.plans.readings.ingest import (
+    load_sensor_files,
+    sensor_file_quarantine,
+    upsert_readings,
+    validate_sensor_files,
+)
+from wearlens.sources.export_folder import judge_export_folder
 from wearlens.sources.outputs import read_output
-from wearlens.sources.sensor_files import EXPORT_COLUMNS, REQUIRED_COLUMNS, load_lines, quarantine
+from wearlens.sources.sensor_files import EXPORT_COLUMNS, REQUIRED_COLUMNS, judge_files, loaded_lines, quarantine
 from wearlens.streaming.ingest import stream_load_sensor_files
 
 
@@ -71,23 +80,46 @@ def test_every_line_is_loaded_or_quarantined_and_a_rerun_adds_none(spark, data_d
     set_aside = []
     for check, rows in parsed:
         malformed = set(range(1, check["data_lines"] + 1)) - {row["line_no"] for row in rows}
-        line_nos = malformed if check["status"] == "ok" else [None]
-        set_aside += [{"file_id": check["file_id"], "line_no": line_no} for line_no in line_nos]
-    assert_same_rows(read_output(spark, f"{tmp_path}/quarantine").select("file_id", "line_no"), set_aside)
-
-
-def test_quarantine_gives_reasons(spark, tmp_path):
-    sound = export_text([reading(1)])
-    bodies = [None, "", sound.replace("TWF,HDF", "twf,hdf"), sound + '1,"open\n' + "," * 15]
-    data_dir = write_tables(tmp_path, sensor_files=[{"file_id": n, "body": body} for n, body in enumerate(bodies)])
-    load_sensor_files(spark, data_dir, str(tmp_path))
-    assert {tuple(row) for row in read_output(spark, f"{tmp_path}/quarantine").collect()} == {
-        (0, None, "not_found", None),
-        (1, None, "empty", None),
-        (2, None, "missing_columns", "TWF, HDF"),
-        (3, 2, "unclosed_quote", '1,"open'),
-        (3, 3, "too_many_fields", "," * 15),
-    }
+        line_nos = malformed if check["status"] == "ok" else [0]
+        lines = 1 if check["status"] == "ok" else check["data_lines"]
+        set_aside += [{"file_id": check["file_id"], "line_no": number, "rejected_lines": lines} for number in line_nos]
+    assert_same_rows(read_output(spark, f"{tmp_path}/quarantine").select(*set_aside[0]), set_aside)
+
+
+def test_quarantine_gives_and_logs_reasons(spark, tmp_path, caplog):
+    sound, all_headings = export_text([reading(1)]), [heading for _, heading, _ in REQUIRED_COLUMNS]
+    bodies = [None, "", sound.replace("TWF,HDF", "twf,hdf"), sound + '1,"öpen \r\n' + "," * 15]
+    files = [{"file_id": number, "file_name": "a.csv", "body": body} for number, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, sensor_files=files)
+    sensor_file_quarantine(spark, data_dir, str(tmp_path))
+    assert sorted(sensor_file_quarantine(spark, data_dir, str(tmp_path)).collect()) == [
+        (0, 0, "a.csv", "not_found", all_headings, 0, None),
+        (1, 0, "a.csv", "empty", all_headings, 0, None),
+        (2, 0, "a.csv", "missing_columns", ["TWF", "HDF"], 1, None),
+        (3, 2, "a.csv", "unclosed_quote", [], 1, '1,"öpen '),
+        (3, 3, "a.csv", "too_many_fields", [], 1, "," * 15),
+    ]
+    assert "1 file(s) refused as missing_columns: TWF, HDF" in caplog.text
+    assert "1 line(s) refused as unclosed_quote" in caplog.text
+
+
+def test_lines_are_scored_with_the_fill_values_of_the_stored_readings(spark, data_dir, tmp_path):
+    lines = [line for _, lines in parsed_files(data_dir) for line in lines]
+    as_readings = write_tables(tmp_path, sensor_readings=[line | {"reading_id": n} for n, line in enumerate(lines)])
+    unfilled = sorted(specified_rows("features_before_filling", as_readings), key=lambda row: row["reading_id"])
+    fill = brute_force.fill_values(specified_rows("features_before_filling", data_dir))
+    filled = [{name: fill[name] if row[name] is None else row[name] for name in FEATURES} for row in unfilled]
+    scores = brute_force.forest_value(brute_force.current_trees(data_dir), brute_force.columns_of(filled))
+    model_id = max(tree["model_id"] for tree in read_rows(data_dir, "forest_trees"))
+    expected = [
+        {name: line[name] for name in ("file_id", "line_no", "reading_id", "machine_id", "ts")}
+        | {"model_id": model_id, "filled_features": sum(row[name] is None for name in FEATURES)}
+        | {"failure_prob": score, "predicted": int(score > 0.5)}
+        for line, row, score in zip(lines, unfilled, scores)
+    ]
+    predict_from_files(spark, data_dir, str(tmp_path))
+    assert_same_rows(predict_from_files(spark, data_dir, str(tmp_path)), expected)
+    assert len(ModelFolder(spark, f"{tmp_path}/scoring_model").saved_paths()) == 1
 
 
 def test_ledger_of_the_stream(spark, data_dir):
@@ -123,7 +155,7 @@ def merged_readings(data_dir):
 def test_upsert(spark, data_dir, tmp_path):
     assert_same_rows(upsert_readings(spark, data_dir, str(tmp_path)), merged_readings(data_dir))
     without_id = sum(line["reading_id"] is None for _, lines in parsed_files(data_dir) for line in lines)
-    assert read_output(spark, f"{tmp_path}/quarantine").where("reason = 'no_reading_id'").count() == without_id
+    assert read_output(spark, f"{tmp_path}/merge_quarantine").where("reason = 'no_reading_id'").count() == without_id
 
 
 def test_upsert_gives_the_same_table_in_any_order_and_when_repeated(spark, odd_dir, tmp_path):
@@ -134,31 +166,33 @@ def test_upsert_gives_the_same_table_in_any_order_and_when_repeated(spark, odd_d
     assert_same_rows(result, merged_readings(odd_dir))
 
 
-def test_a_folder_of_exports_is_numbered_in_order_of_arrival(spark, tmp_path):
-    for second, name in enumerate(["b.csv", "a.CSV", "notes.txt"]):
-        (tmp_path / name).write_text(f"Kühlung {name}", encoding="utf-8")
+def test_a_folder_of_exports_is_numbered_in_order_of_arrival_and_no_file_is_lost(spark, tmp_path):
+    texts = {"cooling 50% #2.csv": "Type\nL\nM\n", "a.CSV": "", "blank.csv": "\r\n\n", "notes.txt": "x", "_part.csv": "x"}
+    for second, (name, text) in enumerate(texts.items()):
+        (tmp_path / name).write_bytes(text.encode())
         os.utime(tmp_path / name, (second + 1, second + 1))
-    files = read_export_folder(spark, str(tmp_path)).drop("lines_before").orderBy("file_id")
-    assert rows_of(files) == [
-        {"file_id": 1, "file_name": "b.csv", "body": "Kühlung b.csv"},
-        {"file_id": 2, "file_name": "a.CSV", "body": "Kühlung a.CSV"},
+    refused = quarantine(judge_export_folder(spark, str(tmp_path)))
+    assert sorted(refused.select("file_id", "file_name", "reason", "rejected_lines").collect()) == [
+        (1, "cooling 50% #2.csv", "missing_columns", 2),
+        (2, "a.CSV", "empty", 0),
+        (3, "blank.csv", "empty", 0),
     ]
     with pytest.raises(InputError):
-        read_export_folder(spark, str(tmp_path / "absent"))
+        judge_export_folder(spark, str(tmp_path / "absent"))
 
 
 def test_files_read_in_many_blocks_load_as_they_do_whole(spark, odd_dir, tmp_path):
-    files = [file for file in read_rows(odd_dir, "sensor_files") if len(file["body"] or "") > 10]
+    files = [file for file in read_rows(odd_dir, "sensor_files") if file["body"] is not None]
     for file_id, file in enumerate(files, 1):
-        file["file_id"] = file_id
+        file |= {"file_id": file_id, "file_name": f"{file_id}.csv"}
         (tmp_path / f"{file_id}.csv").write_bytes(file["body"].encode())
         os.utime(tmp_path / f"{file_id}.csv", (file_id, file_id))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
     try:
-        parts = read_export_folder(spark, str(tmp_path))
+        parts = judge_export_folder(spark, str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert parts.count() > len(files) + 20
-    assert_same_rows(load_lines(parts), [row for file in files for row in parse_file(file)[1]])
-    whole = spark.createDataFrame([(file["file_id"], file["body"]) for file in files], "file_id long, body string")
-    assert_same_rows(quarantine(parts), rows_of(quarantine(whole)))
+    assert max(len(file["body"]) for file in files) > 20 * 9000
+    assert_same_rows(loaded_lines(parts), [row for file in files for row in parse_file(file)[1]])
+    whole = spark.read.parquet(write_tables(tmp_path / "whole", sensor_files=files) + "/sensor_files.parquet")
+    assert_same_rows(quarantine(parts), rows_of(quarantine(judge_files(whole))))

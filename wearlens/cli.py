@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wearlens import model_run
 from wearlens.catalog import jobs
 from wearlens.errors import InputError
+from wearlens.models.training import ForestSettings
 from wearlens.runtime import build_session
-from wearlens.sources.export_folder import read_export_folder
+from wearlens.sources.export_folder import judge_export_folder
 from wearlens.sources.outputs import save_table
 from wearlens.sources.run_folder import RunFolder
 from wearlens.streaming.runner import Pace
@@ -20,7 +22,13 @@ from wearlens.streaming.runner import Pace
 log = logging.getLogger(__name__)
 
 # Options that only some jobs take, by the name of the job's parameter.
-_JOB_OPTIONS = {"pace": "--every", "baseline_end": "--baseline-end", "as_of": "--as-of", "model_dir": "--model"}
+_JOB_OPTIONS = {
+    "pace": "--every",
+    "baseline_end": "--baseline-end",
+    "as_of": "--as-of",
+    "model_dir": "--model",
+    "max_train_rows": "--max-train-rows",
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -33,6 +41,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("output_dir", help="folder for the model, its artifacts and the report")
     run.set_defaults(action=_run_from_files)
 
+    predict = commands.add_parser("predict", help="go from sensor CSV files to predictions by a saved model")
+    predict.add_argument("model_dir", help="output folder of a training run")
+    predict.add_argument("input_dir", help="folder of sensor CSV files, or one such file")
+    predict.add_argument("output_dir", help="folder for the predictions and the quarantine")
+    predict.set_defaults(action=_predict)
+
     report = commands.add_parser("report", help="build a run's compliance report from its artifacts")
     report.add_argument("run_dir", help="output folder of an earlier run")
     report.set_defaults(action=_report)
@@ -46,13 +60,24 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--as-of", type=date.fromisoformat, help="day on which retraining is checked")
     job.add_argument("--model", dest="model_dir", help="score with the forest that a run saved in this folder")
     job.set_defaults(action=_run_job)
+    for command in (run, job):
+        command.add_argument("--max-train-rows", type=int, help="fit each forest on a seeded draw of so many rows")
     return parser
 
 
+def _judge_input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    judged = judge_export_folder(spark, args.input_dir)
+    save_table(judged.select("file_id", "file_name").distinct(), f"{args.output_dir}/file_names")
+    return judged
+
+
 def _run_from_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    files, run = read_export_folder(spark, args.input_dir), RunFolder(spark, args.output_dir)
-    save_table(files.select("file_id", "file_name").distinct(), run.path("file_names"))
-    return model_run.run_from_files(files, run)
+    settings = ForestSettings(max_train_rows=args.max_train_rows)
+    return model_run.run_from_files(_judge_input(spark, args), RunFolder(spark, args.output_dir), settings)
+
+
+def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return model_run.predict_lines(args.model_dir, _judge_input(spark, args), args.output_dir)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -64,6 +89,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = jobs()[args.name]
     accepted = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name) is not None}
+    if "max_train_rows" in options and "settings" in accepted:
+        options["settings"] = replace(accepted["settings"].default, max_train_rows=options.pop("max_train_rows"))
     if unknown := [_JOB_OPTIONS[name] for name in options if name not in accepted]:
         raise InputError(f"{args.name} does not take {', '.join(unknown)}")
     if "output_dir" in accepted:

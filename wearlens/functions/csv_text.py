@@ -58,12 +58,6 @@ def fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(_raw_fields(record), _unquoted)).otherwise(F.split(record, ","))
 
 
-def has_more_fields(record: Column, width: Column) -> Column:
-    """Whether a record has more than ``width`` fields. One without quotes need not be cut for that."""
-    first_fields = F.call_function("substring_index", record, F.lit(","), width)
-    return F.when(record.contains('"'), F.size(_raw_fields(record)) > width).otherwise(first_fields != record)
-
-
 def place_of(header: Column, heading: str) -> Column:
     """0-based place of the first column with exactly this heading, -1 without one."""
     return (F.array_position(header, heading) - 1).cast("int")

@@ -1,4 +1,4 @@
-"""A whole model run: prepare, train, explain, test for drift and audit; and from CSV files to the report."""
+"""Whole runs: prepare, train, explain, test for drift and audit; and from CSV files to a report or to predictions."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from wearlens import stages
 from wearlens.domain import FEATURES
-from wearlens.functions.sensors import is_labelled
+from wearlens.errors import InputError
+from wearlens.functions.sensors import is_labelled, missing_feature_count, with_features
+from wearlens.models.registry import ModelFolder
 from wearlens.models.scoring import score
+from wearlens.models.training import STANDARD_FOREST, ForestSettings
 from wearlens.operators.fairness import OVERALL_RATES
+from wearlens.operators.features import fill_features
 from wearlens.reporting.compliance import publish_reports
 from wearlens.reporting.document import render_report
 from wearlens.runtime import concurrently, small_frame
 from wearlens.sources import artifacts, sensor_files
+from wearlens.sources.outputs import save_table
 from wearlens.sources.run_folder import RunFolder
 
 log = logging.getLogger(__name__)
@@ -40,7 +45,9 @@ class _OptionalStage(NamedTuple):
             return "failed", 0
 
 
-def train_and_audit(readings: DataFrame, run: RunFolder, monitored: Sequence[str] = FEATURES) -> DataFrame:
+def train_and_audit(
+    readings: DataFrame, run: RunFolder, monitored: Sequence[str] = FEATURES, settings: ForestSettings = STANDARD_FOREST
+) -> DataFrame:
     """Run all stages on the readings, testing the ``monitored`` columns for drift. One row per stage.
 
     Preparing and training are critical, and raise if they fail. The other four only depend on those two, so
@@ -48,7 +55,7 @@ def train_and_audit(readings: DataFrame, run: RunFolder, monitored: Sequence[str
     """
     features = stages.checked_features(readings)
     stages.prepare(features, run)
-    forest = stages.train(features, run).forest
+    forest = stages.train(features, run, settings).forest
 
     def explain_by_surrogate() -> DataFrame:
         return stages.explain_cases_by_surrogate(features, forest, run)
@@ -87,14 +94,16 @@ def report_on_folder(spark: SparkSession, folder: str) -> DataFrame:
     return reports
 
 
-def run_from_files(files: DataFrame, run: RunFolder) -> DataFrame:
-    """Load sensor files, run all stages on their labelled lines, and report. Returns the headline figures.
+def run_from_files(judged: DataFrame, run: RunFolder, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
+    """Load the judged lines of sensor files, run all stages on the labelled ones, and return the report's figures.
 
     Files need not carry reading ids, so every line is a sample of its own, known by file and line number.
     """
     line_id = F.expr("CAST(file_id AS decimal(20)) * 1000000000000000 + line_no")
-    samples = sensor_files.load_into(files, run.folder).where(is_labelled()).withColumn("reading_id", line_id)
-    train_and_audit(samples, run)
+    lines = sensor_files.load_into(judged, run.folder)
+    if lines.isEmpty():
+        raise InputError("; ".join(["No sensor line could be loaded", *sensor_files.refusals(judged)]))
+    train_and_audit(lines.where(is_labelled()).withColumn("reading_id", line_id), run, settings=settings)
     return report_on_folder(run.spark, run.folder).selectExpr(
         *(f"performance.{name}" for name in ("dataset_size", "train_size", "test_size")),
         "performance.accuracy AS test_accuracy",
@@ -103,3 +112,22 @@ def run_from_files(files: DataFrame, run: RunFolder) -> DataFrame:
         "int(coalesce(drift.status.drifted, 0)) AS drifted_features",
         "summary.explainability",
     )
+
+
+def predict_lines(model_dir: str, judged: DataFrame, output_dir: str) -> DataFrame:
+    """Score the judged lines of sensor files with the model saved in a folder, and write ``file_predictions``.
+
+    Gaps take the fill values saved with the model, so a line's score depends on that line alone. What could not be
+    loaded goes to ``prediction_quarantine``.
+    """
+    forest, fill_values = ModelFolder(judged.sparkSession, model_dir).load_model()
+    if not fill_values:
+        raise InputError(f"The model in {model_dir} was saved without fill values")
+    sensor_files.save_quarantine(judged, f"{output_dir}/prediction_quarantine")
+    unfilled = with_features(sensor_files.loaded_lines(judged)).withColumn("filled_features", missing_feature_count())
+    predictions = score(fill_features(unfilled, fill_values), forest).selectExpr(
+        *("file_id", "line_no", "reading_id", "machine_id", "ts"),
+        f"bigint({forest.model_id}) AS model_id",
+        *("filled_features", "failure_prob", "predicted"),
+    )
+    return save_table(predictions, f"{output_dir}/file_predictions")

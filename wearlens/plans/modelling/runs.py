@@ -4,24 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearlens import model_run
 from wearlens.domain import FEATURES
+from wearlens.models.training import STANDARD_FOREST, ForestSettings
 from wearlens.sources.run_folder import RunFolder
+from wearlens.sources.sensor_files import judge_files
 from wearlens.sources.tables import read_table
 
 
-def train_and_audit_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_and_audit_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ForestSettings = STANDARD_FOREST
+) -> DataFrame:
     """Prepare the stored readings, train a forest, explain it, test for drift and audit fairness.
 
     Returns each stage's status, result size and artifact. The run ends with an error if preparing or training
     fails, and carries on if a later stage does. A rerun replaces the artifacts and backs up the model.
     """
     readings = read_table(spark, data_dir, "sensor_readings")
-    return model_run.train_and_audit(readings, RunFolder(spark, output_dir), (*FEATURES, "machine_type"))
+    return model_run.train_and_audit(readings, RunFolder(spark, output_dir), (*FEATURES, "machine_type"), settings)
 
 
-def full_run_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_run_from_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ForestSettings = STANDARD_FOREST
+) -> DataFrame:
     """Go from delivered sensor CSV files to a trained, explained and audited model and its compliance report.
 
     Returns one row of headline figures, read back from the written artifacts. No report is written if loading
     or training fails.
     """
-    return model_run.run_from_files(read_table(spark, data_dir, "sensor_files"), RunFolder(spark, output_dir))
+    judged = judge_files(read_table(spark, data_dir, "sensor_files"))
+    return model_run.run_from_files(judged, RunFolder(spark, output_dir), settings)

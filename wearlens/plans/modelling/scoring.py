@@ -1,25 +1,36 @@
-"""Applying the stored forests to the stored readings."""
+"""Applying the stored forests to the stored readings and to delivered files."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearlens import model_run
 from wearlens.domain import FAILURE_MODES, LABEL, MIN_FAILURE_EXAMPLES
 from wearlens.functions.metrics import CONFUSION_CELLS, confusion_counts, predicted_class, rates, ratio, totals
 from wearlens.functions.sensors import type_group, type_group_and_all
-from wearlens.models.forest import load_forests
+from wearlens.models.forest import Forest, forest_sizes, load_forest
+from wearlens.models.registry import ModelFolder
 from wearlens.models.scoring import failure_probability, leaf_traffic, score
 from wearlens.models.structure import node_paths
 from wearlens.operators.evaluation import class_report
 from wearlens.plans.inputs import feature_set, features_and_forest
-from wearlens.runtime import output_folder
+from wearlens.runtime import checkpoint, concurrently, output_folder
+from wearlens.sources import sensor_files
 from wearlens.sources.outputs import save_table
 from wearlens.sources.tables import read_table
 
+FORESTS_PER_PASS = 8
+
 
 def score_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Score every reading with the current forest, or the one saved in ``model_dir``; write the table ``scores``."""
+    """Score every reading with the current forest, and write the table ``scores``.
+
+    With ``model_dir``, the forest, its features and its fill values are those that a training job saved there.
+    """
     features, forest = features_and_forest(spark, data_dir, model_dir=model_dir)
     scores = score(features.filled, forest).selectExpr(
         "reading_id",
@@ -31,6 +42,26 @@ def score_readings(
     return save_table(scores, f"{output_folder(spark, output_dir)}/scores")
 
 
+def predict_from_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
+    """Predict failure for every line of the delivered sensor files from a saved model, without training.
+
+    Without ``model_dir``, the current stored forest is first saved under ``scoring_model``, together with the fill
+    values of the stored readings. Writes ``file_predictions`` and ``prediction_quarantine``.
+    """
+    folder = output_folder(spark, output_dir)
+    models = ModelFolder(spark, model_dir or f"{folder}/scoring_model")
+    if not model_dir:
+        trees = read_table(spark, data_dir, "forest_trees")
+        current_id = max(forest_sizes(trees))
+        if not models.saved_paths() or current_id not in forest_sizes(models.load_current()):
+            fill_values = feature_set(spark, data_dir).fill_values
+            models.publish(trees.where(F.col("model_id") == current_id), fill_values=fill_values)
+    lines = sensor_files.judge_files(read_table(spark, data_dir, "sensor_files"))
+    return model_run.predict_lines(models.folder, lines, folder)
+
+
 def holdout_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the current forest's precision, recall, F1 and support per class on the test readings."""
     features, forest = features_and_forest(spark, data_dir)
@@ -41,10 +72,21 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every stored forest with the current one on the labelled readings, by machine type and in 'all'.
 
     ``changed`` counts differing predictions, and ``caught_only_here`` the failures that the current forest
-    misses and this one does not. All forests score in one pass over the readings.
+    misses and this one does not. Several forests score in each pass over the readings, so a long history takes
+    more passes but no more memory.
     """
-    labelled = feature_set(spark, data_dir).labelled
-    forests = load_forests(read_table(spark, data_dir, "forest_trees"))
+    features, current = features_and_forest(spark, data_dir)
+    trees, passes = read_table(spark, data_dir, "forest_trees"), []
+    earlier_ids = list(forest_sizes(trees))[:-1]
+    for start in range(0, max(len(earlier_ids), 1), FORESTS_PER_PASS):
+        model_ids = earlier_ids[start : start + FORESTS_PER_PASS]
+        earlier = concurrently(spark, lambda model_id: load_forest(trees.where(trees.model_id == model_id)), model_ids)
+        compared = checkpoint(_compare_with_last(features.labelled, [*earlier, current]))
+        passes.append(compared.where(F.col("model_id") != current.model_id) if passes else compared)
+    return reduce(DataFrame.union, passes)
+
+
+def _compare_with_last(labelled: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     scores = [failure_probability(labelled, forest).alias(f"score{i}") for i, forest in enumerate(forests)]
     entries = ", ".join(f"bigint({forest.model_id}), score{i}" for i, forest in enumerate(forests))
     return (

@@ -1,11 +1,12 @@
 """Checking, loading and merging delivered sensor CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearlens.operators import merge
-from wearlens.runtime import materialize, output_folder, together
+from wearlens.runtime import output_folder, together
 from wearlens.sources import sensor_files
-from wearlens.sources.outputs import OutputTable, save_table
+from wearlens.sources.outputs import OutputTable
 from wearlens.sources.tables import read_table
 
 
@@ -22,8 +23,17 @@ def load_sensor_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes ``loaded_lines``, and ``quarantine`` with the reason for every rejected file and malformed line.
     """
-    files = read_table(spark, data_dir, "sensor_files")
-    return sensor_files.load_into(files, output_folder(spark, output_dir))
+    judged = sensor_files.judge_files(read_table(spark, data_dir, "sensor_files"))
+    return sensor_files.load_into(judged, output_folder(spark, output_dir))
+
+
+def sensor_file_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List every rejected file and malformed line with the reason why it was refused, and write ``quarantine``.
+
+    A rejected file is one row with ``line_no`` 0 and the headings that it lacks. A malformed line comes with its text.
+    """
+    judged = sensor_files.judge_files(read_table(spark, data_dir, "sensor_files"))
+    return sensor_files.save_quarantine(judged, f"{output_folder(spark, output_dir)}/quarantine")
 
 
 def upsert_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,23 +41,23 @@ def upsert_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The table ``readings`` starts as the stored readings. Each row remembers the line that last set it, and
     only a later line replaces it, so files can be merged again or in any order. Lines without a reading id
-    go to ``quarantine``, along with rejected files and malformed lines.
+    go to ``merge_quarantine``, along with rejected files and malformed lines.
     """
     folder = output_folder(spark, output_dir)
-    files = read_table(spark, data_dir, "sensor_files")
     stored = merge.starting_readings(read_table(spark, data_dir, "sensor_readings"))
     target = OutputTable(spark, f"{folder}/readings", stored.schema, keys=["reading_id"])
-    lines, current = together(
+    judged, current = together(
         spark,
-        lambda: materialize(sensor_files.load_lines(files)),
+        lambda: sensor_files.judge_files(read_table(spark, data_dir, "sensor_files")),
         lambda: target.read() if target.exists() else target.replace(stored),
     )
-    without_id = lines.where("reading_id IS NULL").selectExpr(
-        "file_id", "line_no", "'no_reading_id'", "to_json(struct(*))"
+    lines = sensor_files.loaded_lines(judged)
+    without_id = judged.where("reason IS NULL AND reading_id IS NULL").withColumns(
+        {"reason": F.lit("no_reading_id"), "rejected_lines": F.lit(1), "line_text": F.to_json(F.struct(*lines.columns))}
     )
     together(
         spark,
-        lambda: save_table(sensor_files.quarantine(files).union(without_id), f"{folder}/quarantine"),
+        lambda: sensor_files.save_quarantine(judged.union(without_id), f"{folder}/merge_quarantine"),
         lambda: target.upsert(merge.restated_readings(current, lines)),
     )
     return target.read().drop("line_no")

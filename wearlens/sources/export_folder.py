@@ -1,43 +1,54 @@
-"""Sensor CSV exports that lie in a folder as files, of any size."""
+"""Sensor CSV exports that lie in a folder as files, of any size: no row ever holds more than one line."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearlens import storage
 from wearlens.errors import InputError
-from wearlens.operators.ordered import running_sums
-from wearlens.runtime import materialize
+from wearlens.runtime import materialize, small_frame
+from wearlens.sources.sensor_files import FILE_FACTS, judge_lines, with_layout
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files of a folder, or one such file, in the form that ``sensor_files`` loads.
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files are listed apart from their lines, because Spark's readers pass over a file of zero bytes."""
+    exports = [file for file in storage.list_files(spark, folder) if file.name.lower().endswith(".csv")]
+    if not exports:
+        raise InputError(f"No sensor files at {folder}")
+    rows = [(file_id, file.name, file.escaped_name) for file_id, file in enumerate(sorted(exports), start=1)]
+    return small_frame(spark, rows, "file_id bigint, file_name string, escaped_name string")
+
 
-    Files are numbered in order of arrival; one without any text is passed over. A large file is read by many
-    tasks and comes in parts, one for each block, whose line numbers are those of the whole file.
+def judge_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The judged lines of the ``*.csv`` files in a folder, or of one such file, numbered in order of arrival.
+
+    A large file is read in blocks by many tasks. A first pass counts the lines of each block and finds each file's
+    header. The second gives every line its number and its file's layout from that outline.
     """
-    if not storage.exists(spark, folder):
-        raise InputError(f"No sensor files at {folder}")
-    lines = spark.read.text(folder, pathGlobFilter="*.[cC][sS][vV]").where("value != ''")
-    blocks = materialize(
-        lines.selectExpr("_metadata.*", "struct(monotonically_increasing_id() AS place, value) AS line")
-        .groupBy("file_path", "file_name", "file_modification_time", "file_block_start")
-        .agg(F.expr("sort_array(collect_list(line)).value AS lines"))
-        .selectExpr("* EXCEPT (lines)", "lines[0] AS first_line", "size(lines) AS size", "concat_ws('\\n', lines) text")
+    files = _listing(spark, folder)
+    lines = (
+        spark.read.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]")
+        .selectExpr(
+            "_metadata.file_name AS escaped_name",
+            "_metadata.file_block_start AS block",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS text",
+        )
+        .where("text != ''")
+        .withColumn("place", F.monotonically_increasing_id())
     )
-    # These windows see one short row per block.
-    up_to_block = Window.partitionBy("file_path").orderBy("file_block_start")
-    outline = blocks.drop("text").withColumns(
-        {
-            "header": F.first("first_line").over(up_to_block),
-            "earlier_lines": F.sum("size").over(up_to_block) - F.col("size"),
-            "files": (F.row_number().over(up_to_block) == 1).cast("int"),
-        }
+    blocks = materialize(
+        lines.groupBy("escaped_name", "block").agg(
+            F.count("*").alias("size"), F.min("place").alias("first_place"), F.min_by("text", "place").alias("first_line")
+        )
     )
-    numbered = running_sums(outline, [], ["file_modification_time", "file_path", "file_block_start"], ["files"])
-    texts = blocks.select("file_path", "file_block_start", "text")
-    return texts.join(materialize(numbered), ["file_path", "file_block_start"]).selectExpr(
-        "files_running AS file_id",
-        "file_name",
-        "greatest(earlier_lines - 1, 0) AS lines_before",
-        "if(earlier_lines = 0, text, concat(header, '\\n', text)) AS body",
+    contents = blocks.groupBy("escaped_name").agg(
+        F.min_by("first_line", "block").alias("first_line"), (F.sum("size") - 1).alias("data_lines")
     )
+    listed = files.join(contents, "escaped_name", "left").fillna(0, "data_lines").withColumn("lost", F.lit(False))
+    layouts = with_layout(listed).select("escaped_name", *FILE_FACTS)
+
+    earlier_lines = F.sum("size").over(Window.partitionBy("escaped_name").orderBy("block")) - F.col("size")
+    shifts = blocks.select("escaped_name", "block", (earlier_lines - F.col("first_place")).alias("shift"))
+    outline = materialize(shifts.join(layouts.where("status = 'ok'"), "escaped_name"))
+    numbered = lines.join(outline, ["escaped_name", "block"]).withColumn("line_no", F.expr("int(place + shift)"))
+    rejected = layouts.where("status != 'ok'").selectExpr(*FILE_FACTS, "0 AS line_no", "string(NULL) AS text")
+    return judge_lines(numbered.where("line_no > 0").select(*rejected.columns).union(rejected))

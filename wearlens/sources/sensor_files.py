@@ -1,17 +1,23 @@
 """Delivered sensor CSV exports: checking them, loading their lines, and setting the bad ones aside.
 
-All functions take a frame of ``file_id`` and ``body``, one row per file, with one record per line. For loading,
-a file may also come in parts, each with the header and the number of data lines before it in ``lines_before``.
+A file has one record per line. Its lines are cut and judged once, into a stored table of judged lines: one row per
+data line with its typed values or the ``reason`` why it is refused, and one row with ``line_no`` 0 for a file that is
+refused as a whole. The loaded table, the quarantine and the ledger are all read from that.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearlens.domain import LABEL
 from wearlens.functions import csv_text
 from wearlens.functions.labels import size_tier
-from wearlens.runtime import concurrently
+from wearlens.runtime import materialize, together
 from wearlens.sources.outputs import save_table
 
+log = logging.getLogger(__name__)
+
 # The columns of an export: name in the loaded table, heading in the file, and type.
 OPTIONAL_COLUMNS = (
     ("reading_id", "Reading ID", "bigint"),
@@ -38,93 +44,131 @@ EXPORT_COLUMNS = OPTIONAL_COLUMNS + REQUIRED_COLUMNS
 NULL_WORDS = ("NA", "N/A", "NaN", "null")
 
 LOADED_SCHEMA = "file_id bigint, line_no int, " + ", ".join(f"{n} {kind}" for n, _, kind in EXPORT_COLUMNS)
-QUARANTINE_SCHEMA = "file_id bigint, line_no int, reason string, detail string"
+QUARANTINE_SCHEMA = """file_id bigint, line_no int, file_name string, reason string, missing_columns array<string>,
+                       rejected_lines bigint, line_text string"""
+LEDGER_SCHEMA = """file_id bigint, status string, loaded_lines bigint, rejected_lines bigint, failures bigint,
+                   first_ts timestamp_ntz, last_ts timestamp_ntz"""
+
+# What ``judge_lines`` needs to know about the file of each line.
+FILE_FACTS = ("file_id", "file_name", "status", "missing_columns", "data_lines", "width", "places")
 
 # A long file is parsed by many tasks, in pieces of this many lines.
 LINES_PER_PIECE = 2000
 
 
-def _inspect(files: DataFrame) -> DataFrame:
-    """Per file: its lines, its header, and whether it can be loaded."""
-    required = F.lit([heading for _, heading, _ in REQUIRED_COLUMNS])
-    if "lines_before" not in files.columns:
-        files = files.withColumn("lines_before", F.lit(0))
+def with_layout(files: DataFrame) -> DataFrame:
+    """From ``lost``, ``first_line`` and ``data_lines``: whether each file can be loaded, and where its columns are."""
+    header, required = F.col("header"), F.lit([heading for _, heading, _ in REQUIRED_COLUMNS])
+    status = """CASE WHEN lost THEN 'not_found' WHEN data_lines = 0 THEN 'empty'
+                     WHEN size(missing_columns) > 0 THEN 'missing_columns' ELSE 'ok' END"""
     return (
-        files.withColumns({"lost": F.isnull("body"), "lines": csv_text.lines(F.col("body"))})
+        files.withColumn("header", F.coalesce(csv_text.fields(F.col("first_line")), F.array()))
         .withColumns(
             {
-                "header": F.coalesce(csv_text.fields(F.get("lines", 0)), F.array()),
-                "data_lines": F.expr("bigint(greatest(size(lines) - 1, 0))"),
+                "missing_columns": F.array_except(required, header),
+                "width": F.size(header),
+                "places": F.array(*(csv_text.place_of(header, heading) for _, heading, _ in EXPORT_COLUMNS)),
             }
         )
-        .withColumn("missing_columns", F.array_except(required, "header"))
-        .withColumn(
-            "status",
-            F.expr("""CASE WHEN lost THEN 'not_found' WHEN data_lines = 0 THEN 'empty'
-                           WHEN size(missing_columns) > 0 THEN 'missing_columns' ELSE 'ok' END"""),
-        )
+        .withColumn("status", F.expr(status))
     )
 
 
+def _inspect(files: DataFrame) -> DataFrame:
+    cut = files.withColumns({"lost": F.isnull("body"), "lines": csv_text.lines(F.col("body"))})
+    return with_layout(cut.selectExpr("*", "get(lines, 0) AS first_line", "greatest(size(lines) - 1, 0L) AS data_lines"))
+
+
 def check_files(files: DataFrame) -> DataFrame:
-    """Status, missing headings, number of data lines and size tier of every file."""
+    """Status, missing headings, number of data lines and size tier of every file, given its ``body``."""
     return _inspect(files).select(
         "file_id", "status", "missing_columns", "data_lines", size_tier(F.col("data_lines")).alias("size_tier")
     )
 
 
-def _judged_lines(files: DataFrame) -> DataFrame:
-    """One row per data line, with the places of its file's columns; a rejected file is one row without a line.
-
-    ``reason`` says why a row cannot be loaded, and is null if it can.
-    """
-    header, text = F.col("header"), F.col("text")
-    layouts = _inspect(files).select(
-        "file_id",
-        "status",
-        "missing_columns",
-        "lines_before",
-        F.size(header).alias("width"),
-        F.array(*(csv_text.place_of(header, heading) for _, heading, _ in EXPORT_COLUMNS)).alias("places"),
-        F.expr("CASE WHEN status = 'ok' THEN lines END AS lines"),
-    )
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """The judged lines for rows of ``line_no``, ``text`` and ``FILE_FACTS``. A value that does not read is null."""
+    text = F.col("text")
     reason = (
-        F.when(text.isNull(), F.col("status"))
+        F.when(F.col("line_no") == 0, F.col("status"))
         .when(csv_text.has_unclosed_quote(text), "unclosed_quote")
-        .when(csv_text.has_more_fields(text, F.col("width")), "too_many_fields")
+        .when(F.size("fields") > F.col("width"), "too_many_fields")
     )
-    return (
-        layouts.select("*", F.posexplode_outer("lines").alias("place", "text"))
-        .where("place > 0 OR (place IS NULL AND lines_before = 0)")
-        .withColumns({"line_no": F.expr("lines_before + place"), "reason": reason})
+    values = {name: csv_text.typed(F.col(name), kind) for name, _, kind in EXPORT_COLUMNS}
+    values["machine_type"] = F.when(~F.col("machine_type").isin(*NULL_WORDS), values["machine_type"])
+    return materialize(
+        lines.withColumn("fields", csv_text.fields(text))
+        .withColumn("reason", reason)
+        .selectExpr(
+            *("file_id", "line_no", "file_name", "reason", "missing_columns"),
+            "if(line_no = 0, data_lines, bigint(reason IS NOT NULL)) AS rejected_lines",
+            "if(reason IS NULL, NULL, text) AS line_text",
+            *(f"get(fields, places[{place}]) AS {name}" for place, (name, _, _) in enumerate(EXPORT_COLUMNS)),
+        )
+        .withColumns(values)
     )
 
 
-def load_lines(files: DataFrame) -> DataFrame:
-    """The well-formed data lines of the loadable files, typed. A value that does not read is null."""
-    texts = [f"get(fields, places[{place}]) AS {name}" for place, (name, _, _) in enumerate(EXPORT_COLUMNS)]
-    values = {name: csv_text.typed(F.col(name), kind) for name, _, kind in EXPORT_COLUMNS}
-    values["machine_type"] = F.when(~F.col("machine_type").isin(*NULL_WORDS), values["machine_type"])
-    return (
-        _judged_lines(files)
-        .where("reason IS NULL")
+def judge_files(files: DataFrame) -> DataFrame:
+    """The judged lines of a table with the ``file_id``, ``file_name`` and ``body`` of each file."""
+    return judge_lines(
+        _inspect(files)
+        .selectExpr(*FILE_FACTS, "posexplode(if(status = 'ok', lines, array(NULL))) AS (line_no, text)")
+        .where("line_no > 0 OR text IS NULL")
         .repartition("file_id", F.expr(f"line_no DIV {LINES_PER_PIECE}"))
-        .withColumn("fields", csv_text.fields(F.col("text")))
-        .selectExpr("file_id", "line_no", *texts)
-        .withColumns(values)
     )
 
 
-def quarantine(files: DataFrame) -> DataFrame:
-    """All that ``load_lines`` leaves out: malformed lines with their text, and rejected files (no line_no)."""
-    detail = "if(reason = 'missing_columns', array_join(missing_columns, ', '), text) AS detail"
-    return _judged_lines(files).where("reason IS NOT NULL").selectExpr("file_id", "line_no", "reason", detail)
+def loaded_lines(judged: DataFrame) -> DataFrame:
+    """The well-formed data lines of the loadable files."""
+    return judged.where("reason IS NULL").select("file_id", "line_no", *(name for name, _, _ in EXPORT_COLUMNS))
+
+
+def quarantine(judged: DataFrame) -> DataFrame:
+    """All that ``loaded_lines`` leaves out: malformed lines with their text, and rejected files."""
+    return judged.where("reason IS NOT NULL").drop(*(name for name, _, _ in EXPORT_COLUMNS))
+
+
+def ledger(judged: DataFrame) -> DataFrame:
+    """What each file brought, and how much of it was refused."""
+    of_loaded = "FILTER (WHERE reason IS NULL)"
+    return judged.groupBy("file_id").agg(
+        F.expr("coalesce(max(reason) FILTER (WHERE line_no = 0), 'ok') AS status"),
+        F.expr(f"count(*) {of_loaded} AS loaded_lines"),
+        F.expr("sum(rejected_lines) AS rejected_lines"),
+        F.expr(f"count_if({LABEL} = 1) {of_loaded} AS failures"),
+        F.expr(f"min(ts) {of_loaded} AS first_ts"),
+        F.expr(f"max(ts) {of_loaded} AS last_ts"),
+    )
+
+
+def refusals(judged: DataFrame) -> list[str]:
+    """A sentence for each reason why input was refused. Twelve headings can be missing in only so many ways."""
+    causes = judged.where("reason IS NOT NULL").groupBy(F.expr("line_no > 0"), "reason", "missing_columns").count()
+    return [
+        f"{count} {'line' if is_line else 'file'}(s) refused as {reason}"
+        + (f": {', '.join(missing)}" if reason == "missing_columns" else "")
+        for is_line, reason, missing, count in sorted(causes.collect())
+    ]
+
+
+def log_refusals(judged: DataFrame) -> None:
+    for refusal in refusals(judged):
+        log.warning("%s", refusal)
+
+
+def save_quarantine(judged: DataFrame, path: str) -> DataFrame:
+    """Write what was refused as a table, and log why."""
+    refused = save_table(quarantine(judged), path)
+    log_refusals(refused)
+    return refused
 
 
-def load_into(files: DataFrame, folder: str) -> DataFrame:
+def load_into(judged: DataFrame, folder: str) -> DataFrame:
     """Write the tables ``loaded_lines`` and ``quarantine`` into a folder, and return the former."""
-    tables = {"loaded_lines": load_lines, "quarantine": quarantine}
-    loaded, _ = concurrently(
-        files.sparkSession, lambda name: save_table(tables[name](files), f"{folder}/{name}"), tables
+    loaded, _ = together(
+        judged.sparkSession,
+        lambda: save_table(loaded_lines(judged), f"{folder}/loaded_lines"),
+        lambda: save_quarantine(judged, f"{folder}/quarantine"),
     )
     return loaded
