@@ -16,10 +16,11 @@ from wearlens.catalog import jobs
 from wearlens.domain import FEATURES
 from wearlens.models.registry import ModelFolder
 from wearlens.models.training import ForestSettings
+from wearlens.plans.modelling.inspection import publish_model_versions
 from wearlens.sources.outputs import read_output
 from wearlens.streaming.machines import stream_failure_alerts, stream_machine_status
 from wearlens.streaming.monitors import stream_dashboard_refresh
-from wearlens.streaming.runner import Pace
+from wearlens.streaming.runner import Pace, near_ids
 from wearlens.streaming.serving import stream_retrain_and_serve
 
 # Each stream with the table that it returns and the tables that it reads as streams.
@@ -35,6 +36,7 @@ STREAMS = {
     "stream_dashboard_refresh": ("plant_health", "run_artifacts"),
 }
 START_FROM_A_BASELINE = ("stream_failure_alerts", "stream_drift_monitor")
+SMALL_FOREST = ForestSettings(tree_count=30, max_depth=3)
 
 
 def run_until_crash(monkeypatch, run, table):
@@ -50,7 +52,7 @@ def run_until_crash(monkeypatch, run, table):
         patched.setattr(storage, "write_parquet", write_then_crash)
         try:
             run()
-        except StreamingQueryException as error:
+        except (StreamingQueryException, RuntimeError) as error:
             assert "power cut" in str(error)
 
 
@@ -122,17 +124,71 @@ def test_broken_rewrites_take_a_plant_back_to_its_earlier_run_and_then_off_the_p
     assert shown == [[(1, 0.1, 1)], [(2, 0.2, 2)], [(1, 0.1, 1)], []]
 
 
+def test_one_old_id_in_a_batch_does_not_bring_in_the_history_between(spark):
+    stored = spark.range(100_000).toDF("reading_id")
+    batch = stored.where("reading_id = 5 OR reading_id >= 99000")
+    assert near_ids(stored, batch).count() == 1001
+    assert near_ids(stored, batch.limit(0)).count() == 0
+
+
+def month(number):
+    """Torque jumps in February. The stored forests predict no failure; retrained ones learn the rule."""
+    values = {"received_at": datetime(2025, number, 9), "torque_nm": 40.0 if number == 1 else 70.0}
+    return [reading(100 * number + n, rpm=1500 - 400 * (n % 2), machine_failure=n % 2, **values) for n in range(40)]
+
+
 @pytest.mark.slow
-def test_serving_swaps_models_on_drift_and_quarterly(spark, tmp_path, monkeypatch):
-    """Torque jumps in February. The stored forest predicts no failure; the retrained ones learn the rule."""
+def test_serving_a_backlog_of_shuffled_files_gives_the_result_of_one_batch(spark, tmp_path):
+    readings = month(1) + month(2) + month(3) + month(2)[:9]
+    random.Random(5).shuffle(readings)
+    data_dir = write_tables(tmp_path / "in", forest_trees=[tree_row(1, 3, leaf(1.0, 0.0))])
+    for start in range(3):
+        write_tables(data_dir, sensor_readings=readings[start::3])
+
+    def serve(name, pace):
+        served = stream_retrain_and_serve(spark, data_dir, f"{tmp_path}/{name}", pace=pace, settings=SMALL_FOREST)
+        return sorted(served.collect()), sorted(read_output(spark, f"{tmp_path}/{name}/model_schedule").collect())
+
+    served, schedule = serve("whole", Pace())
+    assert len(served) == 120 and [row.model_id for row in schedule] == [3, 3, 4]
+    assert serve("cut", Pace(max_files=1)) == (served, schedule)
+
+
+@pytest.mark.slow
+def test_serving_starts_from_the_current_model_of_a_used_folder_and_a_stray_row_closes_nothing(spark, tmp_path, caplog):
+    stored = [tree_row(model_id, model_id, leaf(1.0, 0.0)) for model_id in (1, 2, 3)]
+    data_dir = write_tables(tmp_path / "in", forest_trees=stored, sensor_readings=month(1) + month(12)[:1])
+    publish_model_versions(spark, data_dir, str(tmp_path))
+    stream_retrain_and_serve(spark, data_dir, str(tmp_path), settings=SMALL_FOREST)
+    assert "1 reading(s) received in 2025-12 are too few" in caplog.text
+
+    write_tables(data_dir, sensor_readings=month(2) + month(3))
+    served = stream_retrain_and_serve(spark, data_dir, str(tmp_path), settings=SMALL_FOREST).collect()
+    models = {(row.received_at.month, row.model_id, row.model_reason) for row in served}
+    assert models == {(1, 3, "stored"), (2, 3, "stored"), (3, 4, "drift"), (12, 3, "stored")}
+    assert len(served) == 121 and sum(row.predicted for row in served) == 20
+
+
+def test_serving_goes_on_at_its_interval_after_the_backlog(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", forest_trees=[tree_row(1, 3, leaf(1.0, 0.0))], sensor_readings=month(1)[:30])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_retrain_and_serve, spark, data_dir, str(tmp_path), pace=Pace("1 second", 1))
+        while not (list(tmp_path.glob("served_predictions/*/_SUCCESS")) and spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            write_tables(data_dir, sensor_readings=month(1))
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sorted(row.reading_id for row in running.result().collect()) == list(range(100, 140))
 
-    def month(number):
-        values = {"received_at": datetime(2025, number, 9), "torque_nm": 40.0 if number == 1 else 70.0}
-        return [reading(100 * number + n, rpm=1500 - 400 * (n % 2), machine_failure=n % 2, **values) for n in range(40)]
 
+@pytest.mark.slow
+def test_serving_swaps_models_on_drift_and_quarterly(spark, tmp_path, monkeypatch):
     def run():
-        small_forest = ForestSettings(tree_count=30, max_depth=3)
-        return stream_retrain_and_serve(spark, data_dir, output_dir, settings=small_forest)
+        return stream_retrain_and_serve(spark, data_dir, output_dir, settings=SMALL_FOREST)
 
     stored = [tree_row(1, 3, leaf(1.0, 0.0))]
     data_dir = write_tables(tmp_path / "in", forest_trees=stored, sensor_readings=month(1) + month(2)[:30])

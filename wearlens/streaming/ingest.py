@@ -1,17 +1,13 @@
 """Streams that load files and derive features."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wearlens.domain import FEATURES, LABEL
+from wearlens.domain import FEATURES
 from wearlens.functions.sensors import missing_feature_count, with_features
 from wearlens.runtime import output_folder, together
 from wearlens.sources import sensor_files
 from wearlens.sources.outputs import OutputTable
-from wearlens.streaming.runner import CATCH_UP, Pace, append_stream, feed_table, first_deliveries, stream_table
-
-LEDGER_SCHEMA = """file_id bigint, status string, loaded_lines bigint, rejected_lines bigint, failures bigint,
-                   first_ts timestamp_ntz, last_ts timestamp_ntz"""
+from wearlens.streaming.runner import CATCH_UP, Pace, append_stream, feed_table, stream_table
 
 
 def stream_load_sensor_files(
@@ -19,28 +15,21 @@ def stream_load_sensor_files(
 ) -> DataFrame:
     """Load sensor files as they arrive, and keep a ledger of what each one brought and what was rejected.
 
-    Appends to the tables ``loaded_lines``, ``quarantine`` and ``file_ledger``, and returns the ledger.
+    Appends to the tables ``arrived_lines``, ``arrival_quarantine`` and ``file_ledger``, and returns the ledger.
     """
     folder = output_folder(spark, output_dir)
-    loaded = OutputTable(spark, f"{folder}/loaded_lines", sensor_files.LOADED_SCHEMA)
-    quarantine = OutputTable(spark, f"{folder}/quarantine", sensor_files.QUARANTINE_SCHEMA)
-    ledger = OutputTable(spark, f"{folder}/file_ledger", LEDGER_SCHEMA)
+    loaded = OutputTable(spark, f"{folder}/arrived_lines", sensor_files.LOADED_SCHEMA)
+    quarantine = OutputTable(spark, f"{folder}/arrival_quarantine", sensor_files.QUARANTINE_SCHEMA)
+    ledger = OutputTable(spark, f"{folder}/file_ledger", sensor_files.LEDGER_SCHEMA)
 
     def load(files: DataFrame, batch_id: int) -> None:
-        lines, _ = together(
+        judged = sensor_files.judge_files(files)
+        together(
             spark,
-            lambda: loaded.append(sensor_files.load_lines(files), batch_id),
-            lambda: quarantine.append(sensor_files.quarantine(files), batch_id),
-        )
-        per_file = lines.groupBy("file_id").agg(
-            F.count("*").alias("loaded_lines"),
-            F.expr(f"count_if({LABEL} = 1) AS failures"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+            lambda: loaded.append(sensor_files.loaded_lines(judged), batch_id),
+            lambda: sensor_files.log_refusals(quarantine.append(sensor_files.quarantine(judged), batch_id)),
         )
-        entries = sensor_files.check_files(files).join(per_file, "file_id", "left")
-        counted = entries.fillna(0, ["loaded_lines", "failures"])
-        ledger.append(counted.withColumn("rejected_lines", F.expr("data_lines - loaded_lines")), batch_id)
+        ledger.append(sensor_files.ledger(judged), batch_id)
 
     return feed_table(stream_table(spark, data_dir, "sensor_files", pace), ledger, pace, load)
 
@@ -54,4 +43,4 @@ def stream_derive_features(
         "reading_id", "machine_id", "ts", *FEATURES, missing_feature_count().alias("missing_features")
     )
     path = f"{output_folder(spark, output_dir)}/reading_features"
-    return append_stream(first_deliveries(features, "reading_id"), path, pace)
+    return append_stream(features.dropDuplicates(["reading_id"]), path, pace)

@@ -9,12 +9,12 @@ from wearlens.domain import BASELINE_END, LABEL
 from wearlens.functions.sensors import RULE_FLAGS, RULE_LABELS, missing_feature_count, with_features, with_rule_flags
 from wearlens.models.scoring import score
 from wearlens.operators.features import FeatureSet, fill_features
-from wearlens.plans.inputs import current_forest
+from wearlens.plans.inputs import current_model
 from wearlens.runtime import output_folder
 from wearlens.sources.outputs import OutputTable
 from wearlens.sources.run_folder import RunFolder
 from wearlens.sources.tables import read_table
-from wearlens.streaming.runner import CATCH_UP, Pace, append_stream, feed_table, first_deliveries, stream_table
+from wearlens.streaming.runner import CATCH_UP, Pace, append_stream, feed_table, stream_table
 
 FILL_VALUES_FILE = "fill_values.json"
 
@@ -30,16 +30,17 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """Score readings with the current forest as they arrive, and append each predicted failure to ``alerts``.
 
-    Gaps are filled from the readings before ``baseline_end``. Those values are fixed at the first start, so
-    that a reading's score does not depend on when it arrives. Only the ids of alerts are kept as state.
+    Gaps take the fill values saved with the model in ``model_dir``, or else those of the readings before
+    ``baseline_end``. The latter are fixed at the first start, so that a reading's score does not depend on when it
+    arrives. Only the ids of alerts are kept as state.
     """
     run = RunFolder(spark, output_dir)
-    fill_values = run.read_json(FILL_VALUES_FILE)
+    forest, saved_fill_values = current_model(spark, data_dir, model_dir)
+    fill_values = saved_fill_values or run.read_json(FILL_VALUES_FILE)
     if not fill_values:
         baseline = read_table(spark, data_dir, "sensor_readings").where(f"ts < TIMESTAMP_NTZ '{baseline_end}'")
-        fill_values = FeatureSet(baseline).profile.fill_values
+        fill_values = FeatureSet(baseline).fill_values
         run.write_json(FILL_VALUES_FILE, fill_values)
-    forest = current_forest(spark, data_dir, model_dir)
 
     unfilled = with_features(stream_table(spark, data_dir, "sensor_readings", pace))
     filled = fill_features(unfilled.withColumn("filled_features", missing_feature_count()), fill_values)
@@ -47,7 +48,7 @@ def stream_failure_alerts(
         score(filled, forest)
         .where("predicted = 1")
         .select("reading_id", "machine_id", "plant_id", "ts", "failure_prob", "filled_features")
-        .transform(first_deliveries, "reading_id")
+        .dropDuplicates(["reading_id"])
     )
     return append_stream(alerts, run.path("alerts"), pace)
 
@@ -59,9 +60,9 @@ def stream_rule_alerts(
     keys = ["plant_id", "reading_day"]
     readings = stream_table(spark, data_dir, "sensor_readings", pace).where("ts IS NOT NULL")
     flagged = with_rule_flags(readings).withColumn("reading_day", F.expr("date(ts)"))
-    new_readings = first_deliveries(flagged.select(*keys, "reading_id", *RULE_FLAGS), "reading_id")
+    new_readings = flagged.select(*keys, "reading_id", *RULE_FLAGS).dropDuplicates(["reading_id"])
     # A stream cannot count distinct values, but it can count each machine's first alert of the day.
-    first_alerts = first_deliveries(flagged.where("any_rule").select(*keys, "machine_id"), *keys, "machine_id")
+    first_alerts = flagged.where("any_rule").select(*keys, "machine_id").dropDuplicates([*keys, "machine_id"])
     daily = (
         new_readings.unionByName(first_alerts, allowMissingColumns=True)
         .groupBy(*keys)
@@ -86,7 +87,7 @@ def stream_machine_status(
     status = (
         with_features(readings.withColumn("wear", F.col("tool_wear_min")))
         .select("reading_id", "machine_id", "ts", LABEL, "wear", "osf_risk")
-        .transform(first_deliveries, "reading_id")
+        .dropDuplicates(["reading_id"])
         .groupBy("machine_id")
         .agg(
             F.count("*").alias("readings"),

@@ -19,15 +19,7 @@ from wearlens.runtime import checkpoint, output_folder
 from wearlens.sources.artifacts import read_latest
 from wearlens.sources.outputs import OutputTable
 from wearlens.sources.tables import read_table
-from wearlens.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    feed_table,
-    first_deliveries,
-    near_ids,
-    reusing_batch,
-    stream_table,
-)
+from wearlens.streaming.runner import CATCH_UP, Pace, feed_table, near_ids, reusing_batch, stream_table
 
 VALUE_COUNTS_SCHEMA = "feature string, value double, count bigint"
 WEEKLY_DRIFT_SCHEMA = """week_start date, readings bigint, monitored int, drifted_features array<string>,
@@ -55,7 +47,7 @@ def stream_drift_monitor(
     """
     folder = output_folder(spark, output_dir)
     baseline = OutputTable(spark, f"{folder}/baseline_counts", VALUE_COUNTS_SCHEMA)
-    weeks = OutputTable(spark, f"{folder}/weekly_counts", f"period int, {VALUE_COUNTS_SCHEMA}")
+    weeks = OutputTable(spark, f"{folder}/weekly_counts", f"period int, {VALUE_COUNTS_SCHEMA}", sorted_by="period")
     verdicts = OutputTable(spark, f"{folder}/weekly_drift", WEEKLY_DRIFT_SCHEMA, ["week_start"])
     in_baseline = F.expr(f"ts < TIMESTAMP_NTZ '{baseline_end}'")
     first_monday = f"DATE '{baseline_end - timedelta(baseline_end.weekday())}'"
@@ -87,7 +79,7 @@ def stream_drift_monitor(
         stream_table(spark, data_dir, "sensor_readings", pace)
         .where(~in_baseline)
         .selectExpr("reading_id", "machine_type", *SENSORS, week_no)
-        .transform(first_deliveries, "reading_id")
+        .dropDuplicates(["reading_id"])
     )
     return feed_table(new_readings, verdicts, pace, test_weeks)
 
@@ -105,25 +97,27 @@ def stream_fairness_monitor(
     predictions = (
         valid_predictions(stream_table(spark, data_dir, "prediction_log", pace))
         .select("prediction_id", "reading_id", "model_tag", period_start("scored_at", "week"), "predicted")
-        .transform(first_deliveries, "prediction_id")
+        .dropDuplicates(["prediction_id"])
         .drop("prediction_id")
     )
     inspections = (
         stream_table(spark, data_dir, "sensor_readings", pace)
         .where(is_labelled() & has_known_type())
         .select("reading_id", "machine_type", LABEL)
-        .transform(first_deliveries, "reading_id")
+        .dropDuplicates(["reading_id"])
     )
     folder = output_folder(spark, output_dir)
-    labels = OutputTable(spark, f"{folder}/arrived_labels", inspections.schema)
-    waiting = OutputTable(spark, f"{folder}/early_predictions", f"{predictions.schema.toDDL()}, count bigint")
+    labels = OutputTable(spark, f"{folder}/arrived_labels", inspections.schema, sorted_by="reading_id")
+    counted_schema = f"{predictions.schema.toDDL()}, count bigint"
+    waiting = OutputTable(spark, f"{folder}/early_predictions", counted_schema, sorted_by="reading_id")
     weekly = OutputTable(spark, f"{folder}/weekly_fairness", WEEKLY_FAIRNESS_SCHEMA, keys)
 
     @reusing_batch
     def match(events: DataFrame, batch_id: int) -> None:
         new_labels = labels.append(events.where(F.isnotnull(LABEL)), batch_id)
-        served = events.where(F.isnull(LABEL)).groupBy(*predictions.columns).count()
-        looked_up = checkpoint(served.join(near_ids(labels.read(), events), "reading_id", "left"))
+        new_predictions = events.where(F.isnull(LABEL))
+        served = new_predictions.groupBy(*predictions.columns).count()
+        looked_up = checkpoint(served.join(near_ids(labels.read(), new_predictions), "reading_id", "left"))
         waiting.append(looked_up.where(F.isnull(LABEL)), batch_id)
         # A label gets here only once, so no waiting prediction is matched twice.
         caught_up = near_ids(waiting.read(before=batch_id), new_labels).join(new_labels, "reading_id")
@@ -152,14 +146,14 @@ def stream_pending_approvals(
     An approval or override on its reading clears a prediction if it was logged at or after it, in whichever
     order the two arrive. So only the latest decision per reading matters.
     """
-    alerts = first_deliveries(stream_table(spark, data_dir, "prediction_log", pace).where(is_alert()), "prediction_id")
+    alerts = stream_table(spark, data_dir, "prediction_log", pace).where(is_alert()).dropDuplicates(["prediction_id"])
     entries = (
         stream_table(spark, data_dir, "oversight_log", pace)
         .where(action_group().isin(*ACTIONS) & F.isnotnull("reading_id"))
         .select("reading_id", "logged_at")
     )
     folder = output_folder(spark, output_dir)
-    decisions = OutputTable(spark, f"{folder}/decisions", entries.schema)
+    decisions = OutputTable(spark, f"{folder}/decisions", entries.schema, sorted_by="reading_id")
     queue = OutputTable(spark, f"{folder}/approval_queue", alerts.schema, ["prediction_id"])
 
     def latest(decided: DataFrame) -> DataFrame:
@@ -188,7 +182,7 @@ def stream_dashboard_refresh(
     """
     health = run_health(read_latest(stream_table(spark, data_dir, "run_artifacts", pace), **PAGE_READERS))
     folder = output_folder(spark, output_dir)
-    runs = OutputTable(spark, f"{folder}/run_health", health.schema, ["run_id"])
+    runs = OutputTable(spark, f"{folder}/live_run_health", health.schema, ["run_id"])
     plants = OutputTable(spark, f"{folder}/plant_health", PLANT_HEALTH_SCHEMA, ["plant_id"])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,6 +16,8 @@ from wearlens.sources.tables import SCHEMAS
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+ID_RANGES = 64
+
 # Used for a stream unless the session has chosen otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,11 +34,12 @@ class Pace:
 
     With ``every``, such as "30 seconds", it runs until it is stopped; without, until it has caught up.
     A backlog is worked off in batches of at most ``max_files`` files or, if that is not set, ``max_bytes``.
+    With neither, a batch takes all that has arrived.
     """
 
     every: str | None = None
     max_files: int | None = None
-    max_bytes: int = 16 * 2**30
+    max_bytes: int | None = 16 * 2**30
 
 
 CATCH_UP = Pace()
@@ -43,26 +47,13 @@ CATCH_UP = Pace()
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """An input table as a stream, under its declared schema."""
-    limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
+    option, value = ("maxFilesPerTrigger", pace.max_files) if pace.max_files else ("maxBytesPerTrigger", pace.max_bytes)
+    limit = {option: value} if value else {}
     # A file source wants a folder or a pattern. The braces make a pattern that also matches a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **limit).parquet(pattern)
 
 
-def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
-    """Each row of a stream once, where rows with the same key are copies.
-
-    Spark shuffles all copies of a row to the one task that holds its state. So they are thinned out where they
-    are read first, and a flood of copies cannot hold a batch up.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas(date_as_object=False).duplicated().to_numpy())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
@@ -121,9 +112,14 @@ def reusing_batch(on_batch: BatchHandler) -> BatchHandler:
 
 
 def near_ids(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows within the batch's range of reading ids.
+    """The stored rows within the ranges of reading ids that the batch touches.
 
-    Ids roughly follow time, so Parquet statistics let a join with the batch skip most of the history.
+    Ids roughly follow time, so Parquet statistics let a join with the batch skip most of the history. The span of
+    the batch's ids is cut into parts, and each shrinks to the ids in it: an old id adds only a range of its own.
     """
-    low, high = batch.agg(F.min("reading_id"), F.max("reading_id")).first()
-    return stored.where(F.col("reading_id").between(low, high))
+    ids = F.col("reading_id")
+    low, high = batch.agg(F.min(ids), F.max(ids)).first()
+    if low is None:
+        return stored.limit(0)
+    ranges = batch.groupBy(F.floor(ids / ((high - low) / ID_RANGES + 1))).agg(F.min(ids), F.max(ids)).collect()
+    return stored.where(reduce(or_, (ids.between(first, last) for _, first, last in ranges)))

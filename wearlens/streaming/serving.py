@@ -1,19 +1,21 @@
 """Serving predictions while the retraining policy replaces the forest."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wearlens.domain import LABEL, MIN_TRAIN_ROWS, SENSORS
+from wearlens.domain import LABEL, MIN_STABLE_ROWS, MIN_TRAIN_ROWS, SENSORS
 from wearlens.functions.columns import period_start
-from wearlens.functions.sensors import is_labelled, with_features
-from wearlens.models.forest import forest_sizes, load_forest
+from wearlens.functions.sensors import is_labelled, with_features, with_model_inputs
+from wearlens.models.forest import forest_sizes
 from wearlens.models.registry import ModelFolder
 from wearlens.models.scoring import score
 from wearlens.models.training import STANDARD_FOREST, ForestSettings, fit_forest
@@ -23,7 +25,7 @@ from wearlens.operators.weights import class_sizes
 from wearlens.runtime import concurrently, output_folder, small_frame
 from wearlens.sources.outputs import OutputTable
 from wearlens.sources.tables import read_table
-from wearlens.streaming.runner import CATCH_UP, Pace, feed_table, first_deliveries, stream_table
+from wearlens.streaming.runner import CATCH_UP, Pace, feed_table, stream_table
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,11 @@ SERVED_SCHEMA = """reading_id bigint, machine_id bigint, plant_id bigint, receiv
 SCHEDULE_SCHEMA = """month_start date, model_id bigint, model_reason string, baseline_month date,
                      fill_values map<string, double>"""
 
+# A month begins once it has this share of the readings of the month in force. A jump over months, which a wrong
+# clock would cause, takes the larger share.
+NEXT_MONTH_QUORUM = 0.01
+LATER_MONTH_QUORUM = 0.5
+
 
 class _Month(NamedTuple):
     """A row of the schedule: the model that serves from this month on, and why it was brought in."""
@@ -47,42 +54,81 @@ def _fill_values(unfilled: DataFrame) -> dict[str, float]:
     return {name: float(value) for name, value in profile_features(unfilled).fill_values.items()}
 
 
+def _months_begun(in_force: date | None, sizes: Mapping[date, int]) -> list[date]:
+    """The months after the one in force that have enough readings to count as begun. Strays do not move time on."""
+    begun = []
+    for month in sorted(sizes):
+        if in_force is None:
+            busiest = max(sizes.values())
+            quorum = min(max(NEXT_MONTH_QUORUM * busiest, MIN_STABLE_ROWS), busiest)
+        elif month <= in_force:
+            continue
+        else:
+            share = NEXT_MONTH_QUORUM if (month - in_force).days <= 31 else LATER_MONTH_QUORUM
+            quorum = max(share * sizes[in_force], MIN_STABLE_ROWS)
+        if sizes[month] >= quorum:
+            begun.append(in_force := month)
+        else:
+            log.warning("%d reading(s) received in %s are too few to begin that month", sizes[month], f"{month:%Y-%m}")
+    return begun
+
+
 class _Server:
-    """Handles one micro-batch after another. All it knows lies in its tables, so a batch can be replayed."""
+    """Takes readings in, and serves them once none are waiting. All it knows lies in its tables."""
 
     def __init__(self, models: ModelFolder, reading_schema: StructType, settings: ForestSettings):
-        self.spark, self.models, self.settings = models.spark, models, settings
-        self.history = OutputTable(self.spark, f"{models.folder}/arrived_readings", reading_schema)
-        self.schedule = OutputTable(self.spark, f"{models.folder}/model_schedule", SCHEDULE_SCHEMA)
-        self.served = OutputTable(self.spark, f"{models.folder}/served_predictions", SERVED_SCHEMA)
-
-    def handle(self, readings: DataFrame, batch_id: int) -> None:
-        arrived = with_features(self.history.append(readings, batch_id))
-        months = sorted(row.month_start for row in arrived.select("month_start").distinct().collect())
-        schedule = sorted(_Month(*row) for row in self.schedule.read(before=batch_id).collect())
-        if new_months := [month for month in months if not schedule or month > schedule[-1].month_start]:
-            planned = self._plan(schedule[-1] if schedule else None, new_months)
-            self._train(planned)
-            self.schedule.append(small_frame(self.spark, planned, SCHEDULE_SCHEMA), batch_id)
-            schedule += planned
-        if months:
-            self.served.append(self._score(arrived, months, schedule), batch_id)
+        self.spark, self.models, self.settings, folder = models.spark, models, settings, models.folder
+        self.history = OutputTable(self.spark, f"{folder}/arrived_readings", reading_schema, sorted_by="month_start")
+        self.schedule = OutputTable(self.spark, f"{folder}/model_schedule", SCHEDULE_SCHEMA)
+        self.served = OutputTable(self.spark, f"{folder}/served_predictions", SERVED_SCHEMA)
+
+    def take_in_and_serve(self, readings: DataFrame, batch_id: int) -> None:
+        self.history.append(readings, batch_id)
+        self.serve()
+
+    def serve(self) -> None:
+        """Bring the schedule up to date, and score the readings taken in since the last that were served."""
+        arrived = with_features(self.history.appended_since(self.served.last_version() + 1))
+        if months := sorted(row.month_start for row in arrived.select("month_start").distinct().collect()):
+            schedule = sorted(_Month(*row) for row in self.schedule.read().collect())
+            if not schedule or months[-1] > schedule[-1].month_start:
+                schedule = self._extended(schedule)
+            self.served.append(self._score(arrived, months, schedule), self.history.last_version())
+
+    def _received(self, condition: Column) -> DataFrame:
+        return with_features(self.history.read()).where(condition)
 
     def _before(self, month: date) -> DataFrame:
-        return with_features(self.history.read()).where(F.col("month_start") < month)
-
-    def _plan(self, last: _Month | None, new_months: Sequence[date]) -> list[_Month]:
+        return self._received(F.col("month_start") < month)
+
+    def _record(self, months: list[_Month]) -> list[_Month]:
+        self.schedule.append(small_frame(self.spark, months, SCHEDULE_SCHEMA))
+        return months
+
+    def _extended(self, schedule: list[_Month]) -> list[_Month]:
+        """The starting model is recorded before any other is published, and those are published before they are named.
+
+        So a restart starts from the same model, and the schedule only ever names forests that were fitted for it.
+        """
+        in_force = schedule[-1].month_start if schedule else None
+        recent = self._received(F.col("month_start") >= in_force if in_force else F.lit(True))
+        new_months = _months_begun(in_force, dict(recent.groupBy("month_start").count().collect()))
+        if not schedule:
+            first, (forest, fill_values) = new_months.pop(0), self.models.load_model()
+            fill_values = fill_values or _fill_values(self._received(F.col("month_start") == first))
+            schedule = self._record([_Month(first, forest.model_id, "stored", first, fill_values)])
+        if new_months:
+            planned = self._plan(schedule, new_months)
+            self._train([month for month in planned if month.model_id != schedule[-1].model_id])
+            schedule = schedule + self._record(planned)
+        return schedule
+
+    def _plan(self, schedule: Sequence[_Month], new_months: Sequence[date]) -> list[_Month]:
         """A new month closes the one before it, and the policy's decision on that one picks the model."""
-        if last is None:
-            first, *later = new_months
-            own_readings = with_features(self.history.read()).where(F.col("month_start") == first)
-            stored_id = min(forest_sizes(self.models.load_all()))
-            start = _Month(first, stored_id, "stored", first, _fill_values(own_readings))
-            return [start, *(self._plan(start, later) if later else [])]
-
-        closed = self._before(new_months[-1]).where(F.col("month_start") >= last.baseline_month)
-        decisions = dict(replay_policy(closed, []).select("month_start", "decision").collect())
-        planned = []
+        last, planned, unused_ids = schedule[-1], [], count(self.models.next_model_id())
+        closed = [entry.month_start for entry in schedule if entry.month_start >= last.baseline_month] + new_months[:-1]
+        policy = replay_policy(self._received(F.col("month_start").isin(closed)), [])
+        decisions = dict(policy.select("month_start", "decision").collect())
         for month in new_months:
             decision = decisions[last.month_start]
             if decision in ("drift", "quarterly"):
@@ -90,7 +136,7 @@ class _Server:
                 sizes = class_sizes(self._before(month))
                 if len(sizes) == 2 and sum(sizes.values()) >= MIN_TRAIN_ROWS:
                     fill_values = _fill_values(self._before(month))
-                    last = last._replace(model_id=last.model_id + 1, model_reason=decision, fill_values=fill_values)
+                    last = last._replace(model_id=next(unused_ids), model_reason=decision, fill_values=fill_values)
                 else:
                     log.warning("Too few labels before %s to retrain; model %d stays", month, last.model_id)
             last = last._replace(month_start=month)
@@ -98,17 +144,17 @@ class _Server:
         return planned
 
     def _train(self, planned: Sequence[_Month]) -> None:
-        """Fit and publish the planned models that the folder lacks, each from the readings before its month."""
-        next_id = self.models.next_model_id()
-        first_months = {month.model_id: month for month in reversed(planned) if month.model_id >= next_id}
+        """Fit and publish the models of these months, each from the readings before the first month that it serves."""
+        first_months = sorted({month.model_id: month for month in reversed(planned)}.values())
 
         def fit(month: _Month) -> DataFrame:
             log.info("Training model %d for %s (%s)", month.model_id, month.month_start, month.model_reason)
-            earlier = self._before(month.month_start).where(is_labelled())
-            return fit_forest(fill_features(earlier, month.fill_values), self.settings, model_id=month.model_id)
+            earlier = fill_features(self._before(month.month_start).where(is_labelled()), month.fill_values)
+            train = with_model_inputs(earlier, self.settings.features)
+            return fit_forest(train, self.settings, model_id=month.model_id)
 
-        for trees in concurrently(self.spark, fit, sorted(first_months.values())):
-            self.models.publish(trees)
+        for month, trees in zip(first_months, concurrently(self.spark, fit, first_months)):
+            self.models.publish(trees, self.settings.features, month.fill_values)
 
     def _score(self, arrived: DataFrame, months: Sequence[date], schedule: Sequence[_Month]) -> DataFrame:
         in_force = {
@@ -119,8 +165,7 @@ class _Server:
         def served_by(entry: _Month) -> DataFrame:
             own_months = [month for month in months if in_force[month].model_id == entry.model_id]
             readings = fill_features(arrived.where(F.col("month_start").isin(own_months)), entry.fill_values)
-            forest = load_forest(self.models.load_all().where(F.col("model_id") == entry.model_id))
-            return score(readings, forest).withColumns(
+            return score(readings, self.models.load_model(entry.model_id).forest).withColumns(
                 {"model_id": F.lit(entry.model_id).cast("long"), "model_reason": F.lit(entry.model_reason)}
             )
 
@@ -128,6 +173,15 @@ class _Server:
         return reduce(DataFrame.union, concurrently(self.spark, served_by, models.values()))
 
 
+def _new_readings(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return (
+        stream_table(spark, data_dir, "sensor_readings", pace)
+        .select("reading_id", "machine_id", "plant_id", "received_at", "machine_type", *SENSORS, LABEL)
+        .dropDuplicates(["reading_id"])
+        .select("*", period_start("received_at", "month"))
+    )
+
+
 def stream_retrain_and_serve(
     spark: SparkSession,
     data_dir: str,
@@ -138,20 +192,24 @@ def stream_retrain_and_serve(
 ) -> DataFrame:
     """Score arriving readings into ``served_predictions``, while retraining quarterly or on drift.
 
-    Serving starts with the current stored forest. Time is the month in which a reading was received. When a
-    month closes, the fleet's readings are put to the retraining policy. If that calls for it, a forest is
-    trained on all labels received so far and serves from the next month on; the old one becomes a backup.
-    So no reading is scored by a model that has seen it. ``model_schedule`` records each month's model.
+    Serving starts with the folder's current model or, in a new folder, the current stored forest. Time is the month
+    in which a reading was received. When a month closes, the fleet's readings are put to the retraining policy. If
+    that calls for it, a forest is trained on all labels received so far and serves from the next month on; the old
+    one becomes a backup. So no reading is scored by a model that has seen it. ``model_schedule`` records each
+    month's model.
+
+    A backlog is taken in completely, at the given pace, before any month closes, so the way in which it is cut into
+    batches changes nothing. A stream that keeps running then takes all that has arrived in each batch.
     """
     models = ModelFolder(spark, output_folder(spark, output_dir))
     if not models.saved_paths():
         trees = read_table(spark, data_dir, "forest_trees")
         models.publish(trees.where(F.col("model_id") == max(forest_sizes(trees))))
-    readings = (
-        stream_table(spark, data_dir, "sensor_readings", pace)
-        .select("reading_id", "machine_id", "plant_id", "received_at", "machine_type", *SENSORS, LABEL)
-        .transform(first_deliveries, "reading_id")
-        .select("*", period_start("received_at", "month"))
-    )
-    server = _Server(models, readings.schema, settings)
-    return feed_table(readings, server.served, pace, server.handle)
+    backlog = _new_readings(spark, data_dir, pace)
+    server = _Server(models, backlog.schema, settings)
+    feed_table(backlog, server.served, replace(pace, every=None), server.history.append)
+    server.serve()
+    if pace.every:
+        unlimited = Pace(pace.every, max_bytes=None)
+        feed_table(_new_readings(spark, data_dir, unlimited), server.served, unlimited, server.take_in_and_serve)
+    return server.served.read()
