@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, read_rows, write_tables
 from wearlens.catalog import jobs
 from wearlens.plans.reports.overviews import compliance_report
 from wearlens.reporting.document import render_report
@@ -122,6 +122,16 @@ def drift_status(run):
         yield counts | {"light": ["good", "warning", "error"][(pct > 10) + (pct > 30)], "retrain": pct > 30}
 
 
+def untested_features(run):
+    tested = [record for record in run[DRIFT_FILE] if not (record.get("error") or record.get("note"))]
+    flags = [record["drift_detected"] for record in tested if "drift_detected" in record]
+    others = {"tested": len(tested), "tested_drift_pct": 100 * flags.count("True") / len(flags) if flags else None}
+    for record_no, record in enumerate(run[DRIFT_FILE], 1):
+        if cause := record.get("error") or record.get("note"):
+            outcome = "failed" if record.get("error") else "skipped"
+            yield {"record_no": record_no, "feature": record.get("feature"), "outcome": outcome, "cause": cause} | others
+
+
 def type_comparison(run):
     by_type = run[FAIRNESS_FILE].get("by_type", {})
     for name in (name for name in "LMH" if name in by_type):
@@ -257,6 +267,7 @@ def health(run):
 OF_EVERY_RUN_WITH_FILES = {
     "report_drift_table": drift_table,
     "report_drift_status": drift_status,
+    "drift_test_failures": untested_features,
     "report_fairness_table": fairness_table,
     "report_fnr_disparity": fnr_disparity,
     "report_top_importances": top_importances,
@@ -341,3 +352,13 @@ def test_written_reports_are_whole_stamped_and_name_their_gaps(spark, odd_dir, t
         assert [row.asDict() for row in report.oversight or ()] == list(oversight_entries(run))
         assert report.summary.drift in render_report(report)
     assert f"{METRICS_FILE} is missing or broken" in caplog.text
+
+
+def test_an_error_outweighs_a_note_and_the_first_of_two_headings_counts(spark, tmp_path):
+    # A made-up drift file.
+    body = 'note,error,feature,drift_detected,error\nn,"no ""rpm"",\nsorry",a,True,\n ,,b\n,,c,True,x\n,,d,true\n'
+    write = {"artifact_id": 1, "run_id": 9, "file_name": DRIFT_FILE, "body": body}
+    assert sorted(jobs()["drift_test_failures"](spark, write_tables(tmp_path, run_artifacts=[write])).collect()) == [
+        (9, 1, "a", "failed", 'no "rpm",\nsorry', 2, 50.0),
+        (9, 2, "b", "skipped", " ", 2, 50.0),
+    ]

@@ -6,10 +6,14 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, read_rows, rows_of, specified_rows, write_tables
 from wearlens import runtime, storage
+from wearlens.catalog import jobs
+from wearlens.errors import InputError
 from wearlens.models.registry import ModelFolder
 from wearlens.plans.modelling.inspection import publish_model_versions
+from wearlens.plans.monitoring.oversight import prediction_audit_trail
+from wearlens.plans.monitoring.retention import ARCHIVED_TABLES, retention_archive
 from wearlens.sources import outputs
 from wearlens.sources.outputs import OutputTable, read_output
 from wearlens.sources.tables import read_table
@@ -45,6 +49,57 @@ def test_a_replayed_batch_doubles_nothing(spark, tmp_path):
     assert content(table.read()) == [("a", "1"), ("b", "1")]
 
 
+def test_a_searched_table_is_compacted_and_still_tells_its_batches_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "COMPACT_AFTER", 2)
+    table = OutputTable(spark, str(tmp_path), SCHEMA, sorted_by="key")
+    for version in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.append(frame(spark, **{"gfedcba"[version]: "1"}), version)
+    assert content(read_output(spark, str(tmp_path))) == [(key, "1") for key in "abcdefg"]
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
+    assert content(table.read(before=3)) == [(key, "1") for key in "efg"]
+    assert content(table.appended_since(3)) == [(key, "1") for key in "abcd"]
+
+
+def test_a_write_that_a_later_one_would_hide_is_refused(spark, tmp_path):
+    table = OutputTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(frame(spark, a="1"))
+    table.replace(frame(spark, a="2"))
+    for write in (table.upsert, table.append):
+        with pytest.raises(InputError, match="already at write 1"):
+            write(frame(spark, a="3"), 0)
+
+
+@pytest.mark.parametrize(
+    ("batch", "stream"),
+    [("load_sensor_files", "stream_load_sensor_files"), ("dashboard_snapshot", "stream_dashboard_refresh")],
+)
+def test_a_job_and_its_stream_can_share_a_folder(spark, odd_dir, tmp_path, batch, stream):
+    jobs()[batch](spark, odd_dir, str(tmp_path))
+    jobs()[batch](spark, odd_dir, str(tmp_path))
+    tables = {table: set(table.iterdir()) for table in tmp_path.iterdir()}
+    assert not jobs()[stream](spark, odd_dir, str(tmp_path)).isEmpty()
+    assert all(set(table.iterdir()) == writes for table, writes in tables.items())
+
+
+def test_the_audit_trail_takes_in_late_rows_and_outlasts_its_sources(spark, odd_dir, tmp_path):
+    names = ("prediction_log", "sensor_readings", "oversight_log", "training_runs")
+    for step, part in enumerate([slice(0, None, 2), slice(None), slice(1, None, 5)]):
+        data_dir = write_tables(tmp_path / str(step), **{name: read_rows(odd_dir, name)[part] for name in names})
+        trail = prediction_audit_trail(spark, data_dir, str(tmp_path))
+    assert_same_rows(trail, specified_rows("prediction_audit_trail", odd_dir))
+    assert spark.read.parquet(str(max((tmp_path / "audit_trail").iterdir()))).isEmpty()
+
+
+def test_archiving_in_overlapping_portions_stores_every_record_once_and_unchanged(spark, odd_dir, tmp_path):
+    tables = {name: read_rows(odd_dir, name) for name in ARCHIVED_TABLES}
+    for step, part in enumerate([slice(100, None), slice(200), slice(0)]):
+        data_dir = write_tables(tmp_path / str(step), **{name: rows[part] for name, rows in tables.items()})
+        manifest = retention_archive(spark, data_dir, str(tmp_path))
+    assert_same_rows(manifest, specified_rows("retention_archive", odd_dir))
+    for name, rows in tables.items():
+        assert_same_rows(read_output(spark, f"{tmp_path}/archived_{name}"), list({str(row): row for row in rows}.values()))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = OutputTable(spark, str(tmp_path), SCHEMA)
     table.replace(frame(spark, a="1"))

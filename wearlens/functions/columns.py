@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+from wearlens.domain import RETENTION_YEARS
+
 
 def double_literal(value: float) -> str:
     """SQL for exactly this double; a bare ``1.5`` would be a decimal."""
@@ -36,6 +38,11 @@ def period_start(timestamp: str, period: str) -> Column:
     return F.expr(f"trunc(date({timestamp}), '{period}') AS {period}_start")
 
 
+def retain_until(timestamp: str) -> Column:
+    """The last day of a record's retention. From 29 February, that is the 28th."""
+    return F.expr(f"add_months(date({timestamp}), {12 * RETENTION_YEARS}) AS retain_until")
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Seconds, with their fraction, from one clock time to another."""
     return F.expr(f"double(CAST({end} - {start} AS decimal(20, 6)))")

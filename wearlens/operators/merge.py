@@ -1,4 +1,4 @@
-"""Changes to stored tables: readings that files restate, and labels that people supply."""
+"""Changes to stored tables: readings that files restate, labels that people supply, and audit records."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,3 +63,24 @@ def reviewed_labels(labels: DataFrame, oversight_log: DataFrame) -> DataFrame:
         "entry_id",
         "(found != review_label) IS TRUE AS conflicting",
     )
+
+
+def amended_audit_records(retained: DataFrame, built: DataFrame) -> DataFrame:
+    """The rows to upsert: audit records that are new, and those of which more is known now.
+
+    A retained record keeps its run and its decision when these have left their source tables. They give way only
+    to a later run or an earlier decision, either of which can arrive late.
+    """
+    later_run = "(new.started_at, new.run_id) > (old.started_at, old.run_id)"
+    earlier_decision = """old.entry_id IS NULL
+        OR new.entry_id IS NOT NULL AND (new.logged_at, new.entry_id) < (old.logged_at, old.entry_id)"""
+    replaced_if = dict.fromkeys(["started_at", "run_id"], later_run)
+    replaced_if |= dict.fromkeys(["logged_at", "entry_id", "human_decision"], earlier_decision)
+    old = retained.select("prediction_id", F.struct(*built.columns).alias("old"))
+    return (
+        built.select("prediction_id", F.struct("*").alias("new"))
+        .join(old, "prediction_id", "left")
+        .selectExpr("old", *(f"if({replaced_if.get(c, 'true')}, new.{c}, old.{c}) AS {c}" for c in built.columns))
+        .where(~F.struct(*built.columns).eqNullSafe(F.col("old")))
+        .drop("old")
+    )

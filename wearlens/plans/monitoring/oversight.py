@@ -3,41 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearlens.domain import LABEL, RETENTION_YEARS
-from wearlens.functions.columns import period_start, seconds_between
+from wearlens.domain import LABEL
+from wearlens.functions.columns import period_start, retain_until, seconds_between
 from wearlens.functions.metrics import count_where, totals
 from wearlens.functions.sensors import is_labelled
 from wearlens.operators import merge
 from wearlens.operators.ordered import as_of_join, running_sums
 from wearlens.operators.oversight import action_group, is_alert, verdict_class, with_first_review
 from wearlens.runtime import output_folder
-from wearlens.sources.outputs import OutputTable, save_table
+from wearlens.sources.outputs import OutputTable
 from wearlens.sources.tables import count_alike, each_once, read_table
 
+AUDIT_SCHEMA = f"""prediction_id bigint, reading_id bigint, model_tag string, scored_at timestamp_ntz,
+    model_prediction string, machine_id bigint, plant_id bigint, {LABEL} int, run_id bigint, started_at timestamp_ntz,
+    entry_id bigint, logged_at timestamp_ntz, human_decision string, retain_until date"""
+
 
 def prediction_audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the record that is retained for every prediction, and write the table ``audit_trail``.
+    """Build the record that is retained for every prediction, merge it into the table ``audit_trail``, and return that.
 
-    It names the reading, the plant's model run in force at the time, and the first human decision after it.
+    It names the reading, the plant's model run in force at the time, and the first human decision after it. A rerun
+    adds and completes records, and loses nothing that has left the source tables since.
     """
+    trail = OutputTable(spark, f"{output_folder(spark, output_dir)}/audit_trail", AUDIT_SCHEMA, ["prediction_id"])
     verdict = F.when(is_alert(), "FAILURE").when(F.expr("failure_prob BETWEEN 0 AND 1"), "NO_FAILURE")
     served = read_table(spark, data_dir, "prediction_log").withColumn("model_prediction", verdict)
     predictions = each_once(served, "prediction_id", "reading_id", "model_tag", "scored_at", "model_prediction")
-    readings = each_once(read_table(spark, data_dir, "sensor_readings"), "reading_id", "machine_id", "plant_id", LABEL)
+    stored = read_table(spark, data_dir, "sensor_readings").select("reading_id", "machine_id", "plant_id", LABEL)
+    departed = trail.read().where("machine_id IS NOT NULL").select(*stored.columns).join(stored, "reading_id", "anti")
+    located = predictions.join(each_once(stored.union(departed), *stored.columns), "reading_id", "left")
+    reviewed = with_first_review(located, read_table(spark, data_dir, "oversight_log"), "human_decision")
     runs = read_table(spark, data_dir, "training_runs").select("plant_id", "started_at", "run_id")
-    reviewed = with_first_review(predictions, read_table(spark, data_dir, "oversight_log"), "human_decision")
-    located = reviewed.join(readings, "reading_id", "left")
-    trail = as_of_join(located, runs, "plant_id", "scored_at", "started_at", "run_id").selectExpr(
-        *predictions.columns,
-        "machine_id",
-        "plant_id",
-        LABEL,
-        "run_id",
-        "entry_id",
-        "human_decision",
-        f"add_months(date(scored_at), {12 * RETENTION_YEARS}) AS retain_until",
-    )
-    return save_table(trail, f"{output_folder(spark, output_dir)}/audit_trail")
+    built = as_of_join(reviewed, runs, "plant_id", "scored_at", "started_at", "run_id")
+    trail.upsert(merge.amended_audit_records(trail.read(), built.select("*", retain_until("scored_at"))))
+    return trail.read().drop("started_at", "logged_at")
 
 
 def approval_compliance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,16 @@ def report_drift_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return contents.select("run_id", F.inline(_if_present(sections.drift_status())))
 
 
+def drift_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every feature whose drift test failed or was skipped in a run, with the cause.
+
+    The drift report counts these as not drifted, so each row also gives the run's drift rate without them.
+    """
+    contents = read_latest(read_table(spark, data_dir, "run_artifacts"), drift=sections.DRIFT_CAUSES_READER)
+    summed_up = contents.withColumn("others", sections.drift_among_tested())
+    return summed_up.select("run_id", F.inline(sections.untested_features()), "others.*")
+
+
 def report_fairness_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format every run's quality figures by machine type as a table of percentages."""
     return _rows_of(spark, data_dir, sections.fairness_table(), "fairness")

@@ -74,6 +74,10 @@ READERS = {
 
 # Enough of the drift file for ``drift_status``.
 DRIFT_FLAGS_READER = csv_reader(artifacts.DRIFT_FILE, {"drift_detected": "string"})
+# Enough of it for ``untested_features``.
+DRIFT_CAUSES_READER = csv_reader(
+    artifacts.DRIFT_FILE, dict.fromkeys(["feature", "drift_detected", "error", "note"], "string")
+)
 
 
 def read_files(run_artifacts: DataFrame, *names: str) -> DataFrame:
@@ -176,6 +180,28 @@ def drift_table() -> Column:
     )
 
 
+def untested_features() -> Column:
+    """The records of the drift file that have an error or a note, each with that as its cause."""
+    causes = F.transform(
+        "drift.records",
+        lambda test, place: record(
+            record_no=place + 1,
+            feature=test.feature,
+            outcome=F.when(test.error.isNull(), "skipped").otherwise("failed"),
+            cause=F.coalesce(test.error, test.note),
+        ),
+    )
+    return F.filter(causes, lambda entry: entry.cause.isNotNull())
+
+
+def drift_among_tested() -> Column:
+    """How many records of the drift file were really tested, and the percentage of those that drifted."""
+    tests = F.filter("drift.records", lambda test: test.error.isNull() & test.note.isNull())
+    drifted = F.size(F.filter(tests, lambda test: test.drift_detected == "True"))
+    drift_pct = F.when(F.array_contains("drift.header", "drift_detected"), F.try_divide(100.0 * drifted, F.size(tests)))
+    return record(tested=F.size(tests).cast("long"), tested_drift_pct=drift_pct)
+
+
 def type_figures() -> Column:
     """``(machine_type, figures)`` for the types in the fairness file, in the order L, M, H."""
     present = f"filter({text_array(MACHINE_TYPES)}, name -> map_contains_key(fairness.by_type, name))"
