@@ -2,15 +2,17 @@
 
 The tagger learns from labelled tokens. These come from annotated spans where there are any. Where only documents
 are labelled, the toxic tokens of a toxic document are taken to be those with a stem that clean documents all but
-lack. A document's score is its expected share of toxic tokens, calibrated against the document labels.
+lack. A document's score follows from its expected number of toxic tokens and its length, by a logistic
+curve that is fitted to the document labels.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wearlens.llm import crf
@@ -20,8 +22,8 @@ from wearlens.llm.token_features import FEATURE_BUCKETS, Tokeniser, Tokens
 # A stem is a cue if it is this many times commoner in toxic documents, and the evidence for that, as a log-likelihood
 # ratio, is strong. Less evidence will do if the stem accounts for toxic documents that have no other cue.
 _CUE_LIFT, _STRONG_EVIDENCE, _FAIR_EVIDENCE = 12.0, 12.0, 7.0
-# The share of toxic tokens is worked out as if every text had this many tokens more, and a trace of toxic ones.
-_PRIOR_TOKENS, _PRIOR_TOXIC = 50, 0.01
+# Added to a text's toxic tokens and to all its tokens, so that an empty text has a score like any short clean one.
+_PRIOR_TOXIC, _PRIOR_TOKENS = 0.05, 50
 _CHARACTERS_AT_ONCE = 1 << 18
 
 
@@ -40,18 +42,22 @@ class ToxicitySettings:
 @dataclass(frozen=True)
 class ToxicityModel:
     tagger: crf.Tagger
-    slope: float
-    intercept: float
+    calibration: np.ndarray
+    """The weights of the columns of a summary."""
 
-    def scores(self, log_shares: np.ndarray) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh((self.slope * log_shares + self.intercept) / 2)
+    def scores(self, summaries: np.ndarray) -> np.ndarray:
+        return 0.5 + 0.5 * np.tanh((summaries * self.calibration).sum(axis=1) / 2)
 
 
 def _marginals(tagger: crf.Tagger, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's probability of being toxic, and the logarithm of each text's expected share of toxic tokens."""
+    """Each token's probability of being toxic, and a summary of each text.
+
+    That is a one, the logarithm of the expected number of toxic tokens, and that of their expected share.
+    """
     marginals, _ = tagger.forward_backward(tokens.features, crf.first_tokens(tokens.counts))
-    expected = np.bincount(np.repeat(np.arange(len(tokens.counts)), tokens.counts), marginals, len(tokens.counts))
-    return marginals, np.log((expected + _PRIOR_TOXIC) / (tokens.counts + _PRIOR_TOKENS))
+    texts = len(tokens.counts)
+    toxic = np.log(np.bincount(np.repeat(np.arange(texts), tokens.counts), marginals, texts) + _PRIOR_TOXIC)
+    return marginals, np.column_stack([np.ones(texts), toxic, toxic - np.log(tokens.counts + _PRIOR_TOKENS)])
 
 
 def _spans(tokens: Tokens, marginals: np.ndarray) -> list[list[tuple]]:
@@ -84,20 +90,24 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.nd
 
 
 def infer_token_labels(examples: Sequence[Tokens], is_toxic: np.ndarray) -> list[np.ndarray]:
-    """Tags for the tokens of documents that are labelled only as a whole."""
-    stems = [np.unique(tokens.features) for tokens in examples]
+    """Tags for the tokens of documents that are labelled only as a whole.
+
+    A stem is counted once for each different word of a document that has it, and must occur in two toxic documents.
+    """
+    stems = [each.features[:, np.unique(each.features[-1], return_index=True)[1]].ravel() for each in examples]
 
-    def documents_with(chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(np.concatenate([[0], *(stems[row] for row in chosen)]), minlength=FEATURE_BUCKETS)
+    def count(lists: Iterable[np.ndarray]) -> np.ndarray:
+        return np.bincount(np.concatenate([[0], *lists]), minlength=FEATURE_BUCKETS)
 
-    unexplained = np.flatnonzero(is_toxic)
-    toxic, clean = documents_with(unexplained), documents_with(np.flatnonzero(~is_toxic))
+    unexplained = list(compress(stems, is_toxic))
+    toxic, clean = count(unexplained), count(compress(stems, ~is_toxic))
     toxic_total, clean_total = toxic.sum(), clean.sum()
-    suspects = np.flatnonzero((toxic > 1) & (toxic * (clean_total / toxic_total) >= _CUE_LIFT * clean))
+    stands_out = toxic * (clean_total / toxic_total) >= _CUE_LIFT * clean
+    suspects = np.flatnonzero(stands_out & (count(map(np.unique, unexplained)) > 1))
     clean, is_cue = clean[suspects], np.zeros(FEATURE_BUCKETS, bool)
     is_cue[suspects] = _evidence(toxic[suspects], clean, toxic_total / (toxic_total + clean_total)) >= _STRONG_EVIDENCE
-    while len(suspects) and (unexplained := [row for row in unexplained if not is_cue[stems[row]].any()]):
-        toxic = documents_with(unexplained)
+    while len(suspects) and (unexplained := [own for own in unexplained if not is_cue[own].any()]):
+        toxic = count(unexplained)
         evidence = _evidence(toxic[suspects], clean, toxic.sum() / (toxic.sum() + clean_total))
         if evidence.max() < _FAIR_EVIDENCE or is_cue[suspects[evidence.argmax()]]:
             break
@@ -113,19 +123,18 @@ def _annotated_tokens(tokens: Tokens, spans: Sequence | None) -> np.ndarray:
     return tags
 
 
-def _calibrate(log_shares: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+def _calibrate(summaries: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Platt's scaling: a logistic fit to softened labels, by Newton steps of bounded length."""
     if not is_toxic.any():
-        return 0.0, -np.inf
+        return np.array([-np.inf, 0, 0])
     targets = np.where(is_toxic, 1 - 1 / (is_toxic.sum() + 2), 1 / ((~is_toxic).sum() + 2))
-    centre, coefficients = log_shares.mean(), np.zeros(2)
-    inputs, ridge = np.stack([log_shares - centre, np.ones_like(log_shares)]), np.diag([1.0, 1e-3])
+    coefficients, ridge = np.zeros(3), np.diag([1e-3, 1.0, 1.0])
     for _ in range(50):
-        fitted = 1 / (1 + np.exp(-coefficients @ inputs))
-        curvature = inputs * weights * fitted * (1 - fitted) @ inputs.T + ridge
-        step = np.linalg.solve(curvature, inputs @ (weights * (targets - fitted)) - ridge @ coefficients)
+        fitted = 1 / (1 + np.exp(-summaries @ coefficients))
+        curvature = summaries.T * weights * fitted * (1 - fitted) @ summaries + ridge
+        step = np.linalg.solve(curvature, weights * (targets - fitted) @ summaries - ridge @ coefficients)
         coefficients += step / max(1.0, np.abs(step).max())
-    return coefficients[0], coefficients[1] - coefficients[0] * centre
+    return coefficients
 
 
 def fit_toxicity_model(
@@ -152,22 +161,26 @@ def fit_toxicity_model(
     texts = documents.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("text"))
     examples = texts.where(F.octet_length("text") <= settings.max_example_bytes).join(F.broadcast(drawn), "id")
     rows = examples.groupBy(*drawn.columns).agg(F.make_valid_utf8(F.max("text")).alias("text")).collect()
-    rows, tokenise = sorted(rows, key=lambda row: (row.draw, row.label)), Tokeniser()
+    return _fit_examples(sorted(rows, key=lambda row: (row.draw, row.label)), settings, annotated=bool(spans))
+
+
+def _fit_examples(rows: list[Row], settings: ToxicitySettings, annotated: bool) -> ToxicityModel:
+    tokenise = Tokeniser()
     tokens = [tokenise([row.text]) for row in rows]
     originals = list(_originals(tokens))
     rows, tokens = [rows[number] for number in originals], [tokens[number] for number in originals]
 
     is_toxic = np.array([row.label for row in rows], bool)
-    if spans:
+    if annotated:
         tags = [_annotated_tokens(own, row.spans) for own, row in zip(tokens, rows)]
     else:
         tags = infer_token_labels(tokens, is_toxic)
     chains = [crf.Chain(own.features, own_tags) for own, own_tags in zip(tokens, tags)]
     tagger = crf.fit_tagger(chains, settings.steps, settings.examples_per_step, settings.learning_rate, settings.seed)
-    log_shares = np.array([_marginals(tagger, own)[1][0] for own in tokens])
+    summaries = np.array([_marginals(tagger, own)[1][0] for own in tokens])
     # The weights undo the balancing of the sample.
     weights = np.array([1 / row.rate for row in rows])
-    return ToxicityModel(tagger, *_calibrate(log_shares, is_toxic, weights * len(rows) / max(weights.sum(), 1)))
+    return ToxicityModel(tagger, _calibrate(summaries, is_toxic, weights * len(rows) / max(weights.sum(), 1)))
 
 
 def _portions(texts: list[bytes]) -> Iterator[list[str]]:
@@ -195,8 +208,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     def compute(texts: pa.Array) -> pa.Array:
         scores, spans = [], []
         for tokens in map(Tokeniser(), _portions(texts.to_pylist())):
-            marginals, log_shares = _marginals(shared.value.tagger, tokens)
-            scores.extend(shared.value.scores(log_shares))
+            marginals, summaries = _marginals(shared.value.tagger, tokens)
+            scores.extend(shared.value.scores(summaries))
             spans.extend(_spans(tokens, marginals))
         return records(toxicity=pa.array(scores, pa.float64()), toxic_spans=pa.array(spans, spans_type))
 
