@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wearlens.llm.frames import annotate, records
@@ -32,8 +32,7 @@ _PAIRS_AT_ONCE = 4096
 @dataclass(frozen=True)
 class SearchSettings:
     trees: int = 8
-    leaf_size: int = 256
-    """Leaves hold from this many vectors to twice as many, or more where the sample is too small for such a depth."""
+    """Each has about as many leaves as a leaf has vectors, as far as the sample allows for so many splits."""
     max_sample: int = 50_000
     """The most vectors that the splits are fitted on. All vectors are indexed."""
     target_recall: float = 0.95
@@ -136,9 +135,9 @@ class _Index:
 
     def __init__(self, rows: DataFrame, width: int, settings: SearchSettings):
         self._width, self._settings = width, settings
-        count, radius = rows.selectExpr("count(*)", "max(aggregate(vector, 0d, (so_far, x) -> hypot(so_far, x)))").first()
+        count, radius = rows.selectExpr("count(*)", "max(aggregate(vector, 0d, (norm, x) -> hypot(norm, x)))").first()
         sample = _matrix(_sample(rows, settings.max_sample, settings.seed)["vector"], width)
-        depth = int(math.log2(max(min(count / settings.leaf_size, len(sample) / 4), 1)))
+        depth = int(math.log2(max(min(math.sqrt(count), len(sample) / 4), 1)))
         forest = ProjectionForest.fit(sample, radius, settings.trees, depth, settings.seed)
         self._forest = shared = rows.sparkSession.sparkContext.broadcast(forest)
 
@@ -183,8 +182,10 @@ class _Index:
         probes = materialize(annotate(queries, F.col("vector"), probe, "leaves array<long>"))
 
         counts = self._leaf_counts.join(_count_by_leaf(probes), "leaf", join_type="inner", right_suffix="_of_queries")
-        grid = queries.sparkSession.createDataFrame(counts).selectExpr(
-            "leaf", f"ceil(count / {block_size}) AS row_blocks", f"ceil(count_of_queries / {block_size}) AS query_blocks"
+        grid = queries.sparkSession.createDataFrame(counts).select(
+            "leaf",
+            F.ceil(F.col("count") / block_size).alias("row_blocks"),
+            F.ceil(F.col("count_of_queries") / block_size).alias("query_blocks"),
         )
 
         def rerank(asking: pa.Table, rows: pa.Table) -> pa.Table:
@@ -221,7 +222,7 @@ def _probe(forest: Broadcast, sizes: np.ndarray, width: int, leaves: int, enough
     return records(leaves=pa.array(chosen, pa.list_(pa.int64())))
 
 
-def _in_tiles(filed: DataFrame, grid: DataFrame, own: str, other: str):
+def _in_tiles(filed: DataFrame, grid: DataFrame, own: str, other: str) -> GroupedData:
     """Put each vector into one block of its own side of each of its leaves, beside every block of the other side."""
     return (
         filed.select("id", "vector", F.explode("leaves").alias("leaf"))
