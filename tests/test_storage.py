@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -150,3 +151,14 @@ def test_only_a_local_session_may_do_without_a_shared_folder(master, configured)
         folder = runtime.shared_folder(session)
         assert folder == configured or Path(folder).is_dir()
         session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def file_of_new_table():
+        return Path(urlparse(runtime.materialize(frame(spark, a="1")).inputFiles()[0]).path)
+
+    before = file_of_new_table()
+    with runtime.scratch_scope(spark):
+        inside = [file_of_new_table(), *runtime.together(spark, file_of_new_table)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and not any(file.parent.exists() for file in inside)

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +17,9 @@ from wearlens import storage
 
 MAX_CONCURRENT_JOBS = 4
 
+# The scratch folders that the innermost ``scratch_scope`` will remove.
+_scoped_scratch: ContextVar[list[str] | None] = ContextVar("scoped_scratch", default=None)
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -55,12 +60,29 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made inside a block when it ends. Frames that read them must not outlive it."""
+    made: list[str] = []
+    outer = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        for path in made:
+            filesystem, location = storage.locate(spark, path)
+            filesystem.delete(location, True)
+            filesystem.cancelDeleteOnExit(location)
+
+
 def write_scratch(spark: SparkSession, write: Callable[[str], None]) -> str:
-    """Let ``write`` fill a new scratch folder, which is removed when the application ends."""
+    """Let ``write`` fill a new scratch folder, which is removed when its scope or else the application ends."""
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     write(path)
     filesystem, location = storage.locate(spark, path)
     filesystem.deleteOnExit(location)
+    if (made := _scoped_scratch.get()) is not None:
+        made.append(path)
     return path
 
 
@@ -93,7 +115,7 @@ def spread(frame: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """Run independent Spark jobs side by side, and return their results in the order of ``items``."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 
 

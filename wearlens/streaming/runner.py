@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wearlens.runtime import is_local
+from wearlens.runtime import is_local, scratch_scope
 from wearlens.sources.outputs import OutputTable
 from wearlens.sources.tables import SCHEMAS
 
@@ -91,9 +91,15 @@ def feed_table(changes: DataFrame, table: OutputTable, pace: Pace, on_batch: Bat
     """Keep a table up to date from a stream, and return the table.
 
     New and changed rows are upserted as they are, unless ``on_batch`` takes care of them. That function must
-    write under the batch's number and read earlier state with ``before``, so that it can be replayed.
+    write under the batch's number and read earlier state with ``before``, so that it can be replayed. Its
+    scratch tables go with its batch.
     """
-    writer = changes.writeStream.outputMode("update").foreachBatch(on_batch or table.upsert)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(table.spark):
+            (on_batch or table.upsert)(batch, batch_id)
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(handle)
     _run(changes.sparkSession, writer, table.path, pace)
     return table.read()
 
