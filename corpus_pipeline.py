@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
-Each stage takes the documents that the stage before it kept. Its result is written as Parquet to the shared folder
-and read again, so a lost executor never costs more than a part of one stage. All stages but the last give rows of
-their input, with its columns. Null and empty texts go in the first stage, and repeated rows in the second.
+Each stage takes the documents that the stage before it kept. Its result is written as Parquet and read again, so
+a lost executor never costs more than a part of one stage. All stages but the last give rows of their input, with
+its columns. Null and empty texts go in the first stage, and repeated rows in the second.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from wearlens.llm.exact_dedup import drop_exact_duplicates
 from wearlens.llm.language_id import keep_identified
 from wearlens.llm.mixing import draw_mix
 from wearlens.llm.simhash import drop_near_duplicates
-from wearlens.runtime import materialize
+from wearlens.runtime import output_folder
 from wearlens.sources.tables import read_table
 
 
@@ -50,9 +50,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the table ``documents`` through all stages."""
-    docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the table ``documents`` through all stages, leaving each one's table in a new folder named after it."""
+    folder, docs = output_folder(spark, output_dir), read_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
