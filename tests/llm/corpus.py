@@ -36,8 +36,9 @@ def odd_texts():
     texts += [prose("popular", 60)] * 40
     texts += [with_word_changed(article, place) for place in range(0, 400, 20)]
     texts += [f"{prose(number + 100, 30)} {notice}\n{prose(number + 200, number)}" for number in range(3)]
-    texts += [None, None, "", " ", "\t\n", "a", "A", "a b", "a  b", "a\r\n\x0b\x0cb", " a b", "a b", "a\x1cb", "a\0"]
-    texts += ["É", "é", "1234 !?", "😀 漢字 ▁x", "<s> it's <|endoftext|>", "la " * 80, "x" * 30_000, prose("long", 70_000)]
+    texts += [None, None, "", " ", "\t\n", "a", "A", "a b", "a  b", "a\r\n\x0b\x0cb", " a b", "a\xa0b", "a\x1cb", "a\0"]
+    texts += ["É", "é", "1234 !?", "😀 漢字 ▁x", "<s> it's <|endoftext|>"]
+    texts += ["la " * 80, "x" * 30_000, prose("long", 70_000)]
     random.Random(1).shuffle(texts)
     return texts
 

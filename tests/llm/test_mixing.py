@@ -51,8 +51,8 @@ def test_no_routing_moves_more_words_or_as_many_more_cheaply(monkeypatch, seed):
 
     def merit(routes):
         used = [sum(route.values()) for route in routes]
-        is_allowed = max(used) <= 4 and all(sum(route.get(name, 0) for route in routes) <= quotas[name] for name in "abc")
-        return is_allowed, sum(used), -sum(words**2 for words in used)
+        within_quotas = all(sum(route.get(name, 0) for route in routes) <= quotas[name] for name in "abc")
+        return within_quotas and max(used) <= 4, sum(used), -sum(words**2 for words in used)
 
     choices = [[dict(zip(names, words)) for words in product(range(5), repeat=len(names))] for names in memberships]
     assert merit(flow.route(memberships, [2, 2, 2], quotas, max_passes=2)) == max(map(merit, product(*choices)))

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import odd_documents, prose, with_word_changed
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 from wearlens.llm import queries, simhash
 from wearlens.llm.components import connected_components
 from wearlens.runtime import small_frame
@@ -72,7 +72,7 @@ def test_one_row_of_each_group_stays_with_its_own_columns(cluttered):
     documents = cluttered(rows)
     kept = simhash.drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
-    assert sorted(kept.collect(), key=str) == sorted(cluttered([(4, text), (4, other), (None, None)]).collect(), key=str)
+    assert_same_rows(kept, rows_of(cluttered([(4, text), (4, other), (None, None)])))
 
 
 def test_no_documents(documents_of):

@@ -36,7 +36,7 @@ def test_the_query_matches_its_sql(spark, request, folder):
 
 
 @pytest.mark.parametrize(("width", "first_level"), [(1, 8), (11, 1), (16, 8)])
-def test_texts_of_two_words_whose_halves_repeat_far_more_than_their_windows(documents_of, monkeypatch, width, first_level):
+def test_texts_in_which_halves_repeat_far_more_often_than_windows(documents_of, monkeypatch, width, first_level):
     monkeypatch.setattr(substring_dedup, "_KEYS_AT_ONCE", 1)
     rng = random.Random(width)
     rows = [(n, " ".join(rng.choices(["x", "y", f"z{n}"], [20, 20, 1], k=rng.randrange(60)))) for n in range(80)]
@@ -51,8 +51,8 @@ def test_texts_of_two_words_whose_halves_repeat_far_more_than_their_windows(docu
 
 def test_the_edges_of_the_window_odd_ids_and_clashing_columns(cluttered):
     short, exact, twice = prose("short", 34), prose("exact", 35), prose("twice", 36)
-    rows = [(1, f"a {short} b"), (1, f"c {short} d"), (None, f"e {exact}"), (2, f"{exact} f"), (3, f"{twice} g {twice}")]
-    rows += [(4, prose(4, 50))] * 2 + [(5, None), (6, short)]
+    rows = [(1, f"a {short} b"), (1, f"c {short} d"), (None, f"e {exact}"), (2, f"{exact} f")]
+    rows += [(3, f"{twice} g {twice}"), (4, prose(4, 50)), (4, prose(4, 50)), (5, None), (6, short)]
     found = found_result(remove_repeated_passages(cluttered(rows)))
     assert sorted(found, key=str) == sorted(plain_result(rows, 35), key=str)
 

@@ -33,8 +33,8 @@ def model(spark, documents_of):
 @pytest.mark.parametrize("transition", [-3.0, 0.0, 6.0])
 def test_marginals_are_those_of_all_taggings(transition):
     lengths, random = [1, 0, 9, 2], np.random.default_rng(1)
-    tagger, features = crf.Tagger(random.normal(size=20), -transition / 2, transition), random.integers(20, size=(3, 12))
-    singles, pairs = [], []
+    tagger = crf.Tagger(random.normal(size=20), -transition / 2, transition)
+    features, singles, pairs = random.integers(20, size=(3, 12)), [], []
     for scores in np.split(tagger.weights[features].sum(axis=0) + tagger.bias, np.cumsum(lengths)[:-1]):
         tags = np.array(list(product((0, 1), repeat=len(scores))))
         both = tags * np.pad(tags, ((0, 0), (1, 0)))[:, :-1]

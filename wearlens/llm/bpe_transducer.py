@@ -99,9 +99,11 @@ class Transducer:
 
     def _last_token_length(self, pending: bytes, lengths: bytes) -> int:
         """Exactly one token that ends the bytes can follow the tokens before it; the last byte if no other can."""
-        for start in range(len(pending) - 1):
+        if pending in self._ids:
+            return len(pending)
+        for start in range(1, len(pending) - 1):
             token = pending[start:]
-            if token in self._ids and (not start or self._stay_apart(pending[start - lengths[start - 1] : start], token)):
+            if token in self._ids and self._stay_apart(pending[start - lengths[start - 1] : start], token):
                 return len(token)
         return 1
 

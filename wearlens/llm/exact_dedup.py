@@ -14,17 +14,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wearlens.llm.frames import (
     BATCH_BYTES,
     join_groups,
+    select_rows,
     shuffle_partitions,
     spare_name,
     text_or_empty,
     unpack,
     use_small_batches,
 )
-from wearlens.llm.patricia import Entry, PatriciaTrie
+from wearlens.llm.patricia import NODE_BYTES, Entry, PatriciaTrie
 from wearlens.runtime import materialize
 
 TRIE_BYTES = 96 << 20
@@ -79,7 +81,7 @@ def _settle(entries: Iterator[Entry], trie_bytes: int) -> Iterator[tuple]:
 
 
 def _through_tries(entries: DataFrame, work: partial, more_fields: str = "") -> DataFrame:
-    schema = entries.schema.fromDDL(entries.schema.toNullable().toDDL() + more_fields)
+    schema = StructType.fromDDL(entries.schema.toNullable().toDDL() + more_fields)
     arrow_schema = to_arrow_schema(schema)
     return entries.mapInArrow(lambda batches: _write(work(_read(batches)), arrow_schema), schema)
 
@@ -99,8 +101,9 @@ def text_owners(
         outcome = materialize(_through_tries(dealt, partial(_settle, trie_bytes=trie_bytes), ", settled boolean"))
         passes.append(outcome.where("settled"))
         entries = outcome.where("NOT settled").drop("settled")
-        # The next pass gets enough partitions to fill each trie by half.
-        partitions = entries.agg(F.ceil(F.sum(F.least((F.length("key") + 500) * 2 / trie_bytes, F.lit(1))))).first()[0]
+        # The next pass gets enough partitions to fill each trie by about half.
+        share_of_trie = F.least(2 * (F.length("key") + 2 * NODE_BYTES) / trie_bytes, F.lit(1))
+        partitions = entries.agg(F.ceil(F.sum(share_of_trie))).first()[0]
     return reduce(DataFrame.union, passes).selectExpr(
         "lower(hex(key)) AS text_sha256", "owner AS keep_id", "copies AS group_size"
     )
@@ -130,14 +133,6 @@ def mark_exact_duplicates(
 
 def drop_exact_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The rows that ``mark_exact_duplicates`` keeps, with their own columns and no others."""
-    wrapped = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), _others(documents, text))
-    kept = mark_exact_duplicates(wrapped).where("kept")
-    return kept.select(F.col("text").alias(text), "others.*").select(*map(_quoted, documents.columns))
-
-
-def _others(documents: DataFrame, text: str) -> Column:
-    return F.struct(*(_quoted(name) for name in documents.columns if name != text)).alias("others")
-
-
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
+    owners = text_owners(documents, text, doc_id).select(F.struct("text_sha256", "keep_id"))
+    identity = F.struct(F.sha2(normalised(text), 256).alias("text_sha256"), F.col(doc_id).alias("keep_id"))
+    return select_rows(documents, identity, owners)

@@ -105,7 +105,8 @@ def row_identity(doc_id: str, text: str) -> Column:
 def select_rows(rows: DataFrame, identity: Column, chosen: DataFrame) -> DataFrame:
     """One row for each identity in the only column of ``chosen``. Repeated rows are thinned before the shuffle."""
     key, turn = spare_name(rows, "identity"), spare_name(rows, "turn")
-    numbered = rows.withColumn(key, identity).withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    alike = Window.partitionBy(key).orderBy(key)
+    numbered = rows.withColumn(key, identity).withColumn(turn, F.row_number().over(alike))
     return numbered.where(F.col(turn) == 1).join(chosen.toDF(key), key, "left_semi").drop(key, turn)
 
 

@@ -66,7 +66,7 @@ class LanguageModel:
 
 
 def _cut(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows that cover the texts, padded with spaces; the text that each belongs to; its bytes that are no padding."""
+    """Windows that cover the texts, padded with spaces; the text of each window; its length without padding."""
     lengths = np.array([len(text) for text in texts], np.int64)
     counts = -(-lengths // width)
     padded = b"".join(text.ljust(count * width) for text, count in zip(texts, counts.tolist()))
@@ -125,8 +125,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     return annotate(documents, utf8(text), compute, "lang_pred string, lang_score double")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows, with their own columns only, in which some learned language reaches ``min_score``."""
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.4, text: str = "text"
+) -> DataFrame:
+    """The rows, with their own columns only, in which some learned language reaches ``min_score``.
+
+    The default lets a text through that is half in one learned language and half in another.
+    """
     wrapped = documents.select(F.col(text).alias("text"), F.struct("*").alias("row"))
     identified = identify_languages(wrapped, model)
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)).select("row.*")

@@ -155,10 +155,8 @@ def mix_sources(
     )
 
 
-def draw_mix(
-    documents: DataFrame, weights: Weights, sources: str = "source", text: str = "text", doc_id: str = "doc_id", **options
-) -> DataFrame:
+def draw_mix(documents: DataFrame, weights: Weights, budget_share: float = 1.0, max_copies: int = 2) -> DataFrame:
     """The mix itself: each row, with its own columns only, as many times as ``mix_sources`` takes it."""
-    named = {"source": sources, "text": text, "doc_id": doc_id}
-    wrapped = documents.select(*(F.col(column).alias(name) for name, column in named.items()), F.struct("*").alias("row"))
-    return mix_sources(wrapped, weights, **options).documents.select("row", F.explode("credited_to")).select("row.*")
+    wrapped = documents.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    chosen = mix_sources(wrapped, weights, budget_share, max_copies).documents
+    return chosen.select("row", F.explode("credited_to")).select("row.*")

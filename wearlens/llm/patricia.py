@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 # About what a node and its share of a table of children take, apart from the bytes of its label.
-_NODE_BYTES = 250
+NODE_BYTES = 250
 # The branch for a string that ends where others go on. It makes every terminal a leaf.
 _END = b""
 
@@ -59,7 +59,7 @@ class PatriciaTrie:
             child = node.children.get(branch)
             if child is None:
                 node.children[branch] = _Node(key[depth:], None, owner, copies)
-                self.size += len(key) - depth + _NODE_BYTES
+                self.size += len(key) - depth + NODE_BYTES
                 self.terminals += 1
                 return True
             goes_past_terminal = child.copies and depth + len(child.label) < len(key)
@@ -67,7 +67,7 @@ class PatriciaTrie:
                 shared = _shared_length(child.label, key[depth : depth + len(child.label)])
                 stem, child.label = child.label[:shared], child.label[shared:]
                 child = node.children[branch] = _Node(stem, {child.label[:1] or _END: child})
-                self.size += _NODE_BYTES
+                self.size += NODE_BYTES
             node, depth = child, depth + len(child.label)
         if not node.copies:
             return False
@@ -97,7 +97,7 @@ class PatriciaTrie:
         """The bytes of the terminals below each node."""
         nodes, weights = _subtree(self._root), {}
         for node in reversed(nodes):
-            own = len(node.label) + _NODE_BYTES if node.copies else 0
+            own = len(node.label) + NODE_BYTES if node.copies else 0
             weights[node] = own + sum(map(weights.get, (node.children or {}).values()))
         return weights
 
@@ -105,7 +105,7 @@ class PatriciaTrie:
         for entry in _entries(node, above):
             self.terminals -= 1
             yield entry
-        self.size -= sum(len(below.label) + _NODE_BYTES for below in _subtree(node)) - _NODE_BYTES
+        self.size -= sum(len(below.label) + NODE_BYTES for below in _subtree(node)) - NODE_BYTES
         node.label, node.children, node.copies = node.label[:1], None, 0
 
 

@@ -25,7 +25,7 @@ from wearlens.runtime import materialize
 
 BITS = 64
 HASH_SEED = 42
-BLOCK_FINGERPRINTS = 512
+BLOCK_SIZE = 512
 
 _SHINGLES_AT_ONCE = np.iinfo(np.uint16).max
 _COMPARISONS_AT_ONCE = 1 << 19
@@ -58,7 +58,7 @@ def _ones(count: int) -> str:
 
 
 def _segment_blocks(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
-    """Blocks of about ``block_size`` fingerprints at most, which all have one ``value`` from bit ``low`` to ``high``."""
+    """Blocks of up to about ``block_size`` fingerprints that have one ``value`` from bit ``low`` to ``high``."""
     count = max_distance // 2 + 1
     cuts = [
         F.expr(f"struct({low} AS low, {end - 1} AS high, fingerprint & shiftleft({_ones(end - low)}, {low}) AS value)")
@@ -112,7 +112,7 @@ def _spanning_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Ite
             yield pa.record_batch({"one": nodes[nodes != roots], "other": roots[nodes != roots]})
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, block_size: int = BLOCK_FINGERPRINTS) -> DataFrame:
+def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Links (``one``, ``other``) that connect distinct fingerprints just as all pairs within the distance would."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must lie between 0 and {BITS - 1}")
@@ -134,7 +134,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, block_size
     )
 
 
-def group_fingerprints(rows: DataFrame, max_distance: int = 4, block_size: int = BLOCK_FINGERPRINTS) -> DataFrame:
+def group_fingerprints(rows: DataFrame, max_distance: int = 4, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Add to stored rows of ``id`` and ``fingerprint`` the ``component_id``: the smallest id that links lead to."""
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("members")))
     roots = connected_components(link_fingerprints(distinct, max_distance, block_size))

@@ -122,7 +122,9 @@ class _Candidates:
         self._keep(survives)
 
 
-def _survivors(texts: list[bytes], answers: pa.Table, levels: list[int], window_words: int, buckets: int) -> _Candidates:
+def _survivors(
+    texts: list[bytes], answers: pa.Table, levels: list[int], window_words: int, buckets: int
+) -> _Candidates:
     """Take a shard through the levels that have been answered."""
     candidates = _Candidates(texts, window_words, buckets)
     for length in levels:
