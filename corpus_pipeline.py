@@ -17,7 +17,7 @@ from wearlens.sources.tables import read_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or of which no language learned from their labels claims half."""
+    """Drop the documents that have no letter, or in which no language learned from their labels stands out."""
     return keep_identified(docs, queries.learn_languages(docs))
 
 
