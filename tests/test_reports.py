@@ -128,8 +128,8 @@ def untested_features(run):
     others = {"tested": len(tested), "tested_drift_pct": 100 * flags.count("True") / len(flags) if flags else None}
     for record_no, record in enumerate(run[DRIFT_FILE], 1):
         if cause := record.get("error") or record.get("note"):
-            outcome = "failed" if record.get("error") else "skipped"
-            yield {"record_no": record_no, "feature": record.get("feature"), "outcome": outcome, "cause": cause} | others
+            outcome = {"outcome": "failed" if record.get("error") else "skipped", "cause": cause}
+            yield {"record_no": record_no, "feature": record.get("feature")} | outcome | others
 
 
 def type_comparison(run):

@@ -167,7 +167,7 @@ def test_upsert_gives_the_same_table_in_any_order_and_when_repeated(spark, odd_d
 
 
 def test_a_folder_of_exports_is_numbered_in_order_of_arrival_and_no_file_is_lost(spark, tmp_path):
-    texts = {"cooling 50% #2.csv": "Type\nL\nM\n", "a.CSV": "", "blank.csv": "\r\n\n", "notes.txt": "x", "_part.csv": "x"}
+    texts = {"cooling 50% #2.csv": "Type\nL\nM\n", "a.CSV": "", "blank.csv": "\r\n\n", "b.txt": "x", "_c.csv": "x"}
     for second, (name, text) in enumerate(texts.items()):
         (tmp_path / name).write_bytes(text.encode())
         os.utime(tmp_path / name, (second + 1, second + 1))

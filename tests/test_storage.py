@@ -98,7 +98,8 @@ def test_archiving_in_overlapping_portions_stores_every_record_once_and_unchange
         manifest = retention_archive(spark, data_dir, str(tmp_path))
     assert_same_rows(manifest, specified_rows("retention_archive", odd_dir))
     for name, rows in tables.items():
-        assert_same_rows(read_output(spark, f"{tmp_path}/archived_{name}"), list({str(row): row for row in rows}.values()))
+        records = {str(row): row for row in rows}
+        assert_same_rows(read_output(spark, f"{tmp_path}/archived_{name}"), list(records.values()))
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

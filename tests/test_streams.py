@@ -170,7 +170,8 @@ def test_serving_starts_from_the_current_model_of_a_used_folder_and_a_stray_row_
 
 
 def test_serving_goes_on_at_its_interval_after_the_backlog(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", forest_trees=[tree_row(1, 3, leaf(1.0, 0.0))], sensor_readings=month(1)[:30])
+    stored = [tree_row(1, 3, leaf(1.0, 0.0))]
+    data_dir = write_tables(tmp_path / "in", forest_trees=stored, sensor_readings=month(1)[:30])
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(stream_retrain_and_serve, spark, data_dir, str(tmp_path), pace=Pace("1 second", 1))
         while not (list(tmp_path.glob("served_predictions/*/_SUCCESS")) and spark.streams.active or running.done()):

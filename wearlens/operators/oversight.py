@@ -36,9 +36,9 @@ def with_first_review(predictions: DataFrame, oversight_log: DataFrame, *details
     entries = oversight_log.select("reading_id", "logged_at", "entry_id", *details).distinct()
     reviewed = oversight_log.select("reading_id").distinct().withColumn("_reviewed", F.lit(True))
     marked = materialize(predictions.join(reviewed, "reading_id", "left"))
-    candidates, others = (marked.where(f"_reviewed IS {flag}").select(*predictions.columns) for flag in ("TRUE", "NULL"))
+    candidates, others = marked.where("_reviewed"), marked.where("_reviewed IS NULL")
     matched = as_of_join(candidates, entries, "reading_id", "scored_at", "logged_at", "entry_id", forward=True)
-    return matched.unionByName(others, allowMissingColumns=True)
+    return matched.unionByName(others, allowMissingColumns=True).drop("_reviewed")
 
 
 def latest_verdicts(oversight_log: DataFrame) -> DataFrame:

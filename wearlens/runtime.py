@@ -62,7 +62,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables that are made inside a block when it ends. Frames that read them must not outlive it."""
+    """Remove the scratch tables made inside a block when it ends. Frames that read them must not outlive it."""
     made: list[str] = []
     outer = _scoped_scratch.set(made)
     try:

@@ -37,7 +37,9 @@ def judge_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     blocks = materialize(
         lines.groupBy("escaped_name", "block").agg(
-            F.count("*").alias("size"), F.min("place").alias("first_place"), F.min_by("text", "place").alias("first_line")
+            F.count("*").alias("size"),
+            F.min("place").alias("first_place"),
+            F.min_by("text", "place").alias("first_line"),
         )
     )
     contents = blocks.groupBy("escaped_name").agg(

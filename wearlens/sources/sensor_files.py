@@ -76,7 +76,8 @@ def with_layout(files: DataFrame) -> DataFrame:
 
 def _inspect(files: DataFrame) -> DataFrame:
     cut = files.withColumns({"lost": F.isnull("body"), "lines": csv_text.lines(F.col("body"))})
-    return with_layout(cut.selectExpr("*", "get(lines, 0) AS first_line", "greatest(size(lines) - 1, 0L) AS data_lines"))
+    counted = cut.selectExpr("*", "get(lines, 0) AS first_line", "greatest(size(lines) - 1, 0L) AS data_lines")
+    return with_layout(counted)
 
 
 def check_files(files: DataFrame) -> DataFrame:
