@@ -35,13 +35,12 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Each ``node`` of the links between the longs ``one`` and ``other``, with a ``root`` that names its component.
+    """For stored links between the longs ``one`` and ``other``: each ``node``, and the ``root`` of its component.
 
     Links are dealt out evenly whatever nodes they touch, so a hub is no burden. Each task finds the components of
     its own links. The roots that different tasks chose for one node are then linked, which gives the smaller graph
-    of the next round. Roots are chosen in scrambled order, so that a long chain shrinks by a share in every round.
+    of the next pass. Roots are chosen in scrambled order, so that a long chain shrinks by a share in every pass.
     """
-    links = materialize(links)
     count = links.count()
     if not count:
         return links.selectExpr("one AS node", "other AS root")
@@ -51,6 +50,6 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     eldest = F.min_by("local_root", "seniority").over(Window.partitionBy("node"))
     local = materialize(local.select("node", "local_root", eldest.alias("parent")).distinct())
     rivals = local.where("local_root != parent").selectExpr("local_root AS one", "parent AS other").distinct()
-    merged = connected_components(rivals, links_per_task).withColumnRenamed("node", "parent")
+    merged = connected_components(materialize(rivals), links_per_task).withColumnRenamed("node", "parent")
     members = local.where("local_root = parent").join(merged, "parent", "left")
     return materialize(members.select("node", F.coalesce("root", "parent").alias("root")))

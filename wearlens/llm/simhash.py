@@ -113,7 +113,7 @@ def _spanning_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Links (``one``, ``other``) that connect distinct fingerprints just as all pairs within the distance would."""
+    """Stored links (``one``, ``other``) that connect distinct fingerprints as all pairs within the distance would."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must lie between 0 and {BITS - 1}")
     blocks = _segment_blocks(fingerprints, max_distance, block_size)
@@ -123,14 +123,15 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, block_size
     may_link = F.expr(
         f"size(a.members) + size(b.members) > 2 OR bit_count(a.members[0] ^ b.members[0]) BETWEEN 1 AND {max_distance}"
     )
-    return (
+    # Which links are chosen depends on the order of a task's rows. Had they to pass a shuffle, a task that is run
+    # again could mix two choices; written by the task itself, they count all together or not at all.
+    return materialize(
         _variants(blocks, 0)
         .alias("a")
         .join(_variants(blocks, 1).alias("b"), same_signature & once & may_link)
         .repartition("a.wildcard", "a.rest", "a.block", "b.block")
         .selectExpr("a.members AS ones", "b.members AS others")
         .mapInArrow(partial(_spanning_links, max_distance), "one long, other long")
-        .distinct()
     )
 
 
