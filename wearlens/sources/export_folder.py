@@ -21,11 +21,12 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
 def judge_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The judged lines of the ``*.csv`` files in a folder, or of one such file, numbered in order of arrival.
 
-    A large file is read in blocks by many tasks. A first pass counts the lines of each block and finds each file's
-    header. The second gives every line its number and its file's layout from that outline.
+    A large file is read in blocks by many tasks. Its lines are stored with their places, as a second scan might
+    cut the blocks elsewhere. The count of lines in each block and the header of each file then make an outline,
+    from which every line gets its number and its file's layout.
     """
     files = _listing(spark, folder)
-    lines = (
+    lines = materialize(
         spark.read.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]")
         .selectExpr(
             "_metadata.file_name AS escaped_name",
