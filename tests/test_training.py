@@ -143,7 +143,8 @@ def test_a_history_larger_than_any_one_broadcast_is_compared_in_full(spark, data
     monkeypatch.setattr(forest, "MAX_FOREST_NODES", max(nodes.values()))
     monkeypatch.setattr(scoring, "FORESTS_PER_PASS", 1)
     assert len(nodes) > 2
-    assert_same_rows(scoring.compare_model_versions(spark, data_dir), specified_rows("compare_model_versions", data_dir))
+    expected = specified_rows("compare_model_versions", data_dir)
+    assert_same_rows(scoring.compare_model_versions(spark, data_dir), expected)
 
 
 def test_a_forest_does_not_depend_on_the_layout_of_its_input(spark, odd_dir):

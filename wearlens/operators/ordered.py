@@ -35,13 +35,14 @@ def _sliced(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Sli
     spark, rows = frame.sparkSession, materialize(frame)
     row_count, partitions = rows.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = min(max(row_count // _MIN_ROWS_PER_SLICE, spark.sparkContext.defaultParallelism), partitions)
-    placed = rows.withColumns({"_place": F.struct(*keys, *order), "_slice": F.lit(0)})
+    # Zero, but not as a constant: where there are no borders, Spark would fold the joins on it into cross joins.
+    placed = rows.withColumns({"_place": F.struct(*keys, *order), "_slice": F.hash(order[0]) % 1})
     borders = (
         placed.sample(min(_SAMPLES_PER_SLICE * slices / max(row_count, 1), 1.0), SEED)
         .selectExpr("sort_array(collect_list(_place)) AS sample")
         .selectExpr(f"transform(sequence(1L, {slices}), n -> get(sample, int(n * size(sample) / {slices}))) AS borders")
     )
-    as_text = borders.select(F.to_json(F.array_compact("borders"), _EXACT_TIMES)).first()[0]
+    as_text = borders.select(F.to_json("borders", _EXACT_TIMES)).first()[0]
     constant = F.from_json(F.lit(as_text), borders.schema["borders"].dataType, _EXACT_TIMES)
     for step in (1 << bit for bit in reversed(range((slices - 1).bit_length()))):
         is_beyond = F.get(constant, F.col("_slice") + step - 1) <= F.col("_place")
