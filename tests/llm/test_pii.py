@@ -111,7 +111,7 @@ def test_a_configured_secret_decides_the_pseudonyms(spark, sample_dir):
         finally:
             spark.conf.unset(queries.PSEUDONYM_SECRET_SETTING)
 
-    assert run("made up") == run("made up") != run("also made up")
+    assert run("made up") == run("made up") != run("") == run("")
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", "192.0.2.17", "192.0.2.17"]])

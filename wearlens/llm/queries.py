@@ -7,7 +7,6 @@ embedding). Vocabularies are read from ``tokenizer_dir``, by default the folder
 import hashlib
 import logging
 import os
-import secrets
 from itertools import cycle
 from pathlib import Path
 
@@ -40,7 +39,6 @@ QUERY_STRIDE, NEIGHBOURS = 20, 20
 
 # Spark hides the value of a setting with "secret" in its name from its logs.
 PSEUDONYM_SECRET_SETTING = "spark.wearlens.pseudonyms.secret"
-_THROWAWAY_KEY = secrets.token_bytes(32)
 
 EXACT_DUPLICATES_SQL = Path(__file__).with_name("exact_duplicates.sql").read_text(encoding="utf-8")
 REPEATED_PASSAGES_SQL = Path(__file__).with_name("repeated_passages.sql").read_text(encoding="utf-8")
@@ -85,18 +83,23 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", over_limit.alias("over_limit"))
 
 
+def _pseudonym_key(documents: DataFrame) -> bytes:
+    secret = documents.sparkSession.conf.get(PSEUDONYM_SECRET_SETTING, None)
+    if not secret:
+        log.info("%s is not set: pseudonyms will change whenever the corpus does", PSEUDONYM_SECRET_SETTING)
+        totals = documents.agg(*(F.sum(F.xxhash64(F.lit(lane), "text").cast("decimal(28)")) for lane in range(4)))
+        secret = " ".join(map(str, totals.first()))
+    return hashlib.sha256(secret.encode()).digest()
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with pseudonyms for its personal data, and where these stand.
 
-    The key comes from the setting ``PSEUDONYM_SECRET_SETTING``. Without it a random key is used and never stored,
-    so pseudonyms agree within one application, and nobody can undo them.
+    The key comes from the setting ``PSEUDONYM_SECRET_SETTING``. Without that it is a digest of all original texts:
+    reruns agree, and finding the key takes guessing every hidden value at once.
     """
-    if secret := spark.conf.get(PSEUDONYM_SECRET_SETTING, None):
-        key = hashlib.sha256(secret.encode()).digest()
-    else:
-        log.info("%s is not set: pseudonyms will differ from those of other runs", PSEUDONYM_SECRET_SETTING)
-        key = _THROWAWAY_KEY
-    masked = pseudonymise(read_table(spark, data_dir, "documents"), key)
+    documents = read_table(spark, data_dir, "documents")
+    masked = pseudonymise(documents, _pseudonym_key(documents))
     return masked.selectExpr("doc_id", "pseudonymised_text AS text", "size(pii_spans) AS n_replaced", "pii_spans")
 
 
