@@ -36,9 +36,9 @@ def _current_writes(spark: SparkSession, path: str, before: int | None = None) -
         number, _, kind = name[1:].split("-")
         if (before is None or int(number) < before) and storage.is_finished(spark, f"{path}/{name}"):
             writes.append(_Write(int(number), f"{path}/{name}"))
-            before = int({"whole": 0, "changes": number}.get(kind, kind.removeprefix("since")))
-        if before == 0:
-            break
+            if kind == "whole":
+                break
+            before = int(number if kind == "changes" else kind.removeprefix("since"))
     return writes[::-1]
 
 
