@@ -6,10 +6,12 @@ Each pool is then read in a seeded order, over and over, and the stretches of th
 the borders of the stretches are looked up, so choosing the documents is a narrow map and no text is shuffled.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,11 @@ class Mix:
     """One row per ``source``: its ``source_size``, its ``target`` and the words ``routed`` to it."""
 
 
+class _Pool(NamedTuple):
+    sources: list[Source]
+    words: int
+
+
 def capped_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], budget: float, max_copies: int
 ) -> dict[Source, float]:
@@ -61,7 +68,29 @@ def _membership(documents: DataFrame, sources: str) -> Column:
     return F.when(F.size(listed) > 0, listed).otherwise(F.array(F.lit(None).cast("string")))
 
 
-def _stretches(measured: DataFrame, pools: list[tuple[list[Source], int]], routes: list[dict]) -> DataFrame:
+def _pools(measured: DataFrame) -> list[_Pool]:
+    found = measured.groupBy("pool").sum("size").limit(MAX_POOLS + 1).collect()
+    if len(found) > MAX_POOLS:
+        raise InputError(f"The documents have more than {MAX_POOLS} different sets of sources")
+    return sorted(map(_Pool._make, found), key=lambda pool: list(map(_null_last, pool.sources)))
+
+
+def _plan(pools: list[_Pool], weights: Weights, budget_share: float, max_copies: int) -> tuple[list[dict], list[tuple]]:
+    """The words that each pool gives to each of its sources, and the rows of ``Mix.sources``."""
+    sizes, routed = Counter(), Counter()
+    for pool in pools:
+        sizes.update(dict.fromkeys(pool.sources, pool.words))
+    names, pool_sizes = sorted(sizes, key=_null_last), [pool.words for pool in pools]
+    weights = weights(names) if callable(weights) else weights
+    targets = capped_targets(sizes, weights, budget_share * sum(pool_sizes), max_copies)
+    quotas = {name: round(target) for name, target in targets.items()}
+    routes = flow.route([pool.sources for pool in pools], pool_sizes, quotas, max_copies)
+    for route in routes:
+        routed.update(route)
+    return routes, [(name, sizes[name], targets[name], routed[name]) for name in names]
+
+
+def _stretches(measured: DataFrame, pools: list[_Pool], routes: list[dict]) -> DataFrame:
     """For each pool, its ``stretches`` in order: the source, and the pass and the draw before which each one ends.
 
     A document falls into the stretch that holds its middle, so a stretch is off by half a document at each end.
@@ -124,19 +153,8 @@ def mix_sources(
     pool, size = _membership(documents, sources), F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long")
     draw = F.xxhash64(F.lit(seed), doc_id, text)
     measured = materialize(documents.select(pool.alias("pool"), draw.alias("draw"), size.alias("size")))
-    pools = measured.groupBy("pool").sum("size").limit(MAX_POOLS + 1).collect()
-    if len(pools) > MAX_POOLS:
-        raise InputError(f"The documents have more than {MAX_POOLS} different sets of sources")
-    pools.sort(key=lambda found: list(map(_null_last, found.pool)))
-
-    source_sizes = dict.fromkeys(sorted({source for members, _ in pools for source in members}, key=_null_last), 0)
-    for members, words in pools:
-        for source in members:
-            source_sizes[source] += words
-    memberships, pool_sizes = [members for members, _ in pools], [words for _, words in pools]
-    weights = weights(list(source_sizes)) if callable(weights) else weights
-    targets = capped_targets(source_sizes, weights, budget_share * sum(pool_sizes), max_copies)
-    routes = flow.route(memberships, pool_sizes, {name: round(target) for name, target in targets.items()}, max_copies)
+    pools = _pools(measured)
+    routes, summary = _plan(pools, weights, budget_share, max_copies)
 
     work = spare_name(documents, "mix")
     key, stretches, own_draw = f"{work}_pool", f"{work}_stretches", f"{work}_draw"
@@ -144,11 +162,6 @@ def mix_sources(
     planned = documents.withColumns({key: pool, own_draw: draw, "size": size}).join(plan, key, "left")
     credits = F.when(F.col("size") > 0, _credits(F.col(stretches), F.col(own_draw), max_copies))
     chosen = planned.withColumn("credited_to", F.coalesce(credits, F.array().cast("array<string>")))
-
-    routed = dict.fromkeys(source_sizes, 0)
-    for source, words in (stretch for stretches_of_pool in routes for stretch in stretches_of_pool.items()):
-        routed[source] += words
-    summary = [(source, words, targets[source], routed[source]) for source, words in source_sizes.items()]
     return Mix(
         chosen.withColumn("copies", F.size("credited_to")).drop(key, stretches, own_draw),
         small_frame(documents.sparkSession, summary, "source string, source_size long, target double, routed long"),
