@@ -1,6 +1,7 @@
 """Byte-level byte-pair encoding of texts to token ids, and decoding them again."""
 
 import base64
+import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from wearlens.llm.utf8_stream import Utf8Stream
 # The usual pre-tokens of byte-level vocabularies: English contractions, and runs of letters, digits, signs or spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PRE_TOKENS = 340_000
+_REMEMBERED_PRE_TOKENS = 170_000
 _LONGEST_REMEMBERED = 40
 _IDS_AT_ONCE = 4096
 
@@ -52,6 +53,9 @@ class Encoder:
         pre_tokens = self._split.findall(text, concurrent=False)
         return np.frombuffer(b"".join(map(self._packed.__getitem__, pre_tokens)), "<i4")
 
+    def encode_all(self, texts: pa.BinaryArray) -> list[np.ndarray]:
+        return [self.encode(text.as_py().decode(errors="replace")) for text in texts]
+
 
 class Decoder:
     """An id that is not in the vocabulary reads as U+FFFD."""
@@ -74,12 +78,17 @@ class Decoder:
         return "".join(self.stream(ids[start : start + _IDS_AT_ONCE] for start in range(0, len(ids), _IDS_AT_ONCE)))
 
 
-def id_rows(lists: pa.ListArray) -> list[np.ndarray]:
+def _id_rows(lists: pa.ListArray) -> list[np.ndarray]:
     """The ids of each row. A null list has none, and a null id is -1."""
     lengths = pc.fill_null(lists.value_lengths(), 0).to_numpy()
     return np.split(pc.fill_null(lists.flatten(), -1).to_numpy(), np.cumsum(lengths))[:-1]
 
 
+def _id_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), "<i4"))
+
+
 def encode_texts(
     documents: DataFrame, ranks_path: str | Path, split_pattern: str = SPLIT_PATTERN, text: str = "text"
 ) -> DataFrame:
@@ -92,8 +101,7 @@ def encode_texts(
     encoder = documents.sparkSession.sparkContext.broadcast(Encoder(read_ranks(ranks_path), split_pattern))
 
     def compute(texts: pa.Array) -> pa.Array:
-        ids = [encoder.value.encode(each.decode(errors="replace")) for each in texts.to_pylist()]
-        return records(token_ids=pa.array(ids, pa.list_(pa.int32())))
+        return records(token_ids=_id_lists(encoder.value.encode_all(texts)))
 
     return annotate(documents, utf8(text), compute, "token_ids array<int>")
 
@@ -107,6 +115,29 @@ def decode_ids(documents: DataFrame, ranks_path: str | Path, ids: str = "token_i
     decoder = documents.sparkSession.sparkContext.broadcast(Decoder(read_ranks(ranks_path)))
 
     def compute(lists: pa.Array) -> pa.Array:
-        return records(decoded_text=pa.array(map(decoder.value.decode, id_rows(lists)), pa.string()))
+        return records(decoded_text=pa.array(map(decoder.value.decode, _id_rows(lists)), pa.string()))
 
     return annotate(documents, F.col(ids), compute, "decoded_text string")
+
+
+def encode_and_decode(
+    documents: DataFrame, ranks_path: str | Path, split_pattern: str = SPLIT_PATTERN, text: str = "text"
+) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, adding also ``ids_sha256`` of the ids as little-endian 32-bit integers.
+
+    Chaining the two gives every task two Python workers. These trade roles from task to task, and each then builds
+    the transducer again. Here one worker does both.
+    """
+    ranks = read_ranks(ranks_path)
+    coders = documents.sparkSession.sparkContext.broadcast((Encoder(ranks, split_pattern), Decoder(ranks)))
+
+    def compute(texts: pa.Array) -> pa.Array:
+        encoder, decoder = coders.value
+        rows = encoder.encode_all(texts)
+        return records(
+            token_ids=_id_lists(rows),
+            ids_sha256=pa.array([hashlib.sha256(ids).hexdigest() for ids in rows], pa.string()),
+            decoded_text=pa.array([decoder.decode(ids).encode() for ids in rows], pa.string()),
+        )
+
+    return annotate(documents, utf8(text), compute, "token_ids array<int>, ids_sha256 string, decoded_text string")

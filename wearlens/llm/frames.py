@@ -12,7 +12,7 @@ from wearlens.runtime import small_frame
 # A word is a run of anything but ASCII white space. ``bytes.split`` cuts at the same six characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 MAX_CLASSES = 1_000
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SALTS_PER_PARTITION = 4

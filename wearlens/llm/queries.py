@@ -10,14 +10,13 @@ import os
 from itertools import cycle
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearlens.errors import InputError
-from wearlens.llm import bpe
+from wearlens.llm.bpe import encode_and_decode
 from wearlens.llm.exact_dedup import mark_exact_duplicates
-from wearlens.llm.frames import annotate, records, utf8
+from wearlens.llm.frames import utf8
 from wearlens.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from wearlens.llm.mixing import Source, mix_sources
 from wearlens.llm.neighbours import nearest_neighbours
@@ -105,16 +104,9 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``token_ids``, their count ``n_tokens``, and the digests of the ids and of the text decoded from them."""
-    ranks_path = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-
-    def digest(lists: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in bpe.id_rows(lists)]
-        return records(ids_sha256=pa.array(digests, pa.string()))
-
-    decoded = bpe.decode_ids(bpe.encode_texts(documents, ranks_path), ranks_path)
-    digested = annotate(decoded, F.col("token_ids"), digest, "ids_sha256 string")
+    coded = encode_and_decode(documents, tokenizer_file(BYTE_RANKS, tokenizer_dir))
     counts = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded_text", 256)}
-    return digested.withColumns(counts).drop("decoded_text")
+    return coded.withColumns(counts).drop("decoded_text")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
