@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearlens.llm import gru
-from wearlens.llm.frames import annotate, balanced_sample, records, utf8
+from wearlens.llm.frames import annotate, balanced_sample, records, text_or_empty, utf8
 
 UNDETERMINED = "und"
 
-_LETTER = r"\p{L}"
+_LETTER = regex.compile(r"\p{L}")
 _PROBABILITIES_AT_ONCE = 1 << 18
 
 
@@ -58,8 +58,7 @@ class LanguageModel:
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        has_letter = regex.compile(_LETTER).search
-        readable = [text.lower().encode() if has_letter(text) else b"" for text in texts]
+        readable = [text.lower().encode() if _LETTER.search(text) else b"" for text in texts]
         shares = self.probabilities(readable)
         names = [self.languages[best] if text else UNDETERMINED for text, best in zip(readable, shares.argmax(axis=1))]
         return names, shares.max(axis=1)
@@ -93,14 +92,15 @@ def fit_language_model(
     labelled: DataFrame, settings: LanguageSettings = LanguageSettings(), text: str = "text", language: str = "lang"
 ) -> LanguageModel:
     """Train on a bounded sample of the rows that have a language and a letter. Without any, nothing is learned."""
-    examples = labelled.select(F.col(language).cast("string").alias("label"), F.make_valid_utf8(text).alias("text"))
-    examples = examples.where(F.isnotnull("label") & F.col("text").rlike(_LETTER))
+    examples = labelled.select(F.col(language).cast("string").alias("label"), text_or_empty(text).alias("text"))
     draw, length = F.xxhash64(F.lit(settings.seed), "text"), settings.example_characters
     start = F.pmod(draw, F.greatest(F.length("text") - length + 1, F.lit(1))).cast("int") + 1
-    examples = examples.select("label", draw.alias("draw"), F.substring("text", start, length).alias("passage"))
+    passage = F.make_valid_utf8(F.substring("text", start, length))
+    examples = examples.where("label IS NOT NULL").select("label", draw.alias("draw"), passage.alias("passage"))
     passages: dict[str, list[bytes]] = {}
     for row in balanced_sample(examples, settings.max_examples).collect():
-        passages.setdefault(row.label, []).append(row.passage.lower().encode())
+        if _LETTER.search(row.passage):
+            passages.setdefault(row.label, []).append(row.passage.lower().encode())
 
     languages, random = tuple(sorted(passages)), np.random.default_rng(settings.seed)
     network = gru.random_network(len(languages), settings.units, random)
