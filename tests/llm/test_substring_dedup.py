@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import prose
 from tests.llm.sql import sql_rows
 from tests.support import assert_same_rows
-from wearlens.llm import queries, substring_dedup
+from wearlens.llm import queries
 from wearlens.llm.substring_dedup import remove_repeated_passages
 
 
@@ -36,14 +36,13 @@ def test_the_query_matches_its_sql(spark, request, folder):
 
 
 @pytest.mark.parametrize(("width", "first_level"), [(1, 8), (11, 1), (16, 8)])
-def test_texts_in_which_halves_repeat_far_more_often_than_windows(documents_of, monkeypatch, width, first_level):
-    monkeypatch.setattr(substring_dedup, "_KEYS_AT_ONCE", 1)
+def test_texts_in_which_halves_repeat_far_more_often_than_windows(documents_of, width, first_level):
     rng = random.Random(width)
     rows = [(n, " ".join(rng.choices(["x", "y", f"z{n}"], [20, 20, 1], k=rng.randrange(60)))) for n in range(80)]
     documents = documents_of(rows)
     documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     try:
-        found = sorted(found_result(remove_repeated_passages(documents, width, first_level, shard_bytes=500)))
+        found = sorted(found_result(remove_repeated_passages(documents, width, first_level, shard_bytes=100)))
     finally:
         documents.sparkSession.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found == list(plain_result(rows, width))

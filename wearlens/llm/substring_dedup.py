@@ -4,12 +4,13 @@ A window of words can only be repeated if both its halves are. So the first leve
 each later level only those of twice the length whose halves both turned out to be repeated, until the length asked
 for is reached or no candidate is left. The halves of an odd length share a word.
 
-The documents are dealt into shards of a few megabytes, once; Spark reuses that shuffle at every level. A shard
-sends the key of each of its distinct candidate windows to a bucket, and the bucket answers with the places of the
-keys that some other shard has sent too. Keys travel in packed arrays, at a few bytes each, and a passage that is
-all over the corpus costs one key per shard.
+The documents are dealt into shards, once; Spark reuses that shuffle at every level. A shard sends the key of each
+of its distinct candidate windows to a bucket, and the bucket answers with the places of the keys that some other
+shard has sent too. Keys travel in packed arrays, at a few bytes each, and a passage that is all over the corpus
+costs one key per shard.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import compress
@@ -25,14 +26,12 @@ from wearlens.llm.frames import shuffle_partitions, use_small_batches, utf8
 from wearlens.llm.hashing import GOLDEN, scramble
 from wearlens.runtime import small_frame
 
-SHARD_BYTES = 3 << 20
-BUCKET_BYTES = 9 << 20
-"""A bucket receives the windows of about this much text."""
+MIN_SHARD_BYTES = 3 << 20
+SHARDS_PER_BUCKET = 3
 
 _QUESTIONS = "bucket long, shard long, first_place long, keys binary"
 _ANSWERS = "shard long, length int, places binary"
 _RESULT = "n_words long, n_removed long, kept_text binary, removed_spans array<struct<start: long, end: long>>"
-_KEYS_AT_ONCE = 1 << 21
 
 
 def _doubling_lengths(window_words: int) -> list[int]:
@@ -43,6 +42,14 @@ def _doubling_lengths(window_words: int) -> list[int]:
     return lengths[::-1]
 
 
+def _shard_bytes(corpus_bytes: int) -> int:
+    """Shards grow with the root of the corpus, so that each still has some sixteen keys to pack for every bucket.
+
+    That is 3 MB of text up to a quarter of a terabyte and 60 MB at 100 TB. A task needs about twenty times as much.
+    """
+    return max(6 * math.isqrt(corpus_bytes), MIN_SHARD_BYTES)
+
+
 def _key_type(length: int, window_words: int) -> type:
     """A short key that matches by chance only costs the next level a candidate, but the last level decides."""
     return np.uint64 if length == window_words else np.uint32
@@ -123,7 +130,7 @@ class _Candidates:
 
 
 def _survivors(
-    texts: list[bytes], answers: pa.Table, levels: list[int], window_words: int, buckets: int
+    window_words: int, buckets: int, levels: list[int], texts: list[bytes], answers: pa.Table
 ) -> _Candidates:
     """Take a shard through the levels that have been answered."""
     candidates = _Candidates(texts, window_words, buckets)
@@ -144,8 +151,8 @@ def _ask(replay: partial, length: int, shard: pa.Table, answers: pa.Table) -> pa
     return pa.table({"bucket": buckets[firsts], "shard": shards, "first_place": firsts, "keys": _packed(keys, firsts)})
 
 
-def _received(batches: Iterator[pa.RecordBatch], key_type: type) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
-    """Bounded portions of a bucket's keys, each key with its sender: the shard and the place there, as one number."""
+def _received(batches: Iterator[pa.RecordBatch], key_type: type, limit: int) -> Iterator[list[tuple]]:
+    """A bucket's keys in portions, each key with its sender: the shard and the place there, as one number."""
     portion, size = [], 0
     for batch in batches:
         keys = _unpacked(batch["keys"], key_type)
@@ -153,17 +160,17 @@ def _received(batches: Iterator[pa.RecordBatch], key_type: type) -> Iterator[lis
         first_senders = batch["shard"].to_numpy() << 32 | batch["first_place"].to_numpy()
         portion.append((keys, np.arange(len(keys)) + np.repeat(first_senders + counts - np.cumsum(counts), counts)))
         size += len(keys)
-        if size >= _KEYS_AT_ONCE:
+        if size >= limit:
             yield portion
             portion, size = [], 0
     if portion:
         yield portion
 
 
-def _answer(length: int, key_type: type, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(length: int, portions: Iterator[list[tuple]]) -> Iterator[pa.RecordBatch]:
     """Tell each shard which of its keys came from another shard as well. One sender of each key is remembered."""
     remembered = []
-    for portion in _received(batches, key_type):
+    for portion in portions:
         keys, senders = map(np.concatenate, zip(*remembered, *portion))
         order = np.argsort(keys)
         keys, senders = keys[order], senders[order]
@@ -211,9 +218,9 @@ def _with_answers(shards: DataFrame, answers: DataFrame, work: partial, schema:
     return paired.applyInArrow(lambda shard, its_answers: work(shard, its_answers), schema)
 
 
-def _answers_to(questions: DataFrame, length: int, window_words: int) -> DataFrame:
+def _answers_to(questions: DataFrame, length: int, key_type: type, keys_at_once: int) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _answer(length, _key_type(length, window_words), batches)
+        yield from _answer(length, _received(batches, key_type, keys_at_once))
 
     # With a shuffle of their own, the answers of a level are worked out once for all later levels.
     return questions.groupBy("bucket").applyInArrow(answer, _ANSWERS).repartition("shard")
@@ -225,15 +232,15 @@ def remove_repeated_passages(
     first_level_words: int = 8,
     text: str = "text",
     doc_id: str = "doc_id",
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every word under a window whose words also stand, in that order, anywhere else in the corpus.
 
     Gives one row per document: its id, ``n_words``, ``n_removed``, the ``kept_text`` with one space between words,
     and the ``removed_spans`` in words from 0, ends excluded. All occurrences go, those within one document too.
-    Windows are compared by 64 bits of hash within a bucket of bounded size, so about one in 10^13 is removed
-    wrongly at any size of corpus, and no repeat is missed. Windows under ``first_level_words`` are doubled without
-    being looked up, as most of them are repeated; that changes the cost and not the result.
+    Windows are compared by 64 bits of hash within a bucket that another hash picks. So no repeat is missed, and
+    even at 100 TB only about one window in 10^12 is removed wrongly. Windows under ``first_level_words`` are doubled
+    without being looked up, as most of them are repeated. That and ``shard_bytes`` change the cost, not the result.
 
     Null and empty texts have no words, and a text shorter than a window loses none. A repeated row is a copy like
     any other. Ids are only passed through, so they may be null or repeated; other columns are ignored. No rows
@@ -245,16 +252,17 @@ def remove_repeated_passages(
     use_small_batches(spark)
     texts = documents.select(F.col(doc_id).alias("id"), utf8(text).alias("text"))
     corpus_bytes = texts.agg(F.sum(F.length("text") + 50)).first()[0] or 0
-    at_least = shuffle_partitions(spark)
-    buckets, shard_count = (max(corpus_bytes // size, at_least) for size in (BUCKET_BYTES, shard_bytes))
+    shard_bytes, at_least = shard_bytes or _shard_bytes(corpus_bytes), shuffle_partitions(spark)
+    shard_count = max(corpus_bytes // shard_bytes, at_least)
+    buckets = max(shard_count // SHARDS_PER_BUCKET, at_least)
     shards = texts.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shard_count))).repartition("shard")
 
     levels = [length for length in _doubling_lengths(window_words) if length >= min(first_level_words, window_words)]
-    replay = partial(_survivors, window_words=window_words, buckets=buckets)
+    replay = partial(_survivors, window_words, buckets)
     answers = small_frame(spark, [], _ANSWERS)
     for done, length in enumerate(levels):
-        ask = partial(_ask, partial(replay, levels=levels[:done]), length)
-        answers = answers.union(_answers_to(_with_answers(shards, answers, ask, _QUESTIONS), length, window_words))
-    cut = partial(_cut, partial(replay, levels=levels), window_words)
+        questions = _with_answers(shards, answers, partial(_ask, partial(replay, levels[:done]), length), _QUESTIONS)
+        answers = answers.union(_answers_to(questions, length, _key_type(length, window_words), shard_bytes // 2))
+    cut = partial(_cut, partial(replay, levels), window_words)
     result = _with_answers(shards, answers, cut, f"id {texts.schema['id'].dataType.simpleString()}, {_RESULT}")
     return result.withColumn("kept_text", F.col("kept_text").cast("string")).withColumnRenamed("id", doc_id)
