@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wearlens.llm.frames import annotate, records
@@ -121,7 +121,17 @@ def _usable(frame: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     rows = frame.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).alias("vector"))
     finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
     rows = rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
-    return materialize(rows.groupBy("id").agg(F.max("vector").alias("vector")))
+    return rows.groupBy("id").agg(F.max("vector").alias("vector"))
+
+
+def _contenders(rows: DataFrame, count: int) -> DataFrame:
+    """Equal vectors tie for every query, so only their ``count + 1`` smallest ids can be in any answer.
+
+    Spark folds the other copies in the tasks that read them, and a vector that fills a third of the table costs no
+    more than one with a few copies.
+    """
+    turn = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return rows.withColumn("turn", turn).where(F.col("turn") <= count + 1).drop("turn")
 
 
 def _sample(rows: DataFrame, limit: int, seed: int) -> pa.Table:
@@ -254,7 +264,8 @@ def nearest_neighbours(
     different vectors with one id the greatest counts. Short vectors are padded with zeros. Other columns are ignored,
     and without vectors or without queries there are no rows.
     """
-    rows, asking = _usable(vectors, vec_id, embedding), _usable(queries, vec_id, embedding)
+    rows = materialize(_contenders(_usable(vectors, vec_id, embedding), count))
+    asking = materialize(_usable(queries, vec_id, embedding))
     widths = [side.agg(F.max(F.size("vector"))).first()[0] for side in (rows, asking)]
     if None in widths:
         found = _ranked(vectors.sparkSession.createDataFrame([], _MATCHES), count)
