@@ -9,7 +9,8 @@ from tests.llm.corpus import odd_documents, prose, with_word_changed
 from tests.support import assert_same_rows, rows_of
 from wearlens.llm import queries, simhash
 from wearlens.llm.components import connected_components
-from wearlens.runtime import small_frame
+from wearlens.llm.frames import row_identity, select_rows
+from wearlens.runtime import materialize, small_frame
 
 
 def plain_fingerprint(text):
@@ -75,5 +76,11 @@ def test_one_row_of_each_group_stays_with_its_own_columns(cluttered):
     assert_same_rows(kept, rows_of(cluttered([(4, text), (4, other), (None, None)])))
 
 
+def test_rows_are_shuffled_once_to_meet_their_verdicts(documents_of, capsys):
+    documents, identity = documents_of([(1, "a"), (2, "b")]), row_identity("doc_id", "text")
+    select_rows(documents, identity, materialize(documents.select(identity.alias("kept"))).hint("merge")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_no_documents(documents_of):
     assert simhash.near_duplicate_groups(documents_of([])).collect() == []

@@ -106,7 +106,9 @@ def select_rows(rows: DataFrame, identity: Column, chosen: DataFrame) -> DataFra
     """One row for each identity in the only column of ``chosen``. Repeated rows are thinned before the shuffle."""
     key, turn = spare_name(rows, "identity"), spare_name(rows, "turn")
     alike = Window.partitionBy(key).orderBy(key)
-    numbered = rows.withColumn(key, identity).withColumn(turn, F.row_number().over(alike))
+    # Left to the join, even a cast that only allows nulls would make it shuffle the rows a second time.
+    keyed = rows.withColumn(key, identity.cast(chosen.schema[0].dataType))
+    numbered = keyed.withColumn(turn, F.row_number().over(alike))
     return numbered.where(F.col(turn) == 1).join(chosen.toDF(key), key, "left_semi").drop(key, turn)
 
 
