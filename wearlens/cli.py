@@ -27,6 +27,7 @@ _JOB_OPTIONS = {
     "baseline_end": "--baseline-end",
     "as_of": "--as-of",
     "model_dir": "--model",
+    "features_dir": "--features",
     "max_train_rows": "--max-train-rows",
 }
 
@@ -59,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--baseline-end", type=date.fromisoformat, help="first day after the drift baseline")
     job.add_argument("--as-of", type=date.fromisoformat, help="day on which retraining is checked")
     job.add_argument("--model", dest="model_dir", help="score with the forest that a run saved in this folder")
+    job.add_argument("--features", dest="features_dir", help="start from the features prepared in this folder")
     job.set_defaults(action=_run_job)
     for command in (run, job):
         command.add_argument("--max-train-rows", type=int, help="fit each forest on a seeded draw of so many rows")

@@ -20,6 +20,8 @@ from wearlens.sources.tables import each_once
 
 log = logging.getLogger(__name__)
 
+_TABLE_COLUMNS = ("reading_id", "machine_type", *FEATURES, LABEL)
+
 
 @dataclass(frozen=True)
 class FeatureProfile:
@@ -107,6 +109,12 @@ class FeatureSet:
     def filled(self) -> DataFrame:
         return fill_features(self.unfilled, self.fill_values)
 
+    @property
+    def table(self) -> DataFrame:
+        """The filled features as they are stored. Each column carries its ``fill_value`` as metadata."""
+        notes = {name: {"fill_value": value} for name, value in self.fill_values.items()}
+        return self.filled.select(*(F.col(name).alias(name, metadata=notes.get(name)) for name in _TABLE_COLUMNS))
+
     @property
     def labelled(self) -> DataFrame:
         return self.filled.where(is_labelled())
@@ -124,3 +132,17 @@ class FeatureSet:
     @property
     def test(self) -> DataFrame:
         return self.split.where("split_name = 'test'")
+
+
+class StoredFeatures(FeatureSet):
+    """A stored ``FeatureSet.table``, which needs neither the shuffle nor the passes for the medians again.
+
+    It has the same split and fill values as the readings that it came from, but no longer shows their gaps.
+    """
+
+    def __init__(self, table: DataFrame):
+        require_columns(table, _TABLE_COLUMNS)
+        fill_values = {name: table.schema[name].metadata.get("fill_value") for name in FEATURES}
+        if None in fill_values.values():
+            raise InputError("The feature table does not record its fill values; prepare it again")
+        self.spark, self._given_fill_values, self.unfilled = table.sparkSession, fill_values, table

@@ -4,9 +4,11 @@ from pyspark.sql import SparkSession
 
 from wearlens.models.forest import Forest, load_forest
 from wearlens.models.registry import ModelFolder, SavedModel
-from wearlens.operators.features import FeatureSet
+from wearlens.operators.features import FeatureSet, StoredFeatures
 from wearlens.runtime import together
+from wearlens.sources.outputs import read_output
 from wearlens.sources.tables import read_table
+from wearlens.stages import FEATURE_TABLE
 
 
 def feature_set(spark: SparkSession, data_dir: str, *carry: str) -> FeatureSet:
@@ -14,6 +16,13 @@ def feature_set(spark: SparkSession, data_dir: str, *carry: str) -> FeatureSet:
     return FeatureSet(read_table(spark, data_dir, "sensor_readings"), carry)
 
 
+def prepared_features(spark: SparkSession, data_dir: str, features_dir: str | None) -> FeatureSet:
+    """The features that ``prepare_features`` or a whole run left in ``features_dir``, or else those of the readings."""
+    if features_dir:
+        return StoredFeatures(read_output(spark, f"{features_dir}/{FEATURE_TABLE}"))
+    return feature_set(spark, data_dir)
+
+
 def current_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> SavedModel:
     """The model that a job saved in ``model_dir``, or else the current forest of the table ``forest_trees``."""
     if model_dir:
@@ -32,3 +41,11 @@ def features_and_forest(
         spark, lambda: feature_set(spark, data_dir, *carry), lambda: current_model(spark, data_dir)
     )
     return features, model.forest
+
+
+def prepared_inputs(spark: SparkSession, data_dir: str, features_dir: str | None) -> tuple[FeatureSet, Forest]:
+    """``prepared_features`` and the current forest."""
+    features, model = together(
+        spark, lambda: prepared_features(spark, data_dir, features_dir), lambda: current_model(spark, data_dir)
+    )
+    return features, model.forest

@@ -10,7 +10,7 @@ from wearlens.models import shapley, surrogate
 from wearlens.models.scoring import score
 from wearlens.operators.features import fill_features
 from wearlens.operators.oversight import action_group
-from wearlens.plans.inputs import feature_set, features_and_forest
+from wearlens.plans.inputs import features_and_forest, prepared_features, prepared_inputs
 from wearlens.runtime import spread
 from wearlens.sources.run_folder import RunFolder
 from wearlens.sources.tables import read_table
@@ -19,48 +19,54 @@ REASONS_PER_ALERT = 5
 MAX_IMPORTANCE_ERROR = 0.01
 
 
-def shap_case_explanations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shap_case_explanations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, features_dir: str | None = None
+) -> DataFrame:
     """Explain the first failing and the first healthy test reading by exact Shapley contributions.
 
     ``base_value`` plus a case's ten contributions is the forest's probability of the case's own class.
     Writes the cases to ``shap_meta.json``.
     """
-    return stages.explain_cases_by_shapley(*features_and_forest(spark, data_dir), RunFolder(spark, output_dir))
+    features, forest = prepared_inputs(spark, data_dir, features_dir)
+    return stages.explain_cases_by_shapley(features, forest, RunFolder(spark, output_dir))
 
 
-def shap_global_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shap_global_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, features_dir: str | None = None
+) -> DataFrame:
     """Rank the features by mean absolute Shapley value on the explanation sample.
 
     Writes the importances, which sum to 1, to ``shap_meta.json``.
     """
-    return stages.rank_features_by_shapley(*features_and_forest(spark, data_dir), RunFolder(spark, output_dir))
+    features, forest = prepared_inputs(spark, data_dir, features_dir)
+    return stages.rank_features_by_shapley(features, forest, RunFolder(spark, output_dir))
 
 
-def shap_values_all_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_values_all_readings(spark: SparkSession, data_dir: str, *, features_dir: str | None = None) -> DataFrame:
     """Explain every reading's score by exact Shapley contributions; positive ones push towards failure."""
-    features, forest = features_and_forest(spark, data_dir)
+    features, forest = prepared_inputs(spark, data_dir, features_dir)
     contributions = shapley.shap_values(spread(features.filled), forest, ["reading_id"])
     return contributions.withColumn("base_value", F.lit(forest.base_value))
 
 
-def shap_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_feature_statistics(spark: SparkSession, data_dir: str, *, features_dir: str | None = None) -> DataFrame:
     """Summarize size, direction and spread of each feature's Shapley values, by machine type and in 'all'."""
-    features, forest = features_and_forest(spark, data_dir)
+    features, forest = prepared_inputs(spark, data_dir, features_dir)
     contributions = shapley.shap_values(spread(features.filled), forest, ["machine_type"])
     return shapley.summarize(contributions.select("*", type_group_and_all()), ["type_group"])
 
 
-def approx_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_shap_importance(spark: SparkSession, data_dir: str, *, features_dir: str | None = None) -> DataFrame:
     """Estimate the Shapley importances over all readings to within 0.01, by explaining only a sample."""
-    features, forest = features_and_forest(spark, data_dir)
-    readings = features.profile.readings
+    features, forest = prepared_inputs(spark, data_dir, features_dir)
+    readings = features.unfilled.count()
     estimate = shapley.estimate_importance(features.filled, forest, readings, MAX_IMPORTANCE_ERROR)
     return estimate.select("feature", "importance", "rank_no", "readings_explained")
 
 
-def shap_summary_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_summary_points(spark: SparkSession, data_dir: str, *, features_dir: str | None = None) -> DataFrame:
     """Give the points of the summary plot: each sampled contribution, with its feature value scaled to 0..1."""
-    features, forest = features_and_forest(spark, data_dir)
+    features, forest = prepared_inputs(spark, data_dir, features_dir)
     points = shapley.shap_values(stages.explanation_sample(features), forest, ["reading_id"])
     # The sample gives a thousand points at most, so plain windows do.
     same_feature = Window.partitionBy("feature")
@@ -100,23 +106,26 @@ def alert_reasons(spark: SparkSession, data_dir: str, *, model_dir: str | None =
     )
 
 
-def lime_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def lime_feature_bins(spark: SparkSession, data_dir: str, *, features_dir: str | None = None) -> DataFrame:
     """Cut each feature into quartile bins on the train readings, with the statistics that surrogates draw from."""
-    return surrogate.feature_bins(feature_set(spark, data_dir).train)
+    return surrogate.feature_bins(prepared_features(spark, data_dir, features_dir).train)
 
 
-def lime_case_explanations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lime_case_explanations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, features_dir: str | None = None
+) -> DataFrame:
     """Explain the first failing and the first healthy test reading with a local linear surrogate.
 
     ``importance`` is how much lying in the reading's bin of a feature adds to the failure probability.
     Writes ``lime_meta.json``.
     """
-    return stages.explain_cases_by_surrogate(*features_and_forest(spark, data_dir), RunFolder(spark, output_dir))
+    features, forest = prepared_inputs(spark, data_dir, features_dir)
+    return stages.explain_cases_by_surrogate(features, forest, RunFolder(spark, output_dir))
 
 
-def lime_overridden_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def lime_overridden_readings(spark: SparkSession, data_dir: str, *, features_dir: str | None = None) -> DataFrame:
     """Explain, with a local linear surrogate, every reading whose prediction a person overrode."""
-    features, forest = features_and_forest(spark, data_dir)
+    features, forest = prepared_inputs(spark, data_dir, features_dir)
     overrides = read_table(spark, data_dir, "oversight_log").where(action_group() == "OVERRIDE")
     overridden = features.filled.join(overrides.select("reading_id").distinct(), "reading_id")
     bins = surrogate.feature_bins(features.train).collect()

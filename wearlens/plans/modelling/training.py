@@ -15,7 +15,7 @@ from wearlens.models.forest import load_forest
 from wearlens.models.scoring import failure_probability
 from wearlens.models.training import STANDARD_FOREST, ForestSettings, fit_forest
 from wearlens.operators.weights import class_sizes, failure_boost
-from wearlens.plans.inputs import feature_set
+from wearlens.plans.inputs import feature_set, prepared_features
 from wearlens.runtime import concurrently, materialize, output_folder
 from wearlens.sources.outputs import save_table
 from wearlens.sources.run_folder import RunFolder
@@ -27,22 +27,32 @@ MODE_FOREST = ForestSettings(tree_count=20, max_depth=6)
 
 
 def train_failure_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ForestSettings = STANDARD_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: ForestSettings = STANDARD_FOREST,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Train, evaluate and save the class-balanced random forest that predicts machine failure.
 
     Writes ``rf_model`` (keeping the previous one as a backup), ``model_metrics.json`` and the top of the
     first tree as ``model_decision_tree.dot``. Fails under 10 train rows.
     """
-    model = stages.train(feature_set(spark, data_dir), RunFolder(spark, output_dir), settings)
+    model = stages.train(prepared_features(spark, data_dir, features_dir), RunFolder(spark, output_dir), settings)
     return model.scored_test.drop("machine_type")
 
 
 def train_type_weighted_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ForestSettings = STANDARD_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: ForestSettings = STANDARD_FOREST,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Train and save the failure forest with extra weight on type H and M failures, to miss fewer of them."""
-    features = feature_set(spark, data_dir)
+    features = prepared_features(spark, data_dir, features_dir)
     segments = features.train.selectExpr(
         f"count_if(machine_type = 'H' AND {LABEL} = 1)",
         f"count_if(machine_type = 'H' AND {LABEL} = 0)",
@@ -53,14 +63,20 @@ def train_type_weighted_forest(
 
 
 def train_interaction_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ForestSettings = STANDARD_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: ForestSettings = STANDARD_FOREST,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Train and save the failure forest with the six optional type H features.
 
     The false negative rates by type in ``model_metrics.json`` tell whether they close the gap between types.
     """
     settings = replace(settings, features=(*FEATURES, *TYPE_H_FEATURES))
-    return stages.train(feature_set(spark, data_dir), RunFolder(spark, output_dir), settings).scored_test
+    features = prepared_features(spark, data_dir, features_dir)
+    return stages.train(features, RunFolder(spark, output_dir), settings).scored_test
 
 
 def train_failure_mode_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from wearlens.operators import drift
 from wearlens.operators.evaluation import valid_predictions
 from wearlens.operators.features import unfilled_features
 from wearlens.operators.quantiles import sketch_quantiles
-from wearlens.plans.inputs import feature_set
+from wearlens.plans.inputs import prepared_features
 from wearlens.runtime import checkpoint, materialize
 from wearlens.sources.run_folder import RunFolder
 from wearlens.sources.tables import each_once, read_table
@@ -25,12 +25,14 @@ def _sided_readings(spark: SparkSession, data_dir: str, baseline_end: date) -> D
     return readings.withColumn("is_recent", F.expr(f"date(ts) >= DATE '{baseline_end}'"))
 
 
-def drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def drift_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, features_dir: str | None = None
+) -> DataFrame:
     """Test each filled feature for a difference between train and test readings; write ``drift_report.csv``.
 
     The machine type is text and cannot be tested, which its row says in ``note``.
     """
-    split = feature_set(spark, data_dir).split
+    split = prepared_features(spark, data_dir, features_dir).split
     return stages.compare_train_and_test(split, RunFolder(spark, output_dir), (*FEATURES, "machine_type"))
 
 

@@ -17,7 +17,7 @@ def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Temperature difference, power, strain and overstrain risk are derived first. Only then are gaps filled,
     with each feature's exact median or the most frequent type. Fails on missing or empty input and on
-    missing columns.
+    missing columns. Jobs that take a ``features_dir`` can start from the output folder instead of the readings.
     """
     readings = read_table(spark, data_dir, "sensor_readings")
     return stages.prepare(stages.checked_features(readings), RunFolder(spark, output_dir))

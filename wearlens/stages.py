@@ -72,8 +72,7 @@ def checked_features(readings: DataFrame) -> FeatureSet:
 
 def prepare(features: FeatureSet, run: RunFolder) -> DataFrame:
     """Write the table of filled features."""
-    table = features.filled.select("reading_id", "machine_type", *FEATURES, LABEL)
-    return save_table(table, run.path(FEATURE_TABLE))
+    return save_table(features.table, run.path(FEATURE_TABLE))
 
 
 def train(
