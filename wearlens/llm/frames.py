@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearlens.errors import InputError
-from wearlens.runtime import small_frame
+from wearlens.runtime import materialize, small_frame
 
 # A word is a run of anything but ASCII white space. ``bytes.split`` cuts at the same six characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -16,6 +16,7 @@ BATCH_BYTES = 4 << 20
 MAX_CLASSES = 1_000
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SALTS_PER_PARTITION = 4
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -28,6 +29,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_small(table: DataFrame, bytes_per_task: int = 1 << 20) -> DataFrame:
+    """The same rows, stored in a file for each core if they came in fewer and would fit into one Parquet row group.
+
+    A row group is read by one task, however costly its rows are. Any larger table is left as it lies.
+    """
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(size // bytes_per_task, table.sparkSession.sparkContext.defaultParallelism)
+    if size > _ROW_GROUP_BYTES or tasks <= len(table.inputFiles()):
+        return table
+    return materialize(table.repartition(tasks))
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

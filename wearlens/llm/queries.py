@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wearlens.errors import InputError
 from wearlens.llm.bpe import encode_and_decode
 from wearlens.llm.exact_dedup import mark_exact_duplicates
-from wearlens.llm.frames import utf8
+from wearlens.llm.frames import spread_small, utf8
 from wearlens.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from wearlens.llm.mixing import Source, mix_sources
 from wearlens.llm.neighbours import nearest_neighbours
@@ -50,6 +50,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``, laid out for operators that spend far longer on a text than it takes to read it."""
+    return spread_small(read_table(spark, data_dir, "documents"))
+
+
 def rotating_weights(sources: list[Source]) -> dict[Source, float]:
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
 
@@ -65,7 +70,7 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id that chains of close fingerprints lead to."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    groups = near_duplicate_groups(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -77,7 +82,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for the model's context."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    counted = count_tokens(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
     n_bytes, over_limit = F.length(utf8("text")).cast("long"), F.col("n_tokens") > TOKEN_LIMIT
     return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", over_limit.alias("over_limit"))
 
@@ -111,20 +116,20 @@ def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document to byte-level BPE ids and decode them again, giving a digest of both."""
-    digested = token_digests(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    digested = token_digests(read_documents(spark, data_dir), tokenizer_dir)
     return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language and its probability, and whether the model was kept from learning on it."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     identified = identify_languages(documents.select("doc_id", "text"), learn_languages(documents))
     return identified.select("doc_id", _in_fold(2, 4).alias("held_out"), "lang_pred", F.expr("lang_score AS score"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic and its offending spans. A fifth of the labels is held out."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     model = fit_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~_in_fold(0, 5)))
     scored = score_toxicity(documents, model).withColumn("held_out", _in_fold(0, 5))
     return scored.selectExpr(
