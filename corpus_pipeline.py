@@ -13,7 +13,6 @@ from wearlens.llm.language_id import keep_identified
 from wearlens.llm.mixing import draw_mix
 from wearlens.llm.simhash import drop_near_duplicates
 from wearlens.runtime import output_folder
-from wearlens.sources.tables import read_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the table ``documents`` through all stages, leaving each one's table in a new folder named after it."""
-    folder, docs = output_folder(spark, output_dir), read_table(spark, data_dir, "documents")
+    folder, docs = output_folder(spark, output_dir), queries.read_documents(spark, data_dir)
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
