@@ -1,13 +1,14 @@
 """SimHash groups and connected components, against comparing all pairs."""
 
 import random
+import re
 
 import pytest
 import xxhash
 
 from tests.llm.corpus import odd_documents, prose, with_word_changed
 from tests.support import assert_same_rows, rows_of
-from wearlens.llm import queries, simhash
+from wearlens.llm import components, queries, simhash
 from wearlens.llm.components import connected_components
 from wearlens.llm.frames import row_identity, select_rows
 from wearlens.runtime import materialize, small_frame
@@ -84,3 +85,27 @@ def test_rows_are_shuffled_once_to_meet_their_verdicts(documents_of, capsys):
 
 def test_no_documents(documents_of):
     assert simhash.near_duplicate_groups(documents_of([])).collect() == []
+
+
+@pytest.fixture
+def broadcast_keys(monkeypatch, capsys):
+    """Runs an operator, and gives the keys of all joins that broadcast a side, also in the steps that it stores."""
+
+    def explain_then_materialize(frame):
+        frame.collect()
+        frame.explain()
+        return materialize(frame)
+
+    def run(operator, documents):
+        explain_then_materialize(operator(documents))
+        joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", capsys.readouterr().out)
+        return {tuple(re.findall(r"(\w+)#", keys)) for keys in joins}
+
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "materialize", explain_then_materialize)
+    return run
+
+
+def test_signatures_and_verdicts_are_never_broadcast(documents_of, broadcast_keys):
+    documents = materialize(documents_of([(n, prose(n, 30)) for n in range(20)]))
+    assert not broadcast_keys(simhash.drop_near_duplicates, documents) & {("wildcard", "rest"), ("_identity",)}

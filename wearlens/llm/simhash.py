@@ -123,12 +123,14 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, block_size
     may_link = F.expr(
         f"size(a.members) + size(b.members) > 2 OR bit_count(a.members[0] ^ b.members[0]) BETWEEN 1 AND {max_distance}"
     )
+    # Spark sizes the signatures as if they were the blocks, a dozen times fewer, and would broadcast them all.
+    partners = _variants(blocks, 1).hint("merge")
     # Which links are chosen depends on the order of a task's rows. Had they to pass a shuffle, a task that is run
     # again could mix two choices; written by the task itself, they count all together or not at all.
     return materialize(
         _variants(blocks, 0)
         .alias("a")
-        .join(_variants(blocks, 1).alias("b"), same_signature & once & may_link)
+        .join(partners.alias("b"), same_signature & once & may_link)
         .repartition("a.wildcard", "a.rest", "a.block", "b.block")
         .selectExpr("a.members AS ones", "b.members AS others")
         .mapInArrow(partial(_spanning_links, max_distance), "one long, other long")
