@@ -109,3 +109,9 @@ def broadcast_keys(monkeypatch, capsys):
 def test_signatures_and_verdicts_are_never_broadcast(documents_of, broadcast_keys):
     documents = materialize(documents_of([(n, prose(n, 30)) for n in range(20)]))
     assert not broadcast_keys(simhash.drop_near_duplicates, documents) & {("wildcard", "rest"), ("_identity",)}
+
+
+def test_only_crowded_segments_and_large_groups_are_broadcast(documents_of, broadcast_keys):
+    text = prose(1, 300)
+    documents = materialize(documents_of([(n, with_word_changed(text, n)) for n in range(20)]))
+    assert broadcast_keys(simhash.near_duplicate_groups, documents) <= {("low", "high", "value"), ("facts_key",)}

@@ -51,5 +51,5 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     local = materialize(local.select("node", "local_root", eldest.alias("parent")).distinct())
     rivals = local.where("local_root != parent").selectExpr("local_root AS one", "parent AS other").distinct()
     merged = connected_components(materialize(rivals), links_per_task).withColumnRenamed("node", "parent")
-    members = local.where("local_root = parent").join(merged, "parent", "left")
+    members = local.where("local_root = parent").join(merged.hint("merge"), "parent", "left")
     return materialize(members.select("node", F.coalesce("root", "parent").alias("root")))

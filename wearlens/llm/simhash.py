@@ -141,7 +141,7 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 4, block_size: int =
     """Add to stored rows of ``id`` and ``fingerprint`` the ``component_id``: the smallest id that links lead to."""
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("members")))
     roots = connected_components(link_fingerprints(distinct, max_distance, block_size))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     components = rooted.groupBy(F.col("root").alias("key")).agg(
         F.count("*").alias("members"), F.struct(F.min("id").alias("component_id")).alias("facts")
