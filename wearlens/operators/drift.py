@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from wearlens.domain import DRIFT_SIGNIFICANCE
 from wearlens.functions.kolmogorov import limiting_p_value, small_sample_p_value
 from wearlens.functions.long_form import feature_values, name_features
-from wearlens.operators.ordered import running_sums
+from wearlens.operators.ordered import running_sums, slice_groups
 from wearlens.operators.quantiles import sketch_quantiles
 
 # So many periods share one ordered pass; longer histories are cut into several panels.
 PERIODS_PER_PANEL = 12
 
+# A task folds about so many values at most, where the groups grow in number with the readings.
+VALUES_PER_TASK = 1_000_000
+
 
 def value_counts(frame: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The ``count`` of every non-null ``value`` of every ``feature`` in each group."""
@@ -37,6 +40,18 @@ def moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.join(F.broadcast(means), group).groupBy(*group, "mean").agg(std)
 
 
+def _values_to_fold(frame: DataFrame, keys: Sequence[str], keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """``feature_values`` with the ``keys`` and the ``keep`` expressions.
+
+    Every group has distinct values of its own, so their number has no bound. Grouped rows are therefore cut into
+    slices first, each of which is folded where it lies.
+    """
+    if not keys:
+        return feature_values(frame, keep, features)
+    rows = slice_groups(frame.selectExpr(*features, *keys, *keep), keys, VALUES_PER_TASK // len(features))
+    return feature_values(rows, rows.columns[len(features) :], features)
+
+
 def _compare_samples(counts: DataFrame, keys: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
     """Distances between numbered samples, given rows of ``keys``, ``sample``, ``value`` and ``count``.
 
@@ -44,10 +59,12 @@ def _compare_samples(counts: DataFrame, keys: Sequence[str], pairs: Sequence[tup
     ``baseline_count``, ``recent_count`` and ``ks_statistic``.
     """
     samples = sorted({number for pair in pairs for number in pair})
-    side_by_side = counts.groupBy(*keys, "value").agg(
+    own_slice = ["_slice"] if "_slice" in counts.columns else []
+    side_by_side = counts.groupBy(*own_slice, *keys, "value").agg(
         *(F.expr(f"sum(if(sample = {number}, count, 0)) AS n{number}") for number in samples)
     )
-    distributions = running_sums(side_by_side, keys, ["value"], [f"n{n}" for n in samples]).selectExpr(
+    running = running_sums(side_by_side.drop("_slice"), keys, ["value"], [f"n{n}" for n in samples], with_ties=True)
+    distributions = running.selectExpr(
         *keys,
         *(f"n{n}_total" for n in samples),
         *(f"n{n}_running / greatest(n{n}_total, 1) AS share{n}" for n in samples),
@@ -81,7 +98,7 @@ def drift_between_sides(
     One row per group and feature with values on both sides: ``baseline_count``, ``recent_count``,
     ``ks_statistic``, ``p_value`` and ``drift_detected``.
     """
-    values = feature_values(frame, [*keys, f"int({is_recent}) AS sample", "1 AS count"], features)
+    values = _values_to_fold(frame, keys, [f"int({is_recent}) AS sample", "1 AS count"], features)
     distances = name_features(_compare_samples(values, [*keys, "feature_no"], [(0, 1)]), features)
     if exact_when_small:
         # The rows are short but costly, so Spark's sizing by bytes would leave them to very few tasks.

@@ -16,6 +16,8 @@ from wearlens.domain import SEED
 from wearlens.runtime import materialize
 
 _MIN_ROWS_PER_SLICE = 100_000
+_MAX_ROWS_PER_SLICE = 1_000_000
+_MAX_SLICES = 10_000
 _SAMPLES_PER_SLICE = 25
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -27,14 +29,16 @@ class _Slices(NamedTuple):
     one_per_task: DataFrame
 
 
-def _sliced(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Slices:
+def _sliced(frame: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int | None = None) -> _Slices:
     """The borders come from a sample and become a constant of the plan, in which each row finds its slice by bisection.
 
-    There is one border per shuffle partition at most. Any borders give right results; good ones give even slices.
+    Slices outnumber the shuffle partitions only to keep them to about ``max_rows``, and then up to ``_MAX_SLICES``.
+    Any borders give right results; good ones give even slices.
     """
     spark, rows = frame.sparkSession, materialize(frame)
     row_count, partitions = rows.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = min(max(row_count // _MIN_ROWS_PER_SLICE, spark.sparkContext.defaultParallelism), partitions)
+    slices = max(slices, min(-(-row_count // (max_rows or _MAX_ROWS_PER_SLICE)), _MAX_SLICES))
     # Zero, but not as a constant: where there are no borders, Spark would fold the joins on it into cross joins.
     placed = rows.withColumns({"_place": F.struct(*keys, *order), "_slice": F.hash(order[0]) % 1})
     borders = (
@@ -51,18 +55,29 @@ def _sliced(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Sli
     return _Slices(stored, stored.repartitionById(slices, "_slice"))
 
 
-def _over(keys: Sequence[str], order: Sequence[str], descending: bool, up_to: str) -> str:
+def slice_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """Give each task one ``_slice`` of up to about ``max_rows`` rows. Groups stay whole except at a slice's ends."""
+    return _sliced(frame.withColumn("_spread", F.hash("*")), keys, ["_spread"], max_rows).one_per_task.drop("_spread")
+
+
+def _over(keys: Sequence[str], order: Sequence[str], descending: bool, up_to: str, unit: str = "ROWS") -> str:
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     ordering = ", ".join(f"{name} {'DESC' if descending else 'ASC'}" for name in order)
-    return f"OVER ({partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to})"
+    return f"OVER ({partition} ORDER BY {ordering} {unit} BETWEEN UNBOUNDED PRECEDING AND {up_to})"
 
 
 def running_sums(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], counts: Sequence[str], descending: bool = False
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    counts: Sequence[str],
+    descending: bool = False,
+    with_ties: bool = False,
 ) -> DataFrame:
     """Add ``<count>_running`` (up to and including the row) and ``<count>_total`` within each group.
 
-    ``order`` must tell the rows of a group apart, and the counts must not be null.
+    The counts must not be null. ``order`` must tell the rows of a group apart, unless ``with_ties`` lets a running
+    sum include all rows that tie with its own.
     """
 
     def sums(over: str, suffix: str) -> list[str]:
@@ -83,7 +98,7 @@ def running_sums(
     )
     within_slices = slices.one_per_task.selectExpr(
         "*",
-        *sums(_over(part, order, descending, "CURRENT ROW"), "so_far"),
+        *sums(_over(part, order, descending, "CURRENT ROW", "RANGE" if with_ties else "ROWS"), "so_far"),
         *sums(_over(part, order, descending, "UNBOUNDED FOLLOWING"), "here"),
     )
     same_part = F.expr(" AND ".join(f"{name} <=> _carried_{name}" for name in part))
