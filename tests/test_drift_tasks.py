@@ -9,6 +9,7 @@ from tests.odd_tables import reading
 from tests.support import assert_same_rows, rows_of, write_tables
 from wearlens.operators import drift, ordered
 from wearlens.plans.monitoring.drift import drift_by_machine
+from wearlens.plans.monitoring.retraining import retraining_calendar
 from wearlens.runtime import materialize
 
 
@@ -40,3 +41,7 @@ def assert_folds_in_small_tasks(spark, tmp_path, monkeypatch):
 
 def test_machines_are_folded_in_small_tasks(assert_folds_in_small_tasks):
     assert_folds_in_small_tasks(drift_by_machine)
+
+
+def test_plants_are_folded_in_small_tasks(assert_folds_in_small_tasks):
+    assert_folds_in_small_tasks(retraining_calendar)

@@ -155,7 +155,7 @@ def drift_from_previous_periods(
     last_panel = f"least(period_no, greatest(last_no - {lookback}, 0)) DIV {stride}"
     placed = frame.withColumn("panel", F.expr(f"explode(sequence({first_panel}, {last_panel}))"))
     sample = f"period_no - panel * {stride} AS sample"
-    values = feature_values(placed, [*keys, "panel", sample, f"{weight} AS count"], features)
+    values = _values_to_fold(placed, keys, ["panel", sample, f"{weight} AS count"], features)
     pairs = [(a, b) for b in range(PERIODS_PER_PANEL) for a in range(max(b - lookback, 0), b)]
     distances = (
         name_features(_compare_samples(values, [*keys, "panel", "feature_no"], pairs), features)
