@@ -268,3 +268,13 @@ def test_learning_curve(spark, sample_dir, sides, fits):
     assert {(len(h_failures(fitted)), len(fitted)) for fitted, _, _ in fits} == {row[1:3] for row in rows.values()}
     examples = sorted((h_failures(fitted) for fitted, _, _ in fits), key=len)
     assert len(examples) > 1 and all(fewer < more for fewer, more in zip(examples, examples[1:]))
+
+
+def test_a_plant_tree_judges_only_the_occupied_bins_of_mixed_nodes(monkeypatch):
+    judged, purity = [], per_plant.purity
+    monkeypatch.setattr(per_plant, "purity", lambda weights: judged.append(weights[0].size) or purity(weights))
+    bins, edges = np.arange(400)[None] % 4 * 50, np.arange(256.0)[None]
+    labels, settings = (bins[0] > 50).astype(int), ForestSettings(features=("rpm",))
+    nodes = per_plant._grow_tree(bins, edges, labels, settings, np.random.default_rng(1)).to_pylist()
+    assert_whole_tree(nodes, max_depth=1)
+    assert (nodes[0]["threshold"], judged) == (50, [4, 4])
