@@ -1,5 +1,6 @@
 """Forests grown from histograms, against a search of all splits. The readings are made up for the tests."""
 
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from wearlens.models import growth
+from wearlens.models import growth, routing
 from wearlens.models.training import ForestSettings, fit_forest
-from wearlens.runtime import materialize
+from wearlens.runtime import materialize, releasing_shuffles
 
 SETTINGS = ForestSettings(features=("rpm",), tree_count=3, max_depth=3)
 
@@ -72,3 +73,83 @@ def test_shards_and_narrow_passes_change_no_tree(spark, monkeypatch):
     monkeypatch.setattr(growth, "NODES_PER_PASS", 2)
     monkeypatch.setattr(growth, "_MIN_VISITS_PER_TASK", 3000)
     assert_same_rows(fit_forest(train.repartition(5), SETTINGS), expected)
+
+
+@pytest.mark.parametrize("nodes_per_pass", [3, 512])
+def test_counting_only_the_smaller_siblings_changes_no_tree(spark, monkeypatch, nodes_per_pass):
+    train = readings(spark, 3000).withColumn("torque_nm", F.hash("reading_id", "rpm") % 700)
+    settings = ForestSettings(features=("rpm", "torque_nm"), tree_count=3, max_depth=4)
+    expected = rows_of(fit_forest(train, settings))
+    counted_shares, next_frontier = [], growth._Tree.next_frontier
+
+    def recording_frontier(tree, subtract):
+        frontier = next_frontier(tree, subtract)
+        counted = [tree.nodes[number].totals[0] for number, slot in zip(tree.opened, frontier.parent_slot) if slot < 0]
+        counted_shares.append(sum(counted) / max(tree.nodes[0].totals[0], 1))
+        return frontier
+
+    monkeypatch.setattr(growth._Tree, "next_frontier", recording_frontier)
+    monkeypatch.setattr(growth, "MIN_VISITS_TO_SUBTRACT", 0)
+    monkeypatch.setattr(growth, "NODES_PER_PASS", nodes_per_pass)
+    assert_same_rows(fit_forest(train, settings), expected)
+    assert nodes_per_pass < 8 or 0 < max(counted_shares) <= 0.5
+
+
+@pytest.mark.parametrize("bin_count", [2, 40, 256, 1000])
+def test_bitmaps_send_rows_where_a_walk_does(bin_count):
+    rng = np.random.default_rng(bin_count)
+    bins = rng.integers(bin_count, size=(7, 1001)).astype(np.min_scalar_type(bin_count - 1))
+    splits = {node: (rng.integers(7), rng.integers(bin_count - 1), 2 * node + 1) for node in range(511) if node != 5}
+    targets = [5, *range(511, 767), *range(900, 1000)]
+
+    def walk(row, node=0):
+        while node in splits:
+            feature, border, left_child = splits[node]
+            node = left_child + int(row[feature] > border)
+        return targets.index(node) if node in targets else None
+
+    route = routing.plan_route(splits, targets, bin_count)
+    reached, numbers = routing.follow_route(route, routing.bin_bitmaps(bins, bin_count), bins.shape[1])
+    assert np.where(reached, numbers, None).tolist() == list(map(walk, bins.T))
+
+
+@pytest.mark.parametrize("bin_count", [1, 128, 256, 300])
+def test_roots_counted_together_are_as_if_counted_one_by_one(bin_count):
+    rng, binning = np.random.default_rng(1), growth.Binning(["rpm", "power_w"], [np.arange(bin_count - 1)] * 2, 1)
+    keys, labels = rng.integers(1 << 32, size=70_000, dtype=np.uint32), (rng.random(70_000) < 0.01).astype(np.uint8)
+    bins = rng.integers(bin_count, size=(70_000, 2)).astype(binning.bin_type)
+    roots = [growth._Tree(tree_id, binning, 3, 1).next_frontier(subtract=False) for tree_id in range(5)]
+    one_by_one = [growth._count_draws(binning, root, growth._steps(binning, keys, labels, bins)) for root in roots]
+    assert np.array_equal(growth._count_roots(binning, roots, keys, labels, bins), one_by_one)
+
+
+def test_a_fit_leaves_no_shuffled_histograms_on_disk(spark, monkeypatch):
+    folders = [Path(folder.getPath()) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files():
+        return {path for folder in folders for path in folder.rglob("shuffle_*.data")}
+
+    monkeypatch.setattr(growth, "MIN_VISITS_TO_SUBTRACT", 0)
+    rows = readings(spark, 2000).selectExpr("hash(reading_id) key", "tinyint(machine_failure) label", "1F boost", "rpm")
+    earlier = shuffle_files()
+    growth.grow_trees(rows, 2000, growth.Binning(["rpm"], [np.arange(39) + 0.5], 1), [1.0, 1.0], 3, 3, seed=1)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+
+
+def test_releasing_shuffles_leaves_the_session_as_it_was(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with releasing_shuffles(spark):
+        with releasing_shuffles(spark):
+            pass
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting, None) is None
+    spark.conf.set(setting, "false")
+    try:
+        with releasing_shuffles(spark):
+            assert spark.conf.get(setting) == "false"
+        assert spark.conf.get(setting, None) == "false"
+    finally:
+        spark.conf.unset(setting)
