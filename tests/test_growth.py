@@ -153,3 +153,11 @@ def test_releasing_shuffles_leaves_the_session_as_it_was(spark):
         assert spark.conf.get(setting, None) == "false"
     finally:
         spark.conf.unset(setting)
+
+
+def test_boosts_in_only_some_shards_survive_subtraction_exactly(spark, monkeypatch):
+    train, boost = readings(spark, 2000), F.expr("if(reading_id < 300, array(0, 1.2, 8)[int(reading_id % 3)], 1)")
+    expected = sorted(fit_forest(train, SETTINGS, boost=boost).collect())
+    monkeypatch.setattr(growth, "MIN_VISITS_TO_SUBTRACT", 0)
+    monkeypatch.setattr(growth, "ROWS_PER_SHARD", 500)
+    assert sorted(fit_forest(train, SETTINGS, boost=boost).collect()) == expected
