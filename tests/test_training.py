@@ -173,6 +173,18 @@ def test_a_mode_never_seen_scores_zero(spark, tmp_path):
     assert [row.mode_prob for row in training.train_failure_mode_models(spark, data_dir).collect()] == [0] * 20
 
 
+def test_one_scan_tells_which_modes_were_seen(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, sensor_readings=[reading(n) for n in range(20)])
+    frame_type, scans = type(spark.range(0)), []
+    collect = frame_type.collect
+    features = feature_set(spark, data_dir, *FAILURE_MODES)
+    assert features.train.count() == 16
+    monkeypatch.setattr(training, "feature_set", lambda *_: features)
+    monkeypatch.setattr(frame_type, "collect", lambda frame: scans.append(frame) or collect(frame))
+    training.train_failure_mode_models(spark, data_dir)
+    assert len(scans) == 1
+
+
 def test_every_plant_is_scored_by_its_own_saved_forest_and_the_hot_one_is_bounded(spark, sample_dir, sides, tmp_path):
     sizes = Counter(row["plant_id"] for row in sides["train"])
     bound = max(sizes.values()) // 2
