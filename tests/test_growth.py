@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,3 +162,27 @@ def test_boosts_in_only_some_shards_survive_subtraction_exactly(spark, monkeypat
     monkeypatch.setattr(growth, "MIN_VISITS_TO_SUBTRACT", 0)
     monkeypatch.setattr(growth, "ROWS_PER_SHARD", 500)
     assert sorted(fit_forest(train, SETTINGS, boost=boost).collect()) == expected
+
+
+def test_a_branch_that_no_row_takes_is_not_followed():
+    bins = np.zeros((1, 128), np.uint8)
+    route = routing.plan_route({node: (0, 7, 2 * node + 1) for node in range(255)}, range(255, 511), 16)
+    bitmaps = routing.bin_bitmaps(bins, 16)
+    members, bitmap_at = routing._node_members(route, bitmaps)
+    assert (len(members), np.count_nonzero(bitmap_at)) == (2 + 2 * 8, 1 + 8)
+    reached, numbers = routing.follow_route(route, bitmaps, 128)
+    assert reached.all() and not numbers.any()
+
+
+def test_every_row_is_stored_once_and_in_order_of_risk(monkeypatch):
+    monkeypatch.setattr(growth, "_ROWS_PER_ORDERING", 600)
+    monkeypatch.setattr(growth, "_ROWS_PER_BLOCK", 64)
+    binning = growth.Binning(["rpm"], [np.array([0.5, 1.5])], attempts=1)
+    rows = [[float(key), key % 30 in (0, 3, 2), 1 + key % 2, key % 3] for key in range(1000)]
+    batches = (pa.record_batch({"row": rows[start : start + 100]}) for start in range(0, 1000, 100))
+    [stored] = growth._unpack(binning, growth._pack(binning, batches))
+
+    def by_risk(part):
+        return sorted(part, key=lambda row: (row[1], [1, 2, 0].index(row[3])))
+
+    assert np.transpose(stored).tolist() == by_risk(rows[:600]) + by_risk(rows[600:])
