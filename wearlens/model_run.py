@@ -16,6 +16,7 @@ from wearlens.models.scoring import score
 from wearlens.models.training import STANDARD_FOREST, ForestSettings
 from wearlens.operators.fairness import OVERALL_RATES
 from wearlens.operators.features import fill_features
+from wearlens.operators.split import TEST_SPLIT
 from wearlens.reporting.compliance import publish_reports
 from wearlens.reporting.document import render_report
 from wearlens.runtime import concurrently, small_frame
@@ -53,7 +54,7 @@ def train_and_audit(
     Preparing and training are critical, and raise if they fail. The other four only depend on those two, so
     they run side by side, and one that fails is recorded and leaves an empty artifact.
     """
-    features = stages.checked_features(readings)
+    features = stages.checked_features(readings, [TEST_SPLIT])
     stages.prepare(features, run)
     forest = stages.train(features, run, settings).forest
 
