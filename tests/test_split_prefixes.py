@@ -39,6 +39,7 @@ def test_only_readings_on_the_border_are_hashed_again(spark):
         ("train_and_audit_run", [split.TEST_SPLIT]),
         ("train_interaction_forest", [split.TEST_SPLIT]),
         ("train_failure_forest", [split.TEST_SPLIT]),
+        ("full_run_from_files", [split.TEST_SPLIT]),
     ],
 )
 def test_a_training_job_reads_its_splits_from_stored_prefixes(spark, data_root, monkeypatch, name, purposes):
