@@ -69,4 +69,7 @@ def typed(field: Column, type_name: str) -> Column:
         return F.when(field != "", field)
     value = field.try_cast(type_name)
     reads = field.rlike(_VALUE_PATTERNS[type_name])
+    if type_name == "int":
+        # Of single characters only digits can be cast, so flags are spared the pattern matcher.
+        reads = (F.octet_length(field) == 1) | reads
     return F.when(reads & (F.abs(value) < float("inf")) if type_name == "double" else reads, value)

@@ -54,6 +54,8 @@ FILE_FACTS = ("file_id", "file_name", "status", "missing_columns", "data_lines",
 
 # A long file is parsed by many tasks, in pieces of this many lines.
 LINES_PER_PIECE = 2000
+# Parsing costs several times as much as reading, so each split of a large input is parsed by this many tasks.
+TASKS_PER_SPLIT = 4
 
 
 def with_layout(files: DataFrame) -> DataFrame:
@@ -110,14 +112,25 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(files: DataFrame) -> DataFrame:
+    """A row of ``FILE_FACTS`` for each ``piece`` of a file's data lines. A refused file is one piece of a null line."""
+    starts = f"sequence(2, size(lines), {LINES_PER_PIECE})"
+    cut = f"transform({starts}, start -> slice(lines, start, {LINES_PER_PIECE}))"
+    pieces = _inspect(files).selectExpr(
+        *FILE_FACTS, f"posexplode(if(status = 'ok', {cut}, array(array(NULL)))) AS (piece_no, piece)"
+    )
+    splits = files.rdd.getNumPartitions()
+    # Spark's sizing by bytes suits small input. Large input gets just over one task a core, and waits for the odd ones.
+    if splits <= files.sparkSession.sparkContext.defaultParallelism // 2:
+        return pieces.repartition("file_id", "piece_no")
+    return pieces.repartition(TASKS_PER_SPLIT * splits, "file_id", "piece_no")
+
+
 def judge_files(files: DataFrame) -> DataFrame:
     """The judged lines of a table with the ``file_id``, ``file_name`` and ``body`` of each file."""
-    return judge_lines(
-        _inspect(files)
-        .selectExpr(*FILE_FACTS, "posexplode(if(status = 'ok', lines, array(NULL))) AS (line_no, text)")
-        .where("line_no > 0 OR text IS NULL")
-        .repartition("file_id", F.expr(f"line_no DIV {LINES_PER_PIECE}"))
-    )
+    line_no = f"if(status = 'ok', piece_no * {LINES_PER_PIECE} + place + 1, 0) AS line_no"
+    lines = _pieces(files).selectExpr(*FILE_FACTS, "piece_no", "posexplode(piece) AS (place, text)")
+    return judge_lines(lines.selectExpr(*FILE_FACTS, line_no, "text"))
 
 
 def loaded_lines(judged: DataFrame) -> DataFrame:
