Shuffle predictions and labels once each in threshold_sweep

Symptom: threshold_sweep wrote and read 93 MB of shuffle for 0.07 GB of input.
Evidence: Predictions were shuffled three times (to drop copies, to count, to join) and labels twice, each time under other keys, and each of these steps removed only a few percent of the rows at most.
Fix: served_outcomes drops copies and counts within the join's own shuffle and sort by reading. Hot readings, found in one extra scan of the ids, are still counted across all tasks first. The other reports on served predictions share this step; results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 373 -> 301 s, shuffle 0.98 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.30 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 338 -> 304 MB; at 6 GB of input CPU 1171 -> 728 s, shuffle 5.88 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.81 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 805 -> 508 MB; with hot keys, at 1 GB of input CPU 409 -> 346 s, shuffle 0.98 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.30 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 338 -> 304 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearlens.domain import LABEL, MAX_FNR
+from wearlens.domain import LABEL, MAX_FNR, SEED
 from wearlens.functions.metrics import CONFUSION_CELLS, count_where, predicted_class, rate, rates, ratio
 from wearlens.functions.sensors import is_labelled
 from wearlens.operators.ordered import running_sums
@@ -13,12 +13,24 @@ from wearlens.sources.tables import count_alike, each_once
 
 _CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
 
+_MIN_HOT_ROWS = 10_000
+_MAX_HOT_READINGS = 10_000
+_SAMPLED_SHARE = 0.001
+
 
 def valid_predictions(prediction_log: DataFrame) -> DataFrame:
     """Logged predictions whose probability lies within 0 to 1, with their ``predicted`` class."""
     return prediction_log.where("failure_prob BETWEEN 0 AND 1").withColumn("predicted", predicted_class())
 
 
+def _hot_readings(prediction_log: DataFrame, readings: DataFrame) -> list[int]:
+    """The readings with very many predictions or copies, going by a sample of the ids, the most frequent first."""
+    ids = prediction_log.select("reading_id").union(readings.select("reading_id")).dropna()
+    sampled = ids.sample(_SAMPLED_SHARE, SEED).groupBy("reading_id").count()
+    hot = sampled.where(F.col("count") >= _MIN_HOT_ROWS * _SAMPLED_SHARE)
+    return [row.reading_id for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_READINGS)]
+
+
 def served_outcomes(
     prediction_log: DataFrame,
     readings: DataFrame,
@@ -27,12 +39,20 @@ def served_outcomes(
 ) -> DataFrame:
     """The valid served predictions, each once, with the label of their reading and the columns asked for.
 
-    Predictions that agree in these columns share a row with their ``count``, so a reading with very many
-    predictions is no burden to the join.
+    Predictions that agree in these columns share a row with their ``count``. Each table is shuffled once, by reading.
+    Only the rows of hot readings are first counted across all tasks, so that they are no burden to the join. Both
+    ways give the same rows, whichever readings are taken to be hot.
     """
-    served = count_alike(valid_predictions(prediction_log), "prediction_id", "reading_id", *of_prediction)
-    labels = each_once(readings.where(is_labelled()), "reading_id", LABEL, *of_reading)
-    return served.join(labels, "reading_id")
+    valid, labelled = valid_predictions(prediction_log), readings.where(is_labelled())
+
+    def paired(chosen: Column, join_on: str | None = None) -> DataFrame:
+        served = count_alike(valid.where(chosen), "prediction_id", "reading_id", *of_prediction, join_on=join_on)
+        labels = each_once(labelled.where(chosen), "reading_id", LABEL, *of_reading, join_on=join_on)
+        return served.join(labels, "reading_id")
+
+    # Without hot readings, Spark leaves their part out of the plan.
+    is_hot = F.col("reading_id").isin(_hot_readings(prediction_log, readings))
+    return paired(~is_hot, join_on="reading_id").union(paired(is_hot))
 
 
 def class_report(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,8 @@
 """The input tables. Each lies in the data folder as ``<name>.parquet``, one file or a folder of files."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from wearlens.errors import InputError
 
@@ -37,16 +38,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise
 
 
-def each_once(deliveries: DataFrame, key: str, *columns: Column | str) -> DataFrame:
+def each_once(deliveries: DataFrame, key: str, *columns: Column | str, join_on: str | None = None) -> DataFrame:
     """The given columns, once per key, of a table in which rows with the same key are copies.
 
     Copies agree in every column, so a plain ``distinct`` does it. That is a hash aggregate which folds
     copies before the shuffle, and it leaves a later join on the key open to adaptive skew handling.
+
+    With ``join_on``, copies go in the shuffle and the sort that a later join on that column needs anyway. All rows
+    with one value in it then meet in one task, so no value may be very frequent.
     """
-    return deliveries.select(key, *columns).distinct()
+    rows = deliveries.select(key, *columns)
+    if join_on is None:
+        return rows.distinct()
+    copies = Window.partitionBy(join_on, *rows.drop(join_on).columns).orderBy(key)
+    return rows.repartition(join_on).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
 
+def count_alike(deliveries: DataFrame, key: str, *columns: Column | str, join_on: str | None = None) -> DataFrame:
+    """Each combination of the given columns, with the ``count`` of distinct keys that have it.
 
-def count_alike(deliveries: DataFrame, key: str, *columns: Column | str) -> DataFrame:
-    """Each combination of the given columns, with the ``count`` of distinct keys that have it."""
-    unique = each_once(deliveries, key, *columns)
-    return unique.groupBy(*unique.columns[1:]).count()
+    ``join_on``, one of these columns, is as in ``each_once``.
+    """
+    if join_on is None:
+        unique = each_once(deliveries, key, *columns)
+        return unique.groupBy(*unique.columns[1:]).count()
+    rows = deliveries.select(key, *columns)
+    alike = Window.partitionBy(join_on, *rows.drop(key, join_on).columns).orderBy(key)
+    # Copies share a rank, so that of a combination's last row is its number of distinct keys.
+    ranks = {"count": F.dense_rank().over(alike).cast("long"), "_is_last": F.lead(F.lit(False), 1, True).over(alike)}
+    return rows.repartition(join_on).withColumns(ranks).where("_is_last").drop(key, "_is_last")
