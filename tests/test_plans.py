@@ -30,6 +30,14 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(plan_of):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(failure_prob", plan)
 
 
+def test_the_classification_report_shuffles_each_table_once_and_then_only_counts(plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of("classification_report"))
+    assert [re.findall(r"(\w+)#", columns) for columns in shuffled if "reading_id" in columns] == [
+        ["prediction_id", "reading_id", "model_tag", "predicted"],
+        ["reading_id", "machine_failure"],
+    ]
+
+
 def test_artifact_texts_are_filtered_at_the_scan_and_never_shuffled(plan_of):
     plan = plan_of("report_shap_terms")
     assert re.search(r"PushedFilters: .*file_name,shap_meta.json", plan)
