@@ -1,12 +1,14 @@
 """Streams give the same result however their input is cut, ordered, stopped and replayed."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tests import brute_force
 from tests.odd_tables import leaf, reading, tree_row
@@ -98,6 +100,40 @@ def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tm
     assert [(row.readings, row.last_reading_id) for row in running.result().collect()] == [(3, 3)]
 
 
+def test_machine_status_shuffles_no_times_or_sensor_values_by_reading(spark, tmp_path, monkeypatch, capsys):
+    stop = StreamingQuery.stop
+
+    def explain_then_stop(query):
+        query.explain()
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", explain_then_stop)
+    stream_machine_status(spark, write_tables(tmp_path, sensor_readings=[reading(1)]))
+    [shuffled] = re.findall(r"Exchange hashpartitioning\(reading_id.*\n.*Project (.*)", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#\w+[,\]]", shuffled) == ["reading_id", "machine_id", "machine_failure"]
+
+
+def test_machine_status_stays_whole_through_copies_late_readings_ties_and_gaps(spark, tmp_path):
+    def status_after(*delivered):
+        data_dir = write_tables(tmp_path / "in", sensor_readings=list(delivered))
+        return stream_machine_status(spark, data_dir, str(tmp_path / "out")).collect()
+
+    early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    worn = reading(5, ts=late, tool_wear_min=550, machine_failure=None)
+    assert status_after() == []
+    assert status_after(worn, worn, reading(6, machine_id=2, ts=None)) == [(1, 1, 0, None, 5, late, 550, 2.0, True)]
+    assert status_after(worn) == [(1, 1, 0, None, 5, late, 550, 2.0, True)]
+    assert status_after(reading(9, ts=early, machine_failure=1)) == [(1, 2, 1, early, 5, late, 550, 2.0, True)]
+    tied = reading(4, ts=late), reading(7, ts=late, tool_wear_min=None, machine_type=None)
+    assert status_after(*tied) == [(1, 4, 1, early, 7, late, None, 0.0, False)]
+
+
+def test_readings_without_a_machine_share_one_status(spark, tmp_path):
+    delivered = [reading(1, machine_id=None), reading(2, machine_id=None) | {"reading_id": None}]
+    [status] = stream_machine_status(spark, write_tables(tmp_path, sensor_readings=delivered * 2)).collect()
+    assert (status.machine_id, status.readings, status.last_reading_id) == (None, 2, None)
+
+
 def test_alerts_use_the_fill_values_of_the_baseline(spark, data_dir):
     readings = specified_rows("features_before_filling", data_dir)
     fill = brute_force.fill_values([row for row in readings if row["ts"] and row["ts"] < datetime(2025, 4, 1)])
